@@ -8,6 +8,12 @@ def _resolve(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """``path`` as Spark understands it, with the cluster's default file system filled in."""
+    fs, target = _resolve(spark, path)
+    return fs.makeQualified(target).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at ``path``."""
     fs, target = _resolve(spark, path)
@@ -25,7 +31,16 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     fs, target = _resolve(spark, path)
     if not fs.exists(target):
         return []
-    return sorted(status.getPath().getName() for status in fs.listStatus(target))
+    # Joining the paths in the JVM saves a call for every entry.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(fs.listStatus(target))
+    listing = spark._jvm.org.apache.commons.lang3.StringUtils.join(paths, "\n")
+    return sorted(entry.rpartition("/")[2] for entry in listing.splitlines())
+
+
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The total size of the files under ``path``."""
+    fs, target = _resolve(spark, path)
+    return fs.getContentSummary(target).getLength()
 
 
 def create_marker(spark: SparkSession, path: str) -> None:

@@ -16,11 +16,10 @@ def split_lines(text: Column) -> Column:
     return F.split(text, "\n")
 
 
-def count_data_lines(text: Column) -> Column:
-    """How many non-empty lines follow the first line; 0 for null."""
-    # The added character makes the header count as exactly one line, even if it is empty.
-    lines = F.array_remove(split_lines(F.concat_ws("", F.lit("#"), text)), "")
-    return F.array_size(lines) - 1
+def lines_after_header(text: Column) -> Column:
+    """The non-empty lines that follow the first line; none for null."""
+    lines = split_lines(F.coalesce(text, F.lit("")))
+    return F.filter(lines, lambda line, index: (index > 0) & (line != ""))
 
 
 def strip_blanks(text: Column) -> Column:
@@ -45,7 +44,7 @@ def drop_last_character(text: Column) -> Column:
 
 def empty_to_null(text: Column) -> Column:
     """Null instead of empty text."""
-    return F.nullif(text, F.lit(""))
+    return F.when(text != "", text)
 
 
 def utf8_text(data: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stockflow.feeds.bars import data_lines, has_all_cells, text_cells
 from stockflow.feeds.responses import latest_responses, no_error_status
 from stockflow.operators.skew import distribute
-from stockflow.sinks.files import replace_partitions
+from stockflow.sinks.documents import write_documents
 from stockflow.sources.folders import read_dated
 from stockflow.sources.tables import RunDates, read_table
 from stockflow.workspace import scratch_dir
@@ -26,12 +26,11 @@ def _ticker(folder_name: Column) -> Column:
 
 
 def land_downloads(responses: DataFrame, path: str) -> None:
-    """Keep each request's latest body, if it succeeded, in ``run_date=<date>/ticker=<ticker>/``."""
+    """Keep each request's latest body, if it succeeded, in ``run_date=<date>/ticker=<ticker>``."""
     latest = latest_responses(responses.where(F.col("ticker") != ""), _FOLDERS)
-    files = latest.where(no_error_status() & F.col("body").isNotNull()).select(
-        "run_date", _folder_name(F.col("ticker")).alias("ticker"), "body"
-    )
-    replace_partitions(distribute(files, *_FOLDERS), path, _FOLDERS, "text")
+    succeeded = distribute(latest.where(no_error_status() & F.col("body").isNotNull()), "fetch_id")
+    files = succeeded.withColumn("ticker", _folder_name(F.col("ticker")))
+    write_documents(files, path, _FOLDERS, "csv")
 
 
 def load_downloads(spark: SparkSession, path: str, run_dates: RunDates = None) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stockflow.feeds.responses import SUCCESS_RULES, status_200
 from stockflow.functions.clock import floor_minutes
-from stockflow.functions.text import count_data_lines
+from stockflow.functions.text import lines_after_header
 from stockflow.sources.tables import read_table
 from stockflow.sources.ticker_lists import tracked_tickers
 
@@ -49,7 +49,7 @@ def intraday_round_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per polling round: whether all requests succeeded, the first failure, and the lines at stake."""
     failed = ~status_200()
     failure_order = F.when(failed, F.struct("fetched_at", "fetch_id"))
-    lines = F.when(failed, 0).otherwise(count_data_lines(F.col("body")))
+    lines = F.when(failed, 0).otherwise(F.array_size(lines_after_header(F.col("body"))))
     responses = read_table(spark, data_dir, "intraday_responses").withColumn("lines", lines)
     return responses.groupBy("round_id").agg(
         F.min("fetched_at").alias("started_at"),

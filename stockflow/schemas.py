@@ -9,6 +9,9 @@ BAR_FIELDS = ", ".join(f"{name} {PRICE}" for name in PRICES) + ", volume bigint"
 RUN = ("board_id", "run_date")
 RECORD = ("topic", "msg_partition", "msg_offset")
 
+# A run's files lie under its date, so that one date is read without listing the others.
+RUN_FOLDERS = ("run_date", "board_id")
+
 # Column names of the text files handed to consumers.
 BAR_CELLS = ("timestamp", "open", "high", "low", "close", "volume")
 MOVER_CELLS = ("ticker", "price", "change_amount", "change_percentage", "volume")

@@ -10,28 +10,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stockflow import filesystem
-from stockflow.operators.columns import conform
+from stockflow.operators.columns import conform, with_computed
 from stockflow.operators.latest import latest_per_key
 from stockflow.sources.tables import empty
 from stockflow.workspace import cached
 
-# A keyed table is rewritten once it has this many changes, which bounds what a read must merge.
-COMPACT_AFTER = 32
+# A keyed table is compacted once a read has to combine more versions than this.
+MAX_VERSIONS = 16
+
+# Takes the stored and the new row of a key, as structs, and gives the row to keep.
+MergeRule = Callable[[Column, Column], Column]
 
 
 class _Commit(NamedTuple):
-    kind: str
     version: str
+    builds_on: int
     label: str
 
 
 class VersionedTable:
-    """A table made of a full snapshot and the changes committed since. One writer at a time.
+    """A table made of version folders, each adding to the ones before. One writer at a time.
 
     Every write goes to a new folder and counts only once its marker exists in ``_commits``, so
     a stopped write leaves the previous table readable and a change costs only its own rows.
-    A commit's ``label`` lets a retried job see what it has already done. ``partition_by`` must
-    be one of the ``keys``, so that a filter on it skips the other folders.
+    A commit's ``label`` lets a retried job see what it has already done. ``date_key`` names the
+    key, a date, by which the files are partitioned.
     """
 
     def __init__(
@@ -40,15 +43,15 @@ class VersionedTable:
         path: str,
         schema: str | StructType,
         keys: Sequence[str] = (),
-        partition_by: str | None = None,
+        date_key: str | None = None,
     ):
-        if partition_by and partition_by not in keys:
-            raise ValueError(f"the partition column {partition_by!r} must be one of the keys")
+        if date_key and date_key not in keys:
+            raise ValueError(f"the partition column {date_key!r} must be one of the keys")
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = list(keys)
-        self.partition_by = partition_by
+        self.date_key = date_key
         self._own_versions: dict[str, filesystem.OwnFolder] = {}
 
     def exists(self) -> bool:
@@ -61,38 +64,35 @@ class VersionedTable:
 
     def read(self) -> DataFrame:
         """The table as committed at this moment."""
-        live = _since_snapshot(self._commits())
-        if not self.keys or len(live) <= 1:
-            return self._present(self._scan(live))
-        oldest, changes = self._scan(live[:1]), self._scan(live[1:])
-        untouched = oldest.join(changes.select(*self.keys), self.keys, "left_anti")
-        if len(live) > 2:
-            changes = latest_per_key(changes, self.keys, "version")
-        return self._present(untouched.unionByName(changes))
+        return self._present(self._combine(self._live_versions()))
 
-    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The part of the table that can hold the keys of ``rows``."""
-        if not self.partition_by:
-            return self.read()
-        touched = [row[0] for row in rows.select(self.partition_by).distinct().collect()]
-        return self.read().where(F.col(self.partition_by).isin(touched))
+    def look_up(self, wanted: DataFrame) -> DataFrame:
+        """The rows that match a row of ``wanted``, whose columns are some of the keys.
+
+        Other dates aren't read, and other rows are dropped before versions are compared.
+        """
+        stored = self._scan(self._live_versions())
+        if self.date_key in wanted.columns:
+            dates = [row[0] for row in wanted.select(self.date_key).distinct().collect()]
+            stored = stored.where(F.col(self.date_key).isin(dates))
+        matching = stored.join(wanted, wanted.columns, "left_semi")
+        return self._present(latest_per_key(matching, self.keys, "version"))
 
     def truncate(self, label: str = "") -> None:
         """Make the table empty."""
-        self._remove_own_versions(keep={self._commit("snapshot", None, label)})
+        self._commit(None, builds_on=0, label=label)
+        self._remove_own_versions(keep=self._live_versions())
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
-        """Make ``rows`` the whole table. What it replaces stays on disk for running readers."""
-        replaced = {commit.version for commit in _since_snapshot(self._commits())}
-        version = self._commit("snapshot", conform(rows, self.schema), label)
-        self._remove_own_versions(keep={version, *replaced})
+        """Make ``rows`` the whole table."""
+        self._commit(conform(rows, self.schema), builds_on=0, label=label)
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add rows to a table without keys. A label that is already committed adds nothing."""
         if self.keys:
             raise ValueError("a table with keys takes upserts, not appends")
         if label not in self.labels():
-            self._commit("change", conform(rows, self.schema), label)
+            self._commit(conform(rows, self.schema), label=label)
 
     def upsert(self, rows: DataFrame, label: str = "", deletes: DataFrame | None = None) -> None:
         """Insert or replace ``rows``, one per key, and delete the keys of ``deletes``, at once."""
@@ -102,67 +102,98 @@ class VersionedTable:
         if deletes is not None:
             deleted = deletes.select(*self.keys, F.lit(True).alias("_deleted"))
             change = change.unionByName(deleted, allowMissingColumns=True)
-        self._commit("change", change, label)
-        if len(_since_snapshot(self._commits())) > COMPACT_AFTER:
-            self.replace(self.read().hint("rebalance"))
+        self._commit(change, label=label)
+        self._compact_if_needed()
 
-    def merge(self, rows: DataFrame, resolve: Callable[[Column, Column], Column]) -> None:
-        """Insert new keys, and give the others ``resolve(stored, new)`` where that changes them.
+    def merge(self, rows: DataFrame, rule: MergeRule) -> None:
+        """Insert the new keys of ``rows``, one row each, and settle the others by ``rule``.
 
-        ``resolve`` takes and returns whole rows as structs. ``rows`` has one row per key.
+        Only rows that end up different are written.
         """
         if not self.exists():
             self.upsert(rows)
             return
         whole = F.struct(*self.schema.names)
         stored, new = F.col("_stored"), F.col("_new")
-        result = F.when(stored.isNull(), new).otherwise(resolve(stored, new))
         with cached(rows):
-            current = self.read_partitions_of(rows).select(*self.keys, whole.alias("_stored"))
-            self.upsert(
-                rows.select(*self.keys, whole.alias("_new"))
-                .join(current, self.keys, "left")
-                .withColumn("_result", result)
-                .where(~F.col("_result").eqNullSafe(stored))
-                .select("_result.*")
+            current = self.look_up(rows.select(*self.keys))
+            pairs = rows.select(*self.keys, whole.alias("_new")).join(
+                current.select(*self.keys, whole.alias("_stored")), self.keys, "left"
             )
+            kept = F.when(stored.isNull(), new).otherwise(rule(stored, new))
+            settled = with_computed(pairs, _kept=kept)
+            self.upsert(settled.where(~F.col("_kept").eqNullSafe(stored)).select("_kept.*"))
+
+    def _compact_if_needed(self) -> None:
+        """Rewrite the newest versions as one, leaving alone older ones that outweigh them.
+
+        A stream thus never rewrites a large history on account of a few small batches.
+        """
+        versions = self._live_versions()
+        if len(versions) <= MAX_VERSIONS:
+            return
+        sizes = [filesystem.size_in_bytes(self.spark, self._folder(name)) for name in versions]
+        kept = 0
+        while kept < len(versions) - 2 and sizes[kept] > sum(sizes[kept + 1 :]):
+            kept += 1
+        rows = self._combine(versions[kept:]).drop("version")
+        layout = [self.date_key] if self.date_key else []
+        self._commit(rows.hint("rebalance", *layout), builds_on=kept)
 
     def _commits(self) -> list[_Commit]:
         names = filesystem.list_names(self.spark, f"{self.path}/_commits")
-        parts = (name.split("~", 2) for name in names)
-        return [_Commit(kind, version, unquote(label)) for version, kind, label in parts]
-
-    def _commit(self, kind: str, rows: DataFrame | None, label: str) -> str:
-        version = f"{len(self._commits()):010d}-{uuid.uuid4().hex[:12]}"
-        folder = filesystem.OwnFolder(self.spark, f"{self.path}/version={version}")
-        self._own_versions[version] = folder
+        fields = (name.split("~", 2) for name in names)
+        return [_Commit(version, int(count), unquote(label)) for version, count, label in fields]
+
+    def _live_versions(self) -> list[str]:
+        versions = []
+        for commit in self._commits():
+            versions[commit.builds_on :] = [commit.version]
+        return versions
+
+    def _commit(self, rows: DataFrame | None, builds_on: int | None = None, label: str = ""):
+        """Put ``rows`` on top of the ``builds_on`` oldest live versions, by default all."""
+        live = self._live_versions()
+        builds_on = len(live) if builds_on is None else builds_on
+        number = int(live[-1].partition("-")[0]) + 1 if live else 0
+        version = f"{number:010d}-{uuid.uuid4().hex[:12]}"
+        self._own_versions[version] = filesystem.OwnFolder(self.spark, self._folder(version))
         if rows is not None:
-            rows.write.parquet(folder.path, mode="append", partitionBy=self.partition_by)
-        marker = f"{version}~{kind}~{quote(label, safe='')}"
+            rows.write.parquet(self._folder(version), mode="append", partitionBy=self.date_key)
+        marker = f"{version}~{builds_on}~{quote(label, safe='')}"
         filesystem.create_marker(self.spark, f"{self.path}/_commits/{marker}")
-        return version
+        if builds_on < len(live):
+            # What was replaced just now stays on disk for the readers that are still at work.
+            self._remove_own_versions(keep=[*live, version])
 
-    def _remove_own_versions(self, keep: set[str]) -> None:
-        for version in self._own_versions.keys() - keep:
+    def _remove_own_versions(self, keep: Sequence[str]) -> None:
+        for version in self._own_versions.keys() - set(keep):
             self._own_versions.pop(version).remove()
 
-    def _scan(self, commits: list[_Commit]) -> DataFrame:
+    def _folder(self, version: str) -> str:
+        return f"{self.path}/version={version}"
+
+    def _scan(self, versions: Sequence[str]) -> DataFrame:
         schema = StructType(list(self.schema)).add("_deleted", "boolean").add("version", "string")
-        if not commits:
+        if not versions:
             return empty(self.spark, schema)
-        folders = [f"{self.path}/version={commit.version}" for commit in commits]
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*map(self._folder, versions))
+
+    def _combine(self, versions: Sequence[str]) -> DataFrame:
+        if not self.keys or len(versions) <= 1:
+            return self._scan(versions)
+        oldest, changes = self._scan(versions[:1]), self._scan(versions[1:])
+        untouched = oldest.join(changes.select(*self.keys), self.keys, "left_anti")
+        if len(versions) > 2:
+            changes = latest_per_key(changes, self.keys, "version")
+        return untouched.unionByName(changes)
 
     def _present(self, rows: DataFrame) -> DataFrame:
         return rows.where(F.col("_deleted").isNull()).select(*self.schema.names)
 
 
-def _since_snapshot(commits: list[_Commit]) -> list[_Commit]:
-    snapshots = [index for index, commit in enumerate(commits) if commit.kind == "snapshot"]
-    return commits[max(snapshots, default=0) :]
-
-
-def newer_wins(*order: str) -> Callable[[Column, Column], Column]:
+def newer_wins(*order: str) -> MergeRule:
     """A merge rule: the new row replaces the stored one only if it is greater by ``order``."""
 
     def rank(row: Column) -> Column:
@@ -176,3 +207,11 @@ def publish(df: DataFrame, path: str) -> DataFrame:
     table = VersionedTable(df.sparkSession, path, df.schema)
     table.replace(df)
     return table.read()
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The table that was last published at ``path``."""
+    markers = filesystem.list_names(spark, f"{path}/_commits")
+    if not markers:
+        raise FileNotFoundError(f"no table has been published at {path}")
+    return spark.read.parquet(f"{path}/version={markers[-1].partition('~')[0]}")

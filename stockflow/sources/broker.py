@@ -4,6 +4,7 @@ import json
 import re
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -112,7 +113,8 @@ def stream_messages(
         return messages
     # A partition that appears after the first start has no position and is read whole.
     started = F.coalesce(F.col("msg_offset") >= F.col("start_offset"), F.lit(True))
-    return messages.join(positions.read(), _PARTITION, "left").where(started).select(*files.columns)
+    positioned = messages.join(positions.read(), _PARTITION, "left")
+    return positioned.where(started).select(*files.columns)
 
 
 def _subscribed(messages: DataFrame, subscription: Subscription) -> DataFrame:
@@ -132,5 +134,5 @@ def _resolve_positions(spark: SparkSession, subscription: Subscription) -> DataF
     triples = [triple for triple in subscription.explicit_offsets() if triple[2] != LATEST]
     if not triples:
         return ends
-    given = spark.createDataFrame(triples, _POSITIONS).coalesce(1)
+    given = spark.createDataFrame(pa.table(list(zip(*triples)), ends.columns), _POSITIONS)
     return given.unionByName(ends.join(given, _PARTITION, "left_anti"))
