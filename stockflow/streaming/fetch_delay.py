@@ -49,7 +49,7 @@ def _stored_near(
     both = F.array(slot, slot + duration(direction * _MAX_MINUTES * MINUTE))
     slots = rows.select("ticker", F.explode(both).alias("slot"))
     return (
-        table.read_partitions_of(_with_day(slots, "slot"))
+        table.look_up(_with_day(slots, "slot").select("day").distinct())
         .withColumn("slot", floor_minutes(F.col(stored_time), _MAX_MINUTES))
         .join(slots.distinct(), ["ticker", "slot"], "left_semi")
     )

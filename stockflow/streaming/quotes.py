@@ -82,7 +82,7 @@ def start_live_candles(spark: SparkSession, config: StreamConfig, width: int = 5
             minutes.merge(polled, newer_wins("fetched_at", "fetch_id"))
             touched = polled.withColumn("window_start", window_start).select(*table.keys).distinct()
             candles = (
-                minutes.read_partitions_of(polled)
+                minutes.look_up(polled.select("bar_date", "ticker").distinct())
                 .withColumn("window_start", window_start)
                 .join(touched, table.keys, "left_semi")
                 .groupBy(*table.keys)
