@@ -9,22 +9,29 @@ from stockflow.formats import check_format, csv_options
 from stockflow.sinks.streams import Trigger, check_output_mode
 from stockflow.sources.broker import ALL_TOPICS, Subscription, stream_messages
 from stockflow.sources.tables import stream_table, table_path
+from stockflow.sources.ticker_lists import read_lists
 from stockflow.workspace import scratch_dir
 
 # From the first pre-market trade to the last after-hours one: 16 hours.
 SESSION_SECONDS = 57_600
 
-REQUIRED_PARAMS = (
-    "checkpoint",
-    "output",
-    "server",
-    "topics",
-    "starting_offset",
-    "format",
-    "output_mode",
-    "timeout",
-    "ticker_lists",
-)
+REQUIRED_PARAMS = {
+    "checkpoint": "folder for the streams' progress",
+    "output": "folder to write to",
+    "server": "Kafka brokers as host:port, or the path of message files",
+    "topics": "comma-separated topics, or *",
+    "starting_offset": "earliest, latest, or JSON offsets per topic and partition",
+    "format": "csv, json, parquet or avro",
+    "output_mode": "update, append or complete",
+    "timeout": f"seconds until the streams stop; a whole session is {SESSION_SECONDS}",
+    "ticker_lists": "the morning batch's list folder, or a .parquet table of lists",
+}
+OPTIONAL_PARAMS = {
+    "data_dir": "folder of the landed tables; default: <output>/landing",
+    "refresh_interval": "how often intraday bars are handled; default: 1 minute",
+    "drain": "true to stop once everything present has been read",
+    "max_files": "most input files per batch",
+}
 
 
 @dataclass(frozen=True)
@@ -116,7 +123,12 @@ class StreamConfig:
 
     def messages(self, spark: SparkSession, stream: str) -> DataFrame:
         """The subscribed messages, as input of the named stream."""
-        return stream_messages(spark, self.subscription(), self.checkpoint_of(stream), self.max_files)
+        checkpoint = self.checkpoint_of(stream)
+        return stream_messages(spark, self.subscription(), checkpoint, self.max_files)
+
+    def lists(self, spark: SparkSession) -> DataFrame:
+        """The ticker lists; one that is missing or unreadable counts as empty."""
+        return read_lists(spark, self.ticker_lists, skip_unreadable=True)
 
     def landed(self, spark: SparkSession, table: str) -> DataFrame:
         """A landed table as a stream."""

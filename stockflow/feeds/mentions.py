@@ -8,7 +8,8 @@ from stockflow.functions.sentiment import label_score
 
 def scored_mentions(store: DataFrame) -> DataFrame:
     """The mentions that name a ticker, with their label's ``score``."""
-    return store.where(F.col("ticker").isNotNull()).withColumn("score", label_score(F.col("sentiment")))
+    named = store.where(F.col("ticker").isNotNull())
+    return named.withColumn("score", label_score(F.col("sentiment")))
 
 
 def daily_tone(store: DataFrame) -> DataFrame:

@@ -57,8 +57,8 @@ def identified_articles(responses: DataFrame, *text_fields: str) -> DataFrame:
     ``first_in_feed`` is false for a copy that its own response has already delivered.
     """
     parsed = with_computed(responses, feed=feed("time_published", "url", *text_fields))
-    first_in_feed = F.array_position("urls", F.col("article.url")) == F.col("index") + 1
-    copies = _copies(parsed.withColumn("urls", F.col("feed.url")), first_in_feed.alias("first_in_feed"))
+    is_first = F.array_position("urls", F.col("article.url")) == F.col("index") + 1
+    copies = _copies(parsed.withColumn("urls", F.col("feed.url")), is_first.alias("first_in_feed"))
     return copies.where(F.col("url").isNotNull())
 
 
@@ -79,7 +79,7 @@ def mentioned_tickers() -> Column:
 
 
 def items(copies: DataFrame) -> DataFrame:
-    """Replace an article's items by one row each: ``item_pos`` (from 1), ``ticker``, ``sentiment``."""
+    """One row per item of each article: ``item_pos`` (from 1), ``ticker`` and ``sentiment``."""
     kept = [name for name in copies.columns if name != "ticker_sentiment"]
     return copies.select(*kept, F.posexplode("ticker_sentiment").alias("index", "item")).select(
         *kept,

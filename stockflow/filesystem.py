@@ -1,5 +1,8 @@
 """The few path operations that jobs need, on any file system that Spark can reach."""
 
+import uuid
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -26,12 +29,19 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return fs.isFile(target)
 
 
-def list_names(spark: SparkSession, path: str) -> list[str]:
-    """The sorted names directly inside a folder; none if it is missing."""
+def ensure_folder(spark: SparkSession, path: str) -> None:
+    """Create the folder ``path`` unless it exists."""
+    fs, target = _resolve(spark, path)
+    fs.mkdirs(target)
+
+
+def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """The sorted values of the ``<column>=<value>`` folders directly inside ``path``."""
     fs, target = _resolve(spark, path)
     if not fs.exists(target):
         return []
-    return sorted(status.getPath().getName() for status in fs.listStatus(target))
+    names = (status.getPath().getName().partition("=") for status in fs.listStatus(target))
+    return sorted(value for name, _, value in names if name == column)
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
@@ -40,10 +50,23 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return fs.getContentSummary(target).getLength()
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file; fails if it already exists."""
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small file; ``None`` if it is missing."""
+    fs, target = _resolve(spark, path)
+    if not fs.exists(target):
+        return None
+    with closing(fs.open(target)) as file:
+        return bytes(file.readAllBytes()).decode()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, which appears whole or not at all; fails if it already exists."""
     fs, target = _resolve(spark, path)
-    fs.create(target, False).close()
+    draft = target.suffix(f".{uuid.uuid4().hex}")
+    with closing(fs.create(draft, False)) as file:
+        file.write(text.encode())
+    if fs.exists(target) or not fs.rename(draft, target):
+        raise FileExistsError(path)
 
 
 class OwnFolder:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 SECOND = 1_000_000
 MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
+DAY = 24 * HOUR
 
 # The regular session in minutes since midnight: from 09:30 up to but excluding 16:00.
 SESSION_OPEN = 9 * 60 + 30

@@ -16,6 +16,9 @@ _STRICT = {
     "columnNameOfCorruptRecord": "unparsed",
 }
 
+# The inside of a JSON string that has no escapes.
+_PLAIN_TEXT = r'[^"\\\x00-\x1f]*+'
+
 
 def _enveloped(text: Column) -> Column:
     return F.concat(F.lit('{"payload":'), text, F.lit(',"whole":true}'))
@@ -58,8 +61,15 @@ def is_valid(text: Column) -> Column:
 
 
 def string_field(text: Column, name: str) -> Column:
-    """The top-level field ``name`` of a valid JSON object, if it is a string."""
-    return bind(
+    """The top-level field ``name`` of a valid JSON object, if it is a string.
+
+    The usual small message, a flat object of plain strings that starts with the field, is
+    recognised by a pattern, which is several times cheaper than parsing it.
+    """
+    others = f'(?:, ?(?!"{name}")"{_PLAIN_TEXT}": ?"{_PLAIN_TEXT}")*+'
+    flat_object = rf'\A\{{"{name}": ?"({_PLAIN_TEXT})"{others}\}}\z'
+    parsed = bind(
         _extract(text, f".{name}", "variant"),
         lambda value: F.when(F.schema_of_variant(value) == "STRING", value.cast("string")),
     )
+    return F.coalesce(F.get(F.regexp_extract_all(text, F.lit(flat_object), 1), 0), parsed)

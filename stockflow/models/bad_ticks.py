@@ -27,22 +27,33 @@ def _median_of_three(a: Column, b: Column, c: Column) -> Column:
 
 def _excursions(bars: DataFrame) -> DataFrame:
     """How far each bar reaches beyond the levels on either side, as a log ratio, and its defect."""
+    opening, high, low, close = (F.when(F.col(c) > 0, F.col(c).cast("double")) for c in PRICES)
+    defects = (F.when(present, name) for name, present in history.bar_defects().items())
+    measured = bars.select(
+        "ticker",
+        "bar_time",
+        "close_price",
+        close.alias("close"),
+        F.greatest(opening, high, low, close).alias("top"),
+        F.least(opening, high, low, close).alias("bottom"),
+        _median_of_three(opening, high, low).alias("middle"),
+        F.coalesce(*defects).alias("defect"),
+    )
     day = Window.partitionBy("ticker", "bar_date").orderBy("bar_time")
-    usable = {name: F.when(F.col(name) > 0, F.col(name).cast("double")) for name in PRICES}
-    # Where the day has no neighbour, the bar's own middle price stands in.
-    own_level = _median_of_three(usable["open_price"], usable["low_price"], usable["high_price"])
+    nearby = {f"close{n:+}": F.lead("close", n).over(day) for n in (-3, -2, -1, 1, 2, 3)}
 
     def level(direction: int) -> Column:
-        closes = (F.lead(usable["close_price"], direction * n).over(day) for n in (1, 2, 3))
-        other_side = F.lead(usable["close_price"], -direction).over(day)
-        fallbacks = (other_side, own_level, F.lead(usable["close_price"], -2 * direction).over(day))
-        return _median_of_three(*(F.coalesce(c, f, own_level) for c, f in zip(closes, fallbacks)))
+        # At the edge of a day, the other side and then the bar's own middle price stand in.
+        def close_at(*steps: int) -> Column:
+            return F.coalesce(*(f"close{direction * n:+}" for n in steps), "middle")
 
-    upward = F.log(F.greatest(*usable.values()) / F.greatest("before", "after"))
-    downward = F.log(F.least("before", "after") / F.least(*usable.values()))
-    defects = (F.when(present, name) for name, present in history.bar_defects().items())
+        return _median_of_three(close_at(1, -1), close_at(2), close_at(3, -2))
+
+    upward = F.log(F.col("top") / F.greatest("before", "after"))
+    downward = F.log(F.least("before", "after") / F.col("bottom"))
     return (
-        history.with_bar_date(bars)
+        history.with_bar_date(measured)
+        .withColumns(nearby)
         .withColumns({"before": level(-1), "after": level(1)})
         .select(
             "ticker",
@@ -50,7 +61,7 @@ def _excursions(bars: DataFrame) -> DataFrame:
             "close_price",
             ((F.col("before") + F.col("after")) / 2).alias("expected_price"),
             F.greatest(upward, downward, F.lit(0.0)).alias("excursion"),
-            F.coalesce(*defects).alias("defect"),
+            "defect",
         )
     )
 
@@ -63,7 +74,8 @@ def score_ticks(bars: DataFrame, threshold: float = 10.0) -> DataFrame:
     """
     excursions = materialize(_excursions(bars))
     quantile = F.percentile_approx("excursion", _NORMAL_QUANTILE, 1_000)
-    norms = materialize(excursions.groupBy("ticker").agg(F.when(F.count("*") >= _MIN_BARS, quantile).alias("norm")))
+    own_norm = F.when(F.count("*") >= _MIN_BARS, quantile).alias("norm")
+    norms = materialize(excursions.groupBy("ticker").agg(own_norm))
     market_norm = norms.agg(F.percentile_approx("norm", _NORMAL_QUANTILE)).first()[0]
 
     norm = F.greatest(F.coalesce("norm", F.lit(market_norm)), _CENT / F.col("expected_price"))

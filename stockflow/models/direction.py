@@ -48,8 +48,9 @@ def _examples(closes: DataFrame, tone: DataFrame) -> DataFrame:
 
 
 def backtest_direction(closes: DataFrame, tone: DataFrame, cutoff: date) -> Backtest:
-    """Fit a logistic regression on outcomes known before ``cutoff`` and score the bars from then on."""
-    examples = materialize(_examples(closes, tone)).withColumn("label", F.col("went_up").cast("double"))
+    """Fit a logistic regression on outcomes known before ``cutoff`` and score later bars."""
+    label = F.col("went_up").cast("double")
+    examples = materialize(_examples(closes, tone)).withColumn("label", label)
     earlier = examples.where(F.col("next_date") < cutoff)
     later = examples.where(F.col("bar_date") >= cutoff)
 

@@ -46,15 +46,16 @@ def backtest_headlines(articles: DataFrame, cutoff: date) -> Backtest:
 
     model, scored = None, later.withColumn("predicted", F.lit("Neutral"))
     if count := earlier.count():
+        min_articles = min(_MIN_ARTICLES, count)
         stages = [
             StringIndexer(inputCol="label", outputCol="class"),
-            CountVectorizer(inputCol="terms", outputCol="features", minDF=min(_MIN_ARTICLES, count)),
+            CountVectorizer(inputCol="terms", outputCol="features", minDF=min_articles),
             NaiveBayes(labelCol="class"),
         ]
         model = Pipeline(stages=stages).fit(earlier)
         predicted = F.lit(list(model.stages[0].labels))[F.col("prediction").cast("int")]
-        unlabelled = later.withColumnRenamed("label", "given")
-        scored = model.transform(unlabelled).withColumns({"label": F.col("given"), "predicted": predicted})
+        scored = model.transform(later.withColumnRenamed("label", "given"))
+        scored = scored.withColumns({"label": F.col("given"), "predicted": predicted})
 
     predictions = scored.select("url", "label", "predicted")
     accuracy = F.avg((F.col("label") == F.col("predicted")).cast("int")).alias("accuracy")

@@ -18,7 +18,7 @@ _SEEDS = (1, 2, 3)
 
 
 def ticker_traits(bars: DataFrame, min_returns: int = 20) -> DataFrame:
-    """Each ticker's median absolute return and mean log volume; neither minds a split or bad tick."""
+    """Each ticker's median absolute return and mean log volume, which outliers barely move."""
     close = F.col("close_price")
     move = F.abs(relative_change(close, F.lag(close).over(history.ticker_days())))
     return (
@@ -41,7 +41,10 @@ def cluster_tickers(traits: DataFrame, groups: int = 4) -> DataFrame:
     scales = traits.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in _TRAITS)).first()
     if not any(deviation for _, deviation in scales):
         return traits.withColumn("cluster", F.lit(0))
-    scaled = [(F.col(name) - mean) / (deviation or 1.0) for name, (mean, deviation) in zip(_TRAITS, scales)]
+    scaled = [
+        (F.col(name) - mean) / (deviation or 1.0)
+        for name, (mean, deviation) in zip(_TRAITS, scales)
+    ]
     points = traits.withColumn("features", array_to_vector(F.array(*scaled)))
 
     starts = [KMeans(k=groups, seed=seed, tol=0.01, predictionCol="cluster") for seed in _SEEDS]

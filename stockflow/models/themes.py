@@ -26,14 +26,12 @@ def _vocabulary(articles: DataFrame) -> list[str]:
     ticker = F.explode(F.array_append("tickers", F.lit(None).cast("string"))).alias("ticker")
     uses = articles.select(F.explode("terms").alias("term"), "tickers").select("term", ticker)
     in_articles = F.col("articles")
+    about_ticker = F.when(F.col("ticker").isNotNull(), F.col("count")).otherwise(0)
     words = (
         uses.groupBy("term", "ticker")
         .count()
         .groupBy("term")
-        .agg(
-            F.max("count").alias("articles"),
-            F.max(F.when(F.col("ticker").isNotNull(), F.col("count")).otherwise(0)).alias("one_ticker"),
-        )
+        .agg(F.max("count").alias("articles"), F.max(about_ticker).alias("one_ticker"))
         .where(in_articles.between(_MIN_ARTICLES, _MAX_ARTICLE_SHARE * articles.count()))
         .where(F.col("one_ticker") <= _MAX_TICKER_SHARE * in_articles)
     )
@@ -47,7 +45,7 @@ def _name(centre: np.ndarray, vocabulary: list[str]) -> str:
 
 
 def assign_themes(articles: DataFrame, themes: int = 16, seed: int = 1) -> DataFrame:
-    """Each article's ``url`` and ``tickers`` with its ``theme_id`` and the words naming that ``theme``.
+    """Each article's ``url`` and ``tickers`` with its ``theme_id`` and that ``theme``'s words.
 
     This is k-means on unit word vectors, which suits texts too short for a topic mixture. An
     article without any theme word has no theme.
@@ -57,16 +55,20 @@ def assign_themes(articles: DataFrame, themes: int = 16, seed: int = 1) -> DataF
         news.mentioned_tickers().alias("tickers"),
         F.array_distinct(terms(F.concat_ws(" ", "title", "summary"))).alias("words"),
     )
-    worded = materialize(StopWordsRemover(inputCol="words", outputCol="terms").transform(worded).drop("words"))
+    remover = StopWordsRemover(inputCol="words", outputCol="terms")
+    worded = materialize(remover.transform(worded).drop("words"))
     vocabulary = _vocabulary(worded)
-    has_theme = F.arrays_overlap("terms", F.split(F.lit(" ".join(vocabulary)), " "))
+    # Terms hold only letters and digits, so they can be quoted as they are.
+    quoted = "', '".join(vocabulary)
+    has_theme = F.expr(f"exists(terms, term -> term IN ('{quoted}'))")
     no_theme = {"theme_id": F.lit(None).cast("int"), "theme": F.lit(None).cast("string")}
     plain = worded.where(~has_theme).drop("terms").withColumns(no_theme)
     if not vocabulary:
         return plain
 
     counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="counts")
-    vectors = Normalizer(inputCol="counts", outputCol="features").transform(counter.transform(worded.where(has_theme)))
+    counts = counter.transform(worded.where(has_theme))
+    vectors = Normalizer(inputCol="counts", outputCol="features").transform(counts)
     model = KMeans(k=themes, seed=seed, maxIter=15, tol=0.01, predictionCol="theme_id").fit(vectors)
     names = F.lit([_name(centre, vocabulary) for centre in model.clusterCenters()])
     themed = model.transform(vectors).withColumn("theme", names[F.col("theme_id")])
@@ -77,6 +79,7 @@ def news_theme_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ticker and theme: its articles, their share of the ticker's themed coverage, and rank."""
     articles = news.current_articles(news.read_news(spark, data_dir), "title", "summary")
     coverage = Window.partitionBy("ticker")
+    largest_first = coverage.orderBy(F.desc("articles"), "theme_id")
     return (
         assign_themes(articles)
         .dropna(subset="theme_id")
@@ -84,5 +87,5 @@ def news_theme_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("ticker", "theme_id", "theme")
         .agg(F.count("*").alias("articles"))
         .withColumn("share", F.col("articles") / F.sum("articles").over(coverage))
-        .withColumn("position", F.row_number().over(coverage.orderBy(F.desc("articles"), "theme_id")))
+        .withColumn("position", F.row_number().over(largest_first))
     )

@@ -32,12 +32,16 @@ def _examples(bars: DataFrame) -> DataFrame:
         total = F.lag("total").over(days) - F.lag("total", sessions + 1, 0.0).over(days)
         return F.try_divide(total, F.least(F.row_number().over(days) - 1, F.lit(sessions)))
 
-    running = {"previous_volume": F.lag("volume").over(days), "total": F.sum(F.log("volume")).over(days)}
+    running = {
+        "previous_volume": F.lag("volume").over(days),
+        "total": F.sum(F.log("volume")).over(days),
+    }
+    gaps = {name: trailing_mean(sessions) - previous for name, sessions in _HORIZONS.items()}
     return (
         bars.where(history.positive("volume"))
         .select("ticker", "bar_date", "volume")
         .withColumns(running)
-        .withColumns({name: trailing_mean(sessions) - previous for name, sessions in _HORIZONS.items()})
+        .withColumns(gaps)
         .withColumn("label", F.log("volume") - previous)
         .dropna(subset="previous_volume")
         .drop("total")
@@ -56,7 +60,8 @@ def backtest_volume(bars: DataFrame, cutoff: date) -> Backtest:
     model, scored = None, later.withColumn("prediction", F.col("month_gap"))
     if not earlier.isEmpty():
         assembler = VectorAssembler(inputCols=list(_HORIZONS), outputCol="features")
-        model = Pipeline(stages=[assembler, LinearRegression(solver="normal", regParam=1e-4)]).fit(earlier)
+        regression = LinearRegression(solver="normal", regParam=1e-4)
+        model = Pipeline(stages=[assembler, regression]).fit(earlier)
         scored = model.transform(later)
     step = F.greatest(F.least("prediction", F.lit(_LARGEST_STEP)), F.lit(-_LARGEST_STEP))
     forecast = (F.col("previous_volume") * F.exp(step)).alias("forecast")
@@ -65,8 +70,8 @@ def backtest_volume(bars: DataFrame, cutoff: date) -> Backtest:
     def error(column: str) -> Column:
         return F.sqrt(F.avg(F.log(F.col(column) / F.col("volume")) ** 2))
 
-    errors = predictions.agg(error("forecast").alias("error"), error("previous_volume").alias("baseline_error"))
-    return Backtest(model, predictions, errors.first().asDict())
+    errors = predictions.agg(error("forecast"), error("previous_volume"))
+    return Backtest(model, predictions, errors.toDF("error", "baseline_error").first().asDict())
 
 
 def volume_forecast_model(

@@ -1,5 +1,8 @@
 """Column-level helpers on whole frames."""
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -15,6 +18,11 @@ def with_computed(df: DataFrame, **columns: Column) -> DataFrame:
     return df.select("*", F.inline(F.array(fields)))
 
 
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all ``frames``, matched by column name; a column that a frame lacks is null."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """``df`` in the column order of ``schema``; refuses any difference in names or types."""
     expected = sorted((field.name, field.dataType.simpleString()) for field in schema)

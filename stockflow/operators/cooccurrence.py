@@ -27,7 +27,8 @@ def wide_groups(members: DataFrame, wide: int) -> DataFrame:
 
 
 def _widest_memberships(members: DataFrame, groups: DataFrame, per_item: int) -> DataFrame:
-    ranked = first_per_key(members.join(groups, "group"), ["item"], per_item, F.desc("size"), "group")
+    sized = members.join(groups, "group")
+    ranked = first_per_key(sized, ["item"], per_item, F.desc("size"), "group")
     return materialize(ranked.select("group", "item"))
 
 
@@ -59,7 +60,8 @@ def shared_groups(members: DataFrame, at_least: int = 1, wide: int = WIDE_GROUP)
 
     def set_aside_by(owner: str, partner: str) -> DataFrame:
         offered = candidates.join(aside.withColumnRenamed("item", owner), owner)
-        return offered.join(members.withColumnRenamed("item", partner), ["group", partner], "left_semi")
+        present = members.withColumnRenamed("item", partner)
+        return offered.join(present, ["group", partner], "left_semi")
 
     missed = set_aside_by("a", "b").unionByName(set_aside_by("b", "a")).distinct()
     counts = candidates.unionByName(missed.select("a", "b", F.lit(1).alias("shared")))
@@ -80,7 +82,7 @@ def partner_counts(members: DataFrame, wide: int = WIDE_GROUP) -> DataFrame:
     widest = _widest_memberships(members, materialize(groups), _WIDEST)
     circle = F.sort_array(F.collect_list("group")).alias("circle")
     circles = materialize(widest.groupBy(F.col("item").alias("a")).agg(circle))
-    circle_groups = circles.select(F.explode("circle").alias("group"), F.col("circle").alias("item"))
+    circle_groups = circles.select(F.explode("circle"), "circle").toDF("group", "item")
     reach = materialize(_partners(circle_groups.distinct(), members).distinct().toDF("circle", "b"))
 
     inside = circles.join(materialize(reach.groupBy("circle").count()), "circle")

@@ -2,6 +2,8 @@
 
 from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,19 +19,49 @@ def _both_ways(pairs: DataFrame, *kept: Column | str) -> DataFrame:
     return pairs.select(F.inline(F.array(*ends)), *kept)
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def _local_components(links: DataFrame, step: int, links_per_lot: int) -> DataFrame:
+    """Solve each lot of links on its own: every ``node`` with a random member of its component."""
+
+    def solve(ends: list[pa.Array]) -> pa.RecordBatch:
+        nodes = pa.concat_arrays([*ends[0::2], *ends[1::2]]).dictionary_encode()
+        rank = np.random.default_rng(step).permutation(len(nodes.dictionary))
+        a, b = rank[nodes.indices.to_numpy()].reshape(2, -1)
+        root = np.arange(len(rank))
+        while (root[a] != root[b]).any():
+            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+            while (root != root[root]).any():
+                root = root[root]
+        names = nodes.dictionary.take(np.argsort(rank))
+        return pa.record_batch({"node": names, "component": names.take(root)})
+
+    def solve_lots(batches):
+        ends, size = [], 0
+        for batch in batches:
+            ends += batch.columns
+            size += batch.num_rows
+            if size >= links_per_lot:
+                yield solve(ends)
+                ends, size = [], 0
+        if size:
+            yield solve(ends)
+
+    return links.mapInArrow(solve_lots, links.toDF("node", "component").schema)
+
+
+def connected_components(links: DataFrame, links_per_lot: int = ROWS_PER_TASK) -> DataFrame:
     """Each ``node`` of the undirected links ``a``, ``b``, with a node that names its ``component``.
 
-    In every step each node merges into its neighbour with the smallest hash, under a new hash.
-    The graph shrinks by a constant factor on average, so even a long chain takes logarithmically
-    many steps (randomised contraction; Bögeholz, Brand and Todor, 2020). Both sides of each join
-    are stored tables, which lets adaptive execution split the partition of a hub.
+    In every step each task merges the nodes that its own links connect, wherever those happen to
+    lie, and a node seen by several tasks picks one of their merges by a new hash. The graph
+    shrinks by a constant factor or more, so even a long chain takes logarithmically many steps
+    (randomised contraction; Bögeholz, Brand and Todor, 2020). Both sides of each join are stored
+    tables, which lets adaptive execution split the partition of a hub.
     """
     merges = []
     links = materialize(links.select("a", "b"))
     while not links.isEmpty():
-        options = _both_ways(links).select("node", F.explode(F.array("node", "target")).alias("option"))
-        choice = F.min_by("option", F.xxhash64("option", F.lit(len(merges))))
+        options = _local_components(links, len(merges), links_per_lot)
+        choice = F.min_by("component", F.xxhash64("component", F.lit(len(merges))))
         merged = materialize(options.groupBy("node").agg(choice.alias("component")))
         merges.append(merged)
         for end in "ab":
@@ -53,7 +85,10 @@ def _flow_along(edges: DataFrame, edges_per_task: int) -> Callable[[DataFrame],
     hot = None if hot.isEmpty() else materialize(hot)
 
     def flow(scores: DataFrame) -> DataFrame:
-        sent = edges.join(scores, "node") if hot is None else salted_join(edges, scores, ["node"], hot=hot)
+        if hot is None:
+            sent = edges.join(scores, "node")
+        else:
+            sent = salted_join(edges, scores, ["node"], hot=hot)
         received = F.sum(F.col("score") * F.col("weight"))
         return sent.groupBy(F.col("target").alias("node")).agg(received.alias("score"))
 
@@ -76,7 +111,7 @@ def pagerank(
     item, pool = F.concat(F.lit("i"), "item"), F.concat(F.lit("p"), "group")
 
     def edges(rows: DataFrame, node: Column, target: Column, weight: float) -> DataFrame:
-        return rows.select(node.alias("node"), target.alias("target"), F.lit(weight).alias("weight"))
+        return rows.select(node, target, F.lit(weight)).toDF("node", "target", "weight")
 
     size = F.col("size")
     sizes = members.groupBy("group").agg(F.count("*").alias("size")).where(size > 1)

@@ -17,7 +17,9 @@ _MIN_BITS = 4
 _BUCKET = ["band", "bucket"]
 
 
-def hash_layout(series: int, threshold: float, miss_rate: float, block_size: int) -> tuple[int, int]:
+def hash_layout(
+    series: int, threshold: float, miss_rate: float, block_size: int
+) -> tuple[int, int]:
     """Bits per band, so that buckets stay small, and enough bands to meet ``miss_rate``."""
     bits = max(_MIN_BITS, math.ceil(math.log2(max(series, 1) / block_size)))
     same_bucket = (1 - math.acos(threshold) / math.pi) ** bits
@@ -66,7 +68,9 @@ def correlated_pairs(
     )
 
 
-def _hashed_vectors(series: DataFrame, axis: list[int], bits: int, bands: int, seed: int) -> DataFrame:
+def _hashed_vectors(
+    series: DataFrame, axis: list[int], bits: int, bands: int, seed: int
+) -> DataFrame:
     """The unit ``vector`` of each series that varies, and its bucket in every band."""
 
     def hash_batches(batches):

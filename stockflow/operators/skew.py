@@ -32,7 +32,7 @@ def use_all_cores(scan: DataFrame, *by: Column | str) -> DataFrame:
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
-    """The hashes of the keys with more than ``rows_per_task`` rows, and how many tasks each needs."""
+    """The hashes of the keys with more than ``rows_per_task`` rows, and the tasks each needs."""
     return (
         rows.groupBy(F.xxhash64(*keys).alias("_hot_key"))
         .agg(F.ceil(F.count("*") / rows_per_task).alias("_ways"))

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from stockflow.feeds.bars import data_lines, has_all_cells, text_cells
 from stockflow.feeds.responses import latest_responses, no_error_status
-from stockflow.operators.skew import distribute
 from stockflow.sinks.documents import write_documents
-from stockflow.sources.folders import read_dated
+from stockflow.sources.folders import read_documents
 from stockflow.sources.tables import RunDates, read_table
 from stockflow.workspace import scratch_dir
 
@@ -15,9 +14,14 @@ _FOLDERS = ("run_date", "ticker")
 
 
 def _folder_name(ticker: Column) -> Column:
-    """Percent-encode what a file system may not store faithfully; ``+`` stays readable."""
-    encoded = F.replace(F.url_encode(ticker), F.lit("+"), F.lit("%20"))
-    return F.replace(encoded, F.lit("%2B"), F.lit("+"))
+    """Percent-encode what a file system may not store faithfully; ``+`` stays readable.
+
+    Underscores are encoded too, so that no ticker is taken for Spark's folder name for null.
+    """
+    name = F.url_encode(ticker)
+    for old, new in (("+", "%20"), ("%2B", "+"), ("_", "%5F")):
+        name = F.replace(name, F.lit(old), F.lit(new))
+    return name
 
 
 def _ticker(folder_name: Column) -> Column:
@@ -28,15 +32,14 @@ def _ticker(folder_name: Column) -> Column:
 def land_downloads(responses: DataFrame, path: str) -> None:
     """Keep each request's latest body, if it succeeded, in ``run_date=<date>/ticker=<ticker>``."""
     latest = latest_responses(responses.where(F.col("ticker") != ""), _FOLDERS)
-    succeeded = distribute(latest.where(no_error_status() & F.col("body").isNotNull()), "fetch_id")
+    succeeded = latest.where(no_error_status() & F.col("body").isNotNull())
     files = succeeded.withColumn("ticker", _folder_name(F.col("ticker")))
     write_documents(files, path, _FOLDERS, "csv")
 
 
 def load_downloads(spark: SparkSession, path: str, run_dates: RunDates = None) -> DataFrame:
     """The six-cell lines of all downloads as text, by position; empty if the folder is missing."""
-    schema = "run_date date, ticker string, body string"
-    files = read_dated(spark, path, "text", schema, run_dates, options={"wholetext": "true"})
+    files = read_documents(spark, path, "run_date date, ticker string", run_dates)
     lines = data_lines(files.withColumn("ticker", _ticker(F.col("ticker"))))
     return lines.where(has_all_cells()).select(*_FOLDERS, *text_cells())
 

@@ -3,26 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stockflow.sinks.table import publish
-from stockflow.sources.fetch import MAX_ATTEMPTS, WAIT_SECONDS, Source, fetch_all, recorded_source
+from stockflow.sources.fetch import Provider, fetch_all, recorded_source
 from stockflow.sources.tables import read_table
 from stockflow.workspace import scratch_dir
 
 _REQUEST = ("run_date", "ticker")
 
 
-def fetch_daily_prices(
-    requests: DataFrame,
-    source: Source,
-    path: str,
-    max_attempts: int = MAX_ATTEMPTS,
-    wait_seconds: float = WAIT_SECONDS,
-) -> DataFrame:
+def fetch_daily_prices(requests: DataFrame, provider: Provider, path: str) -> DataFrame:
     """Request each ``run_date, ticker`` and land every outcome, failed ones too, as a table."""
-    return publish(fetch_all(requests, _REQUEST, source, max_attempts, wait_seconds), path)
+    return publish(fetch_all(requests, _REQUEST, provider), path)
 
 
 def fetch_with_retry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the retry policy against the recorded daily responses; one outcome per request."""
     requests, source = recorded_source(read_table(spark, data_dir, "daily_responses"), _REQUEST)
-    outcomes = fetch_daily_prices(requests, source, scratch_dir(spark, "outcomes"), wait_seconds=0)
+    provider = Provider(source, wait_seconds=0)
+    outcomes = fetch_daily_prices(requests, provider, scratch_dir(spark, "outcomes"))
     return outcomes.select(*_REQUEST, "attempts", "http_status", "outcome", "body")

@@ -6,11 +6,10 @@ A board has at most one run a day, so the windows over its runs are bounded by t
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stockflow.feeds.movers import ranked_items, rankings, with_payload
+from stockflow.feeds.movers import rankings, with_payload
 from stockflow.feeds.rankings import scrape_lists
 from stockflow.feeds.responses import latest_responses, no_error_status
 from stockflow.operators.ordered import with_streak
-from stockflow.operators.skew import distribute
 from stockflow.schemas import RUN
 from stockflow.sinks.table import publish
 from stockflow.sources.tables import read_table
@@ -49,8 +48,8 @@ def watch_list_membership(spark: SparkSession, data_dir: str) -> DataFrame:
 def ranking_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickers that entered, left or moved in a board's top list since its previous usable run."""
     runs = Window.partitionBy("board_id").orderBy("run_date")
-    lists = scrape_lists(read_table(spark, data_dir, "ranking_pages")).where(F.array_size("tickers") > 0)
-    compared = lists.withColumns(
+    lists = scrape_lists(read_table(spark, data_dir, "ranking_pages"))
+    compared = lists.where(F.array_size("tickers") > 0).withColumns(
         {"previous_date": F.lag("run_date").over(runs), "previous": F.lag("tickers").over(runs)}
     )
 
@@ -66,7 +65,8 @@ def ranking_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return (
         compared.withColumn("ticker", F.explode(F.array_union("tickers", "previous")))
-        .withColumns({"old_position": position_in("previous"), "new_position": position_in("tickers")})
+        .withColumn("old_position", position_in("previous"))
+        .withColumn("new_position", position_in("tickers"))
         .select(*RUN, "ticker", "previous_date", old, new, change.alias("change"))
         .where(~old.eqNullSafe(new))
     )
@@ -78,9 +78,12 @@ def movers_streaks(spark: SparkSession, data_dir: str, min_runs: int = 2) -> Dat
     A run that lacks the ranking neither extends nor ends a streak.
     """
     latest = latest_responses(read_table(spark, data_dir, "movers_responses"), RUN)
-    payloads = with_payload(distribute(latest.where(no_error_status()), "board_id"))
+    payloads = with_payload(latest.where(no_error_status()))
     number = F.row_number().over(Window.partitionBy("board_id", "category").orderBy("run_date"))
-    items = ranked_items(rankings(payloads.select(*RUN, "payload")).withColumn("number", number))
+    lists = rankings(payloads).select(*RUN, "category", F.col("items.ticker").alias("tickers"))
+    items = lists.withColumn("number", number).select(
+        "*", F.posexplode("tickers").alias("index", "ticker")
+    )
     listing = ["board_id", "category", "ticker"]
     return (
         with_streak(items.dropna(subset="ticker"), listing, "number")
@@ -89,7 +92,7 @@ def movers_streaks(spark: SparkSession, data_dir: str, min_runs: int = 2) -> Dat
             F.min("run_date").alias("first_date"),
             F.max("run_date").alias("last_date"),
             (F.max("number") - F.min("number") + 1).alias("runs"),
-            F.min("position").alias("best_position"),
+            (F.min("index") + 1).alias("best_position"),
         )
         .where(F.col("runs") >= min_runs)
         .drop("streak")

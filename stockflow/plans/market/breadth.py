@@ -13,7 +13,7 @@ from stockflow.workspace import materialize
 
 
 def market_breadth(spark: SparkSession, data_dir: str, lookback: int = 20) -> DataFrame:
-    """Per session: advancing and declining tickers, new highs and lows, and their running balance."""
+    """Per session: advancers and decliners, their running balance, and new highs and lows."""
     days = ticker_days()
     recent = days.rowsBetween(-lookback, -1)
     close, previous = F.col("close_price"), F.col("previous_close")

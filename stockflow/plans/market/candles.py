@@ -33,7 +33,7 @@ def intraday_candles(
 
 def period_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly and monthly candles, each with its return over the ticker's previous one."""
-    bars = history.daily_bars(spark, data_dir).where(history.positive(*PRICES)).dropna(subset="volume")
+    bars = history.daily_bars(spark, data_dir).dropna(subset="volume")
     periods = Window.partitionBy("ticker", "period").orderBy("period_start")
     period_return = relative_change(F.col("close_price"), F.lag("close_price").over(periods))
     starts = [
@@ -41,7 +41,8 @@ def period_candles(spark: SparkSession, data_dir: str) -> DataFrame:
         for period in ("week", "month")
     ]
     return (
-        bars.select("*", F.inline(F.array(*starts)))
+        bars.where(history.positive(*PRICES))
+        .select("*", F.inline(F.array(*starts)))
         .groupBy("ticker", "period", "period_start")
         .agg(*candle("bar_date"), F.count("*").alias("bars"))
         .withColumn("period_return", period_return)

@@ -39,7 +39,8 @@ def build_dashboard(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
     Every period ends on the ticker's own last session, so a halted ticker keeps a sensible row.
     """
     prices = _latest_prices(daily_closes(spark, data_dir))
-    tone = daily_tone(read_table(spark, data_dir, "news_sentiment")).withColumnRenamed("ticker", "about")
+    tone = daily_tone(read_table(spark, data_dir, "news_sentiment"))
+    tone = tone.withColumnRenamed("ticker", "about")
     recent = F.datediff("as_of", "news_date").between(0, _NEWS_DAYS - 1)
     overview = (
         prices.join(tone, (F.col("ticker") == F.col("about")) & recent, "left")

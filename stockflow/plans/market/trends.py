@@ -14,11 +14,12 @@ SESSIONS_PER_YEAR = 252
 
 
 def daily_returns_volatility(spark: SparkSession, data_dir: str, window: int = 20) -> DataFrame:
-    """Daily and cumulative returns, and the annualised volatility of the last ``window`` returns."""
+    """Daily and cumulative returns, and the annualised volatility over ``window`` returns."""
     days = ticker_days()
     since_start = relative_change(F.col("close_price"), F.first("close_price").over(days))
     deviation = F.stddev_samp("daily_return").over(days.rowsBetween(1 - window, 0))
-    volatility = F.when(F.row_number().over(days) > window, deviation * math.sqrt(SESSIONS_PER_YEAR))
+    annualised = deviation * math.sqrt(SESSIONS_PER_YEAR)
+    volatility = F.when(F.row_number().over(days) > window, annualised)
     return daily_closes(spark, data_dir).select(
         "ticker",
         "bar_date",
@@ -125,5 +126,5 @@ def macd_signal(spark: SparkSession, data_dir: str) -> DataFrame:
     arrays = series.select(
         "ticker", F.col("bars.bar_date").alias("dates"), F.col("bars.close").alias("closes")
     )
-    schema = "ticker string, bar_date date, ema_12 double, ema_26 double, macd double, signal double"
-    return arrays.mapInArrow(smooth_batches, schema)
+    lines = "ema_12 double, ema_26 double, macd double, signal double"
+    return arrays.mapInArrow(smooth_batches, f"ticker string, bar_date date, {lines}")

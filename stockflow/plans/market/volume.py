@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stockflow.feeds import history
 from stockflow.functions.clock import minute_of_day
+from stockflow.functions.typed import all_present
 from stockflow.operators.columns import with_computed
 from stockflow.workspace import materialize
 
@@ -64,18 +65,21 @@ def intraday_volume_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def volume_spikes(
     spark: SparkSession, data_dir: str, lookback: int = 30, factor: float = 5.0
 ) -> DataFrame:
-    """Minutes whose volume is at least ``factor`` times the median of the ``lookback`` bars before.
+    """Minutes with at least ``factor`` times the median volume of the ``lookback`` bars before.
 
     Each ticker's day is handled on its own. Only the last few volumes of the earlier days are
     passed on to it, so no task ever holds a ticker's whole minute history.
     """
 
     def tail(volumes: Column) -> Column:
-        return F.slice(volumes, F.greatest(F.array_size(volumes) - lookback + 1, F.lit(1)), lookback)
+        start = F.greatest(F.array_size(volumes) - lookback + 1, F.lit(1))
+        return F.slice(volumes, start, lookback)
 
     day = ["ticker", "bar_date"]
     in_order = F.sort_array(F.collect_list(F.struct("bar_time", "volume")))
-    days = _traded_minutes(spark, data_dir).groupBy(*day).agg(in_order.alias("bars"))
+    # With the join's null checks stated up front, both of its sides share one scan and shuffle.
+    days = _traded_minutes(spark, data_dir).where(all_present(*day)).groupBy(*day)
+    days = days.agg(in_order.alias("bars"))
     # Every day has at least one bar, so that many days back are always enough.
     earlier = Window.partitionBy("ticker").orderBy("bar_date").rowsBetween(-lookback, -1)
     passed_on = F.flatten(F.collect_list(tail(F.col("bars.volume"))).over(earlier))
@@ -84,7 +88,7 @@ def volume_spikes(
     bars = (
         days.join(leads, day)
         .withColumn("volumes", F.concat("lead", "bars.volume"))
-        .select("ticker", "lead", "volumes", F.posexplode("bars").alias("index", "bar"))
+        .select("ticker", "lead", "volumes", F.posexplode_outer("bars").alias("index", "bar"))
         .withColumn("first", F.array_size("lead") + F.col("index") - lookback + 1)
         .where(F.col("first") >= 1)
     )

@@ -7,7 +7,7 @@ from stockflow.feeds import news
 from stockflow.operators.cooccurrence import partner_counts, shared_groups
 from stockflow.operators.graph import connected_components, pagerank
 from stockflow.operators.skew import salted_join
-from stockflow.workspace import materialize
+from stockflow.workspace import concurrently, materialize
 
 
 def _mentions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,15 +39,19 @@ def co_mention_pairs(spark: SparkSession, data_dir: str, min_articles: int = 2)
 def co_mention_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each ticker is in shared coverage: its neighbours and its weighted PageRank."""
     mentions = _mentions(spark, data_dir)
-    ranked = partner_counts(mentions).join(pagerank(mentions), "item")
-    return ranked.toDF("ticker", "neighbours", "score")
+    neighbours, scores = concurrently(
+        spark, lambda: materialize(partner_counts(mentions)), lambda: pagerank(mentions)
+    )
+    return neighbours.join(scores, "item").toDF("ticker", "neighbours", "score")
 
 
 def co_mention_groups(spark: SparkSession, data_dir: str, min_articles: int = 3) -> DataFrame:
-    """Groups of tickers tied together by chains of repeated joint coverage, named by the smallest."""
+    """Groups of tickers tied by chains of repeated joint coverage, named by the smallest."""
     mentions = _mentions(spark, data_dir)
     components = connected_components(shared_groups(mentions, min_articles))
-    groups = components.groupBy("component").agg(F.min("node").alias("name"), F.count("*").alias("size"))
+    groups = components.groupBy("component").agg(
+        F.min("node").alias("name"), F.count("*").alias("size")
+    )
     linked = salted_join(components, groups, ["component"])
     tickers = mentions.select(F.col("item").alias("node")).distinct()
     return tickers.join(linked, "node", "left").select(

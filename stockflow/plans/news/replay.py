@@ -8,11 +8,11 @@ from stockflow.feeds.messages import readable_messages
 from stockflow.operators.columns import with_computed
 from stockflow.operators.ordered import asof_join
 from stockflow.sources.tables import read_table
-from stockflow.workspace import materialize
+from stockflow.workspace import concurrently, materialize
 
 
 def _digests(responses: DataFrame) -> DataFrame:
-    """Each response as a small row: its number of articles and its first label for its own ticker."""
+    """Each response as a small row: its number of articles and its own ticker's first label."""
 
     def is_own(item: Column) -> Column:
         return (item["ticker"] == F.col("ticker")) & item["ticker_sentiment_label"].isNotNull()
@@ -32,7 +32,12 @@ def news_replay_asof(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Payloads are reduced to digests first, so no body is shuffled or parsed twice.
     """
-    records = materialize(readable_messages(read_table(spark, data_dir, "topic_messages")).distinct())
-    digests = materialize(_digests(news.read_news(spark, data_dir)))
-    replayed = asof_join(records, digests, ["ticker"], "msg_time", "fetched_at", tie_break="fetch_id")
-    return replayed.drop("msg_time")
+    messages = read_table(spark, data_dir, "topic_messages")
+    records, digests = concurrently(
+        spark,
+        lambda: materialize(readable_messages(messages).distinct()),
+        lambda: materialize(_digests(news.read_news(spark, data_dir))),
+    )
+    return asof_join(
+        records, digests, ["ticker"], "msg_time", "fetched_at", tie_break="fetch_id"
+    ).drop("msg_time")

@@ -8,7 +8,6 @@ from stockflow.feeds.mentions import daily_tone
 from stockflow.feeds.movers import rankings, with_payload
 from stockflow.feeds.responses import latest_responses, no_error_status
 from stockflow.functions.sentiment import label_score
-from stockflow.operators.skew import distribute
 from stockflow.schemas import RUN
 from stockflow.sources.tables import read_table
 
@@ -35,7 +34,7 @@ def movers_news_sentiment(spark: SparkSession, data_dir: str, days: int = 3) ->
     Both sides are reduced to one row per day and ticker before they meet.
     """
     latest = latest_responses(read_table(spark, data_dir, "movers_responses"), RUN)
-    payloads = with_payload(distribute(latest.where(no_error_status()), "fetch_id"))
+    payloads = with_payload(latest.where(no_error_status()))
     movers = (
         rankings(payloads)
         .withColumn("ticker", F.explode(F.array_distinct("items.ticker")))
@@ -48,8 +47,8 @@ def movers_news_sentiment(spark: SparkSession, data_dir: str, days: int = 3) ->
     extremes = [F.max("best").alias("best"), F.min("worst").alias("worst")]
     coverage = (
         news.items(news.identified_articles(news.read_news(spark, data_dir)))
-        .withColumns({"published": F.col("published_at").cast("date"), "best": score, "worst": score})
-        .groupBy("url", "ticker", "published")
+        .withColumns({"best": score, "worst": score})
+        .groupBy("url", "ticker", F.col("published_at").cast("date").alias("published"))
         .agg(*extremes)
         .withColumn("run_date", F.explode(F.array(*(published + n for n in range(1, days + 1)))))
         .groupBy("url", "ticker", "run_date")

@@ -34,7 +34,8 @@ def approx_distinct_articles(spark: SparkSession, data_dir: str) -> DataFrame:
         F.hll_sketch_agg(article_once, _REGISTER_BITS).alias("articles"),
         F.hll_sketch_agg(ticker, _REGISTER_BITS).alias("tickers"),
     )
-    periods = days.withColumn("period", F.explode(F.array(F.col("day").cast("string"), F.lit("all"))))
+    day_and_all = F.array(F.col("day").cast("string"), F.lit("all"))
+    periods = days.withColumn("period", F.explode(day_and_all))
     total_of_nothing = spark.sql("SELECT 'all' AS period, 0L AS deliveries")
     return (
         periods.unionByName(total_of_nothing, allowMissingColumns=True)

@@ -1,18 +1,18 @@
-"""Repeated, revised, impossible and inconsistent bars in the price stores."""
+"""Repeated, late, revised, impossible and inconsistent bars in the price stores."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.feeds import history
-from stockflow.functions.clock import HOUR, epoch_micros, in_session
+from stockflow.functions.clock import DAY, HOUR, MINUTE, epoch_micros, in_session
 from stockflow.operators.ordered import with_max_before
 from stockflow.schemas import BAR_VALUES
-from stockflow.sources.tables import read_table
+from stockflow.sources.tables import distinct_dates, read_table
 from stockflow.workspace import materialize
 
 
 def bar_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per store and ticker: stored rows, distinct bars, and current bars with each kind of defect."""
+    """Per store and ticker: stored rows, distinct bars, and current bars with each defect."""
 
     def report(store: str, time: str) -> DataFrame:
         rows = read_table(spark, data_dir, store)
@@ -27,6 +27,28 @@ def bar_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report("minute_bars", "bar_time").unionByName(report("daily_bars", "bar_date"))
 
 
+def load_latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store and session: how long after their end bars were first loaded, and how many late.
+
+    A minute bar is late after five minutes, and a daily bar after a long weekend of four days.
+    """
+
+    def report(store: str, time: str, length: int, allowed: int) -> DataFrame:
+        rows = read_table(spark, data_dir, store)
+        bars = rows.groupBy("ticker", time).agg(F.min("loaded_at").alias("first_load"))
+        delay = epoch_micros(F.col("first_load")) - epoch_micros(F.col(time)) - length
+        sessions = bars.groupBy(F.col(time).cast("date").alias("bar_date")).agg(
+            F.count("*").alias("bars"),
+            F.count_if(delay > allowed).alias("late_bars"),
+            F.avg(delay / MINUTE).alias("mean_delay_minutes"),
+            F.max(delay / MINUTE).alias("max_delay_minutes"),
+        )
+        return sessions.select(F.lit(store).alias("store"), "*")
+
+    minutes = report("minute_bars", "bar_time", length=MINUTE, allowed=5 * MINUTE)
+    return minutes.unionByName(report("daily_bars", "bar_date", length=DAY, allowed=4 * DAY))
+
+
 def bar_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every load that changed a stored minute bar, with the columns it changed.
 
@@ -43,7 +65,7 @@ def bar_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     any_varies = F.greatest(*map(varies, BAR_VALUES))
     revised = store.groupBy(*bar).agg(any_varies.alias("revised")).where("revised")
     loads = with_max_before(
-        materialize(store.distinct().join(materialize(revised), bar).drop("revised")),
+        materialize(store.join(materialize(revised), bar, "left_semi")).distinct(),
         bar,
         ["loaded_at"],
         F.floor(epoch_micros(F.col("loaded_at")) / HOUR),
@@ -79,7 +101,7 @@ def daily_minute_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("volume").alias("minute_volume"),
     )
     stored = read_table(spark, data_dir, "minute_bars").where(in_session(F.col("bar_time")))
-    days = [row.bar_date for row in history.with_bar_date(stored).select("bar_date").distinct().collect()]
+    days = distinct_dates(stored, F.col("bar_time").cast("date"))
     daily = history.daily_bars(spark, data_dir).where(F.col("bar_date").isin(days))
 
     differences = {

@@ -1,13 +1,12 @@
 """How well the requests to the provider went."""
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stockflow.feeds.responses import SUCCESS_RULES, status_200
+from stockflow.feeds.responses import SUCCESS_RULES, request_failure, status_200
 from stockflow.functions.clock import floor_minutes
 from stockflow.functions.text import lines_after_header
+from stockflow.operators.columns import union_all, with_computed
 from stockflow.sources.tables import read_table
 from stockflow.sources.ticker_lists import tracked_tickers
 
@@ -21,9 +20,12 @@ _FRESHNESS_COLUMNS = {
 }
 
 
+def _is_notice() -> Column:
+    return F.greatest(*(F.col("body").contains(key) for key in NOTICE_KEYS))
+
+
 def fetch_health_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source and hour: requests that succeeded, went unanswered, failed or got a notice."""
-    is_notice = F.greatest(*(F.col("body").contains(key) for key in NOTICE_KEYS))
     attempts = [
         read_table(spark, data_dir, source).select(
             F.lit(source).alias("source"), "fetched_at", "http_status", "body", rule().alias("ok")
@@ -32,21 +34,46 @@ def fetch_health_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     ok, answered = F.col("ok"), F.col("http_status").isNotNull()
     return (
-        reduce(DataFrame.unionByName, attempts)
+        union_all(attempts)
         .groupBy("source", floor_minutes(F.col("fetched_at"), 60).alias("hour_start"))
         .agg(
             F.count("*").alias("requests"),
             F.count_if(ok).alias("succeeded"),
             F.count_if(~answered).alias("no_answer"),
             F.count_if(answered & ~ok).alias("bad_status"),
-            F.count_if(ok & is_notice).alias("notices"),
+            F.count_if(ok & _is_notice()).alias("notices"),
             F.sum(F.coalesce(F.octet_length("body"), F.lit(0))).alias("body_bytes"),
         )
     )
 
 
+def refetch_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The morning requests whose last attempt brought no data, with the reason, to be made again.
+
+    A request names either a board or a ticker; the other column is null.
+    """
+    reason = F.coalesce(
+        request_failure(),
+        F.when(F.coalesce("body", F.lit("")) == "", "empty").when(_is_notice(), "notice"),
+    )
+    attempts = [
+        read_table(spark, data_dir, source).withColumn("source", F.lit(source))
+        for source in ("ranking_pages", "movers_responses", "daily_responses")
+    ]
+    request = ("source", "run_date", "board_id", "ticker")
+    outcome = F.struct("fetched_at", "fetch_id", "http_status", reason.alias("reason"))
+    return (
+        with_computed(union_all(attempts), outcome=outcome)
+        .groupBy(*request)
+        .agg(F.count("*").alias("attempts"), F.max("outcome").alias("last"))
+        .select(*request, "attempts", "last.fetched_at", "last.http_status", "last.reason")
+        .withColumnRenamed("fetched_at", "last_fetched_at")
+        .dropna(subset="reason")
+    )
+
+
 def intraday_round_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per polling round: whether all requests succeeded, the first failure, and the lines at stake."""
+    """Per polling round: whether it fully succeeded, its first failure and the lines at stake."""
     failed = ~status_200()
     failure_order = F.when(failed, F.struct("fetched_at", "fetch_id"))
     lines = F.when(failed, 0).otherwise(F.array_size(lines_after_header(F.col("body"))))

@@ -45,7 +45,8 @@ def daily_missing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     dates = read_table(spark, data_dir, "daily_bars").select("bar_date").distinct()
     # One row per calendar day at most, so it is safe to number in one task and to broadcast.
-    calendar = F.broadcast(dates.withColumn("session", F.row_number().over(Window.orderBy("bar_date"))))
+    session = F.row_number().over(Window.orderBy("bar_date"))
+    calendar = F.broadcast(dates.withColumn("session", session))
 
     days = history.ticker_days()
     usable_close = F.when(history.positive("close_price"), F.col("close_price"))

@@ -8,8 +8,8 @@ from stockflow.sinks.table import publish
 from stockflow.workspace import scratch_dir
 
 
-def build_article_table(responses: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` with each article's latest copy and its fetch history."""
+def article_records(responses: DataFrame) -> DataFrame:
+    """Each article's latest copy, when it was first and last delivered, and in how many fetches."""
     copies = news.identified_articles(responses, "title", "source", "overall_sentiment_label")
     record = F.struct(
         "title",
@@ -24,7 +24,12 @@ def build_article_table(responses: DataFrame, path: str) -> DataFrame:
         F.max("fetched_at").alias("last_seen"),
         F.count_if("first_in_feed").alias("fetches"),
     )
-    return publish(articles.select("url", "current.*", "first_seen", "last_seen", "fetches"), path)
+    return articles.select("url", "current.*", "first_seen", "last_seen", "fetches")
+
+
+def build_article_table(responses: DataFrame, path: str) -> DataFrame:
+    """Replace the table at ``path`` with each article's latest copy and its fetch history."""
+    return publish(article_records(responses), path)
 
 
 def news_article_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,17 +8,16 @@ from pyspark.sql import functions as F
 from stockflow.feeds.bars import downloaded_bars
 from stockflow.feeds.history import daily_bars
 from stockflow.feeds.responses import latest_responses, no_error_status
-from stockflow.operators.skew import distribute
 from stockflow.schemas import BAR_FIELDS, BAR_VALUES
 from stockflow.sinks.table import VersionedTable
-from stockflow.sources.tables import on_dates, parse_date, read_table
+from stockflow.sources.tables import distinct_dates, on_dates, parse_date, read_table
 from stockflow.workspace import materialize, scratch_dir
 
 _BAR = ("ticker", "bar_date")
 
 
 def daily_table(spark: SparkSession, path: str) -> VersionedTable:
-    """The daily history. Each commit is labelled with the run date that it applied."""
+    """The daily history. Each write is labelled with the run date that it applied."""
     schema = f"ticker string, bar_date date, {BAR_FIELDS}, changed_on date"
     return VersionedTable(spark, path, schema, _BAR)
 
@@ -30,9 +29,9 @@ def merge_downloads(table: VersionedTable, responses: DataFrame) -> list[date]:
     then committed on its own, so a stopped merge resumes with the first date that is missing.
     """
     responses = responses.where(no_error_status())
-    if applied := table.labels():
-        responses = responses.where(F.col("run_date") > parse_date(applied[-1]))
-    pending = sorted(row.run_date for row in responses.select("run_date").distinct().collect())
+    if last_applied := table.label():
+        responses = responses.where(F.col("run_date") > parse_date(last_applied))
+    pending = distinct_dates(responses, "run_date")
     if pending:
         changes = materialize(_changes(table.read(), on_dates(responses, pending)), "changed_on")
         for run_date in pending:
@@ -42,8 +41,8 @@ def merge_downloads(table: VersionedTable, responses: DataFrame) -> list[date]:
 
 def _changes(stored: DataFrame, responses: DataFrame) -> DataFrame:
     """The downloaded bars that are new or differ from their version of the run date before."""
-    downloads = distribute(latest_responses(responses, ["run_date", "ticker"]), "fetch_id")
-    offered = downloaded_bars(downloads.select("ticker", F.col("run_date").alias("changed_on"), "body"))
+    downloads = latest_responses(responses, ["run_date", "ticker"])
+    offered = downloaded_bars(downloads.selectExpr("ticker", "run_date AS changed_on", "body"))
     # The stored version sorts first, as it was changed before every pending date, or never.
     versions = Window.partitionBy(*_BAR).orderBy(F.asc_nulls_first("changed_on"), "line_no")
     repeats_in_body = F.lag("changed_on").over(versions) == F.col("changed_on")
@@ -62,11 +61,12 @@ def upsert_daily_bars(spark: SparkSession, data_dir: str, path: str) -> DataFram
     """Merge the landed downloads into the table at ``path``, which starts from the daily store."""
     table = daily_table(spark, path)
     if not table.exists():
-        table.replace(daily_bars(spark, data_dir).withColumn("changed_on", F.lit(None).cast("date")))
+        never = F.lit(None).cast("date")
+        table.replace(daily_bars(spark, data_dir).withColumn("changed_on", never))
     merge_downloads(table, read_table(spark, data_dir, "daily_responses"))
     return table.read()
 
 
 def daily_bars_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily history with all downloads merged in; ``changed_on`` is the last run to alter a bar."""
+    """The daily history with all downloads merged in, and the run that last changed each bar."""
     return upsert_daily_bars(spark, data_dir, scratch_dir(spark, "history"))

@@ -2,12 +2,13 @@
 
 from collections.abc import Mapping
 from datetime import date
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.formats import BUILT_IN_FORMATS, csv_options
+from stockflow.operators.columns import union_all
 from stockflow.schemas import TABLES, TEXT_SENTIMENT
 from stockflow.sinks.files import replace_partitions, write_batch
 from stockflow.sources.folders import read_dated, read_files
@@ -43,7 +44,7 @@ def bars_export_formats(
         return exported.select(F.lit(fmt).alias("output_format"), "*")
 
     exports = concurrently(spark, *(partial(export, fmt) for fmt in BUILT_IN_FORMATS))
-    return reduce(DataFrame.unionByName, exports)
+    return union_all(exports)
 
 
 def export_sentiment_csv(sentiment: DataFrame, path: str, params: Mapping[str, object]) -> None:

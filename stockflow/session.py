@@ -1,10 +1,13 @@
 """The Spark session and its settings."""
 
-from collections.abc import Iterator
+import threading
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_settings_lock = threading.RLock()
+
 
 def get_session(job: str) -> SparkSession:
     """The session of a command-line job. Cluster settings come from ``spark-submit``."""
@@ -12,13 +15,14 @@ def get_session(job: str) -> SparkSession:
 
 
 @contextmanager
-def default_setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
-    """Apply a setting for one block, unless the user has chosen a value for it."""
-    if spark.conf.get(name, None) is not None:
-        yield
-        return
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.unset(name)
+def default_settings(spark: SparkSession, defaults: Mapping[str, object]) -> Iterator[None]:
+    """Apply settings for one block, except those for which the user has chosen a value."""
+    with _settings_lock:
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
+        try:
+            for name in unset:
+                spark.conf.set(name, defaults[name])
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)

@@ -4,13 +4,14 @@ import math
 import time
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
-from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stockflow.formats import check_format, write_options
+from stockflow.operators.columns import union_all
+from stockflow.session import default_settings
 from stockflow.sinks.files import write_batch
 
 OUTPUT_MODES = ("append", "update", "complete")
@@ -19,6 +20,17 @@ Trigger = Mapping[str, object] | None
 
 _POLL_SECONDS = 0.2
 
+# A query keeps the settings it was started with. State never expires here, so it lives on disk
+# rather than on the heap, and small files are split, as a little Parquet holds many payloads.
+_QUERY_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.files.openCostInBytes": "256k",
+}
+
 
 def check_output_mode(mode: str) -> str:
     """Return ``mode``, or refuse it."""
@@ -41,7 +53,8 @@ def for_each_batch(
     trigger: Trigger = None,
 ) -> StreamingQuery:
     """Start a query that hands every batch to ``handle``, which must tolerate a replayed batch."""
-    return _writer(df, checkpoint, output_mode, trigger).foreachBatch(handle).start()
+    with default_settings(df.sparkSession, _QUERY_SETTINGS):
+        return _writer(df, checkpoint, output_mode, trigger).foreachBatch(handle).start()
 
 
 def for_each_batch_of(
@@ -55,14 +68,13 @@ def for_each_batch_of(
 
     The inputs share a checkpoint and so advance, and are replayed, together.
     """
-    tagged = [df.select(F.struct("*").alias(f"input_{i}")) for i, df in enumerate(inputs)]
-    together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
+    tagged = (df.select(F.struct("*").alias(f"input_{i}")) for i, df in enumerate(inputs))
 
     def split(batch: DataFrame, batch_id: int) -> None:
         parts = [batch.where(F.col(name).isNotNull()).select(f"{name}.*") for name in batch.columns]
         handle(*parts, batch_id)
 
-    return for_each_batch(together, split, checkpoint, output_mode, trigger)
+    return for_each_batch(union_all(tagged), split, checkpoint, output_mode, trigger)
 
 
 def write_batch_folder(
@@ -89,9 +101,10 @@ def write_stream(
     folder of their own, and in complete mode each batch replaces ``<path>/snapshot=current``.
     """
     check_format(fmt)
-    writer = _writer(df, checkpoint, output_mode, trigger)
     if output_mode == "append":
-        return writer.format(fmt).options(**write_options(fmt, options)).start(path)
+        writer = _writer(df, checkpoint, output_mode, trigger).format(fmt)
+        with default_settings(df.sparkSession, _QUERY_SETTINGS):
+            return writer.options(**write_options(fmt, options)).start(path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if output_mode == "update":
@@ -99,7 +112,7 @@ def write_stream(
         else:
             write_batch(batch, f"{path}/snapshot=current", fmt, "overwrite", options)
 
-    return writer.foreachBatch(handle).start()
+    return for_each_batch(df, handle, checkpoint, output_mode, trigger)
 
 
 def run_streams(*starts: Callable[[], StreamingQuery], timeout: float = math.inf) -> None:

@@ -1,9 +1,8 @@
 """Parquet tables that change atomically, for clusters without a transactional table format."""
 
+import json
 import uuid
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
-from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from pyspark.sql.types import StructType
 from stockflow import filesystem
 from stockflow.operators.columns import conform, with_computed
 from stockflow.operators.latest import latest_per_key
-from stockflow.sources.tables import empty
+from stockflow.sources.tables import distinct_dates, empty
 from stockflow.workspace import cached
 
 # A keyed table is compacted once a read has to combine more versions than this.
@@ -21,20 +20,16 @@ MAX_VERSIONS = 16
 # Takes the stored and the new row of a key, as structs, and gives the row to keep.
 MergeRule = Callable[[Column, Column], Column]
 
-
-class _Commit(NamedTuple):
-    version: str
-    builds_on: int
-    label: str
+_MANIFEST = "_manifest.json"
 
 
 class VersionedTable:
     """A table made of version folders, each adding to the ones before. One writer at a time.
 
-    Every write goes to a new folder and counts only once its marker exists in ``_commits``, so
-    a stopped write leaves the previous table readable and a change costs only its own rows.
-    A commit's ``label`` lets a retried job see what it has already done. ``date_key`` names the
-    key, a date, by which the files are partitioned.
+    Every write goes to a new folder and counts only once that folder has a manifest, so a
+    stopped write leaves the previous table readable and a change costs only its own rows.
+    A write's ``label`` lets a retried job see how far it got. ``date_key`` names the key, a
+    date, by which the files are partitioned.
     """
 
     def __init__(
@@ -54,16 +49,25 @@ class VersionedTable:
         self.date_key = date_key
         self._own_versions: dict[str, filesystem.OwnFolder] = {}
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "VersionedTable":
+        """The table that some job has written at ``path``."""
+        manifest = _last_manifest(spark, path)
+        if not manifest:
+            raise FileNotFoundError(f"no table has been written at {path}")
+        schema = StructType.fromJson(manifest["schema"])
+        return cls(spark, path, schema, manifest["keys"], manifest["date_key"])
+
     def exists(self) -> bool:
-        """Whether anything was ever committed."""
-        return bool(self._commits())
+        """Whether any write has finished."""
+        return bool(self._live_versions())
 
-    def labels(self) -> list[str]:
-        """The labels of all commits, oldest first."""
-        return [commit.label for commit in self._commits() if commit.label]
+    def label(self) -> str | None:
+        """The label of the last finished write."""
+        return _last_manifest(self.spark, self.path).get("label")
 
     def read(self) -> DataFrame:
-        """The table as committed at this moment."""
+        """The table as it is at this moment."""
         return self._present(self._combine(self._live_versions()))
 
     def look_up(self, wanted: DataFrame) -> DataFrame:
@@ -71,30 +75,39 @@ class VersionedTable:
 
         Other dates aren't read, and other rows are dropped before versions are compared.
         """
-        stored = self._scan(self._live_versions())
+        versions = self._live_versions()
+        rows = self._scan(versions)
         if self.date_key in wanted.columns:
-            dates = [row[0] for row in wanted.select(self.date_key).distinct().collect()]
-            stored = stored.where(F.col(self.date_key).isin(dates))
-        matching = stored.join(wanted, wanted.columns, "left_semi")
-        return self._present(latest_per_key(matching, self.keys, "version"))
+            rows = rows.where(F.col(self.date_key).isin(distinct_dates(wanted, self.date_key)))
+        rows = rows.join(wanted, wanted.columns, "left_semi")
+        if len(versions) > 1:
+            rows = latest_per_key(rows, self.keys, "version")
+        return self._present(rows)
+
+    def obsolete_folders(self) -> list[str]:
+        """The folders that earlier writes left behind, for a retention policy to remove."""
+        live = self._live_versions()
+        older = (name for name in _versions(self.spark, self.path) if live and name < live[-1])
+        return [self._folder(name) for name in older if name not in live]
 
-    def truncate(self, label: str = "") -> None:
+    def truncate(self, label: str | None = None) -> None:
         """Make the table empty."""
-        self._commit(None, builds_on=0, label=label)
+        self._commit(None, [], label)
         self._remove_own_versions(keep=self._live_versions())
 
-    def replace(self, rows: DataFrame, label: str = "") -> None:
+    def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._commit(conform(rows, self.schema), builds_on=0, label=label)
+        self._commit(conform(rows, self.schema), [])
 
-    def append(self, rows: DataFrame, label: str = "") -> None:
-        """Add rows to a table without keys. A label that is already committed adds nothing."""
+    def append(self, rows: DataFrame) -> None:
+        """Add rows to a table without keys, leaving its files as they are."""
         if self.keys:
             raise ValueError("a table with keys takes upserts, not appends")
-        if label not in self.labels():
-            self._commit(conform(rows, self.schema), label=label)
+        self._commit(conform(rows, self.schema), self._live_versions())
 
-    def upsert(self, rows: DataFrame, label: str = "", deletes: DataFrame | None = None) -> None:
+    def upsert(
+        self, rows: DataFrame, label: str | None = None, deletes: DataFrame | None = None
+    ) -> None:
         """Insert or replace ``rows``, one per key, and delete the keys of ``deletes``, at once."""
         if not self.keys:
             raise ValueError("an upsert needs a table with keys")
@@ -102,8 +115,9 @@ class VersionedTable:
         if deletes is not None:
             deleted = deletes.select(*self.keys, F.lit(True).alias("_deleted"))
             change = change.unionByName(deleted, allowMissingColumns=True)
-        self._commit(change, label=label)
-        self._compact_if_needed()
+        versions = self._commit(change, self._live_versions(), label)
+        if len(versions) > MAX_VERSIONS:
+            self._compact(versions, label)
 
     def merge(self, rows: DataFrame, rule: MergeRule) -> None:
         """Insert the new keys of ``rows``, one row each, and settle the others by ``rule``.
@@ -124,52 +138,50 @@ class VersionedTable:
             settled = with_computed(pairs, _kept=kept)
             self.upsert(settled.where(~F.col("_kept").eqNullSafe(stored)).select("_kept.*"))
 
-    def _compact_if_needed(self) -> None:
+    def _compact(self, versions: list[str], label: str | None) -> None:
         """Rewrite the newest versions as one, leaving alone older ones that outweigh them.
 
         A stream thus never rewrites a large history on account of a few small batches.
         """
-        versions = self._live_versions()
-        if len(versions) <= MAX_VERSIONS:
-            return
         sizes = [filesystem.size_in_bytes(self.spark, self._folder(name)) for name in versions]
         kept = 0
         while kept < len(versions) - 2 and sizes[kept] > sum(sizes[kept + 1 :]):
             kept += 1
         rows = self._combine(versions[kept:]).drop("version")
         layout = [self.date_key] if self.date_key else []
-        self._commit(rows.hint("rebalance", *layout), builds_on=kept)
-
-    def _commits(self) -> list[_Commit]:
-        names = filesystem.list_names(self.spark, f"{self.path}/_commits")
-        fields = (name.split("~", 2) for name in names)
-        return [_Commit(version, int(count), unquote(label)) for version, count, label in fields]
-
-    def _live_versions(self) -> list[str]:
-        versions = []
-        for commit in self._commits():
-            versions[commit.builds_on :] = [commit.version]
-        return versions
-
-    def _commit(self, rows: DataFrame | None, builds_on: int | None = None, label: str = ""):
-        """Put ``rows`` on top of the ``builds_on`` oldest live versions, by default all."""
-        live = self._live_versions()
-        builds_on = len(live) if builds_on is None else builds_on
-        number = int(live[-1].partition("-")[0]) + 1 if live else 0
+        self._commit(rows.hint("rebalance", *layout), versions[:kept], label)
+
+    def _commit(
+        self, rows: DataFrame | None, on_top_of: list[str], label: str | None = None
+    ) -> list[str]:
+        """Write ``rows`` as a new version, and return the versions that then make up the table."""
+        before = self._live_versions()
+        number = int(before[-1].partition("-")[0]) + 1 if before else 0
         version = f"{number:010d}-{uuid.uuid4().hex[:12]}"
-        self._own_versions[version] = filesystem.OwnFolder(self.spark, self._folder(version))
+        folder = self._folder(version)
+        self._own_versions[version] = filesystem.OwnFolder(self.spark, folder)
         if rows is not None:
-            rows.write.parquet(self._folder(version), mode="append", partitionBy=self.date_key)
-        marker = f"{version}~{builds_on}~{quote(label, safe='')}"
-        filesystem.create_marker(self.spark, f"{self.path}/_commits/{marker}")
-        if builds_on < len(live):
+            rows.write.parquet(folder, mode="append", partitionBy=self.date_key)
+        manifest = {
+            "versions": [*on_top_of, version],
+            "label": label,
+            "keys": self.keys,
+            "date_key": self.date_key,
+            "schema": self.schema.jsonValue(),
+        }
+        filesystem.create_text(self.spark, f"{folder}/{_MANIFEST}", json.dumps(manifest))
+        if on_top_of != before:
             # What was replaced just now stays on disk for the readers that are still at work.
-            self._remove_own_versions(keep=[*live, version])
+            self._remove_own_versions(keep=[*before, version])
+        return manifest["versions"]
 
     def _remove_own_versions(self, keep: Sequence[str]) -> None:
         for version in self._own_versions.keys() - set(keep):
             self._own_versions.pop(version).remove()
 
+    def _live_versions(self) -> list[str]:
+        return _last_manifest(self.spark, self.path).get("versions", [])
+
     def _folder(self, version: str) -> str:
         return f"{self.path}/version={version}"
 
@@ -181,18 +193,36 @@ class VersionedTable:
         return reader.parquet(*map(self._folder, versions))
 
     def _combine(self, versions: Sequence[str]) -> DataFrame:
+        """Each key's newest row. Dates that no later version touches are merely scanned."""
         if not self.keys or len(versions) <= 1:
             return self._scan(versions)
         oldest, changes = self._scan(versions[:1]), self._scan(versions[1:])
-        untouched = oldest.join(changes.select(*self.keys), self.keys, "left_anti")
+        touched = F.lit(True)
+        if self.date_key:
+            dates = set()
+            for folder in map(self._folder, versions[1:]):
+                dates.update(filesystem.partition_values(self.spark, folder, self.date_key))
+            touched = F.col(self.date_key).cast("string").isin(sorted(dates))
+        spared = oldest.where(touched).join(changes.select(*self.keys), self.keys, "left_anti")
         if len(versions) > 2:
             changes = latest_per_key(changes, self.keys, "version")
-        return untouched.unionByName(changes)
+        return oldest.where(~touched).unionByName(spared).unionByName(changes)
 
     def _present(self, rows: DataFrame) -> DataFrame:
         return rows.where(F.col("_deleted").isNull()).select(*self.schema.names)
 
 
+def _versions(spark: SparkSession, path: str) -> list[str]:
+    return filesystem.partition_values(spark, path, "version")
+
+
+def _last_manifest(spark: SparkSession, path: str) -> dict:
+    for version in reversed(_versions(spark, path)):
+        if text := filesystem.read_text(spark, f"{path}/version={version}/{_MANIFEST}"):
+            return json.loads(text)
+    return {}
+
+
 def newer_wins(*order: str) -> MergeRule:
     """A merge rule: the new row replaces the stored one only if it is greater by ``order``."""
 
@@ -207,11 +237,3 @@ def publish(df: DataFrame, path: str) -> DataFrame:
     table = VersionedTable(df.sparkSession, path, df.schema)
     table.replace(df)
     return table.read()
-
-
-def read_published(spark: SparkSession, path: str) -> DataFrame:
-    """The table that was last published at ``path``."""
-    markers = filesystem.list_names(spark, f"{path}/_commits")
-    if not markers:
-        raise FileNotFoundError(f"no table has been published at {path}")
-    return spark.read.parquet(f"{path}/version={markers[-1].partition('~')[0]}")

@@ -2,15 +2,15 @@
 
 import json
 import re
+from collections import defaultdict
 from dataclasses import dataclass
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockflow import filesystem
 from stockflow.functions.clock import utc_clock
 from stockflow.schemas import TABLES
-from stockflow.sinks.table import VersionedTable
 from stockflow.sources.tables import stream_files
 
 ALL_TOPICS = "*"
@@ -19,8 +19,6 @@ ALL_TOPICS = "*"
 EARLIEST, LATEST = -2, -1
 
 _ADDRESSES = re.compile(r"[^/,]+:[0-9]+(,[^/,]+:[0-9]+)*")
-_PARTITION = ["topic", "msg_partition"]
-_POSITIONS = "topic string, msg_partition int, start_offset bigint"
 
 
 @dataclass(frozen=True)
@@ -102,19 +100,24 @@ def stream_messages(
         return from_kafka_records(reader.load())
 
     files = stream_files(spark, subscription.server, TABLES["topic_messages"], max_files)
-    messages = _subscribed(files, subscription)
-    positions = VersionedTable(spark, f"{checkpoint}/starting_position", _POSITIONS)
-    if not positions.exists():
-        if subscription.starting_offset == "earliest":
-            positions.truncate(label="earliest")
-        else:
-            positions.replace(_resolve_positions(spark, subscription))
-    if "earliest" in positions.labels():
-        return messages
-    # A partition that appears after the first start has no position and is read whole.
-    started = F.coalesce(F.col("msg_offset") >= F.col("start_offset"), F.lit(True))
-    positioned = messages.join(positions.read(), _PARTITION, "left")
-    return positioned.where(started).select(*files.columns)
+    saved_at = f"{checkpoint}/starting_offsets.json"
+    offsets = filesystem.read_text(spark, saved_at)
+    if offsets is None:
+        offsets = json.dumps(_starting_offsets(spark, subscription))
+        filesystem.create_text(spark, saved_at, offsets)
+    by_topic = F.from_json(F.lit(offsets), "map<string,map<string,bigint>>")
+    start = by_topic[F.col("topic")][F.col("msg_partition").cast("string")]
+    # A partition without an offset, such as one that appears after the first start, is read whole.
+    started = F.coalesce(F.col("msg_offset") >= start, F.lit(True))
+    return _subscribed(files, subscription).where(started)
+
+
+def offsets_by_partition(messages: DataFrame, offset: Column) -> dict[str, dict[int, int]]:
+    """The aggregate ``offset`` of each topic and partition, in the shape of a starting position."""
+    offsets = defaultdict(dict)
+    for topic, partition, value in messages.groupBy("topic", "msg_partition").agg(offset).collect():
+        offsets[topic][partition] = value
+    return offsets
 
 
 def _subscribed(messages: DataFrame, subscription: Subscription) -> DataFrame:
@@ -123,16 +126,15 @@ def _subscribed(messages: DataFrame, subscription: Subscription) -> DataFrame:
     return messages.where(F.col("topic").isin(subscription.topic_names))
 
 
-def _resolve_positions(spark: SparkSession, subscription: Subscription) -> DataFrame:
+def _starting_offsets(spark: SparkSession, subscription: Subscription) -> dict:
     """Where each partition starts. One that the JSON doesn't name starts at its end."""
+    if subscription.starting_offset == "earliest":
+        return {}
     landed = spark.read.schema(TABLES["topic_messages"]).parquet(subscription.server)
-    ends = (
-        _subscribed(landed, subscription)
-        .groupBy(*_PARTITION)
-        .agg((F.max("msg_offset") + 1).alias("start_offset"))
-    )
-    triples = [triple for triple in subscription.explicit_offsets() if triple[2] != LATEST]
-    if not triples:
-        return ends
-    given = spark.createDataFrame(pa.table(list(zip(*triples)), ends.columns), _POSITIONS)
-    return given.unionByName(ends.join(given, _PARTITION, "left_anti"))
+    offsets = offsets_by_partition(_subscribed(landed, subscription), F.max("msg_offset") + 1)
+    for topic, partition, offset in subscription.explicit_offsets():
+        if offset == EARLIEST:
+            offsets[topic].pop(partition, None)
+        elif offset != LATEST:
+            offsets[topic][partition] = offset
+    return offsets

@@ -5,6 +5,7 @@ import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import datetime, timezone
 
 import pyarrow as pa
@@ -20,9 +21,6 @@ from stockflow.operators.skew import distribute
 # It raises an OSError, such as ConnectionError or TimeoutError, if nobody answers.
 Source = Callable[[dict, int], tuple[int, str | None]]
 
-MAX_ATTEMPTS = 2
-WAIT_SECONDS = 5.0
-
 _OUTCOME = (
     "attempts int, http_status int, outcome string, body string, error string, "
     "fetched_at timestamp_ntz"
@@ -32,23 +30,28 @@ _OUTCOME = (
 _LOT_SIZE = 500
 
 
-def fetch_all(
-    requests: DataFrame,
-    keys: Sequence[str],
-    source: Source,
-    max_attempts: int = MAX_ATTEMPTS,
-    wait_seconds: float = WAIT_SECONDS,
-    connections: int | None = None,
-) -> DataFrame:
-    """Put every request to ``source`` and return its ``keys`` with the last attempt's result.
+@dataclass(frozen=True)
+class Provider:
+    """A source and how to call it. ``connections`` limits how many requests are open at once."""
+
+    source: Source
+    max_attempts: int = 2
+    wait_seconds: float = 5.0
+    connections: int | None = None
+
+    def __post_init__(self):
+        if self.max_attempts < 1 or self.wait_seconds < 0:
+            raise ValueError("make at least one attempt, and wait zero seconds or more")
+
+
+def fetch_all(requests: DataFrame, keys: Sequence[str], provider: Provider) -> DataFrame:
+    """Put every request to ``provider`` and return its ``keys`` with the last attempt's result.
 
     ``outcome`` is ``ok`` (status below 400), ``bad_status``, ``exhausted`` (never answered) or
     ``error`` (the source raised something else). Only connection errors are retried, and no
-    failure loses a key. ``connections`` limits how many requests are open at once. Every action
-    on the result makes the requests again, so write it before using it.
+    failure loses a key. Every action on the result makes the requests again, so write it first.
     """
-    if max_attempts < 1 or wait_seconds < 0:
-        raise ValueError("make at least one attempt, and wait zero seconds or more")
+    source, max_attempts, wait = provider.source, provider.max_attempts, provider.wait_seconds
     schema = StructType([*requests.select(*keys).schema, *StructType.fromDDL(_OUTCOME)])
     arrow_schema = to_arrow_schema(schema)
 
@@ -56,19 +59,19 @@ def fetch_all(
         try:
             status, body = source(request, number)
             outcome = "ok" if status < 400 else "bad_status"
-            result = {"outcome": outcome, "http_status": status, "body": body}
+            result = {"outcome": outcome, "http_status": status, "body": body, "error": None}
         except Exception as error:
             outcome = "exhausted" if isinstance(error, OSError) else "error"
-            result = {"outcome": outcome, "error": repr(error)}
+            result = {"outcome": outcome, "http_status": None, "body": None, "error": repr(error)}
         now = datetime.now(timezone.utc).replace(tzinfo=None)
-        return {**{key: request[key] for key in keys}, **result, "attempts": number, "fetched_at": now}
+        return {**request, **result, "attempts": number, "fetched_at": now}
 
     def fetch_lot(lot: list[dict]) -> list[dict]:
         results = [attempt(request, 1) for request in lot]
         for number in range(2, max_attempts + 1):
             unanswered = [i for i, result in enumerate(results) if result["outcome"] == "exhausted"]
             if unanswered:
-                time.sleep(wait_seconds)
+                time.sleep(wait)
             for i in unanswered:
                 results[i] = attempt(lot[i], number)
         return results
@@ -79,8 +82,9 @@ def fetch_all(
                 results = fetch_lot(batch.slice(start, _LOT_SIZE).to_pylist())
                 yield pa.RecordBatch.from_pylist(results, schema=arrow_schema)
 
-    spread = requests.repartition(connections, *keys) if connections else distribute(requests, *keys)
-    return spread.mapInArrow(fetch_partition, schema)
+    if provider.connections:
+        return requests.repartition(provider.connections, *keys).mapInArrow(fetch_partition, schema)
+    return distribute(requests, *keys).mapInArrow(fetch_partition, schema)
 
 
 def url_source(template: str, timeout: float = 30.0, opener=urllib.request.urlopen) -> Source:
@@ -99,7 +103,7 @@ def url_source(template: str, timeout: float = 30.0, opener=urllib.request.urlop
 
 
 def recorded_source(
-    responses: DataFrame, keys: Sequence[str], max_attempts: int = MAX_ATTEMPTS
+    responses: DataFrame, keys: Sequence[str], max_attempts: int = Provider.max_attempts
 ) -> tuple[DataFrame, Source]:
     """The distinct requests of landed ``responses``, and a source that replays their answers.
 

@@ -1,14 +1,16 @@
 """Reading folder trees laid out as ``<date column>=<date>/...``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stockflow import filesystem
 from stockflow.formats import check_format, read_options
-from stockflow.session import default_setting
+from stockflow.session import default_settings
 from stockflow.sources.tables import RunDates, empty, parse_date
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def read_files(
@@ -43,5 +45,20 @@ def read_dated(
     if dates is not None:
         reader = reader.option("basePath", path)
     # By default Spark starts one task for every folder it lists, which costs more than listing it.
-    with default_setting(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism):
+    with default_settings(spark, {_LISTING_TASKS: spark.sparkContext.defaultParallelism}):
         return reader.load(folders).select(*StructType.fromDDL(schema).names)
+
+
+def read_documents(
+    spark: SparkSession,
+    path: str,
+    folder_fields: str,
+    dates: RunDates = None,
+    options: dict[str, str] | None = None,
+) -> DataFrame:
+    """One row per non-empty file: the fields that its folders name, and its text as ``body``."""
+    # This source opens a small file several times faster than the text source does.
+    schema = f"{_BINARY_FILE}, {folder_fields}"
+    files = read_dated(spark, path, "binaryFile", schema, dates, options=options)
+    body = F.col("content").cast("string").alias("body")
+    return files.select(*StructType.fromDDL(folder_fields).names, body)

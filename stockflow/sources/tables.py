@@ -4,7 +4,7 @@ import re
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -60,6 +60,11 @@ def parse_date(value: date | str) -> date:
     return date.fromisoformat(text)
 
 
+def distinct_dates(df: DataFrame, day: Column | str) -> list[date]:
+    """The dates that occur in ``df``, in order. The calendar keeps this list short."""
+    return sorted(row[0] for row in df.select(day).dropna().distinct().collect())
+
+
 def on_dates(df: DataFrame, run_dates: RunDates) -> DataFrame:
     """The rows whose ``run_date`` is among ``run_dates``; all rows if that is ``None``."""
     if run_dates is None:

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from stockflow.functions.text import split_lines, strip_blanks
 from stockflow.schemas import RUN, TABLES
-from stockflow.sources.folders import read_dated
+from stockflow.sources.folders import read_documents, read_files
 from stockflow.sources.tables import RunDates, on_dates
 
+_SKIP_UNREADABLE = {"ignoreCorruptFiles": "true", "ignoreMissingFiles": "true"}
+
 
 def read_lists(
     spark: SparkSession, path: str, run_dates: RunDates = None, *, skip_unreadable: bool = False
@@ -17,11 +19,11 @@ def read_lists(
     ``path`` is a table of lists if it ends in ``.parquet``, and otherwise a folder of text files
     laid out as ``run_date=<date>/board_id=<board>/``, as the morning batch writes them.
     """
-    schema = TABLES["watch_lists"]
-    options = {"ignoreCorruptFiles": "true", "ignoreMissingFiles": "true"} if skip_unreadable else {}
+    options = _SKIP_UNREADABLE if skip_unreadable else {}
     if path.rstrip("/").endswith(".parquet"):
-        return on_dates(read_dated(spark, path, "parquet", schema, options=options), run_dates)
-    return read_dated(spark, path, "text", schema, run_dates, options={**options, "wholetext": "true"})
+        lists = read_files(spark, path, "parquet", TABLES["watch_lists"], options)
+        return on_dates(lists, run_dates)
+    return read_documents(spark, path, "board_id bigint, run_date date", run_dates, options)
 
 
 def list_entries(lists: DataFrame) -> DataFrame:
@@ -32,7 +34,7 @@ def list_entries(lists: DataFrame) -> DataFrame:
 
 
 def verbatim_entries(lists: DataFrame) -> DataFrame:
-    """One row per non-empty line, untrimmed, as ``ticker``, with its line number as ``position``."""
+    """One row per non-empty line, untrimmed, as ``ticker``, with its number as ``position``."""
     lines = lists.select(*RUN, F.posexplode(split_lines(F.col("body"))).alias("position", "ticker"))
     return lines.where(F.col("ticker") != "").withColumn("position", F.col("position") + 1)
 

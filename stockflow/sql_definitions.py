@@ -10,9 +10,12 @@ from pathlib import Path
 _MENTION = re.compile(r"\$\{(\w+)\}")
 
 
-def sql_definitions() -> dict[str, str]:
-    """Every definition by name, each a complete statement over the input tables."""
-    files = sorted(Path(__file__).parent.rglob("*.sql"))
+def sql_definitions(*more_files: Path) -> dict[str, str]:
+    """Every definition by name, each a complete statement over the input tables.
+
+    ``more_files`` may add statements that build on the library's.
+    """
+    files = [*sorted(Path(__file__).parent.rglob("*.sql")), *more_files]
     texts = {file.stem: file.read_text(encoding="utf-8") for file in files}
 
     def expand(name: str) -> str:

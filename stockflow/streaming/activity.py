@@ -67,7 +67,7 @@ def _add_bursts(table: VersionedTable, arrived: DataFrame, label: str) -> None:
 
 
 def start_message_bursts(spark: SparkSession, config: StreamConfig) -> StreamingQuery:
-    """Keep each ticker's bursts: its messages at most 5 minutes apart, which need only one fetch.
+    """Keep each ticker's bursts: messages at most 5 minutes apart, which need only one fetch.
 
     Spark's session windows would need a watermark and one task per ticker. Here a late message
     still joins, or bridges, the stored bursts, and a busy ticker is pre-aggregated.
@@ -77,7 +77,7 @@ def start_message_bursts(spark: SparkSession, config: StreamConfig) -> Streaming
     def handle(records: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id}"
         spans = records.select("ticker", "msg_time", "msg_time", F.lit(1)).toDF(*table.schema.names)
-        if label in table.labels():
+        if table.label() == label:
             # Already counted, but the batch must still be read for its state to be saved.
             records.write.format("noop").mode("append").save()
         elif not table.exists():

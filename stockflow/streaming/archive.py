@@ -3,7 +3,7 @@
 import json
 from dataclasses import replace
 from datetime import date
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +12,10 @@ from pyspark.sql.streaming import StreamingQuery
 from stockflow.config import StreamConfig
 from stockflow.feeds.messages import decode_text
 from stockflow.formats import BUILT_IN_FORMATS
+from stockflow.operators.columns import union_all
 from stockflow.schemas import RECORD
 from stockflow.sinks.streams import run_streams, write_stream
-from stockflow.sources.broker import LATEST
+from stockflow.sources.broker import LATEST, offsets_by_partition
 from stockflow.sources.folders import read_files
 from stockflow.sources.tables import parse_date, read_table
 
@@ -25,7 +26,9 @@ def _name(config: StreamConfig) -> str:
     return f"messages/{config.format}"
 
 
-def start_archive(spark: SparkSession, config: StreamConfig, *, once: bool = False) -> StreamingQuery:
+def start_archive(
+    spark: SparkSession, config: StreamConfig, *, once: bool = False
+) -> StreamingQuery:
     """Append the subscribed messages, as text, to a folder and checkpoint of the format's own.
 
     With ``once``, redelivered copies of a record are left out.
@@ -56,7 +59,7 @@ def _archive_each(
         read_archive(spark, config).select(F.lit(name).alias(label), "*")
         for name, config in configs.items()
     ]
-    return reduce(DataFrame.unionByName, copies)
+    return union_all(copies)
 
 
 def topic_archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,11 +73,7 @@ def offsets_from(messages: DataFrame, topics: list[str], day: date | str) -> str
     """The JSON starting position at each partition's first message of ``day`` or later."""
     recent = F.col("msg_time") >= F.lit(parse_date(day)).cast("timestamp_ntz")
     first = F.coalesce(F.min(F.when(recent, F.col("msg_offset"))), F.lit(LATEST))
-    partitions = messages.where(F.col("topic").isin(topics)).groupBy("topic", "msg_partition")
-    offsets = {topic: {} for topic in topics}
-    for topic, partition, offset in partitions.agg(first).collect():
-        offsets[topic][partition] = offset
-    return json.dumps(offsets)
+    return json.dumps(offsets_by_partition(messages.where(F.col("topic").isin(topics)), first))
 
 
 def topic_replay_from_offsets(
@@ -82,8 +81,7 @@ def topic_replay_from_offsets(
 ) -> DataFrame:
     """What a topic delivers from the earliest, the latest, and ``day``'s explicit offsets."""
     explicit = offsets_from(read_table(spark, data_dir, "topic_messages"), [topic], day)
-    configs = {
-        mode: StreamConfig.replay(spark, data_dir, topics=topic, starting_offset=start, format="parquet")
-        for mode, start in {"earliest": "earliest", "latest": "latest", "explicit": explicit}.items()
-    }
+    starts = {"earliest": "earliest", "latest": "latest", "explicit": explicit}
+    replay = partial(StreamConfig.replay, spark, data_dir, topics=topic, format="parquet")
+    configs = {mode: replay(starting_offset=start) for mode, start in starts.items()}
     return _archive_each(spark, "start_mode", configs, once=True).drop("topic")

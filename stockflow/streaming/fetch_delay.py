@@ -20,39 +20,36 @@ from stockflow.sinks.table import VersionedTable
 from stockflow.streaming.live_table import LiveTable
 from stockflow.workspace import cached
 
+_MAX_MINUTES = 2
+
+# Both tables are looked up by ticker and time slot; a slot is as long as the longest delay.
+_SLOT = ("day", "ticker", "slot")
+_SLOT_FIELDS = "day date, ticker string, slot timestamp_ntz"
+
 FETCHES = LiveTable(
     "news_fetches",
-    "day date, ticker string, fetch_id bigint, fetched_at timestamp_ntz",
-    keys=("day", "fetch_id"),
+    f"{_SLOT_FIELDS}, fetch_id bigint, fetched_at timestamp_ntz",
+    keys=(*_SLOT, "fetch_id"),
     partition_by="day",
 )
 DELAYS = LiveTable(
     "fetch_delays",
-    "day date, topic string, msg_partition int, msg_offset bigint, msg_time timestamp_ntz, "
-    "ticker string, fetch_id bigint, delay_ms bigint",
-    keys=("day", *RECORD),
+    f"{_SLOT_FIELDS}, topic string, msg_partition int, msg_offset bigint, msg_time timestamp_ntz, "
+    "fetch_id bigint, delay_ms bigint",
+    keys=(*_SLOT, *RECORD),
     partition_by="day",
 )
 
-_MAX_MINUTES = 2
-
 
-def _with_day(rows: DataFrame, time: str) -> DataFrame:
-    return rows.withColumn("day", F.col(time).cast("date"))
+def _with_slot(rows: DataFrame, time: str) -> DataFrame:
+    slot = floor_minutes(F.col(time), _MAX_MINUTES)
+    return rows.withColumns({"day": F.col(time).cast("date"), "slot": slot})
 
 
-def _stored_near(
-    table: VersionedTable, stored_time: str, rows: DataFrame, time: str, direction: int
-) -> DataFrame:
-    """The stored rows in the time slot of one of ``rows``, or the next slot in ``direction``."""
-    slot = floor_minutes(F.col(time), _MAX_MINUTES)
-    both = F.array(slot, slot + duration(direction * _MAX_MINUTES * MINUTE))
-    slots = rows.select("ticker", F.explode(both).alias("slot"))
-    return (
-        table.look_up(_with_day(slots, "slot").select("day").distinct())
-        .withColumn("slot", floor_minutes(F.col(stored_time), _MAX_MINUTES))
-        .join(slots.distinct(), ["ticker", "slot"], "left_semi")
-    )
+def _slots_in_reach(rows: DataFrame, time: str, direction: int) -> DataFrame:
+    """The slots of ``rows``, and the next ones forwards (1) or backwards (-1)."""
+    ends = F.array(time, F.col(time) + duration(direction * _MAX_MINUTES * MINUTE))
+    return _with_slot(rows.withColumn("end", F.explode(ends)), "end").select(*_SLOT).distinct()
 
 
 def _match(messages: DataFrame, fetches: DataFrame) -> DataFrame:
@@ -67,7 +64,7 @@ def _match(messages: DataFrame, fetches: DataFrame) -> DataFrame:
         tolerance=_MAX_MINUTES * MINUTE,
     )
     delay = millis_between(F.col("msg_time"), F.col("fetched_at"))
-    return _with_day(matched, "msg_time").withColumn("delay_ms", delay).drop("fetched_at")
+    return _with_slot(matched, "msg_time").withColumn("delay_ms", delay).drop("fetched_at")
 
 
 def start_fetch_delays(spark: SparkSession, config: StreamConfig) -> StreamingQuery:
@@ -76,20 +73,22 @@ def start_fetch_delays(spark: SparkSession, config: StreamConfig) -> StreamingQu
 
     def handle(messages: DataFrame, responses: DataFrame, batch_id: int) -> None:
         with cached(readable_messages(messages).distinct()) as arrived, cached(responses):
-            fetches.upsert(_with_day(responses, "fetched_at"))
-            if batch_id == 0:
+            fetches.upsert(_with_slot(responses, "fetched_at"))
+            if not delays.exists():
                 delays.upsert(_match(arrived, responses))
                 return
-            waiting = _stored_near(delays, "msg_time", responses, "fetched_at", direction=-1)
+            waiting = delays.look_up(_slots_in_reach(responses, "fetched_at", -1))
             with cached(arrived.union(waiting.select(*arrived.columns)).distinct()) as affected:
-                offers = _stored_near(fetches, "fetched_at", affected, "msg_time", direction=1)
+                offers = fetches.look_up(_slots_in_reach(affected, "msg_time", 1))
                 delays.upsert(_match(affected, offers))
 
-    responses = config.landed(spark, "news_responses").where(status_200())
-    inputs = [config.messages(spark, DELAYS.name), responses.select("ticker", "fetch_id", "fetched_at")]
-    return for_each_batch_of(inputs, handle, config.checkpoint_of(DELAYS.name), trigger=config.trigger())
+    answered = config.landed(spark, "news_responses").where(status_200())
+    inputs = [config.messages(spark, DELAYS.name), answered.drop("http_status", "body")]
+    checkpoint = config.checkpoint_of(DELAYS.name)
+    return for_each_batch_of(inputs, handle, checkpoint, trigger=config.trigger())
 
 
 def stream_fetch_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each readable record's matching fetch and delay, after streaming both inputs."""
-    return DELAYS.replay(spark, data_dir, start_fetch_delays).drop("day", "msg_time")
+    delays = DELAYS.replay(spark, data_dir, start_fetch_delays)
+    return delays.select(*RECORD, "ticker", "fetch_id", "delay_ms")

@@ -14,13 +14,13 @@ from pyspark.sql.streaming import StreamingQuery
 from stockflow.config import StreamConfig
 from stockflow.feeds.bars import data_lines, has_all_cells, text_cells
 from stockflow.feeds.responses import status_200
-from stockflow.operators.skew import distribute
+from stockflow.operators.skew import use_all_cores
 from stockflow.schemas import RUN, TEXT_BARS
 from stockflow.sinks.files import replace_partitions, write_batch
 from stockflow.sinks.streams import for_each_batch, run_streams
 from stockflow.sinks.table import VersionedTable
 from stockflow.sources.folders import read_files
-from stockflow.sources.ticker_lists import list_entries, read_lists
+from stockflow.sources.ticker_lists import list_entries
 from stockflow.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -50,7 +50,7 @@ def count_listings(lists: DataFrame) -> DataFrame:
 
 
 def tally_polls(responses: DataFrame, listings: DataFrame) -> DataFrame:
-    """Per polling round and run date: all responses, the listed ones, and the failures among those."""
+    """Per polling round and date: all responses, the listed ones, and the failures among those."""
     listed = F.col("listings").isNotNull()
     return (
         responses.join(listings, [*RUN, "ticker"], "left")
@@ -64,16 +64,23 @@ def tally_polls(responses: DataFrame, listings: DataFrame) -> DataFrame:
 
 
 def accepted_bars(responses: DataFrame, listings: DataFrame, discarded: DataFrame) -> DataFrame:
-    """The six-cell lines, once per listing, of the responses outside ``discarded`` polling rounds."""
+    """The six-cell lines, once per listing, of responses outside ``discarded`` polling rounds.
+
+    Responses are judged without their bodies, which are then joined once, on the unique fetch id.
+    """
     accepted = responses.join(listings, [*RUN, "ticker"]).join(discarded, "round_id", "left_anti")
-    per_listing = accepted.withColumn("listing", F.explode(F.sequence(F.lit(1), "listings")))
-    lines = data_lines(distribute(per_listing, "fetch_id", "listing"))
-    return lines.where(has_all_cells()).select("round_id", "run_date", "ticker", *text_cells())
+    per_listing = (
+        use_all_cores(responses, "fetch_id")
+        .join(accepted.select("fetch_id", "listings"), "fetch_id")
+        .withColumn("listing", F.explode(F.sequence(F.lit(1), "listings")))
+    )
+    lines = data_lines(per_listing).where(has_all_cells())
+    return lines.select("round_id", "run_date", "ticker", *text_cells())
 
 
 def start_intraday(spark: SparkSession, config: StreamConfig) -> StreamingQuery:
     """Start appending bars to ``<output>/intraday/run_date=<date>``, once per refresh interval."""
-    listings = materialize(count_listings(read_lists(spark, config.ticker_lists, skip_unreadable=True)))
+    listings = materialize(count_listings(config.lists(spark)))
     ledger = poll_ledger(spark, config)
 
     def handle(responses: DataFrame, batch_id: int) -> None:
@@ -90,7 +97,7 @@ def start_intraday(spark: SparkSession, config: StreamConfig) -> StreamingQuery:
         )
         failed_now = discarded.where(F.col("batch_id") == batch_id).select("round_id")
         if count := failed_now.count():
-            log.warning("discarded %d polling rounds with a failed request; see %s", count, ledger.path)
+            log.warning("a failed request discards %d polling rounds; see %s", count, ledger.path)
             if batch_id > 0:
                 _take_back(spark, config, entries, failed_now, batch_id)
 
@@ -113,7 +120,7 @@ def _take_back(
         folder = f"{config.output}/{_NAME}/run_date={run_date}/batch_id={earlier_batch}"
         staging = f"{config.checkpoint_of(_NAME)}/rewrites/{batch_id}-{run_date}-{earlier_batch}"
         kept = VersionedTable(spark, staging, _FILE_COLUMNS)
-        if "done" in kept.labels():
+        if kept.label() == "done":
             continue
         if not kept.exists():
             bars = read_files(spark, folder, config.format, _FILE_COLUMNS, config.format_options)
@@ -124,8 +131,8 @@ def _take_back(
 
 def read_intraday(spark: SparkSession, config: StreamConfig) -> DataFrame:
     """The bars written so far, as text."""
-    schema = f"round_id bigint, run_date date, {TEXT_BARS}"
-    return read_files(spark, f"{config.output}/{_NAME}", config.format, schema, config.format_options)
+    path, schema = f"{config.output}/{_NAME}", f"round_id bigint, run_date date, {TEXT_BARS}"
+    return read_files(spark, path, config.format, schema, config.format_options)
 
 
 def intraday_bars_stream(spark: SparkSession, data_dir: str) -> DataFrame:

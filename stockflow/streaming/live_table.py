@@ -15,7 +15,7 @@ Start = Callable[[SparkSession, StreamConfig], StreamingQuery]
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A table at ``<output>/<name>``, fed by the stream that checkpoints to ``<checkpoint>/<name>``."""
+    """A table at ``<output>/<name>``, whose stream checkpoints to ``<checkpoint>/<name>``."""
 
     name: str
     schema: str
@@ -42,7 +42,7 @@ class LiveTable:
         )
 
     def replay(self, spark: SparkSession, data_dir: str, start: Start) -> DataFrame:
-        """Stream everything in ``data_dir`` through the job ``start`` and return the final table."""
+        """Stream everything in ``data_dir`` through ``start`` and return the final table."""
         config = StreamConfig.replay(spark, data_dir)
         run_streams(lambda: start(spark, config))
         return self.open(spark, config).read()

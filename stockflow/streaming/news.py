@@ -16,13 +16,13 @@ from stockflow.feeds import news
 from stockflow.feeds.messages import decode_tickers
 from stockflow.feeds.responses import latest_responses
 from stockflow.operators.columns import with_computed
-from stockflow.operators.skew import distribute, replicate
+from stockflow.operators.skew import replicate
 from stockflow.schemas import TEXT_SENTIMENT
 from stockflow.sinks.streams import for_each_batch_of, run_streams, write_batch_folder
 from stockflow.sinks.table import VersionedTable, newer_wins
 from stockflow.sources.folders import read_files
 from stockflow.sources.tables import stream_table
-from stockflow.sources.ticker_lists import read_lists, tracked_tickers
+from stockflow.sources.ticker_lists import tracked_tickers
 from stockflow.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -39,8 +39,8 @@ _LOOKUPS = (
 
 
 def latest_news(responses: DataFrame) -> DataFrame:
-    """Each ticker's latest response as its sentiment ``rows``, and its ``problem`` if it has one."""
-    latest = distribute(latest_responses(responses, ["ticker"]), "fetch_id")
+    """Each ticker's latest response as its sentiment ``rows``, with its ``problem`` if any."""
+    latest = latest_responses(responses, ["ticker"])
     parsed = with_computed(latest, feed=news.feed("time_published"))
     walked = with_computed(parsed, walk=news.rows_until_defect(F.col("feed")))
     defect = news.response_defect(F.col("feed"))
@@ -86,8 +86,9 @@ def start_news(spark: SparkSession, config: StreamConfig) -> StreamingQuery:
     """
     if config.output_mode == "complete":
         raise ValueError("the news stream only adds rows; use output mode update or append")
-    tracked = materialize(tracked_tickers(read_lists(spark, config.ticker_lists, skip_unreadable=True)))
+    tracked = materialize(tracked_tickers(config.lists(spark)))
     table = VersionedTable(spark, f"{config.output}/latest_news", _LATEST_NEWS, ["ticker"])
+    output = f"{config.output}/{_NAME}"
 
     def handle(messages: DataFrame, responses: DataFrame, batch_id: int) -> None:
         table.merge(latest_news(responses), newer_wins("fetched_at", "fetch_id"))
@@ -96,9 +97,9 @@ def start_news(spark: SparkSession, config: StreamConfig) -> StreamingQuery:
         folder = write_batch_folder(found, batch_id, f"{config.output}/news_lookups", "parquet")
         lookups = read_files(spark, folder, "parquet", _LOOKUPS)
         rows = sentiment_for(lookups, latest)
-        write_batch_folder(rows, batch_id, f"{config.output}/{_NAME}", config.format, config.format_options)
+        write_batch_folder(rows, batch_id, output, config.format, config.format_options)
         if problems := lookups.where(F.col("problem").isNotNull()).count():
-            log.warning("%d news lookups met a failed or malformed response; see %s", problems, folder)
+            log.warning("%d lookups met a failed or malformed response; see %s", problems, folder)
 
     inputs = [config.messages(spark, _NAME), stream_table(spark, config.data_dir, "news_responses")]
     checkpoint = config.checkpoint_of(_NAME)
@@ -113,7 +114,8 @@ def read_sentiment(spark: SparkSession, config: StreamConfig) -> DataFrame:
 
 def read_lookups(spark: SparkSession, config: StreamConfig) -> DataFrame:
     """Per batch, day and ticker: the messages read, and what became of them."""
-    return read_files(spark, f"{config.output}/news_lookups", "parquet", f"{_LOOKUPS}, batch_id bigint")
+    schema = f"{_LOOKUPS}, batch_id bigint"
+    return read_files(spark, f"{config.output}/news_lookups", "parquet", schema)
 
 
 def news_sentiment_stream(spark: SparkSession, data_dir: str) -> DataFrame:

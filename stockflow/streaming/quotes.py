@@ -24,13 +24,16 @@ from stockflow.sinks.table import VersionedTable, newer_wins
 from stockflow.streaming.live_table import LiveTable
 from stockflow.workspace import cached, materialize
 
-_POLLED_BAR = f"ticker string, bar_time timestamp_ntz, {BAR_FIELDS}, fetched_at timestamp_ntz, fetch_id bigint"
+_POLLED_BAR = (
+    f"ticker string, bar_time timestamp_ntz, {BAR_FIELDS}, fetched_at timestamp_ntz, "
+    "fetch_id bigint"
+)
 
 QUOTES = LiveTable("quotes", _POLLED_BAR, keys=("ticker",))
 MINUTES = LiveTable(
     "live_minutes",
-    f"{_POLLED_BAR}, bar_date date",
-    keys=("bar_date", "ticker", "bar_time"),
+    f"{_POLLED_BAR}, window_start timestamp_ntz, bar_date date",
+    keys=("bar_date", "ticker", "window_start", "bar_time"),
     partition_by="bar_date",
 )
 CANDLES = LiveTable(
@@ -78,16 +81,12 @@ def start_live_candles(spark: SparkSession, config: StreamConfig, width: int = 5
     window_start = floor_minutes(F.col("bar_time"), width)
 
     def apply(table: VersionedTable, responses: DataFrame) -> None:
-        with cached(history.with_bar_date(latest_polled_bars(_answered(responses)))) as polled:
-            minutes.merge(polled, newer_wins("fetched_at", "fetch_id"))
-            touched = polled.withColumn("window_start", window_start).select(*table.keys).distinct()
-            candles = (
-                minutes.look_up(polled.select("bar_date", "ticker").distinct())
-                .withColumn("window_start", window_start)
-                .join(touched, table.keys, "left_semi")
-                .groupBy(*table.keys)
-                .agg(*candle("bar_time"), F.count("*").alias("bars"))
-            )
+        polled = history.with_bar_date(latest_polled_bars(_answered(responses)))
+        with cached(polled.withColumn("window_start", window_start)) as bars:
+            minutes.merge(bars, newer_wins("fetched_at", "fetch_id"))
+            if table.exists():
+                bars = minutes.look_up(bars.select(*table.keys).distinct())
+            candles = bars.groupBy(*table.keys).agg(*candle("bar_time"), F.count("*").alias("bars"))
             table.merge(candles, lambda _, rebuilt: rebuilt)
 
     return CANDLES.feed(config.landed(spark, "intraday_responses"), config, apply)
@@ -99,14 +98,14 @@ def stream_live_candles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _alerts(prices: DataFrame, closes: DataFrame, move: Decimal) -> DataFrame:
-    days = prices.select("ticker", "alert_date").distinct().withColumn("eve", F.col("alert_date") - 1)
+    days = prices.select("ticker", "alert_date", (F.col("alert_date") - 1).alias("eve")).distinct()
     last_closes = asof_join(days, closes, ["ticker"], "eve", "bar_date", block=None)
     close, last_close = F.col("close_price"), F.col("reference_close")
-    direction = F.when(close >= last_close * (1 + move), "up").when(close <= last_close * (1 - move), "down")
+    rose, fell = close >= last_close * (1 + move), close <= last_close * (1 - move)
     extreme = F.when(F.col("direction") == "up", F.max(close)).otherwise(F.min(close))
     return (
         prices.join(last_closes, ["ticker", "alert_date"])
-        .withColumn("direction", direction)
+        .withColumn("direction", F.when(rose, "up").when(fell, "down"))
         .dropna(subset="direction")
         .groupBy(*ALERTS.keys, "reference_close")
         .agg(F.min("first_time").alias("first_time"), extreme.alias("extreme_close"))
@@ -123,12 +122,12 @@ def _widen_alert(stored: Column, new: Column) -> Column:
 def start_price_alerts(
     spark: SparkSession, config: StreamConfig, move: Decimal = Decimal("0.03")
 ) -> StreamingQuery:
-    """Record per day and direction when a price first moved ``move`` away from the last daily close.
+    """Record per day and direction when a price first got ``move`` away from the last close.
 
     The daily closes are loaded once, at the start.
     """
     usable = history.daily_bars(spark, config.data_dir).where(history.positive("close_price"))
-    closes = materialize(usable.select("ticker", "bar_date", F.col("close_price").alias("reference_close")))
+    closes = materialize(usable.selectExpr("ticker", "bar_date", "close_price AS reference_close"))
 
     def apply(table: VersionedTable, responses: DataFrame) -> None:
         bars = polled_bars(_answered(responses).select("ticker", "body"))

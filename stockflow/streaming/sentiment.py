@@ -38,7 +38,9 @@ def stream_sentiment_counts_update(spark: SparkSession, data_dir: str) -> DataFr
     return COUNTS.replay(spark, data_dir, start_sentiment_counts)
 
 
-def start_leaderboard(spark: SparkSession, config: StreamConfig, length: int = 50) -> StreamingQuery:
+def start_leaderboard(
+    spark: SparkSession, config: StreamConfig, length: int = 50
+) -> StreamingQuery:
     """Replace the list of the most mentioned tickers after every batch."""
     totals = scored_mentions(config.landed(spark, "news_sentiment")).groupBy("ticker").agg(
         F.count("*").alias("mentions"),

@@ -39,8 +39,8 @@ def session_ledger(spark: SparkSession, config: StreamConfig) -> DataFrame:
         F.when(F.col("tracked"), F.col("messages")).otherwise(0).alias("accepted"),
     )
     ledger = poll_ledger(spark, config).read()
-    discarded = discarded_polls(ledger).select("round_id", F.lit(True).alias("discarded")).distinct()
-    polls = ledger.join(discarded, "round_id", "left").select(
+    discarded = discarded_polls(ledger).select("round_id", F.lit(True).alias("discarded"))
+    polls = ledger.join(discarded.distinct(), "round_id", "left").select(
         F.lit("intraday").alias("feed"),
         "run_date",
         F.col("responses").alias("read"),

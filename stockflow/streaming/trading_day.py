@@ -14,7 +14,9 @@ from stockflow.streaming.news import read_lookups
 from stockflow.streaming.session import run_session
 
 
-def run_trading_day(spark: SparkSession, config: StreamConfig, run_dates: RunDates = None) -> DataFrame:
+def run_trading_day(
+    spark: SparkSession, config: StreamConfig, run_dates: RunDates = None
+) -> DataFrame:
     """Scrape the lists, ingest daily bars and movers, then stream with the lists just written.
 
     Returns one row per run date and ``stage``: its ``inputs`` (runs, messages or responses), how
@@ -24,6 +26,7 @@ def run_trading_day(spark: SparkSession, config: StreamConfig, run_dates: RunDat
     config = replace(config, ticker_lists=lists_path(config.output))
     feeds = run_session(spark, config)
 
+    lookups, bars = read_lookups(spark, config), read_intraday(spark, config)
     zero, one = F.lit(0), F.lit(1)
     succeeded = F.col("failure").isNull().cast("int")
     counts = ("inputs", "accepted", "rows_written")
@@ -31,8 +34,8 @@ def run_trading_day(spark: SparkSession, config: StreamConfig, run_dates: RunDat
         tasks.select("run_date", "task", one, succeeded, F.coalesce("rows", zero))
         .toDF("run_date", "stage", *counts)
         .union(feeds.select("run_date", "feed", "rows_read", "rows_accepted", zero))
-        .union(read_lookups(spark, config).select("run_date", F.lit("news"), zero, zero, "rows_written"))
-        .union(read_intraday(spark, config).select("run_date", F.lit("intraday"), zero, zero, one))
+        .union(lookups.select("run_date", F.lit("news"), zero, zero, "rows_written"))
+        .union(bars.select("run_date", F.lit("intraday"), zero, zero, one))
     )
     stages = on_dates(entries, run_dates).groupBy("run_date", "stage")
     return stages.agg(*(F.sum(name).alias(name) for name in counts))

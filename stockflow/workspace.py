@@ -49,6 +49,9 @@ def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` on the executors for one block; lost parts are recomputed from lineage."""
+    if df.is_cached:
+        yield df
+        return
     df.persist()
     try:
         yield df
