@@ -2,7 +2,8 @@
 
 Spark's JSON functions accept single quotes, ignore whatever follows the first value and salvage
 parts of a document that was cut off. A payload must instead be valid as a whole, so it is parsed
-inside an envelope whose last field is reached only if the payload ends where it should.
+inside an envelope whose last field is reached only if the payload ends where it should, and whose
+array shows whether the payload was exactly one value.
 """
 
 from pyspark.sql import Column
@@ -21,17 +22,17 @@ _PLAIN_TEXT = r'[^"\\\x00-\x1f]*+'
 
 
 def _enveloped(text: Column) -> Column:
-    return F.concat(F.lit('{"payload":'), text, F.lit(',"whole":true}'))
+    return F.concat(F.lit('{"values":['), text, F.lit('],"whole":true}'))
 
 
-def _extract(text: Column, path: str, data_type: str) -> Column:
-    return bind(
-        F.try_parse_json(_enveloped(text)),
-        lambda envelope: F.when(
-            F.try_variant_get(envelope, "$.whole", "boolean"),
-            F.try_variant_get(envelope, f"$.payload{path}", data_type),
-        ),
-    )
+def _only_value(envelope: Column) -> Column:
+    values = envelope["values"]
+    return F.when(envelope["whole"] & (F.array_size(values) == 1), F.get(values, 0))
+
+
+def _as_variant(text: Column) -> Column:
+    envelope = "struct<values array<variant>, whole boolean>"
+    return bind(F.try_variant_get(F.try_parse_json(_enveloped(text)), "$", envelope), _only_value)
 
 
 def parse_object(text: Column, fields: str) -> Column:
@@ -41,13 +42,13 @@ def parse_object(text: Column, fields: str) -> Column:
     the fast typed parser rejects are read again as variants.
     """
     struct = f"struct<{fields}>"
-    schema = f"payload {struct}, whole boolean, unparsed string"
-    return bind(
-        F.from_json(_enveloped(text), schema, _STRICT),
-        lambda envelope: F.when(envelope["unparsed"].isNotNull(), _extract(text, "", struct)).when(
-            envelope["whole"], envelope["payload"]
-        ),
-    )
+    schema = f"values array<{struct}>, whole boolean, unparsed string"
+
+    def payload(envelope: Column) -> Column:
+        lenient = F.try_variant_get(_as_variant(text), "$", struct)
+        return F.when(envelope["unparsed"].isNull(), _only_value(envelope)).otherwise(lenient)
+
+    return bind(F.from_json(_enveloped(text), schema, _STRICT), payload)
 
 
 def is_object(text: Column) -> Column:
@@ -57,7 +58,7 @@ def is_object(text: Column) -> Column:
 
 def is_valid(text: Column) -> Column:
     """Whether ``text`` is valid JSON of any kind."""
-    return is_object(text) | _extract(text, "", "variant").isNotNull()
+    return is_object(text) | _as_variant(text).isNotNull()
 
 
 def string_field(text: Column, name: str) -> Column:
@@ -69,7 +70,7 @@ def string_field(text: Column, name: str) -> Column:
     others = f'(?:, ?(?!"{name}")"{_PLAIN_TEXT}": ?"{_PLAIN_TEXT}")*+'
     flat_object = rf'\A\{{"{name}": ?"({_PLAIN_TEXT})"{others}\}}\z'
     parsed = bind(
-        _extract(text, f".{name}", "variant"),
+        parse_object(text, f"{name} variant")[name],
         lambda value: F.when(F.schema_of_variant(value) == "STRING", value.cast("string")),
     )
     return F.coalesce(F.get(F.regexp_extract_all(text, F.lit(flat_object), 1), 0), parsed)

@@ -59,5 +59,5 @@ def csv_cells(line: Column) -> Column:
     is free to mark the start of each cell and CR the end of its quoted part.
     """
     marked = F.regexp_replace(F.concat(F.lit(","), line), _CSV_CELL, "\n$1\r$2")
-    unquoted = F.regexp_replace(marked, r'\A\n|\r|"(")(?=[^\r\n]*+\r)', "$1")
+    unquoted = F.regexp_replace(marked, r'\A\n|"(")|\r([^\n]*+)', "$1$2")
     return F.when(line.contains('"'), F.split(unquoted, "\n")).otherwise(F.split(line, ","))

@@ -27,6 +27,10 @@ class LiveTable:
         path = f"{config.output}/{self.name}"
         return VersionedTable(spark, path, self.schema, self.keys, self.partition_by)
 
+    def read(self, spark: SparkSession, config: StreamConfig) -> DataFrame:
+        """The table's rows at this moment."""
+        return self.open(spark, config).read()
+
     def feed(
         self,
         stream: DataFrame,
@@ -45,4 +49,4 @@ class LiveTable:
         """Stream everything in ``data_dir`` through ``start`` and return the final table."""
         config = StreamConfig.replay(spark, data_dir)
         run_streams(lambda: start(spark, config))
-        return self.open(spark, config).read()
+        return self.read(spark, config)

@@ -4,10 +4,14 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from stockflow.schemas import TABLES
+from stockflow.sql_definitions import sql_definitions
+
+DEFINITIONS = sql_definitions()
 
 
 def evaluate(sql: str, data_dir: str) -> pa.Table:
@@ -21,6 +25,16 @@ def evaluate(sql: str, data_dir: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+def defined_frame(name: str, data_dir: str, columns: str) -> pd.DataFrame:
+    """Some ``columns`` of the rows that the definition ``name`` gives."""
+    return evaluate(f"SELECT {columns} FROM ({DEFINITIONS[name]})", data_dir).to_pandas()
+
+
+def assert_as_defined(actual: DataFrame, name: str, data_dir: str) -> None:
+    """``actual`` holds the rows that the definition ``name`` gives."""
+    assert_same_rows(actual, evaluate(DEFINITIONS[name], data_dir))
+
+
 def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
     """Both hold the same rows equally often, in any order; doubles may differ by rounding."""
     found = actual.toArrow()
