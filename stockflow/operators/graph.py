@@ -1,5 +1,6 @@
 """Iterative graph algorithms. Lineage is cut by tables written to the shared folder."""
 
+import math
 from collections.abc import Callable
 
 import numpy as np
@@ -59,8 +60,9 @@ def connected_components(links: DataFrame, links_per_lot: int = ROWS_PER_TASK) -
     """
     merges = []
     links = materialize(links.select("a", "b"))
-    while not links.isEmpty():
-        options = _local_components(links, len(merges), links_per_lot)
+    while remaining := links.count():
+        lots = links.coalesce(math.ceil(remaining / links_per_lot))
+        options = _local_components(lots, len(merges), links_per_lot)
         choice = F.min_by("component", F.xxhash64("component", F.lit(len(merges))))
         merged = materialize(options.groupBy("node").agg(choice.alias("component")))
         merges.append(merged)

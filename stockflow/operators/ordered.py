@@ -2,43 +2,76 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from stockflow.functions.clock import MINUTE, duration, epoch_micros
+from stockflow.functions.clock import duration, epoch_micros
+from stockflow.operators.columns import with_computed
 
+ROWS_PER_BLOCK = 10_000
 
-def _before(keys: Sequence[str], order: Sequence[str]):
+# Bounds the broadcast of block boundaries. Beyond it, blocks grow with the data instead.
+_MAX_CUTS = 50_000
+
+
+def _before(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
+def with_block(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], rows_per_block: int = ROWS_PER_BLOCK
+) -> DataFrame:
+    """Add ``block``, which cuts each large key into consecutive stretches along ``order``.
+
+    The cuts lie at rows drawn by their hash, so they follow the data into a burst and are the
+    same when a task is retried. ``block`` is null for the keys too small to draw a cut. Rows that
+    tie in ``order`` stay together. ``df`` is scanned once right away.
+    """
+    draw = F.xxhash64(*keys, *order)
+    key, place = F.xxhash64(*keys).alias("_key"), F.struct(*order)
+    drawn = df.select(*keys, *order).where(draw % rows_per_block == 0).distinct()
+    in_order = F.sort_array(F.collect_list(place)).alias("_cuts")
+    cuts = drawn.orderBy(draw).limit(_MAX_CUTS).groupBy(key).agg(in_order)
+    table = cuts.toArrow()
+    if table.num_rows == 0:
+        return df.withColumn("block", F.lit(None).cast("int"))
+
+    cuts = F.broadcast(df.sparkSession.createDataFrame(table, cuts.schema))
+    rows = df.select("*", key).join(cuts, "_key", "left")
+    rows = rows.withColumns({"_sought": place, "_passed": F.when(F.col("_cuts").isNotNull(), 0)})
+    # A binary search, spelled out step by step so that it compiles and never copies the cuts.
+    passed = F.col("_passed")
+    for bit in reversed(range(max(map(len, table["_cuts"])).bit_length())):
+        further = F.get("_cuts", passed + (2**bit - 1)) <= F.col("_sought")
+        rows = rows.withColumn("_passed", passed + F.when(further, 2**bit).otherwise(0))
+    # A filter on the block must not be pushed into those steps, where it would double with each.
+    return with_computed(rows, block=passed).select(*df.columns, "block")
+
+
 def with_max_before(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column | None, **values: Column
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], **values: Column
 ) -> DataFrame:
     """Add, for each named value, its maximum over the key's earlier rows.
 
-    A key's rows are cut into stretches by ``block``, which must never decrease along ``order``.
-    Each stretch is sorted on its own, headed by one row that carries the maximum of the earlier
-    stretches. Pass no block only if the calendar already bounds the rows of a key.
+    ``df`` comes from :func:`with_block`. Each block is sorted on its own, headed by one row that
+    carries the maximum of the key's earlier blocks.
     """
-    rows = df.withColumns(values)
 
-    def maxima(window) -> dict[str, Column]:
+    def maxima(window: WindowSpec) -> dict[str, Column]:
         return {name: F.max(name).over(window) for name in values}
 
-    if block is None:
-        return rows.withColumns(maxima(_before(keys, order)))
-    rows = rows.withColumns({"_block": block, "_is_input": F.lit(True)})
+    rows = df.withColumns({**values, "_is_input": F.lit(True)})
     carries = (
-        rows.groupBy(*keys, "_block")
+        rows.where(F.col("block").isNotNull())
+        .groupBy(*keys, "block")
         .agg(*(F.max(name).alias(name) for name in values))
-        .withColumns({**maxima(_before(keys, ["_block"])), "_is_input": F.lit(False)})
+        .withColumns({**maxima(_before(keys, ["block"])), "_is_input": F.lit(False)})
     )
     return (
         rows.unionByName(carries, allowMissingColumns=True)
-        .withColumns(maxima(_before([*keys, "_block"], ["_is_input", *order])))
+        .withColumns(maxima(_before([*keys, "block"], ["_is_input", *order])))
         .where("_is_input")
-        .drop("_block", "_is_input")
+        .drop("block", "_is_input")
     )
 
 
@@ -52,14 +85,14 @@ def asof_join(
     forward: bool = False,
     tie_break: str | None = None,
     tolerance: int | None = None,
-    block: int | None = 10 * MINUTE,
+    rows_per_block: int = ROWS_PER_BLOCK,
 ) -> DataFrame:
     """Give each left row the columns of its key's last right row at or before its time.
 
-    With ``forward`` it is the first right row at or after it. The numeric column ``tie_break``
-    orders right rows of one time. The columns are null without a match within ``tolerance``.
-    Both sides are sorted together in time blocks (see :func:`with_max_before`), so no pairs are
-    ever formed. ``tolerance`` and ``block`` are microseconds; keys and times must not be null.
+    With ``forward`` it is the first right row at or after it. The whole number ``tie_break``
+    orders right rows of one time. The columns are null without a match within ``tolerance``
+    microseconds. Both sides are sorted together in blocks, so no pairs are ever formed. They are
+    read several times, so pass stored frames; keys and times must not be null.
     """
     sign = -1 if forward else 1
     payload = [name for name in right.columns if name not in keys]
@@ -69,19 +102,22 @@ def asof_join(
         *keys,
         right_place,
         F.lit(False).alias("_is_left"),
+        rank,
         F.struct(right_place, rank, *payload).alias("_match"),
     )
     probes = left.withColumns(
-        {"_place": sign * epoch_micros(F.col(left_time)), "_is_left": F.lit(True)}
+        {
+            "_place": sign * epoch_micros(F.col(left_time)),
+            "_is_left": F.lit(True),
+            # Any order will do among the left rows of one moment, as long as it can be cut.
+            "_rank": F.hash(*left.columns),
+        }
     )
+    order = ["_place", "_is_left", "_rank"]
     place, match = F.col("_place"), F.col("_match")
-    matched = with_max_before(
-        probes.unionByName(offers, allowMissingColumns=True),
-        keys,
-        ["_place", "_is_left"],
-        F.floor(place / block) if block else None,
-        _match=match,
-    )
+    both = probes.unionByName(offers, allowMissingColumns=True)
+    blocks = with_block(both, keys, order, rows_per_block)
+    matched = with_max_before(blocks, keys, order, _match=match)
     if tolerance is not None:
         match = F.when(place - match["_place"] <= tolerance, match)
     found = [match[name].alias(name) for name in payload]

@@ -2,25 +2,28 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-ROWS_PER_TASK = 1_000_000
+ROWS_PER_TASK = 100_000
 
 # Bounds the broadcast of hot keys to 16 bytes times this. A key that doesn't make the list holds
 # at most this fraction's worth of the rows and is simply joined unsalted.
 _MAX_HOT_KEYS = 10_000
 
 
+def _parallelism(spark: SparkSession) -> int:
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+
+
 def distribute(df: DataFrame, *by: Column | str) -> DataFrame:
     """Hash rows over all cores.
 
     For steps whose cost isn't their input's size (parsing, exploding, opening files), which
     adaptive execution would pack into too few tasks.
     """
-    spark = df.sparkSession
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(max(shuffle_partitions, spark.sparkContext.defaultParallelism), *by)
+    return df.repartition(_parallelism(df.sparkSession), *by)
 
 
 def use_all_cores(scan: DataFrame, *by: Column | str) -> DataFrame:
@@ -31,11 +34,20 @@ def use_all_cores(scan: DataFrame, *by: Column | str) -> DataFrame:
     return scan.repartition(cores, *by)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
-    """The hashes of the keys with more than ``rows_per_task`` rows, and the tasks each needs."""
+def hot_keys(
+    rows: DataFrame,
+    keys: Sequence[str],
+    rows_per_task: int = ROWS_PER_TASK,
+    counted_in: str | None = None,
+) -> DataFrame:
+    """The hashes of the keys with more than ``rows_per_task`` rows, and the tasks each needs.
+
+    If ``rows`` is already an aggregate, ``counted_in`` names its column of row counts.
+    """
+    size = F.sum(counted_in) if counted_in else F.count("*")
     return (
         rows.groupBy(F.xxhash64(*keys).alias("_hot_key"))
-        .agg(F.ceil(F.count("*") / rows_per_task).alias("_ways"))
+        .agg(F.ceil(size / rows_per_task).alias("_ways"))
         .where(F.col("_ways") > 1)
         .orderBy(F.desc("_ways"), "_hot_key")
         .limit(_MAX_HOT_KEYS)
@@ -58,7 +70,10 @@ def salted_join(
         raise ValueError(f"a salted join can't keep unmatched lookup rows: {how!r}")
     if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
         raise ValueError(f"the keys {list(keys)} must have the same types on both sides")
-    hot = F.broadcast(hot_keys(rows, keys) if hot is None else hot)
+    hot = hot_keys(rows, keys) if hot is None else hot
+    # More salts than this would copy the lookup rows without evening out the tasks any further.
+    most_ways = 4 * _parallelism(rows.sparkSession)
+    hot = F.broadcast(hot.withColumn("_ways", F.least("_ways", F.lit(most_ways))))
     ways = F.col("_ways")
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:

@@ -8,7 +8,6 @@ from stockflow.functions.prices import correlation
 from stockflow.operators.cooccurrence import shared_groups
 from stockflow.operators.similarity import correlated_pairs
 from stockflow.operators.skew import distribute, hot_keys, salted_join
-from stockflow.schemas import RUN
 from stockflow.sources.tables import read_table
 from stockflow.sources.ticker_lists import list_entries
 from stockflow.workspace import materialize
@@ -40,14 +39,13 @@ def _by_calendar_day() -> Column:
 def watch_list_correlations(spark: SparkSession, data_dir: str, min_days: int = 30) -> DataFrame:
     """The return correlation of tickers that share a watch list, on the days both have a return.
 
-    Tickers with too short a history are dropped before any pair is formed. Each distinct pair is
-    then joined once to its two series, rather than once per list and day.
+    Repeated lists, and tickers with too short a history, are dropped before any pair is formed.
+    Each distinct pair is then joined once to its two series, rather than once per list and day.
     """
     series = _return_series(spark, data_dir).where(F.array_size("days") >= min_days)
-    entries = list_entries(read_table(spark, data_dir, "watch_lists"))
-    members = entries.join(series, "ticker", "left_semi").select(
-        F.concat_ws("/", *RUN).alias("group"), F.col("ticker").alias("item")
-    )
+    lists = read_table(spark, data_dir, "watch_lists").select("body").distinct()
+    entries = list_entries(lists.withColumn("group", F.sha1("body")))
+    members = entries.join(series, "ticker", "left_semi").withColumnRenamed("ticker", "item")
     pairs = materialize(shared_groups(materialize(members.distinct())).select("a", "b"))
 
     aligned = series.select("ticker", F.col("days")[0], _by_calendar_day())

@@ -10,7 +10,7 @@ from stockflow.functions.sentiment import LABELS
 from stockflow.operators.median import calendar_medians
 from stockflow.operators.ordered import asof_join
 from stockflow.sources.tables import read_table
-from stockflow.workspace import materialize
+from stockflow.workspace import materialize, materialize_all
 
 
 def sentiment_next_day_return(spark: SparkSession, data_dir: str, max_days: int = 5) -> DataFrame:
@@ -56,16 +56,16 @@ def news_price_reaction(
     """
     event = ["url", "ticker", "published_at"]
     mentions = news.items(news.identified_articles(news.read_news(spark, data_dir)))
-    events = materialize(mentions.select(*event).dropna().distinct())
     closes = (
         history.minute_bars(spark, data_dir)
         .where(history.positive("close_price"))
         .select("ticker", (F.col("bar_time") + duration(MINUTE)).alias("bar_end"), "close_price")
     )
+    events, closes = materialize_all(mentions.select(*event).dropna().distinct(), closes)
     published, moment, bar_end = F.col("published_at"), F.col("moment"), F.col("bar_end")
     moments = F.array(published, published + duration(minutes_after * MINUTE))
     probes = events.withColumn("moment", F.explode(moments))
-    priced = asof_join(probes, closes, ["ticker"], "moment", "bar_end", block=HOUR)
+    priced = asof_join(probes, closes, ["ticker"], "moment", "bar_end")
 
     def close_if(condition: Column) -> Column:
         return F.max(F.when(condition, F.col("close_price")))

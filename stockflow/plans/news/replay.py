@@ -8,7 +8,7 @@ from stockflow.feeds.messages import readable_messages
 from stockflow.operators.columns import with_computed
 from stockflow.operators.ordered import asof_join
 from stockflow.sources.tables import read_table
-from stockflow.workspace import concurrently, materialize
+from stockflow.workspace import materialize_all
 
 
 def _digests(responses: DataFrame) -> DataFrame:
@@ -33,10 +33,8 @@ def news_replay_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     Payloads are reduced to digests first, so no body is shuffled or parsed twice.
     """
     messages = read_table(spark, data_dir, "topic_messages")
-    records, digests = concurrently(
-        spark,
-        lambda: materialize(readable_messages(messages).distinct()),
-        lambda: materialize(_digests(news.read_news(spark, data_dir))),
+    records, digests = materialize_all(
+        readable_messages(messages).distinct(), _digests(news.read_news(spark, data_dir))
     )
     return asof_join(
         records, digests, ["ticker"], "msg_time", "fetched_at", tie_break="fetch_id"

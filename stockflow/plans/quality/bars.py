@@ -4,11 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.feeds import history
-from stockflow.functions.clock import DAY, HOUR, MINUTE, epoch_micros, in_session
-from stockflow.operators.ordered import with_max_before
+from stockflow.functions.clock import DAY, MINUTE, epoch_micros, in_session
+from stockflow.operators.ordered import with_block, with_max_before
 from stockflow.schemas import BAR_VALUES
 from stockflow.sources.tables import distinct_dates, read_table
-from stockflow.workspace import materialize
 
 
 def bar_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,25 +51,12 @@ def load_latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def bar_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every load that changed a stored minute bar, with the columns it changed.
 
-    Most bars are never revised, so a hash aggregation finds the few that are before anything is
-    sorted. Their loads are then compared hour by hour, which splits a bar reloaded without end.
+    Exact repeats collapse before the shuffle, and a bar reloaded without end is cut into blocks.
     """
     store = read_table(spark, data_dir, "minute_bars")
-    bar = ["ticker", "bar_time"]
-
-    def varies(name: str) -> Column:
-        partly_null = F.count(name).between(1, F.count("*") - 1)
-        return partly_null | (F.min(name) < F.max(name))
-
-    any_varies = F.greatest(*map(varies, BAR_VALUES))
-    revised = store.groupBy(*bar).agg(any_varies.alias("revised")).where("revised")
-    loads = with_max_before(
-        materialize(store.join(materialize(revised), bar, "left_semi")).distinct(),
-        bar,
-        ["loaded_at"],
-        F.floor(epoch_micros(F.col("loaded_at")) / HOUR),
-        previous=F.struct("loaded_at", *BAR_VALUES),
-    )
+    bar, order = ["ticker", "bar_time"], ["loaded_at"]
+    versions = with_block(store, bar, order).distinct()
+    loads = with_max_before(versions, bar, order, previous=F.struct("loaded_at", *BAR_VALUES))
     previous = F.col("previous")
     differing = (F.when(~F.col(name).eqNullSafe(previous[name]), name) for name in BAR_VALUES)
     revisions = loads.where(previous.isNotNull()).select(

@@ -5,14 +5,12 @@ from pyspark.sql import functions as F
 
 from stockflow.feeds.messages import decode_tickers
 from stockflow.functions.clock import millis_between
-from stockflow.operators.ordered import with_max_before
+from stockflow.operators.ordered import with_block, with_max_before
 from stockflow.operators.skew import salted_join
 from stockflow.schemas import RECORD
 from stockflow.sources.tables import read_table
 from stockflow.sources.ticker_lists import tracked_tickers
 
-_OFFSETS_PER_TASK = 1_000_000
-
 
 def message_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's ticker and ``route``: tracked on that day, untracked or unreadable."""
@@ -29,19 +27,19 @@ def message_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     return routed.fillna(0, "boards").select(*RECORD, "ticker", "boards", route.alias("route"))
 
 
-def audit_offsets(messages: DataFrame, offsets_per_task: int = _OFFSETS_PER_TASK) -> DataFrame:
+def audit_offsets(messages: DataFrame) -> DataFrame:
     """Per topic partition: redelivered records, missing offsets and out-of-order times.
 
-    A partition's log is examined in stretches of ``offsets_per_task``, so one that takes most of
-    the traffic is still spread over the cluster.
+    A partition's log is examined in blocks, so one that takes most of the traffic is still spread
+    over the cluster.
     """
     partition = ["topic", "msg_partition"]
     offset, time = F.col("msg_offset"), F.col("msg_time")
+    blocks = with_block(messages, partition, ["msg_offset"])
     records = with_max_before(
-        messages.groupBy(*RECORD).agg(F.max(time).alias("msg_time"), F.count("*").alias("copies")),
+        blocks.groupBy(*RECORD, "msg_time", "block").agg(F.count("*").alias("copies")),
         partition,
         ["msg_offset"],
-        F.floor(offset / offsets_per_task),
         previous_offset=offset,
         latest_time=time,
     )

@@ -7,7 +7,7 @@ from stockflow.feeds import news
 from stockflow.schemas import TABLES
 from stockflow.sinks.table import VersionedTable
 from stockflow.sources.tables import read_table
-from stockflow.workspace import scratch_dir
+from stockflow.workspace import materialize, scratch_dir
 
 
 def sentiment_store(spark: SparkSession, path: str) -> VersionedTable:
@@ -23,7 +23,7 @@ def sentiment_rows(responses: DataFrame) -> DataFrame:
 
 def append_responses(store: VersionedTable, responses: DataFrame) -> None:
     """Append the rows of the responses that aren't in the store yet, so a retry adds nothing."""
-    loaded = store.read().select("fetch_id").dropna().distinct()
+    loaded = materialize(store.read().where("fetch_id IS NOT NULL").select("fetch_id").distinct())
     store.append(sentiment_rows(responses.join(loaded, "fetch_id", "left_anti")))
 
 

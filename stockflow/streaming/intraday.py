@@ -7,25 +7,27 @@ batch fails their polling round. A ledger remembers which batch folders each one
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stockflow.config import StreamConfig
 from stockflow.feeds.bars import data_lines, has_all_cells, text_cells
 from stockflow.feeds.responses import status_200
-from stockflow.operators.skew import use_all_cores
+from stockflow.operators.skew import hot_keys, salted_join, use_all_cores
 from stockflow.schemas import RUN, TEXT_BARS
 from stockflow.sinks.files import replace_partitions, write_batch
 from stockflow.sinks.streams import for_each_batch, run_streams
 from stockflow.sinks.table import VersionedTable
 from stockflow.sources.folders import read_files
 from stockflow.sources.ticker_lists import list_entries
-from stockflow.workspace import materialize
+from stockflow.workspace import cached, materialize
 
 log = logging.getLogger(__name__)
 
 _NAME = "intraday"
+_REQUEST = ("round_id", *RUN, "ticker")
+_RESPONSES_PER_TASK = 1_000
 _FILE_COLUMNS = f"round_id bigint, {TEXT_BARS}"
 _LEDGER = (
     "round_id bigint, run_date date, batch_id bigint, responses bigint, listed bigint, "
@@ -49,31 +51,36 @@ def count_listings(lists: DataFrame) -> DataFrame:
     return list_entries(lists).groupBy(*RUN, "ticker").agg(F.count("*").alias("listings"))
 
 
-def tally_polls(responses: DataFrame, listings: DataFrame) -> DataFrame:
+def count_requests(responses: DataFrame, listings: DataFrame) -> DataFrame:
+    """Per request: its ``responses``, the ``failures`` among them, and its ``listings`` or null."""
+    counts = responses.groupBy(*_REQUEST).agg(
+        F.count("*").alias("responses"), F.count_if(~status_200()).alias("failures")
+    )
+    return counts.join(listings, [*RUN, "ticker"], "left")
+
+
+def tally_polls(requests: DataFrame) -> DataFrame:
     """Per polling round and date: all responses, the listed ones, and the failures among those."""
-    listed = F.col("listings").isNotNull()
-    return (
-        responses.join(listings, [*RUN, "ticker"], "left")
-        .groupBy("round_id", "run_date")
-        .agg(
-            F.count("*").alias("responses"),
-            F.count_if(listed).alias("listed"),
-            F.count_if(listed & ~status_200()).alias("failures"),
-        )
+
+    def listed(count: str) -> Column:
+        return F.sum(F.when(F.col("listings").isNull(), 0).otherwise(F.col(count)))
+
+    return requests.groupBy("round_id", "run_date").agg(
+        F.sum("responses").alias("responses"),
+        listed("responses").alias("listed"),
+        listed("failures").alias("failures"),
     )
 
 
-def accepted_bars(responses: DataFrame, listings: DataFrame, discarded: DataFrame) -> DataFrame:
+def accepted_bars(responses: DataFrame, requests: DataFrame, discarded: DataFrame) -> DataFrame:
     """The six-cell lines, once per listing, of responses outside ``discarded`` polling rounds.
 
-    Responses are judged without their bodies, which are then joined once, on the unique fetch id.
+    Requests are judged by their counts alone, so the bodies go through a single, salted join.
     """
-    accepted = responses.join(listings, [*RUN, "ticker"]).join(discarded, "round_id", "left_anti")
-    per_listing = (
-        use_all_cores(responses, "fetch_id")
-        .join(accepted.select("fetch_id", "listings"), "fetch_id")
-        .withColumn("listing", F.explode(F.sequence(F.lit(1), "listings")))
-    )
+    accepted = requests.dropna(subset="listings").join(discarded, "round_id", "left_anti")
+    hot = hot_keys(requests, _REQUEST, _RESPONSES_PER_TASK, counted_in="responses")
+    kept = salted_join(use_all_cores(responses, "fetch_id"), accepted, _REQUEST, hot=hot)
+    per_listing = kept.withColumn("listing", F.explode(F.sequence(F.lit(1), "listings")))
     lines = data_lines(per_listing).where(has_all_cells())
     return lines.select("round_id", "run_date", "ticker", *text_cells())
 
@@ -85,16 +92,17 @@ def start_intraday(spark: SparkSession, config: StreamConfig) -> StreamingQuery:
 
     def handle(responses: DataFrame, batch_id: int) -> None:
         this_batch = F.lit(batch_id).cast("bigint")
-        ledger.upsert(tally_polls(responses, listings).withColumn("batch_id", this_batch))
-        entries = ledger.read()
-        discarded = discarded_polls(entries)
-        replace_partitions(
-            accepted_bars(responses, listings, discarded).withColumn("batch_id", this_batch),
-            f"{config.output}/{_NAME}",
-            ["run_date", "batch_id"],
-            config.format,
-            config.format_options,
-        )
+        with cached(count_requests(responses, listings)) as requests:
+            ledger.upsert(tally_polls(requests).withColumn("batch_id", this_batch))
+            entries = ledger.read()
+            discarded = discarded_polls(entries)
+            replace_partitions(
+                accepted_bars(responses, requests, discarded).withColumn("batch_id", this_batch),
+                f"{config.output}/{_NAME}",
+                ["run_date", "batch_id"],
+                config.format,
+                config.format_options,
+            )
         failed_now = discarded.where(F.col("batch_id") == batch_id).select("round_id")
         if count := failed_now.count():
             log.warning("a failed request discards %d polling rounds; see %s", count, ledger.path)

@@ -17,7 +17,6 @@ from stockflow.feeds.responses import status_200
 from stockflow.functions.clock import floor_minutes
 from stockflow.functions.prices import candle
 from stockflow.operators.latest import latest_per_key
-from stockflow.operators.ordered import asof_join
 from stockflow.operators.skew import use_all_cores
 from stockflow.schemas import BAR_FIELDS, PRICE
 from stockflow.sinks.table import VersionedTable, newer_wins
@@ -97,9 +96,20 @@ def stream_live_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     return CANDLES.replay(spark, data_dir, start_live_candles).drop("bar_date")
 
 
+def _reference_closes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable daily close, which serves from the day after ``bar_date`` up to ``next_date``."""
+    return history.daily_closes(spark, data_dir).select(
+        "ticker",
+        "bar_date",
+        F.lead("bar_date").over(history.ticker_days()).alias("next_date"),
+        F.col("close_price").alias("reference_close"),
+    )
+
+
 def _alerts(prices: DataFrame, closes: DataFrame, move: Decimal) -> DataFrame:
-    days = prices.select("ticker", "alert_date", (F.col("alert_date") - 1).alias("eve")).distinct()
-    last_closes = asof_join(days, closes, ["ticker"], "eve", "bar_date", block=None)
+    day = F.col("alert_date")
+    serves = (F.col("bar_date") < day) & (day <= F.coalesce("next_date", day))
+    last_closes = prices.select("ticker", day).distinct().join(closes, "ticker").where(serves)
     close, last_close = F.col("close_price"), F.col("reference_close")
     rose, fell = close >= last_close * (1 + move), close <= last_close * (1 - move)
     extreme = F.when(F.col("direction") == "up", F.max(close)).otherwise(F.min(close))
@@ -126,8 +136,7 @@ def start_price_alerts(
 
     The daily closes are loaded once, at the start.
     """
-    usable = history.daily_bars(spark, config.data_dir).where(history.positive("close_price"))
-    closes = materialize(usable.selectExpr("ticker", "bar_date", "close_price AS reference_close"))
+    closes = materialize(_reference_closes(spark, config.data_dir))
 
     def apply(table: VersionedTable, responses: DataFrame) -> None:
         bars = polled_bars(_answered(responses).select("ticker", "body"))
@@ -138,7 +147,9 @@ def start_price_alerts(
             .agg(F.min("bar_time").alias("first_time"))
         )
         with cached(prices):
-            table.merge(_alerts(prices, closes, move), _widen_alert)
+            first_day = F.lit(prices.agg(F.min("alert_date")).first()[0])
+            in_force = closes.where(F.col("next_date").isNull() | (F.col("next_date") >= first_day))
+            table.merge(_alerts(prices, in_force, move), _widen_alert)
 
     return ALERTS.feed(config.landed(spark, "intraday_responses"), config, apply)
 

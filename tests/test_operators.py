@@ -14,9 +14,10 @@ from stockflow.functions.clock import MINUTE
 from stockflow.operators.cooccurrence import partner_counts, shared_groups
 from stockflow.operators.graph import connected_components, pagerank
 from stockflow.operators.median import calendar_medians
-from stockflow.operators.ordered import asof_join, with_max_before
+from stockflow.operators.ordered import asof_join, with_block, with_max_before
 from stockflow.operators.similarity import correlated_pairs
 from stockflow.operators.skew import hot_keys, replicate, salted_join
+from stockflow.session import default_settings
 from tests.tables import MONDAY, at, rows_of
 
 
@@ -44,13 +45,34 @@ def test_copies_of_one_row_are_made_by_several_tasks(spark):
 def test_running_maxima_carry_across_blocks(spark, rng):
     values = [rng.choice([None, rng.randrange(100)]) for _ in range(60)]
     rows = spark.createDataFrame(list(enumerate(values)), "n int, value int")
-    found = with_max_before(rows, [], ["n"], F.floor(F.col("n") / 7), before=F.col("value"))
+    blocks = with_block(rows.withColumn("key", F.lit("a")), ["key"], ["n"], rows_per_block=5)
+    assert len(rows_of(blocks, "block")) > 5
+    found = with_max_before(blocks, ["key"], ["n"], before=F.col("value"))
     expected = [max((v for v in values[:n] if v is not None), default=None) for n in range(60)]
     assert rows_of(found, "n", "before") == Counter(enumerate(expected))
 
 
+def test_blocks_stay_exact_when_more_cuts_are_drawn_than_fit(spark):
+    rows = spark.range(120_000).withColumn("key", F.lit("hot"))
+    blocks = with_block(rows, ["key"], ["id"], rows_per_block=1)
+    found = with_max_before(blocks, ["key"], ["id"], before=F.col("id"))
+    steps = found.groupBy(F.col("id") - F.col("before")).count()
+    assert dict(steps.collect()) == {None: 1, 1: 119_999}
+
+
+def test_a_burst_at_one_moment_is_matched_by_several_tasks(spark):
+    moment = F.expr("TIMESTAMP_NTZ '2024-03-04 10:00:00'")
+    burst = spark.range(100_000).select(F.lit("hot").alias("key"), moment.alias("time"), "id")
+    offers = burst.toDF("key", "since", "match")
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        joined = asof_join(burst, offers, ["key"], "time", "since", tie_break="match")
+        tasks = joined.groupBy("match", F.spark_partition_id()).count().collect()
+    assert {task.match for task in tasks} == {99_999}
+    assert max(task["count"] for task in tasks) < 70_000
+
+
 @pytest.mark.parametrize(
-    ("forward", "minutes", "block"), [(False, None, 7 * MINUTE), (True, 4, MINUTE), (False, 0, None)]
+    ("forward", "minutes", "block"), [(False, None, 7), (True, 4, 1), (False, 0, 10**9)]
 )
 def test_an_asof_join_finds_the_nearest_row(spark, rng, forward, minutes, block):
     def rows(keys):
@@ -72,7 +94,7 @@ def test_an_asof_join_finds_the_nearest_row(spark, rng, forward, minutes, block)
         forward=forward,
         tie_break="match",
         tolerance=None if minutes is None else minutes * MINUTE,
-        block=block,
+        rows_per_block=block,
     )
     expected = Counter((n, nearest(key, time)[-1]) for key, time, n in left)
     assert rows_of(joined, "probe", "match") == expected
