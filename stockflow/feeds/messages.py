@@ -1,13 +1,20 @@
 """Broker messages that announce activity on a ticker."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.functions.binding import bind
 from stockflow.functions.json import string_field
 from stockflow.functions.text import empty_to_null, utf8_text
 from stockflow.operators.columns import with_computed
+from stockflow.operators.skew import use_all_cores
 from stockflow.schemas import RECORD
+from stockflow.sources.tables import read_table
+
+
+def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed messages, spread out for decoding."""
+    return use_all_cores(read_table(spark, data_dir, "topic_messages"), *RECORD)
 
 
 def _ticker_of(text: Column) -> Column:

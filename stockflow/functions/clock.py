@@ -27,9 +27,14 @@ def epoch_micros(time: Column) -> Column:
     return F.call_function("div", since_epoch, F.expr(_MICROSECOND))
 
 
+def from_micros(micros: Column) -> Column:
+    """The time so many microseconds after the start of 1970."""
+    return F.expr(_EPOCH) + duration(micros)
+
+
 def utc_clock(instant: Column) -> Column:
     """What a clock in UTC showed at a zoned timestamp."""
-    return F.expr(_EPOCH) + duration(F.unix_micros(instant))
+    return from_micros(F.unix_micros(instant))
 
 
 def millis_between(start: Column, end: Column) -> Column:
@@ -47,9 +52,14 @@ def at_minute(day: Column, minute: Column) -> Column:
     return day.cast("timestamp_ntz") + F.expr("INTERVAL '1' MINUTE") * minute
 
 
+def floor_micros(micros: Column, width: Column | int) -> Column:
+    """:func:`floor_minutes` on :func:`epoch_micros`, for steps that needn't build a time yet."""
+    return micros - F.pmod(micros, DAY) % (F.lit(MINUTE).cast("bigint") * width)
+
+
 def floor_minutes(time: Column, width: Column | int) -> Column:
     """The start of the window of ``width`` minutes, counted from midnight, holding ``time``."""
-    return at_minute(time.cast("date"), F.floor(minute_of_day(time) / width) * width)
+    return from_micros(floor_micros(epoch_micros(time), width))
 
 
 def in_session(time: Column) -> Column:

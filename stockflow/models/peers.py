@@ -1,7 +1,5 @@
 """Peer groups of tickers that move and trade alike."""
 
-from functools import partial
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -9,13 +7,11 @@ from pyspark.sql import functions as F
 
 from stockflow.feeds import history
 from stockflow.functions.prices import relative_change
-from stockflow.workspace import concurrently, materialize
+from stockflow.models.clustering import best_kmeans
+from stockflow.workspace import materialize
 
 _TRAITS = ("typical_move", "log_volume")
 
-# K-means only finds a local optimum, so the best of a few starts is kept.
-_SEEDS = (1, 2, 3)
-
 
 def ticker_traits(bars: DataFrame, min_returns: int = 20) -> DataFrame:
     """Each ticker's median absolute return and mean log volume, which outliers barely move."""
@@ -47,10 +43,8 @@ def cluster_tickers(traits: DataFrame, groups: int = 4) -> DataFrame:
     ]
     points = traits.withColumn("features", array_to_vector(F.array(*scaled)))
 
-    starts = [KMeans(k=groups, seed=seed, tol=0.01, predictionCol="cluster") for seed in _SEEDS]
-    models = concurrently(traits.sparkSession, *(partial(start.fit, points) for start in starts))
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(points).drop("features")
+    model = best_kmeans(points, KMeans(k=groups, tol=0.01, predictionCol="cluster"))
+    return model.transform(points).drop("features")
 
 
 def ticker_behavior_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from stockflow.feeds import news
 from stockflow.functions.text import terms
+from stockflow.models.clustering import best_kmeans
 from stockflow.workspace import materialize
 
 # Bounds the broadcast vocabulary and the length of a cluster centre.
@@ -44,7 +45,7 @@ def _name(centre: np.ndarray, vocabulary: list[str]) -> str:
     return " ".join(vocabulary[i] for i in strongest if centre[i] >= centre.max() / 2)
 
 
-def assign_themes(articles: DataFrame, themes: int = 16, seed: int = 1) -> DataFrame:
+def assign_themes(articles: DataFrame, themes: int = 16) -> DataFrame:
     """Each article's ``url`` and ``tickers`` with its ``theme_id`` and that ``theme``'s words.
 
     This is k-means on unit word vectors, which suits texts too short for a topic mixture. An
@@ -69,7 +70,7 @@ def assign_themes(articles: DataFrame, themes: int = 16, seed: int = 1) -> DataF
     counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="counts")
     counts = counter.transform(worded.where(has_theme))
     vectors = Normalizer(inputCol="counts", outputCol="features").transform(counts)
-    model = KMeans(k=themes, seed=seed, maxIter=15, tol=0.01, predictionCol="theme_id").fit(vectors)
+    model = best_kmeans(vectors, KMeans(k=themes, maxIter=10, tol=0.01, predictionCol="theme_id"))
     names = F.lit([_name(centre, vocabulary) for centre in model.clusterCenters()])
     themed = model.transform(vectors).withColumn("theme", names[F.col("theme_id")])
     return themed.select(*plain.columns).unionByName(plain)

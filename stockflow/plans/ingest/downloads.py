@@ -1,6 +1,6 @@
 """Per-ticker CSV downloads kept as files, whose path alone says what they hold."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.feeds.bars import data_lines, has_all_cells, text_cells
@@ -13,34 +13,16 @@ from stockflow.workspace import scratch_dir
 _FOLDERS = ("run_date", "ticker")
 
 
-def _folder_name(ticker: Column) -> Column:
-    """Percent-encode what a file system may not store faithfully; ``+`` stays readable.
-
-    Underscores are encoded too, so that no ticker is taken for Spark's folder name for null.
-    """
-    name = F.url_encode(ticker)
-    for old, new in (("+", "%20"), ("%2B", "+"), ("_", "%5F")):
-        name = F.replace(name, F.lit(old), F.lit(new))
-    return name
-
-
-def _ticker(folder_name: Column) -> Column:
-    decoded = F.try_url_decode(F.replace(folder_name, F.lit("+"), F.lit("%2B")))
-    return F.coalesce(decoded, folder_name)
-
-
 def land_downloads(responses: DataFrame, path: str) -> None:
     """Keep each request's latest body, if it succeeded, in ``run_date=<date>/ticker=<ticker>``."""
     latest = latest_responses(responses.where(F.col("ticker") != ""), _FOLDERS)
     succeeded = latest.where(no_error_status() & F.col("body").isNotNull())
-    files = succeeded.withColumn("ticker", _folder_name(F.col("ticker")))
-    write_documents(files, path, _FOLDERS, "csv")
+    write_documents(succeeded, path, _FOLDERS, "csv")
 
 
 def load_downloads(spark: SparkSession, path: str, run_dates: RunDates = None) -> DataFrame:
     """The six-cell lines of all downloads as text, by position; empty if the folder is missing."""
-    files = read_documents(spark, path, "run_date date, ticker string", run_dates)
-    lines = data_lines(files.withColumn("ticker", _ticker(F.col("ticker"))))
+    lines = data_lines(read_documents(spark, path, "run_date date, ticker string", run_dates))
     return lines.where(has_all_cells()).select(*_FOLDERS, *text_cells())
 
 

@@ -58,7 +58,9 @@ def daily_top_movers(spark: SparkSession, data_dir: str, length: int = 20) -> Da
         for category, merit in zip(CATEGORIES, merits)
     ]
     contenders = moves.select("*", F.inline(F.array(*entries))).where(F.col("merit") > 0)
-    ranked = first_per_key(contenders, ["bar_date", "category"], length, F.desc("merit"), "ticker")
+    # Doubles settle nearly every comparison, and much faster than wide decimals do.
+    order = (F.col("merit").cast("double").desc(), F.desc("merit"), "ticker")
+    ranked = first_per_key(contenders, ["bar_date", "category"], length, *order)
     return ranked.select("bar_date", "category", "position", *moves.columns[1:])
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockflow.feeds import history
-from stockflow.functions.clock import floor_minutes
+from stockflow.functions.clock import epoch_micros, floor_micros, from_micros
 from stockflow.functions.prices import candle, relative_change
 from stockflow.schemas import BAR_VALUES, PRICES
 
@@ -17,17 +17,20 @@ def intraday_candles(
 ) -> DataFrame:
     """Complete minute bars resampled to candles of each width, in minutes from midnight.
 
-    All widths are rolled up from the finest candles, so the bars themselves are read only once.
+    All widths are rolled up from the finest candles, inside the task that has the ticker's day.
     """
-    bars = history.minute_bars(spark, data_dir).dropna(subset=BAR_VALUES)
-    finest = bars.groupBy(
-        "ticker", floor_minutes(F.col("bar_time"), gcd(*widths)).alias("start")
-    ).agg(*candle("bar_time"), F.count("*").alias("bars"))
-    window_start = floor_minutes(F.col("start"), F.col("width_minutes"))
+    day = ["ticker", "bar_date"]
+    complete = history.minute_bars(spark, data_dir).dropna(subset=BAR_VALUES)
+    bars = history.with_bar_date(complete).repartition(*day)
+    start = floor_micros(epoch_micros(F.col("bar_time")), gcd(*widths)).alias("start")
+    finest = bars.groupBy(*day, start).agg(*candle("bar_time"), F.count("*").alias("bars"))
+    window_start = floor_micros(F.col("start"), F.col("width_minutes"))
     return (
         finest.withColumn("width_minutes", F.explode(F.lit(list(widths))))
-        .groupBy("ticker", "width_minutes", window_start.alias("window_start"))
+        .groupBy(*day, "width_minutes", window_start.alias("window_start"))
         .agg(*candle("start"), F.sum("bars").alias("bars"))
+        .withColumn("window_start", from_micros(F.col("window_start")))
+        .drop("bar_date")
     )
 
 
@@ -42,6 +45,7 @@ def period_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     return (
         bars.where(history.positive(*PRICES))
+        .repartition("ticker")
         .select("*", F.inline(F.array(*starts)))
         .groupBy("ticker", "period", "period_start")
         .agg(*candle("bar_date"), F.count("*").alias("bars"))

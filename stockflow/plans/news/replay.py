@@ -4,10 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.feeds import news
-from stockflow.feeds.messages import readable_messages
+from stockflow.feeds.messages import read_messages, readable_messages
 from stockflow.operators.columns import with_computed
 from stockflow.operators.ordered import asof_join
-from stockflow.sources.tables import read_table
 from stockflow.workspace import materialize_all
 
 
@@ -32,7 +31,7 @@ def news_replay_asof(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Payloads are reduced to digests first, so no body is shuffled or parsed twice.
     """
-    messages = read_table(spark, data_dir, "topic_messages")
+    messages = read_messages(spark, data_dir)
     records, digests = materialize_all(
         readable_messages(messages).distinct(), _digests(news.read_news(spark, data_dir))
     )

@@ -11,6 +11,7 @@ RECORD = ("topic", "msg_partition", "msg_offset")
 
 # A run's files lie under its date, so that one date is read without listing the others.
 RUN_FOLDERS = ("run_date", "board_id")
+RUN_FIELDS = "board_id bigint, run_date date"
 
 # Column names of the text files handed to consumers.
 BAR_CELLS = ("timestamp", "open", "high", "low", "close", "volume")

@@ -1,20 +1,24 @@
 """Reading folder trees laid out as ``<date column>=<date>/...``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from stockflow import filesystem
 from stockflow.formats import check_format, read_options
 from stockflow.session import default_settings
 from stockflow.sources.tables import RunDates, empty, parse_date
 
+Options = Mapping[str, str] | None
+
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def read_files(
-    spark: SparkSession, path: str, fmt: str, schema: str, options: dict[str, str] | None = None
+    spark: SparkSession, path: str, fmt: str, schema: str, options: Options = None
 ) -> DataFrame:
     """Read what a writer left at ``path`` with these ``options``; no rows if it is missing."""
     return read_dated(spark, path, check_format(fmt), schema, options=options)
@@ -28,25 +32,39 @@ def read_dated(
     dates: RunDates = None,
     *,
     date_column: str = "run_date",
-    options: dict[str, str] | None = None,
+    options: Options = None,
 ) -> DataFrame:
     """Read the folders of ``dates``, or all of them. Other dates are not even listed.
 
     Missing folders give no rows. Columns named by the folders are part of ``schema``.
     """
-    if dates is None:
-        folders = {path}
-    else:
-        folders = {f"{path}/{date_column}={parse_date(day)}" for day in dates}
-    folders = sorted(folder for folder in folders if filesystem.exists(spark, folder))
+    folders = _existing_folders(spark, path, date_column, dates)
     if not folders:
         return empty(spark, schema)
-    reader = spark.read.format(fmt).schema(schema).options(**read_options(fmt, options))
-    if dates is not None:
-        reader = reader.option("basePath", path)
-    # By default Spark starts one task for every folder it lists, which costs more than listing it.
-    with default_settings(spark, {_LISTING_TASKS: spark.sparkContext.defaultParallelism}):
-        return reader.load(folders).select(*StructType.fromDDL(schema).names)
+    base = {} if dates is None else {"basePath": path}
+    rows = _load(spark, folders, fmt, schema, {**(options or {}), **base})
+    return rows.select(*StructType.fromDDL(schema).names)
+
+
+def read_small_files(
+    spark: SparkSession,
+    path: str,
+    fmt: str,
+    folder_fields: str,
+    file_fields: str,
+    dates: RunDates = None,
+    options: Options = None,
+) -> DataFrame:
+    """Like :func:`read_dated`, for a tree with a folder for every run or ticker.
+
+    Spark's partition discovery slows down sharply beyond some ten thousand folders, so the tasks
+    take the ``folder_fields`` from each file's path instead.
+    """
+    folders = _existing_folders(spark, path, "run_date", dates)
+    if not folders:
+        return empty(spark, f"{folder_fields}, {file_fields}")
+    rows = _load(spark, folders, fmt, file_fields, {**(options or {}), "recursiveFileLookup": True})
+    return rows.select(*map(_folder_value, StructType.fromDDL(folder_fields)), "*")
 
 
 def read_documents(
@@ -54,11 +72,34 @@ def read_documents(
     path: str,
     folder_fields: str,
     dates: RunDates = None,
-    options: dict[str, str] | None = None,
+    options: Options = None,
 ) -> DataFrame:
     """One row per non-empty file: the fields that its folders name, and its text as ``body``."""
-    # This source opens a small file several times faster than the text source does.
-    schema = f"{_BINARY_FILE}, {folder_fields}"
-    files = read_dated(spark, path, "binaryFile", schema, dates, options=options)
+    # This source opens a small file about twice as fast as the text source does.
+    files = read_small_files(spark, path, "binaryFile", folder_fields, _BINARY_FILE, dates, options)
     body = F.col("content").cast("string").alias("body")
     return files.select(*StructType.fromDDL(folder_fields).names, body)
+
+
+def _existing_folders(spark: SparkSession, path: str, column: str, dates: RunDates) -> list[str]:
+    folders = {path} if dates is None else {f"{path}/{column}={parse_date(day)}" for day in dates}
+    return sorted(folder for folder in folders if filesystem.exists(spark, folder))
+
+
+def _load(
+    spark: SparkSession, folders: list[str], fmt: str, schema: str, options: Options
+) -> DataFrame:
+    reader = spark.read.format(fmt).schema(schema).options(**read_options(fmt, options))
+    # By default Spark starts one task for every folder it lists, which costs more than listing it.
+    with default_settings(spark, {_LISTING_TASKS: spark.sparkContext.defaultParallelism}):
+        return reader.load(folders)
+
+
+def _folder_value(field: StructField) -> Column:
+    from_value_on = F.substring_index("_metadata.file_path", f"/{field.name}=", -1)
+    value = F.substring_index(from_value_on, "/", 1)
+    if field.dataType == StringType():
+        # Text is percent-encoded in a folder's name, and once more in the file's URI.
+        for _ in range(2):
+            value = F.coalesce(F.try_url_decode(F.replace(value, F.lit("+"), F.lit("%2B"))), value)
+    return value.try_cast(field.dataType).alias(field.name)

@@ -43,4 +43,4 @@ def run_trading_day(
 
 def trading_day_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every landed day from end to end and account for each stage."""
-    return run_trading_day(spark, StreamConfig.replay(spark, data_dir))
+    return run_trading_day(spark, StreamConfig.replay(spark, data_dir, format="parquet"))
