@@ -87,10 +87,11 @@ def _flow_along(edges: DataFrame, edges_per_task: int) -> Callable[[DataFrame],
     hot = None if hot.isEmpty() else materialize(hot)
 
     def flow(scores: DataFrame) -> DataFrame:
+        # Unhinted, Spark may broadcast the well-compressed edges and leave all work to few tasks.
         if hot is None:
-            sent = edges.join(scores, "node")
+            sent = edges.join(scores.hint("shuffle_hash"), "node")
         else:
-            sent = salted_join(edges, scores, ["node"], hot=hot)
+            sent = salted_join(edges, scores, ["node"], hot=hot, hint="shuffle_hash")
         received = F.sum(F.col("score") * F.col("weight"))
         return sent.groupBy(F.col("target").alias("node")).agg(received.alias("score"))
 

@@ -38,14 +38,18 @@ def with_block(
 
     cuts = F.broadcast(df.sparkSession.createDataFrame(table, cuts.schema))
     rows = df.select("*", key).join(cuts, "_key", "left")
-    rows = rows.withColumns({"_sought": place, "_passed": F.when(F.col("_cuts").isNotNull(), 0)})
+    is_cut = F.col("_cuts").isNotNull()
+    rows = rows.withColumns(
+        {"_is_cut": is_cut, "_sought": F.when(is_cut, place), "_passed": F.lit(0)}
+    )
     # A binary search, spelled out step by step so that it compiles and never copies the cuts.
     passed = F.col("_passed")
     for bit in reversed(range(max(map(len, table["_cuts"])).bit_length())):
         further = F.get("_cuts", passed + (2**bit - 1)) <= F.col("_sought")
         rows = rows.withColumn("_passed", passed + F.when(further, 2**bit).otherwise(0))
     # A filter on the block must not be pushed into those steps, where it would double with each.
-    return with_computed(rows, block=passed).select(*df.columns, "block")
+    block = F.when(F.col("_is_cut"), F.coalesce("_block", F.lit(0)))
+    return with_computed(rows, _block=passed).select(*df.columns, block.alias("block"))
 
 
 def with_max_before(

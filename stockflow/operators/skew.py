@@ -60,11 +60,13 @@ def salted_join(
     keys: Sequence[str],
     how: str = "inner",
     hot: DataFrame | None = None,
+    hint: str | None = None,
 ) -> DataFrame:
     """``rows.join(lookup, keys, how)`` with the rows of each hot key split over several tasks.
 
     Only the lookup rows of hot keys are copied. The salt is a hash of the row, so a retried task
-    routes every row as before. ``hot`` defaults to :func:`hot_keys` of ``rows``.
+    routes every row as before. ``hot`` defaults to :func:`hot_keys` of ``rows``, and ``hint``
+    is a join hint for the lookup side.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted join can't keep unmatched lookup rows: {how!r}")
@@ -82,8 +84,9 @@ def salted_join(
 
     one_salt = F.when(ways.isNull(), 0).otherwise(F.pmod(F.xxhash64(*rows.columns), ways))
     every_salt = F.explode(F.sequence(F.lit(0), F.coalesce(ways - 1, F.lit(0))))
-    joined = salted(rows, one_salt).join(salted(lookup, every_salt), [*keys, "_salt"], how)
-    return joined.drop("_salt")
+    copies = salted(lookup, every_salt)
+    copies = copies.hint(hint) if hint else copies
+    return salted(rows, one_salt).join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def replicate(df: DataFrame, copies: str, keys: Sequence[str], per_task: int = 500) -> DataFrame:

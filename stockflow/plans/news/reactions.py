@@ -10,7 +10,7 @@ from stockflow.functions.sentiment import LABELS
 from stockflow.operators.median import calendar_medians
 from stockflow.operators.ordered import asof_join
 from stockflow.sources.tables import read_table
-from stockflow.workspace import materialize, materialize_all
+from stockflow.workspace import materialize
 
 
 def sentiment_next_day_return(spark: SparkSession, data_dir: str, max_days: int = 5) -> DataFrame:
@@ -47,34 +47,44 @@ def sentiment_next_day_return(spark: SparkSession, data_dir: str, max_days: int
     )
 
 
+def _day_number(time: Column) -> Column:
+    return F.unix_date(time.cast("date"))
+
+
 def news_price_reaction(
     spark: SparkSession, data_dir: str, minutes_after: int = 30, hours_before: int = 24
 ) -> DataFrame:
     """Each mentioned ticker's move from its last close before an article to its last close after.
 
-    Both closes come from one as-of join, in which every mention probes two moments.
+    Both closes come from one as-of join, in which every mention probes two moments. Only the
+    bars of the days around a mention take part in it.
     """
     event = ["url", "ticker", "published_at"]
     mentions = news.items(news.identified_articles(news.read_news(spark, data_dir)))
-    closes = (
+    events = materialize(mentions.select(*event).dropna().distinct())
+    published, moment, bar_end = F.col("published_at"), F.col("moment"), F.col("bar_end")
+    earliest = published - duration(hours_before * HOUR)
+    latest = published + duration(minutes_after * MINUTE)
+
+    days = F.explode(F.sequence(_day_number(earliest), _day_number(latest))).alias("day")
+    closes = materialize(
         history.minute_bars(spark, data_dir)
         .where(history.positive("close_price"))
         .select("ticker", (F.col("bar_time") + duration(MINUTE)).alias("bar_end"), "close_price")
+        .withColumn("day", _day_number(bar_end))
+        .join(events.select("ticker", days).distinct(), ["ticker", "day"], "left_semi")
+        .drop("day")
     )
-    events, closes = materialize_all(mentions.select(*event).dropna().distinct(), closes)
-    published, moment, bar_end = F.col("published_at"), F.col("moment"), F.col("bar_end")
-    moments = F.array(published, published + duration(minutes_after * MINUTE))
-    probes = events.withColumn("moment", F.explode(moments))
+    probes = events.withColumn("moment", F.explode(F.array(published, latest)))
     priced = asof_join(probes, closes, ["ticker"], "moment", "bar_end")
 
     def close_if(condition: Column) -> Column:
         return F.max(F.when(condition, F.col("close_price")))
 
-    recent = bar_end >= published - duration(hours_before * HOUR)
     return (
         priced.groupBy(*event)
         .agg(
-            close_if((moment == published) & recent).alias("price_before"),
+            close_if((moment == published) & (bar_end >= earliest)).alias("price_before"),
             close_if(bar_end > published).alias("price_after"),
         )
         .dropna(subset="price_before")

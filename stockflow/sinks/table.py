@@ -76,9 +76,7 @@ class VersionedTable:
         Other dates aren't read, and other rows are dropped before versions are compared.
         """
         versions = self._live_versions()
-        rows = self._scan(versions)
-        if self.date_key in wanted.columns:
-            rows = rows.where(F.col(self.date_key).isin(distinct_dates(wanted, self.date_key)))
+        rows = self._on_dates_of(wanted, self._scan(versions))
         rows = rows.join(wanted, wanted.columns, "left_semi")
         if len(versions) > 1:
             rows = latest_per_key(rows, self.keys, "version")
@@ -124,13 +122,17 @@ class VersionedTable:
 
         Only rows that end up different are written.
         """
-        if not self.exists():
+        versions = self._live_versions()
+        if not versions:
             self.upsert(rows)
             return
         whole = F.struct(*self.schema.names)
         stored, new = F.col("_stored"), F.col("_new")
         with cached(rows):
-            current = self.look_up(rows.select(*self.keys))
+            if len(versions) == 1:
+                current = self._on_dates_of(rows, self.read())
+            else:
+                current = self.look_up(rows.select(*self.keys))
             pairs = rows.select(*self.keys, whole.alias("_new")).join(
                 current.select(*self.keys, whole.alias("_stored")), self.keys, "left"
             )
@@ -208,6 +210,11 @@ class VersionedTable:
             changes = latest_per_key(changes, self.keys, "version")
         return oldest.where(~touched).unionByName(spared).unionByName(changes)
 
+    def _on_dates_of(self, wanted: DataFrame, rows: DataFrame) -> DataFrame:
+        if self.date_key not in wanted.columns:
+            return rows
+        return rows.where(F.col(self.date_key).isin(distinct_dates(wanted, self.date_key)))
+
     def _present(self, rows: DataFrame) -> DataFrame:
         return rows.where(F.col("_deleted").isNull()).select(*self.schema.names)
 

@@ -60,7 +60,10 @@ def _add_bursts(table: VersionedTable, arrived: DataFrame, label: str) -> None:
         (F.max("last_time") + duration(_BURST_GAP)).alias("until"),
     )
     in_reach = (F.col("last_time") >= F.col("since")) & (F.col("first_time") <= F.col("until"))
-    neighbours = table.read().join(reach, "ticker").where(in_reach).drop("since", "until")
+    # The bound on the day lets the scan skip the files of older bursts.
+    first_day = F.lit(reach.agg(F.min("since").cast("date")).first()[0])
+    recent = table.read().where(F.col("last_time") >= first_day.cast("timestamp_ntz"))
+    neighbours = recent.join(reach, "ticker").where(in_reach).drop("since", "until")
     with cached(neighbours), cached(_merge_bursts(neighbours.unionByName(arrived))) as merged:
         superseded = neighbours.join(merged, table.keys, "left_anti")
         table.upsert(merged.subtract(neighbours), label, deletes=superseded)

@@ -16,7 +16,6 @@ from stockflow.functions.clock import MINUTE, duration, floor_minutes, millis_be
 from stockflow.operators.ordered import asof_join
 from stockflow.schemas import RECORD
 from stockflow.sinks.streams import for_each_batch_of
-from stockflow.sinks.table import VersionedTable
 from stockflow.streaming.live_table import LiveTable
 from stockflow.workspace import cached
 

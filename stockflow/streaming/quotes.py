@@ -46,6 +46,7 @@ ALERTS = LiveTable(
     "ticker string, alert_date date, direction string, first_time timestamp_ntz, "
     f"reference_close {PRICE}, extreme_close {PRICE}",
     keys=("ticker", "alert_date", "direction"),
+    partition_by="alert_date",
 )
 
 

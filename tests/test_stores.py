@@ -12,7 +12,7 @@ from tests.comparison import assert_as_defined
 from tests.tables import MONDAY, article, at, land, land_all, news_payload, rows_of
 
 
-def test_a_stopped_daily_merge_resumes_with_the_next_date(spark, awkward_dir, tmp_path, monkeypatch):
+def test_a_stopped_daily_merge_resumes_at_the_next_date(spark, awkward_dir, tmp_path, monkeypatch):
     upsert = VersionedTable.upsert
 
     def stop_at_third_date(table, rows, label):
