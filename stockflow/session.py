@@ -14,6 +14,11 @@ def get_session(job: str) -> SparkSession:
     return SparkSession.builder.appName(f"stockflow {job}").getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 @contextmanager
 def default_settings(spark: SparkSession, defaults: Mapping[str, object]) -> Iterator[None]:
     """Apply settings for one block, except those for which the user has chosen a value."""

@@ -3,15 +3,15 @@
 import math
 import time
 from collections.abc import Callable, Mapping, Sequence
-from contextlib import ExitStack
+from contextlib import AbstractContextManager, ExitStack
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stockflow.formats import check_format, write_options
 from stockflow.operators.columns import union_all
-from stockflow.session import default_settings
+from stockflow.session import default_settings, is_local
 from stockflow.sinks.files import write_batch
 
 OUTPUT_MODES = ("append", "update", "complete")
@@ -19,16 +19,20 @@ OUTPUT_MODES = ("append", "update", "complete")
 Trigger = Mapping[str, object] | None
 
 _POLL_SECONDS = 0.2
+_MIN_CLUSTER_PARTITIONS = 200
 
-# A query keeps the settings it was started with. State never expires here, so it lives on disk
-# rather than on the heap, and small files are split, as a little Parquet holds many payloads.
+# Defaults for every query, which keeps the settings that it was started with.
 _QUERY_SETTINGS = {
+    # State never expires here, so it lives on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A small Parquet file holds many payloads, so it is worth splitting.
     "spark.sql.files.openCostInBytes": "256k",
+    # A small batch should become few tasks and files, even if it is cached on the way.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 
@@ -39,6 +43,13 @@ def check_output_mode(mode: str) -> str:
     return mode
 
 
+def _query_settings(spark: SparkSession) -> AbstractContextManager:
+    # The first start fixes the number of state partitions for good, and a cluster may yet grow.
+    cores = spark.sparkContext.defaultParallelism
+    partitions = cores if is_local(spark) else max(cores, _MIN_CLUSTER_PARTITIONS)
+    return default_settings(spark, {**_QUERY_SETTINGS, "spark.sql.shuffle.partitions": partitions})
+
+
 def _writer(df: DataFrame, checkpoint: str, output_mode: str, trigger: Trigger) -> DataStreamWriter:
     writer = df.writeStream.outputMode(check_output_mode(output_mode))
     writer = writer.option("checkpointLocation", checkpoint)
@@ -53,7 +64,7 @@ def for_each_batch(
     trigger: Trigger = None,
 ) -> StreamingQuery:
     """Start a query that hands every batch to ``handle``, which must tolerate a replayed batch."""
-    with default_settings(df.sparkSession, _QUERY_SETTINGS):
+    with _query_settings(df.sparkSession):
         return _writer(df, checkpoint, output_mode, trigger).foreachBatch(handle).start()
 
 
@@ -103,7 +114,7 @@ def write_stream(
     check_format(fmt)
     if output_mode == "append":
         writer = _writer(df, checkpoint, output_mode, trigger).format(fmt)
-        with default_settings(df.sparkSession, _QUERY_SETTINGS):
+        with _query_settings(df.sparkSession):
             return writer.options(**write_options(fmt, options)).start(path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:

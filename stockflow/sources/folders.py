@@ -13,6 +13,9 @@ from stockflow.sources.tables import RunDates, empty, parse_date
 
 Options = Mapping[str, str] | None
 
+# A value too long for one folder name goes on in a subfolder that starts with a tilde.
+NAME_CONTINUES = "/~"
+
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -96,10 +99,11 @@ def _load(
 
 
 def _folder_value(field: StructField) -> Column:
-    from_value_on = F.substring_index("_metadata.file_path", f"/{field.name}=", -1)
-    value = F.substring_index(from_value_on, "/", 1)
-    if field.dataType == StringType():
-        # Text is percent-encoded in a folder's name, and once more in the file's URI.
-        for _ in range(2):
-            value = F.coalesce(F.try_url_decode(F.replace(value, F.lit("+"), F.lit("%2B"))), value)
-    return value.try_cast(field.dataType).alias(field.name)
+    onwards = F.substring_index("_metadata.file_path", f"/{field.name}=", -1)
+    if field.dataType != StringType():
+        return F.substring_index(onwards, "/", 1).try_cast(field.dataType).alias(field.name)
+    text = F.substring_index(F.replace(onwards, F.lit(NAME_CONTINUES)), "/", 1)
+    # Text is percent-encoded in a folder's name, and once more in the file's URI.
+    for _ in range(2):
+        text = F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+    return text.alias(field.name)

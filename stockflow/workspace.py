@@ -1,6 +1,5 @@
 """Scratch space in the cluster's shared folder, for results that must outlive an executor."""
 
-import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -12,6 +11,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from stockflow.filesystem import OwnFolder
+from stockflow.session import is_local
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -23,7 +23,7 @@ def shared_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="stockflow-"))
     return context.getCheckpointDir()

@@ -7,6 +7,7 @@ import pkgutil
 import pytest
 
 import stockflow
+from stockflow.workspace import concurrently
 from tests.comparison import DEFINITIONS, assert_same_rows, evaluate
 
 
@@ -26,20 +27,15 @@ JOBS = _defined_jobs()
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_on_the_sample_tables(spark, sample_dir, name):
-    data_dir = sample_dir(0.01)
-    expected = evaluate(DEFINITIONS[name], data_dir)
-    assert expected.num_rows > 0
-    assert_same_rows(JOBS[name](spark, data_dir), expected)
-
-
-@pytest.mark.parametrize("name", sorted(JOBS))
-def test_on_awkward_tables(spark, awkward_dir, name):
-    expected = evaluate(DEFINITIONS[name], awkward_dir)
-    assert expected.num_rows > 0
-    assert_same_rows(JOBS[name](spark, awkward_dir), expected)
-
-
-@pytest.mark.parametrize("name", sorted(JOBS))
-def test_on_empty_tables(spark, empty_dir, name):
-    assert JOBS[name](spark, empty_dir).collect() == []
+def test_on_sample_awkward_and_empty_tables(spark, sample_dir, awkward_dir, empty_dir, name):
+    def check(data_dir):
+        expected = evaluate(DEFINITIONS[name], data_dir)
+        assert (expected.num_rows == 0) == (data_dir == empty_dir)
+        assert_same_rows(JOBS[name](spark, data_dir), expected)
+
+    concurrently(
+        spark,
+        lambda: check(sample_dir(0.01)),
+        lambda: check(awkward_dir),
+        lambda: check(empty_dir),
+    )

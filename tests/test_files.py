@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from stockflow.formats import FORMATS, csv_options
-from stockflow.plans.ingest.downloads import load_downloads
+from stockflow.plans.ingest.downloads import landed_files_load, load_downloads
 from stockflow.plans.stores import exports
 from stockflow.sinks import documents
 from stockflow.sinks.files import write_batch
@@ -17,7 +17,7 @@ from stockflow.sources.folders import read_documents, read_files
 from stockflow.sources.tables import read_table
 from stockflow.sources.ticker_lists import read_lists
 from stockflow.workspace import concurrently, materialize, shared_dir
-from tests.tables import rows_of
+from tests.tables import MONDAY, at, land_all, price_csv, rows_of
 
 
 @pytest.mark.parametrize("fmt", FORMATS)
@@ -81,6 +81,14 @@ def test_a_shorter_document_replaces_all_parts_of_a_longer(spark, tmp_path, monk
     assert sorted((name, body.strip()) for name, body in found) == [("a/+", "new"), ("b", "kept")]
 
 
+def test_any_ticker_comes_back_from_its_path(spark, tmp_path):
+    tickers = ["..", "~a", " a+b ", "%2F", "a:b*{c}", "x\ny", "__HIVE_DEFAULT_PARTITION__"]
+    tickers.append("市場" * 60)
+    responses = [(n, MONDAY, t, at(MONDAY), 200, price_csv(1)) for n, t in enumerate(tickers)]
+    loaded = landed_files_load(spark, land_all(tmp_path, daily_responses=responses))
+    assert rows_of(loaded, "run_date", "ticker") == {(MONDAY, ticker): 1 for ticker in tickers}
+
+
 def test_missing_folders_and_unreadable_lists_are_empty(spark, tmp_path):
     assert load_downloads(spark, str(tmp_path / "missing")).collect() == []
     assert read_lists(spark, str(tmp_path / "missing")).collect() == []

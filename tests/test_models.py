@@ -70,6 +70,45 @@ def test_later_data_never_changes_a_prediction(spark, awkward_dir, tmp_path, mod
     assert then and then == pytest.approx(now)
 
 
+def test_a_planted_link_from_news_to_the_next_close_is_learned(spark, tmp_path):
+    rng, price, bars, mentions = random.Random(1), Decimal(100), [], []
+    for day in (CUTOFF + timedelta(n) for n in range(-80, 30)):
+        bars += [("A", day, *[price] * 4, None, at(day))] * 2
+        step = rng.choice([-1, 1])
+        mentions += [("A", day, LABELS[2 + 2 * step], at(day)), (None, day, None, at(day))]
+        price += step
+    data_dir = land_all(tmp_path, daily_bars=bars, news_sentiment=mentions)
+    calls = next_day_direction_model(spark, data_dir).selectExpr("went_up = (probability > 0.5) ok")
+    assert rows_of(calls) == {(True,): 29, (None,): 1}
+
+
+def test_noise_around_a_steady_volume_is_averaged_away(spark, tmp_path):
+    rng = random.Random(1)
+    bars = [
+        (ticker, CUTOFF + timedelta(n), *[None] * 4, size * rng.randrange(50, 200), at(MONDAY))
+        for ticker, size in {"SMALL": 1, "LARGE": 10**9, "HALTED": 0}.items()
+        for n in range(-200, 100)
+    ]
+    stored = history.daily_bars(spark, land_all(tmp_path, daily_bars=bars))
+    backtest = backtest_volume(stored, CUTOFF)
+    assert rows_of(backtest.predictions, "ticker") == {("SMALL",): 100, ("LARGE",): 100}
+    assert backtest.metrics["error"] < 0.8 * backtest.metrics["baseline_error"]
+
+
+def test_headlines_are_labelled_from_earlier_articles_and_whole_summaries(spark, tmp_path):
+    def written(number, stamp, label):
+        summary = "filler " * 2_000 + f"cue{number % 5}"
+        fields = {"time_published": stamp, "overall_sentiment_label": label, "summary": summary}
+        return article(str(number), title="", **fields)
+
+    earlier = [written(n, "20240304T090000", LABELS[n % 5]) for n in range(20)]
+    misleading = [written(n, "20240305T000000", [None, "Neutral"][n % 2]) for n in range(20, 120)]
+    response = (1, "A", at(MONDAY), 200, news_payload(*earlier, *misleading))
+    found = headline_sentiment_model(spark, land_all(tmp_path, news_responses=[response]))
+    expected = {(str(n), LABELS[n % 5]): 1 for n in range(20, 120)}
+    assert rows_of(found, "url", "predicted") == expected
+
+
 def test_direction_beats_chance(spark, sample_dir):
     tone = daily_tone(read_table(spark, sample_dir(0.1), "news_sentiment"))
     backtest = backtest_direction(history.daily_closes(spark, sample_dir(0.1)), tone, CUTOFF)

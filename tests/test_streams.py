@@ -99,6 +99,17 @@ def test_messages_get_the_latest_news_and_a_failed_response_is_reported(spark, c
     assert rows_of(problems, "batch_id", "ticker", "problem") == {(1, "A", "bad_status"): 1}
 
 
+def test_an_update_writes_only_the_keys_it_touched_and_keeps_state_on_disk(spark, config):
+    for tickers in ("ABC", "BB"):
+        mentions = [(ticker, MONDAY, "Neutral", at(MONDAY)) for ticker in tickers]
+        land(config.data_dir, "news_sentiment", mentions)
+        drain(spark, config, "sentiment_counts")
+    newest = max(Path(config.output, sentiment.COUNTS.name).iterdir())
+    assert rows_of(spark.read.parquet(str(newest)), "ticker", "mentions") == {("B", 3): 1}
+    assert list(Path(config.checkpoint).rglob("*.changelog"))
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
 def test_a_missing_list_tracks_nothing(spark, awkward_dir, tmp_path):
     config = StreamConfig.replay(spark, awkward_dir, ticker_lists=str(tmp_path / "missing"))
     drain(spark, config, "news")
