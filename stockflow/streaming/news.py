@@ -57,11 +57,13 @@ def look_up(messages: DataFrame, tracked: DataFrame, latest: DataFrame) -> DataF
     """Count messages per day and ticker, and note the response that serves the tracked ones."""
     day = F.col("msg_time").cast("date").alias("run_date")
     demand = decode_tickers(messages).groupBy(day, "ticker").agg(F.count("*").alias("messages"))
+    size = F.array_size("rows").alias("size")
+    supply = latest.select("ticker", F.lit(True).alias("tracked"), "fetch_id", "problem", size)
     return (
         demand.join(tracked, ["run_date", "ticker"], "left")
         .withColumn("tracked", F.col("boards").isNotNull())
-        .join(latest.withColumn("tracked", F.lit(True)), ["ticker", "tracked"], "left")
-        .withColumn("rows_written", F.col("messages") * F.coalesce(F.array_size("rows"), F.lit(0)))
+        .join(supply, ["ticker", "tracked"], "left")
+        .withColumn("rows_written", F.col("messages") * F.coalesce("size", F.lit(0)))
         .select(*demand.columns, "tracked", "fetch_id", "problem", "rows_written")
     )
 
