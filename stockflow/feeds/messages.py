@@ -7,14 +7,14 @@ from stockflow.functions.binding import bind
 from stockflow.functions.json import string_field
 from stockflow.functions.text import empty_to_null, utf8_text
 from stockflow.operators.columns import with_computed
-from stockflow.operators.skew import use_all_cores
 from stockflow.schemas import RECORD
 from stockflow.sources.tables import read_table
 
 
-def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed messages, spread out for decoding."""
-    return use_all_cores(read_table(spark, data_dir, "topic_messages"), *RECORD)
+def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed messages, each once however often it was redelivered."""
+    messages = read_table(spark, data_dir, "topic_messages")
+    return messages.select(*RECORD, "msg_time", "msg_value").distinct()
 
 
 def _ticker_of(text: Column) -> Column:

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,3 +26,18 @@ def first_per_key(df: DataFrame, keys: Sequence[str], n: int, *order: Column | s
     """
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return df.withColumn("position", position).where(F.col("position") <= n)
+
+
+def first_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each row of a stream the first time it arrives; rows that agree in ``keys`` are copies.
+
+    Streaming deduplication shuffles every copy to one task, so each Arrow batch first drops its
+    own repeats.
+    """
+
+    def distinct_batches(batches):
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).cast(batch.schema).to_batches()
+
+    return stream.mapInArrow(distinct_batches, stream.schema).dropDuplicates(list(keys))

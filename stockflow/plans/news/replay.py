@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.feeds import news
-from stockflow.feeds.messages import read_messages, readable_messages
+from stockflow.feeds.messages import read_records, readable_messages
 from stockflow.operators.columns import with_computed
 from stockflow.operators.ordered import asof_join
 from stockflow.workspace import materialize_all
@@ -31,9 +31,8 @@ def news_replay_asof(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Payloads are reduced to digests first, so no body is shuffled or parsed twice.
     """
-    messages = read_messages(spark, data_dir)
     records, digests = materialize_all(
-        readable_messages(messages).distinct(), _digests(news.read_news(spark, data_dir))
+        readable_messages(read_records(spark, data_dir)), _digests(news.read_news(spark, data_dir))
     )
     return asof_join(
         records, digests, ["ticker"], "msg_time", "fetched_at", tie_break="fetch_id"

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockflow.feeds.messages import decode_tickers, read_messages
+from stockflow.feeds.messages import decode_tickers, read_records
 from stockflow.functions.clock import millis_between
 from stockflow.operators.ordered import with_block, with_max_before
 from stockflow.operators.skew import salted_join
@@ -15,7 +15,7 @@ from stockflow.workspace import materialize
 
 def message_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's ticker and ``route``: tracked on that day, untracked or unreadable."""
-    records = decode_tickers(read_messages(spark, data_dir)).select(
+    records = decode_tickers(read_records(spark, data_dir)).select(
         *RECORD, "ticker", F.col("msg_time").cast("date").alias("run_date")
     )
     tracked = tracked_tickers(read_table(spark, data_dir, "watch_lists"))
@@ -24,7 +24,7 @@ def message_routing(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.col("boards") > 0, "tracked")
         .otherwise("untracked")
     )
-    routed = salted_join(materialize(records.distinct()), tracked, ["run_date", "ticker"], "left")
+    routed = salted_join(materialize(records), tracked, ["run_date", "ticker"], "left")
     return routed.fillna(0, "boards").select(*RECORD, "ticker", "boards", route.alias("route"))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stockflow.config import StreamConfig
 from stockflow.feeds.messages import readable_messages
 from stockflow.functions.clock import MINUTE, duration
+from stockflow.operators.latest import first_copies
 from stockflow.operators.ordered import merge_spans
 from stockflow.schemas import RECORD
 from stockflow.sinks.streams import for_each_batch
@@ -29,7 +30,7 @@ _BURST_GAP = 5 * MINUTE
 
 
 def _new_records(spark: SparkSession, config: StreamConfig, table: LiveTable) -> DataFrame:
-    return readable_messages(config.messages(spark, table.name)).dropDuplicates(list(RECORD))
+    return first_copies(readable_messages(config.messages(spark, table.name)), RECORD)
 
 
 def start_message_windows(spark: SparkSession, config: StreamConfig) -> StreamingQuery:

@@ -13,6 +13,7 @@ from stockflow.config import StreamConfig
 from stockflow.feeds.messages import decode_text
 from stockflow.formats import BUILT_IN_FORMATS
 from stockflow.operators.columns import union_all
+from stockflow.operators.latest import first_copies
 from stockflow.schemas import RECORD
 from stockflow.sinks.streams import run_streams, write_stream
 from stockflow.sources.broker import LATEST, offsets_by_partition
@@ -36,7 +37,7 @@ def start_archive(
     name = _name(config)
     messages = decode_text(config.messages(spark, name))
     return write_stream(
-        messages.dropDuplicates(list(RECORD)) if once else messages,
+        first_copies(messages, RECORD) if once else messages,
         f"{config.output}/{name}",
         config.checkpoint_of(name),
         config.format,

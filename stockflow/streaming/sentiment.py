@@ -8,6 +8,7 @@ from stockflow.config import StreamConfig
 from stockflow.feeds import news
 from stockflow.feeds.mentions import daily_tone, scored_mentions
 from stockflow.feeds.responses import status_200
+from stockflow.operators.latest import first_copies
 from stockflow.sinks.streams import run_streams, write_stream
 from stockflow.sinks.table import VersionedTable
 from stockflow.sources.folders import read_files
@@ -65,7 +66,8 @@ def start_new_mentions(spark: SparkSession, config: StreamConfig) -> StreamingQu
     """Append each article's sentiment for a ticker the first time that any fetch delivers it."""
     responses = config.landed(spark, "news_responses").where(status_200())
     mentions = news.items(news.identified_articles(responses))
-    fresh = mentions.select("url", "ticker", "published_at", "sentiment").dropna().dropDuplicates()
+    complete = mentions.select("url", "ticker", "published_at", "sentiment").dropna()
+    fresh = first_copies(complete, complete.columns)
     path, checkpoint = f"{config.output}/{_MENTIONS}", config.checkpoint_of(_MENTIONS)
     return write_stream(fresh, path, checkpoint, "parquet", trigger=config.trigger())
 

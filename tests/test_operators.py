@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from stockflow.functions.clock import MINUTE
 from stockflow.operators.cooccurrence import partner_counts, shared_groups
 from stockflow.operators.graph import connected_components, pagerank
+from stockflow.operators.latest import first_copies
 from stockflow.operators.median import calendar_medians
 from stockflow.operators.ordered import asof_join, with_block, with_max_before
 from stockflow.operators.similarity import correlated_pairs
 from stockflow.operators.skew import hot_keys, replicate, salted_join
 from stockflow.session import default_settings
+from stockflow.sinks.streams import write_stream
 from tests.tables import MONDAY, at, rows_of
 
 
@@ -42,6 +44,18 @@ def test_copies_of_one_row_are_made_by_several_tasks(spark):
     assert max(rows_of(copies.select(F.spark_partition_id().alias("task"))).values()) < 500
 
 
+def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark, tmp_path):
+    source = str(tmp_path / "source")
+    spark.range(90_000).selectExpr("if(id < 50, id, NULL) AS key").write.parquet(source)
+    once = first_copies(spark.readStream.schema("key bigint").parquet(source), ["key"])
+    out, checkpoint = str(tmp_path / "out"), str(tmp_path / "checkpoint")
+    query = write_stream(once, out, checkpoint, "parquet", trigger={"availableNow": True})
+    query.awaitTermination()
+    assert rows_of(spark.read.parquet(out)) == {(key,): 1 for key in [*range(50), None]}
+    [state] = query.lastProgress.stateOperators
+    assert state.customMetrics["numDroppedDuplicateRows"] < 50
+
+
 def test_running_maxima_carry_across_blocks(spark, rng):
     values = [rng.choice([None, rng.randrange(100)]) for _ in range(60)]
     rows = spark.createDataFrame(list(enumerate(values)), "n int, value int")
