@@ -157,8 +157,8 @@ class VersionedTable:
         self, rows: DataFrame | None, on_top_of: list[str], label: str | None = None
     ) -> list[str]:
         """Write ``rows`` as a new version, and return the versions that then make up the table."""
-        before = self._live_versions()
-        number = int(before[-1].partition("-")[0]) + 1 if before else 0
+        before, attempts = self._live_versions(), _versions(self.spark, self.path)
+        number = int(attempts[-1].partition("-")[0]) + 1 if attempts else 0
         version = f"{number:010d}-{uuid.uuid4().hex[:12]}"
         folder = self._folder(version)
         self._own_versions[version] = filesystem.OwnFolder(self.spark, folder)

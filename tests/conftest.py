@@ -8,9 +8,6 @@ from pyspark.sql import SparkSession
 from tests.awkward import awkward_tables
 from tests.tables import land_all
 
-# Thousands of tiny jobs finish before the optimising compiler would pay off.
-_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,7 +15,6 @@ def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[4]")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", _QUICK_JVM)
         .config("spark.sql.shuffle.partitions", "3")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
