@@ -7,13 +7,19 @@ The folder holds ``documents`` (doc_id, text, lang), ``labels`` (doc_id, toxic),
 import hashlib
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.llm import bpe
+from stockflow.llm.embedding_dedup import near_duplicate_vectors
+from stockflow.llm.language import fit_language_model, identify_languages
+from stockflow.llm.minhash_dedup import near_duplicates
+from stockflow.llm.odd_sketch import Sketcher
+from stockflow.llm.packing import cut_documents, pack_pieces
 from stockflow.llm.quality import fit_references, judge_quality
 from stockflow.llm.sharding import shard_documents
 from stockflow.llm.token_counts import count_tokens
+from stockflow.llm.toxicity import fit_toxicity_model, score_toxicity
 from stockflow.llm.url_filters import judge_urls
 from stockflow.llm.vocabulary import id_bytes, tokenizer_file
 from stockflow.operators.skew import use_all_cores
@@ -21,6 +27,8 @@ from stockflow.sources.tables import table_path
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
+SEQUENCE_TOKENS = 1024
+END_OF_DOCUMENT = 2
 SHARDS = 8
 CONTEXT_LIMIT = 4096
 
@@ -43,6 +51,22 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return use_all_cores(read_corpus_table(spark, data_dir, "documents"), "doc_id")
 
 
+def held_out() -> Column:
+    """Whether a row's ``doc_id`` is in the fifth that no model learns from; false if it is null."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
+
+
+def packing_plan(docs: DataFrame) -> DataFrame:
+    """Where each piece of each document goes among the training sequences, with its checksum."""
+    pieces = cut_documents(docs, tokenizer_file(BYTE_TOKENIZER), SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The :func:`packing_plan` of all documents."""
+    return packing_plan(_documents(spark, data_dir))
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place among eight shards of near-equal bytes, with its text's checksum."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -52,6 +76,13 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return sharded.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language, learnt from the documents that aren't held out."""
+    docs = _documents(spark, data_dir)
+    identified = identify_languages(docs, fit_language_model(docs.where(~held_out())))
+    return identified.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it exceeds the context limit."""
     counted = count_tokens(_documents(spark, data_dir), tokenizer_file(PIECE_TOKENIZER))
@@ -80,6 +111,24 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(read_corpus_table(spark, data_dir, "pages"), rules)
 
 
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and group at a cosine of 0.9 or more."""
+    return near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"), threshold=0.9)
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learnt from the labels that aren't held out."""
+    docs, labels = _documents(spark, data_dir), read_corpus_table(spark, data_dir, "labels")
+    scored = score_toxicity(docs, fit_toxicity_model(docs, labels.where(~held_out())))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out().alias("held_out"), "score", predicted)
+
+
+def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of texts that share 80% of their word pairs."""
+    return near_duplicates(_documents(spark, data_dir), Sketcher(shingle_words=2, threshold=0.8))
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality measures and verdict, by the norms of its language in the corpus."""
     docs = read_corpus_table(spark, data_dir, "documents")
