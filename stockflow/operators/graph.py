@@ -54,12 +54,12 @@ def connected_components(links: DataFrame, links_per_lot: int = ROWS_PER_TASK) -
     In every step each task merges the nodes that its own links connect, wherever those happen to
     lie, and a node seen by several tasks picks one of their merges by a new hash. The graph
     shrinks by a constant factor or more, so even a long chain takes logarithmically many steps
-    (randomised contraction; Bögeholz, Brand and Todor, 2020). Both sides of each join are stored
-    tables, which lets adaptive execution split the partition of a hub.
+    (randomised contraction; Bögeholz, Brand and Todor, 2020) until one lot holds what is left.
+    Both sides of each join are stored tables, so adaptive execution can split a hub's partition.
     """
     merges = []
     links = materialize(links.select("a", "b"))
-    while not links.isEmpty():
+    while links.count() > links_per_lot:
         options = _local_components(links, len(merges), links_per_lot)
         choice = F.min_by("component", F.xxhash64("component", F.lit(len(merges))))
         merged = materialize(options.groupBy("node").agg(choice.alias("component")))
@@ -70,7 +70,7 @@ def connected_components(links: DataFrame, links_per_lot: int = ROWS_PER_TASK) -
         contracted = links.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
         links = materialize(contracted.where(F.col("a") != F.col("b")).distinct())
 
-    components = merges.pop() if merges else links.toDF("node", "component")
+    components = materialize(_local_components(links.coalesce(1), len(merges), links_per_lot))
     for merged in reversed(merges):
         followed = merged.join(components.toDF("component", "later"), "component", "left")
         components = followed.select("node", F.coalesce("later", "component").alias("component"))
