@@ -1,6 +1,7 @@
 """Quality rules in Spark SQL alone: repetition counts, and distance from a language's norms."""
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,20 +11,15 @@ from stockflow.functions.binding import bind
 from stockflow.llm.frames import store, whole_text
 from stockflow.operators.skew import salted_join
 
-# The character classes of the histogram. What matches none of them forms one class more.
-_CHARACTER_CLASSES = (
-    r"\p{Ll}\p{Lo}\p{Lm}\p{M}",
-    r"\s\p{Z}",
-    r"\p{Lu}\p{Lt}",
-    r"\p{N}",
-    r"#*$%&|<>",
-    r"\p{P}",
-)
-_SYMBOLS = _CHARACTER_CLASSES.index(r"#*$%&|<>")
+# The histogram's classes are these and all the rest: white space, small or caseless letters,
+# symbols, capitals, punctuation and digits.
+_CLASS_PATTERNS = (r"\s", r"\p{Ll}\p{Lo}\p{Lm}\p{M}", "#*$%&|<>", r"\p{Lu}\p{Lt}", r"\p{P}", r"\p{N}")
+_CLASSES = len(_CLASS_PATTERNS) + 1
+_BLANKS, _LETTERS, _SYMBOLS = range(3)
 _WINDOW = 5
 
 # Together with the words per language, these bound the references that are broadcast.
-_COMMON_WORD_BYTES = 64
+_COMMON_WORD_BYTES = 24
 _BROADCAST_WORDS = 100_000
 
 
@@ -38,11 +34,11 @@ class QualityRules:
 
     min_words: int = 10
     max_repeated_percent: int = 20
-    max_character_distance: float = 0.15
-    max_word_distance: float = 0.25
+    max_character_distance: float = 0.28
+    max_word_distance: float = 0.23
     min_characters_to_compare: int = 50
     min_words_to_compare: int = 40
-    chance_factor: float = 2.0
+    chance_factor: float = 1.5
 
 
 def _words(text: Column | str) -> Column:
@@ -53,18 +49,30 @@ def _total(counts: Column) -> Column:
     return F.aggregate(counts, F.lit(0).cast("long"), lambda total, count: total + count)
 
 
-def _class_counts(text: Column, classes: tuple[str, ...] = _CHARACTER_CLASSES) -> Column:
-    """The code points in each class. Each is taken out in turn, so later ones scan less."""
+def _counts_in_turn(text: Column, classes: tuple[str, ...]) -> Column:
+    """The code points in each class and in none. Each is taken out, so later ones scan less."""
     if not classes:
         return F.array(F.length(text))
     return bind(
         F.regexp_replace(text, f"[{classes[0]}]+", ""),
         lambda rest: F.concat(
-            F.array(F.length(text) - F.length(rest)), _class_counts(rest, classes[1:])
+            F.array(F.length(text) - F.length(rest)), _counts_in_turn(rest, classes[1:])
         ),
     )
 
 
+def _class_counts(text: Column) -> Column:
+    """The character histogram. Spaces and a to z, the bulk of most texts, are counted cheaply."""
+
+    def histogram(counts: Column) -> Column:
+        spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
+        bulk, rest = counts[0], F.slice(counts, 2, _CLASSES)
+        leading = F.array(rest[_BLANKS] + spaces, rest[_LETTERS] + bulk - spaces)
+        return F.concat(leading, F.slice(rest, _SYMBOLS + 1, _CLASSES))
+
+    return bind(_counts_in_turn(text, ("a-z ", *_CLASS_PATTERNS)), histogram)
+
+
 def _common_word_counts(words: Column, common: Column) -> Column:
     """How often each of the ``common`` words occurs, followed by the number of other words."""
 
@@ -72,8 +80,10 @@ def _common_word_counts(words: Column, common: Column) -> Column:
         each = F.transform(common, lambda _, i: F.size(hits) - F.size(F.array_remove(hits, i + 1)))
         return F.array_append(each, F.size(words) - F.size(hits))
 
-    places = F.transform(words, lambda word: F.array_position(common, F.lower(word)).cast("int"))
-    return bind(F.array_remove(places, 0), counted)
+    def places(listed: Column) -> Column:
+        return F.transform(words, lambda word: F.find_in_set(F.lower(word), listed))
+
+    return bind(F.array_remove(bind(F.array_join(common, ","), places), 0), counted)
 
 
 def _duplicate_lines(text: Column) -> Column:
@@ -81,30 +91,42 @@ def _duplicate_lines(text: Column) -> Column:
     return bind(lines, lambda found: F.size(found) - F.size(F.array_distinct(found)))
 
 
+def _with_twins(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values whose ``key``, by which they sort, is also that of another one."""
+
+    def twinned(ordered: Column) -> Column:
+        def has_twin(value: Column, i: Column) -> Column:
+            return key(value).isin(key(F.get(ordered, i - 1)), key(F.get(ordered, i + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return bind(F.sort_array(values), twinned)
+
+
 def _repeated_words(words: Column) -> Column:
-    """How many words lie in a window that occurs more than once, found by sorting the windows."""
+    """How many words lie in a window that occurs more than once.
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(window: Column, i: Column) -> Column:
-            before, after = F.get(ordered, i - 1), F.get(ordered, i + 1)
-            return (window.text == before.text) | (window.text == after.text)
+    Sorting integers that hold a window's hash above its start finds the few suspects cheaply.
+    Only those are then compared as text.
+    """
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def code(start: Column) -> Column:
+        hashed = F.hash(F.slice(words, start, _WINDOW)).cast("long")
+        return F.shiftleft(hashed, 32).bitwiseOR(start)
 
-    def covered(starts: Column) -> Column:
-        new_words = F.transform(
-            starts, lambda start, i: F.least(start - F.get(starts, i - 1), F.lit(_WINDOW))
-        )
-        return _total(new_words)
+    def spelt_out(code: Column) -> Column:
+        start = code.bitwiseAND(0xFFFFFFFF).cast("int")
+        text = F.concat_ws(" ", F.slice(words, start, _WINDOW))
+        return F.struct(text.alias("text"), start.alias("start"))
 
-    def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda w, i: F.struct(w.alias("text"), i.alias("start")))
-        repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(repeats, bind(bind(F.sort_array(placed), repeated_starts), covered))
+    def covered(starts: Column) -> Column:
+        steps = F.transform(starts, lambda at, i: F.least(at - F.get(starts, i - 1), F.lit(_WINDOW)))
+        return _total(steps)
 
-    starts = F.sequence(F.lit(1), F.size(words) - _WINDOW + 1)
-    windows = F.transform(starts, lambda i: F.concat_ws(" ", F.slice(words, i, _WINDOW)))
-    return F.coalesce(F.when(F.size(words) > _WINDOW, bind(windows, count)), F.lit(0))
+    codes = F.transform(F.sequence(F.lit(1), F.size(words) - _WINDOW + 1), code)
+    suspects = F.transform(_with_twins(codes, lambda code: F.shiftright(code, 32)), spelt_out)
+    starts = F.sort_array(_with_twins(suspects, lambda window: window.text)["start"])
+    return F.when(F.size(words) > _WINDOW, bind(starts, covered)).otherwise(0)
 
 
 def jensen_shannon_distance(counts: Column, shares: Column) -> Column:
@@ -133,34 +155,37 @@ def fit_references(
 ) -> DataFrame:
     """Per ``lang``, over all of its texts: ``class_shares``, ``common`` words and ``word_shares``.
 
-    The last word share is that of all other words. Texts without a language are left out, and so
+    Common words are lower-cased and hold no comma; the last share is that of all other words.
+    Texts without a language are left out, and so
     are languages with fewer than ``min_words`` words, which are too few to set a norm.
     """
     texts = docs.select(F.col(lang).alias("lang"), whole_text(text).alias("text")).dropna()
-    classes = range(len(_CHARACTER_CLASSES) + 1)
-    totals = (
-        texts.select("lang", _class_counts(F.col("text")).alias("counts"), "text")
+    class_counts = F.array(*(F.sum(F.col("counts")[i]) for i in range(_CLASSES)))
+    characters = (
+        texts.select("lang", _class_counts(F.col("text")).alias("counts"))
         .groupBy("lang")
-        .agg(
-            F.array(*(F.sum(F.col("counts")[i]) for i in classes)).alias("class_counts"),
-            F.sum(F.size(_words("text"))).alias("n_words"),
-        )
+        .agg(class_counts.alias("class_counts"))
     )
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    commonest = (
+    word = F.col("word")
+    may_be_common = (F.octet_length(word) <= _COMMON_WORD_BYTES) & ~word.contains(",")
+    word_counts = (
         texts.select("lang", F.explode(_words(F.lower("text"))).alias("word"))
-        .where(F.octet_length("word") <= _COMMON_WORD_BYTES)
-        .groupBy("lang", "word")
+        .groupBy("lang", F.when(may_be_common, word).alias("word"))
         .count()
-        .withColumn("rank", rank)
+    )
+    totals = word_counts.groupBy("lang").agg(F.sum("count").alias("n_words"))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(word.isNull(), F.desc("count"), word))
+    entry = F.when(word.isNotNull(), F.struct("rank", "word", "count"))
+    commonest = (
+        word_counts.withColumn("rank", rank)
         .where(F.col("rank") <= common_words)
         .groupBy("lang")
-        .agg(F.sort_array(F.collect_list(F.struct("rank", "word", "count"))).alias("top"))
+        .agg(F.sort_array(F.collect_list(entry)).alias("top"))
     )
     counts = F.col("top")["count"]
-    references = totals.where(F.col("n_words") >= min_words).join(commonest, "lang")
+    references = characters.join(commonest, "lang").join(totals, "lang")
     return store(
-        references.select(
+        references.where(F.col("n_words") >= min_words).select(
             "lang",
             _shares(F.col("class_counts")).alias("class_shares"),
             F.col("top.word").alias("common"),
@@ -203,7 +228,7 @@ def judge_quality(
         word_distance = jensen_shannon_distance(word_counts, F.col("word_shares"))
         counts = {
             "n_words": F.size(words),
-            "word_chars": F.length(F.concat_ws("", words)),
+            "word_chars": _total(classes) - classes[_BLANKS],
             "n_symbols": classes[_SYMBOLS],
             "n_dup_lines": _duplicate_lines(body),
             "n_repeat_words": _repeated_words(words),
