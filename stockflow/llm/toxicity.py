@@ -4,10 +4,10 @@ A word enters the network as its own embedding beside the mean embedding of its
 trigrams. A text scores as its worst window, so a toxic passage is not diluted by a long text.
 """
 
+import math
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -29,6 +29,10 @@ _WORDS_PER_STEP = 1 << 18
 _WINDOWS_PER_CALL = 512
 _TRIGRAM_BITS = 15
 _MIX = np.uint32(0x9E3779B1)
+_EM_STEPS = 40
+
+# Each word counts as seen in this many more clean texts, so a rare word gets little blame.
+_IMAGINED_CLEAN_TEXTS = 4
 
 
 @dataclass(frozen=True)
@@ -36,7 +40,8 @@ class Training:
     """The size of the network and how it is trained.
 
     Labels describe texts, not windows. So each round first finds every text's worst window under
-    the current weights, and then trains on those.
+    the current weights, and then trains on those. ``label_noise`` is the chance that a clean text
+    is labelled toxic; allowing for it keeps such texts from being learnt by heart.
     """
 
     embedding_size: int = 8
@@ -46,10 +51,10 @@ class Training:
     steps_per_round: int = 100
     batch_size: int = 128
     learning_rate: float = 0.02
-    embedding_rate: float = 1.0
-    trigram_rate: float = 1.0
-    prior: float = 3.0
+    word_rate: float = 3.0
+    trigram_rate: float = 10.0
     word_dropout: float = 0.1
+    label_noise: float = 0.03
     seed: int = 0
 
 
@@ -145,11 +150,13 @@ class ToxicityModel:
         return gru.sigmoid(worst)
 
 
-def _word_evidence(windows: _Windows, toxic: np.ndarray, prior) -> tuple[np.ndarray, np.ndarray]:
-    """For each word, the texts that hold it and its chance of making one toxic on its own.
+def _word_evidence(
+    windows: _Windows, toxic: np.ndarray, label_noise: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each word, the number of texts that hold it and the evidence against it, from 0 to 1.
 
-    This is a noisy-or model fitted by expectation maximisation. Words that explain many toxic
-    texts take the blame from words that merely accompany them.
+    This is a noisy-or model fitted by expectation maximisation: words that explain many toxic texts
+    take the blame from words that merely accompany them. It gives the embeddings their start.
     """
     distinct = list(map(np.unique, np.split(windows.tokens, np.cumsum(windows.lengths)[:-1])))
     word = np.concatenate(distinct)
@@ -157,17 +164,17 @@ def _word_evidence(windows: _Windows, toxic: np.ndarray, prior) -> tuple[np.ndar
     holders = np.bincount(word)
     word, text = word[toxic[text]], text[toxic[text]]
     chance = np.full(len(holders), 1e-3)
-    for _ in range(40):
-        explained = -np.expm1(np.bincount(text, np.log1p(-chance)[word]) - 1e-3)
-        blame = np.bincount(word, (1 / explained)[text], len(holders)) * chance
-        chance = blame / (holders + prior)
-    return holders, chance
+    for _ in range(_EM_STEPS):
+        explained = -np.expm1(np.bincount(text, np.log1p(-chance)[word]) - label_noise)
+        blame = np.bincount(word, 1 / explained[text], len(holders)) * chance
+        chance = blame / (holders + _IMAGINED_CLEAN_TEXTS)
+    return holders, np.sqrt(chance)
 
 
 def _train_step(
     model: ToxicityModel,
-    words: pa.Array,
-    batch: tuple[np.ndarray, np.ndarray],
+    windows: _Windows,
+    chosen: np.ndarray,
     toxic: np.ndarray,
     settings: Training,
     random: np.random.Generator,
@@ -175,23 +182,25 @@ def _train_step(
     """Move the embeddings down the gradient of the log loss, and return the network's gradients.
 
     Plain gradient descent moves an embedding in proportion to its evidence, which keeps the many
-    rare words from being learnt by heart.
+    rare words near zero.
     """
-    tokens, present = batch
+    tokens, present = windows.read(chosen)
     used, places = np.unique(tokens, return_inverse=True)
-    words = words.take(used)
+    words, weights = windows.words.take(used), model.weights
     rows = model.word_rows(words) * (random.random(len(used)) >= settings.word_dropout)
     spellings = _Spellings.of(words)
     inputs = model.embed(rows, spellings)
-    logits, trace = gru.forward(model.weights, inputs[places], present, training=True)
-    gradients, d_tokens = gru.backward(model.weights, trace, (gru.sigmoid(logits) - toxic) / len(toxic))
+    logits, trace = gru.forward(weights, inputs[places], present, training=True)
+    targets = toxic * gru.sigmoid(logits - math.log(settings.label_noise))
+    gradients, d_tokens = gru.backward(weights, trace, (gru.sigmoid(logits) - targets) / len(toxic))
 
     d_inputs = np.zeros_like(inputs)
     np.add.at(d_inputs, places, d_tokens)
     d_words, d_spelt = np.hsplit(d_inputs, 2)
-    d_trigrams = np.repeat(d_spelt / spellings.lengths[:, None], spellings.lengths, axis=0)
-    np.subtract.at(model.weights["words"], rows, settings.embedding_rate * d_words)
-    np.subtract.at(model.weights["trigrams"], spellings.trigrams, settings.trigram_rate * d_trigrams.astype(np.float32))
+    d_spelt /= spellings.lengths[:, None]
+    d_trigrams = np.repeat(d_spelt, spellings.lengths, axis=0)
+    np.subtract.at(weights["words"], rows, settings.word_rate * d_words)
+    np.subtract.at(weights["trigrams"], spellings.trigrams, settings.trigram_rate * d_trigrams)
     return gradients
 
 
@@ -208,13 +217,12 @@ def train(texts: Sequence[str], labels: Sequence[bool], settings: Training) -> T
         return ToxicityModel(pa.array([], pa.string()), weights)
 
     windows = _Windows.over([words for words in passages if len(words)])
-    holders, chance = _word_evidence(windows, toxic, settings.prior)
-    known = holders >= settings.min_texts_per_word
-    weights["words"] = np.outer([0, *chance[known]], random.choice([-1, 1], size)).astype(np.float32)
+    holders, evidence = _word_evidence(windows, toxic, settings.label_noise)
+    known, direction = holders >= settings.min_texts_per_word, random.choice([-1, 1], size)
+    weights["words"] = np.outer([0, *evidence[known]], direction).astype(np.float32)
     model, optimiser = ToxicityModel(windows.words.filter(known), weights), gru.Adam(weights)
 
-    evidence = np.concatenate([[0], np.cumsum(chance[windows.tokens])])
-    badness = evidence[np.minimum(windows.starts + WINDOW, windows.ends)] - evidence[windows.starts]
+    badness = evidence.astype(np.float32)[windows.read(slice(None))[0]].sum(axis=0)
     last_windows = np.cumsum(np.bincount(windows.owner)) - 1
     any_clean = np.flatnonzero(~toxic[windows.owner])
     for done in range(settings.rounds):
@@ -224,8 +232,8 @@ def train(texts: Sequence[str], labels: Sequence[bool], settings: Training) -> T
         for _ in range(settings.steps_per_round):
             drawn = [random.choice(pool, settings.batch_size // len(pools)) for pool in pools]
             chosen = np.concatenate(drawn)
-            batch, wanted = windows.read(chosen), toxic[windows.owner[chosen]]
-            gradients = _train_step(model, windows.words, batch, wanted, settings, random)
+            wanted = toxic[windows.owner[chosen]]
+            gradients = _train_step(model, windows, chosen, wanted, settings, random)
             optimiser.step(gradients, settings.learning_rate / 2**done)
     return model
 
