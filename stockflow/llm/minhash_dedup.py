@@ -10,7 +10,7 @@ only the links that connect what wasn't yet connected.
    missing link becomes a lot. So every candidate pair ends up either connected or compared.
 """
 
-from functools import cache, partial
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -97,12 +97,14 @@ def _links(lots: DataFrame, candidates: DataFrame, sketcher: Sketcher) -> DataFr
     """Confirmed links ``a``, ``b``. Only texts that pass the sketches are sent to a lot."""
 
     def per_lot(members: DataFrame, step, schema: str) -> DataFrame:
-        return distribute(members, *_LOT).groupBy(*_LOT).applyInArrow(lambda lot: step(sketcher, lot), schema)
+        grouped = distribute(members, *_LOT).groupBy(*_LOT)
+        return grouped.applyInArrow(lambda lot: step(sketcher, lot), schema)
 
     numbers = ", ".join(f"`{name}` long" for name in (*_LOT, "node", "component", "place"))
     sketched = lots.join(candidates.select("node", "bands", "sketch"), "node")
     likely = per_lot(sketched, _screen, f"{numbers}, partners binary")
-    return per_lot(likely.join(candidates.select("node", "text"), "node"), _confirm, "a long, b long")
+    with_texts = likely.join(candidates.select("node", "text"), "node")
+    return per_lot(with_texts, _confirm, "a long, b long")
 
 
 def _anchor_lots(candidates: DataFrame, lot_weight: float) -> DataFrame:
@@ -120,7 +122,6 @@ def _anchor_lots(candidates: DataFrame, lot_weight: float) -> DataFrame:
         F.col("anchor").alias("group"),
         *(tile.alias(name) for name in ("left", "right", "tile")),
         "node",
-        F.col("node").alias("component"),
         home.alias("home"),
         "weight",
         "deal",
@@ -174,8 +175,9 @@ def _grouped_texts(rows: DataFrame, sketcher: Sketcher, tile_weight: int) -> Dat
     texts = rows.select(source, "text").dropDuplicates(["source"])
     candidates = store(anchored.withColumn("source", source).join(texts, "source").drop("source"))
 
-    lots = store(_anchor_lots(candidates, tile_weight / 4))
-    components = connected_components(_links(lots.drop("weight", "deal"), candidates, sketcher))
+    lots, node = store(_anchor_lots(candidates, tile_weight / 4)), F.col("node")
+    strangers = lots.drop("weight", "deal").withColumns({"component": node, "home": node})
+    components = connected_components(_links(strangers, candidates, sketcher))
     standing = (
         lots.where("deal = 0")
         .select("node", "weight", "home")
