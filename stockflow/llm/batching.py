@@ -5,6 +5,7 @@ from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 Item = TypeVar("Item")
 
@@ -25,10 +26,11 @@ def batches_by_size(
         yield batch
 
 
-def slices_by_size(rows: pa.Array, sizes: pa.Array, limit: int) -> Iterator[pa.Array]:
-    """:func:`batches_by_size` for an Arrow array, without copying it."""
-    for batch in batches_by_size(range(len(rows)), sizes.to_pylist().__getitem__, limit):
-        yield rows.slice(batch[0], len(batch))
+def slices_by_size(batch: pa.RecordBatch, sizes: pa.Array, limit: int) -> Iterator[pa.RecordBatch]:
+    """:func:`batches_by_size` for the rows of an Arrow batch, without copying them."""
+    for rows in batches_by_size(range(len(batch)), sizes.to_pylist().__getitem__, limit):
+        yield batch.slice(rows[0], len(rows))
+    pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths) -> np.ndarray:
@@ -36,7 +38,6 @@ def offsets_of(lengths) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(np.asarray(lengths), dtype=np.int64)])
 
 
-def concatenate_runs(lists: pa.ListArray, run_lengths) -> pa.ListArray:
-    """One list for each run of consecutive ``lists``, holding their values in order."""
-    starts = offsets_of(lists.value_lengths())[offsets_of(run_lengths)]
-    return pa.ListArray.from_arrays(pa.array(starts, pa.int32()), lists.flatten())
+def concatenate_runs(values: pa.BinaryArray, run_lengths) -> pa.BinaryArray:
+    """The bytes of each run of consecutive ``values``."""
+    return pc.binary_join(pa.ListArray.from_arrays(offsets_of(run_lengths), values), b"")

@@ -1,4 +1,7 @@
-"""Byte-level BPE through tables: one of distinct words to encode, one of pieces to decode."""
+"""Byte-level BPE through tables: one of distinct words to encode, one of pieces to decode.
+
+Ids are kept as trainers read them, as consecutive little-endian unsigned 32-bit integers.
+"""
 
 from collections.abc import Iterator
 
@@ -6,24 +9,26 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.llm.batching import concatenate_runs, offsets_of, slices_by_size
 from stockflow.llm.frames import store
-from stockflow.llm.vocabulary import IDS, encode_words, load_byte_level, split_words
+from stockflow.llm.vocabulary import ID_BYTES, encode_words, id_bytes, load_byte_level, split_words
+from stockflow.operators.skew import distribute
 
 # With the number of common words, this bounds what is broadcast: a word has no more ids than bytes.
 _COMMON_WORD_BYTES = 24
-_WORDS_PER_STEP = 1 << 21
+_WORDS_PER_STEP = 1 << 20
 _PLANES = 3
+_IDS_PER_ROW = 16
 
 
 def word_table(docs: DataFrame, tokenizer_path: str, text: str = "text") -> DataFrame:
     """Each distinct ``word`` of the texts with its ``count`` and its ``ids``, encoded once."""
     tokenizer = docs.sparkSession.sparkContext.broadcast(load_byte_level(tokenizer_path))
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("binary")
     def word_ids(words: pa.Array) -> pa.Array:
         return encode_words(tokenizer.value, words)
 
@@ -31,17 +36,15 @@ def word_table(docs: DataFrame, tokenizer_path: str, text: str = "text") -> Data
     return counted.withColumn("ids", word_ids("word"))
 
 
-def _most_common(table: DataFrame, limit: int) -> pa.Table:
-    """At most ``limit`` of the table's most frequent short words, the commonest first."""
-    short = table.where(F.octet_length("word") <= _COMMON_WORD_BYTES)
-    octave = F.floor(F.log2("count"))
-    octaves = []
-    for value, words in sorted(short.groupBy(octave).agg(F.count("*")).collect(), reverse=True):
+def _is_common(table: DataFrame, limit: int) -> Column:
+    """A condition that holds for at most ``limit`` of the table's most frequent short words."""
+    is_short = F.octet_length("word") <= _COMMON_WORD_BYTES
+    grade = F.floor(8 * F.log2("count"))
+    for value, words in sorted(table.where(is_short).groupBy(grade).count().collect())[::-1]:
         limit -= words
-        if limit >= 0:
-            octaves.append(value)
-    common = short.where(octave.isin(octaves)).toArrow()
-    return common.sort_by([("count", "descending")]).combine_chunks()
+        if limit < 0:
+            return is_short & (grade > value)
+    return is_short
 
 
 def _pack(numbers: np.ndarray, starts: np.ndarray) -> pa.Array:
@@ -52,6 +55,10 @@ def _pack(numbers: np.ndarray, starts: np.ndarray) -> pa.Array:
     return pa.array([compress(planes[:, a:b].tobytes()) for a, b in spans], pa.binary())
 
 
+def _packed_lengths(packed: pa.Array) -> pa.Array:
+    return pa.array([zstandard.frame_content_size(one) // _PLANES for one in packed.to_pylist()])
+
+
 def _unpack(packed: pa.Array) -> np.ndarray:
     decompress = zstandard.ZstdDecompressor().decompress
     texts = [np.frombuffer(decompress(one), np.uint8) for one in packed.to_pylist()]
@@ -59,23 +66,23 @@ def _unpack(packed: pa.Array) -> np.ndarray:
     return sum(plane.astype(np.int32) << 8 * i for i, plane in enumerate(planes))
 
 
-def _number_words(texts: pa.ListArray, common: pa.Array) -> pa.StructArray:
-    """Replace common words by their numbers from 1. The others leave a 0 and are listed apart."""
+def _abridge(texts: pa.ListArray, common: pa.Array) -> pa.ListArray:
+    """Each text as the packed numbers of its words, with 0 for a rare one, then its rare words."""
     words, starts = texts.flatten(), offsets_of(texts.value_lengths())
     numbers = pc.index_in(words, value_set=common).fill_null(-1).to_numpy() + 1
     gaps = np.flatnonzero(numbers == 0)
-    rare = pa.ListArray.from_arrays(np.searchsorted(gaps, starts), words.take(gaps))
-    columns = [texts.value_lengths(), _pack(numbers, starts), rare]
-    return pa.StructArray.from_arrays(columns, ["n_words", "numbers", "rare"])
+    gaps_before, rows = np.searchsorted(gaps, starts), np.arange(len(starts))
+    parts = pa.concat_arrays([words.take(gaps).cast(pa.binary()), _pack(numbers, starts)])
+    order = np.insert(np.arange(len(gaps)), gaps_before[:-1], len(gaps) + rows[:-1])
+    return pa.ListArray.from_arrays(gaps_before + rows, parts.take(order))
 
 
-def _assemble(texts: pa.StructArray, common_ids: pa.ListArray) -> pa.ListArray:
+def _assemble(texts: pa.RecordBatch, common_ids: pa.Array) -> pa.Array:
     """Each text's ids: those of its numbered words, and in the gaps those of its rare ones."""
-    places = _unpack(texts.field("numbers")) - 1
-    rare_ids = texts.field("rare_ids").flatten().cast(IDS)
+    places, rare_ids = _unpack(texts["numbers"]) - 1, texts["rare_ids"].flatten()
     places[places < 0] = len(common_ids) + np.arange(len(rare_ids))
     word_ids = pa.concat_arrays([common_ids, rare_ids]).take(places)
-    return concatenate_runs(word_ids, texts.field("n_words"))
+    return concatenate_runs(word_ids, _packed_lengths(texts["numbers"]))
 
 
 def encode(
@@ -98,29 +105,42 @@ def encode(
     if not 0 <= common_words < 1 << 8 * _PLANES:
         raise ValueError(f"common_words must be below {1 << 8 * _PLANES}, got {common_words}")
     table = store(word_table(docs, tokenizer_path, text))
-    common, context = _most_common(table, common_words), docs.sparkSession.sparkContext
+    is_common, context = _is_common(table, common_words), docs.sparkSession.sparkContext
+    common = table.where(is_common).toArrow().sort_by([("count", "descending")])
     shared_words = context.broadcast(common["word"].combine_chunks())
-    shared_ids = context.broadcast(common["ids"].combine_chunks().cast(IDS))
+    shared_ids = context.broadcast(common["ids"].combine_chunks())
 
-    @F.arrow_udf("n_words int, numbers binary, rare array<string>")
-    def number_words(words: pa.Array) -> pa.Array:
-        steps = slices_by_size(words, words.value_lengths(), _WORDS_PER_STEP)
-        return pa.concat_arrays([_number_words(step, shared_words.value) for step in steps])
+    def abridge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for step in slices_by_size(batch, batch["words"].value_lengths(), _WORDS_PER_STEP):
+                parts = _abridge(step["words"], shared_words.value)
+                yield pa.record_batch({"key": step["key"], "parts": parts})
 
-    @F.arrow_udf("array<int>")
-    def assemble(texts: pa.Array) -> pa.Array:
-        steps = slices_by_size(texts, texts.field("n_words"), _WORDS_PER_STEP)
-        return pa.concat_arrays([_assemble(step, shared_ids.value) for step in steps])
+    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for step in slices_by_size(batch, _packed_lengths(batch["numbers"]), _WORDS_PER_STEP):
+                yield pa.record_batch({"id": step["id"], "ids": _assemble(step, shared_ids.value)})
 
     # A struct compares null ids as equal, and the hash tells apart texts that share an id.
     key = F.struct(F.col(doc_id).alias("id"), F.xxhash64(text).alias("text_hash")).alias("key")
-    numbered = docs.select(key, number_words(split_words(text)).alias("words"))
-    rare = numbered.select("key", F.posexplode_outer("words.rare").alias("position", "word"))
-    in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
-    found = rare.join(table, "word").groupBy("key").agg(in_order.alias("rare_ids"))
-    ids = assemble(F.struct("words.n_words", "words.numbers", "rare_ids"))
-    joined = numbered.join(found, "key", "left")
-    return joined.select(F.col("key.id").alias(doc_id), ids.alias("ids"))
+    texts = docs.select(key, split_words(text).alias("words"))
+    schema = texts.select("key").schema.toDDL() + ", parts array<binary>"
+    # Both uses read the one column of parts, so they share this exchange and the work before it.
+    abridged = distribute(texts.mapInArrow(abridge, schema), "key")
+
+    rare_words = F.slice("parts", 2, F.size("parts")).cast("array<string>")
+    found = (
+        abridged.select("key", F.posexplode_outer(rare_words).alias("position", "word"))
+        .join(table.where(~is_common), "word")
+        .groupBy("key")
+        .agg(F.sort_array(F.collect_list(F.struct("position", "ids"))).alias("rare"))
+    )
+    once = F.filter("rare", lambda word, i: ~word.eqNullSafe(F.get("rare", i - 1)))
+    joined = abridged.join(found, "key", "left").select(
+        "key.id", F.col("parts")[0].alias("numbers"), once["ids"].alias("rare_ids")
+    )
+    schema = joined.select("id").schema.toDDL() + ", ids binary"
+    return joined.mapInArrow(assemble, schema).withColumnRenamed("id", doc_id)
 
 
 def piece_table(spark: SparkSession, tokenizer_path: str) -> DataFrame:
@@ -135,7 +155,7 @@ def piece_table(spark: SparkSession, tokenizer_path: str) -> DataFrame:
         bytes(map(byte_of.get, token)) if byte_of.keys() >= set(token) else token.encode()
         for token in vocabulary
     ]
-    ids = pa.array(vocabulary.values(), pa.int32())
+    ids = list(map(id_bytes, vocabulary.values()))
     return spark.createDataFrame(pa.table({"id": ids, "piece": pieces}))
 
 
@@ -152,8 +172,8 @@ def _join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (positions[np.diff(positions, prepend=last_position) != 1] != 0).any():
             raise RuntimeError("the join with the vocabulary changed the order of the tokens")
         last_position, starts = positions[-1], np.flatnonzero(positions == 0)
-        stretches = pa.ListArray.from_arrays([0, *starts, len(positions)], batch["piece"])
-        continued, *begun = pc.binary_join(stretches, b"").to_pylist()
+        run_lengths = np.diff(starts, prepend=0, append=len(positions))
+        continued, *begun = concatenate_runs(batch["pieces"], run_lengths).to_pylist()
         open_run.append(continued)
         if begun:
             rows = pa.concat_arrays([*open_row, batch["row"].take(starts)])
@@ -165,23 +185,28 @@ def _join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def decode(encoded: DataFrame, tokenizer_path: str, ids: str = "ids") -> DataFrame:
-    """``encoded`` with the ``text`` that its ids stand for, special tokens included, in their place.
+    """``encoded`` with the ``text`` that its ids stand for in their place, special tokens included.
 
-    Every id is joined with :func:`piece_table`. The vocabulary is broadcast, so a row's pieces
-    stay in order within their task and are concatenated there without a shuffle.
+    Every id is joined with :func:`piece_table`, several side by side to a row, which saves most of
+    the cost per row. The vocabulary is broadcast, so a text's pieces stay in order within their
+    task and are concatenated there without a shuffle.
 
-    Null or no ids give an empty text, null and unknown ids are skipped, and bytes that are not
-    UTF-8 become U+FFFD. All rows and other columns are kept; an existing ``text`` is replaced.
+    Null or no ids give an empty text, unknown ids are skipped, and bytes that are not UTF-8 become
+    U+FFFD. All rows and other columns are kept; an existing ``text`` is replaced.
     """
-    kept = encoded.drop(ids, "text").columns
-    row = F.struct(F.lit(True).alias(ids), *(encoded[f"`{name}`"] for name in kept))
-    tokens = encoded.select(row.alias("row"), F.posexplode_outer(ids).alias("position", "id"))
-    position = F.coalesce("position", F.lit(0))
-    pieces = F.broadcast(piece_table(encoded.sparkSession, tokenizer_path))
-    joined = tokens.join(pieces, "id", "left").select(
-        F.when(position == 0, F.col("row")).alias("row"),
-        position.alias("position"),
-        F.coalesce("piece", F.lit(b"")).alias("piece"),
+    row = F.struct(F.lit(0).alias(ids), *(f"`{c}`" for c in encoded.drop(ids, "text").columns))
+    last_byte = F.greatest(F.length(ids), F.lit(1))
+    starts = F.sequence(F.lit(1), last_byte, F.lit(ID_BYTES * _IDS_PER_ROW))
+    joined = encoded.select(row, ids, F.posexplode(starts)).toDF("row", "ids", "position", "start")
+    table = F.broadcast(piece_table(encoded.sparkSession, tokenizer_path))
+    pieces = [f"piece_{i}" for i in range(_IDS_PER_ROW)]
+    for i, piece in enumerate(pieces):
+        token = F.substring("ids", F.col("start") + i * ID_BYTES, ID_BYTES)
+        joined = joined.join(table.toDF("id", piece), token == F.col("id"), "left").drop("id")
+    stretches = joined.select(
+        F.when(F.col("position") == 0, F.col("row")).alias("row"),
+        "position",
+        F.concat(*(F.coalesce(piece, F.lit(b"")) for piece in pieces)).alias("pieces"),
     )
-    schema = joined.select("row", F.lit("").alias("text")).schema
-    return joined.mapInArrow(_join_pieces, schema).select("row.*", "text").drop(ids)
+    schema = stretches.select("row").schema.toDDL() + ", text string"
+    return stretches.mapInArrow(_join_pieces, schema).select("row.*", "text").drop(ids)

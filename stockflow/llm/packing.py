@@ -14,10 +14,10 @@ from tokenizers import Tokenizer
 from stockflow.llm.batching import concatenate_runs, offsets_of, slices_by_size
 from stockflow.llm.bin_completion import MAX_STEPS, Pattern, complete_bins
 from stockflow.llm.frames import store, task_count, unused_names
-from stockflow.llm.vocabulary import IDS, encode_words, id_bytes, load_byte_level, split_words
+from stockflow.llm.vocabulary import ID_BYTES, encode_words, id_bytes, load_byte_level, split_words
 
 _WORDS_PER_STEP = 1 << 20
-_LEXICON_BYTES = 1 << 26
+_LEXICON_BYTES = 48 << 20
 _LANES_PER_TASK = 8
 
 
@@ -29,9 +29,9 @@ class _Lexicon:
         self._forget()
 
     def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], IDS)
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
-    def encode(self, texts: pa.ListArray) -> pa.ListArray:
+    def encode(self, texts: pa.ListArray) -> pa.BinaryArray:
         if self._words.nbytes + self._ids.nbytes > _LEXICON_BYTES:
             self._forget()
         words = texts.flatten().dictionary_encode()
@@ -39,23 +39,23 @@ class _Lexicon:
         new = words.dictionary.filter(known.is_null())
         places = known.fill_null(-1).to_numpy().copy()
         places[places < 0] = len(self._words) + np.arange(len(new))
-        self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, encode_words(self._tokenizer, new)])
+        ids = pa.concat_arrays([self._ids, encode_words(self._tokenizer, new)])
+        self._words, self._ids = pa.concat_arrays([self._words, new]), ids
         word_ids = self._ids.take(places[words.indices.to_numpy()])
         return concatenate_runs(word_ids, texts.value_lengths())
 
 
-def _cut(doc_ids: pa.Array, encoded: pa.ListArray, end_id: int, capacity: int) -> list[pa.Array]:
+def _cut(doc_ids: pa.Array, encoded: pa.Array, end_id: int, capacity: int) -> list[pa.Array]:
     """The columns of the pieces of these documents."""
-    ends = offsets_of(encoded.value_lengths())[1:]
-    tokens = np.insert(encoded.flatten().to_numpy(), ends, end_id)
-    totals = encoded.value_lengths().to_numpy().astype(np.int64) + 1
+    ended = pc.binary_join_element_wise(encoded, id_bytes(end_id), b"")
+    totals = pc.binary_length(ended).to_numpy().astype(np.int64) // ID_BYTES
     pieces = -(-totals // capacity)
     owner = np.repeat(np.arange(len(totals)), pieces)
     piece = np.arange(len(owner)) - offsets_of(pieces)[owner]
     stop = totals[owner] - (pieces[owner] - 1 - piece) * capacity
     start = np.maximum(stop - capacity, 0)
-    ids = id_bytes(pa.ListArray.from_arrays(offsets_of(stop - start), tokens))
+    cuts = pa.py_buffer((offsets_of(stop - start) * ID_BYTES).astype(np.int32))
+    ids = pa.Array.from_buffers(pa.binary(), len(owner), [None, cuts, ended.buffers()[-1]])
     return [doc_ids.take(owner), *map(pa.array, (piece.astype(np.int32), start, stop - start)), ids]
 
 

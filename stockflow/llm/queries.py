@@ -4,8 +4,6 @@ The folder holds ``documents`` (doc_id, text, lang), ``labels`` (doc_id, toxic),
 (page_id, url) and ``embeddings`` (vec_id, embedding), each named ``<table>.parquet``.
 """
 
-import hashlib
-
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +19,7 @@ from stockflow.llm.sharding import shard_documents
 from stockflow.llm.token_counts import count_tokens
 from stockflow.llm.toxicity import fit_toxicity_model, score_toxicity
 from stockflow.llm.url_filters import judge_urls
-from stockflow.llm.vocabulary import id_bytes, tokenizer_file
+from stockflow.llm.vocabulary import ID_BYTES, tokenizer_file
 from stockflow.operators.skew import use_all_cores
 from stockflow.sources.tables import table_path
 
@@ -93,14 +91,9 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the text decoded from them."""
-
-    @F.arrow_udf("string")
-    def ids_sha256(ids: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(row.as_buffer()).hexdigest() for row in id_bytes(ids)])
-
     tokenizer_path = tokenizer_file(BYTE_TOKENIZER)
     encoded = bpe.encode(_documents(spark, data_dir), tokenizer_path)
-    digests = {"n_tokens": F.size("ids").cast("long"), "ids_sha256": ids_sha256("ids")}
+    digests = {"n_tokens": F.floor(F.length("ids") / ID_BYTES), "ids_sha256": F.sha2("ids", 256)}
     decoded = bpe.decode(encoded.withColumns(digests), tokenizer_path)
     return decoded.select("doc_id", *digests, F.sha2("text", 256).alias("decoded_sha256"))
 

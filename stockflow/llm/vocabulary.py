@@ -5,23 +5,23 @@ Files are read where the job is submitted and are broadcast, so executors need n
 
 import json
 import os
+import struct
 from collections.abc import Sequence
 
-import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from stockflow.llm.batching import batches_by_size, offsets_of
+from stockflow.llm.batching import batches_by_size
 from stockflow.llm.frames import whole_text
 
 # No token spans the start of a blank that follows text, or of punctuation that follows a letter.
-_WORD_BOUNDARY = r"(?=[ \n])(?<![\t-\r\x85\p{Z}])|(?=\p{P})(?<=\p{L})"
-_CHARACTERS_PER_CALL = 1 << 18
+_WORD_BOUNDARY = r"(?=[ \n.,;])(?:(?<=\p{L})|(?=\s)(?<![\t-\r\x85\p{Z}]))"
+_CHARACTERS_PER_CALL = 1 << 15
 
-IDS = pa.list_(pa.int32())
+ID_BYTES = 4
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -65,16 +65,13 @@ def encode_batch(tokenizer: Tokenizer, texts: Sequence[str]) -> list:
     return tokenizer.encode_batch_fast(texts, add_special_tokens=False)
 
 
-def encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
-    """The ids of each word."""
-    calls = batches_by_size(words.to_pylist(), len, _CHARACTERS_PER_CALL)
-    parts = [pa.array([e.ids for e in encode_batch(tokenizer, call)], IDS) for call in calls]
-    return pa.chunked_array(parts, IDS).combine_chunks()
+def id_bytes(*ids: int) -> bytes:
+    """Ids as they are stored: consecutive little-endian unsigned 32-bit integers."""
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
-def id_bytes(ids: pa.ListArray) -> pa.Array:
-    """Each list of ids as consecutive little-endian unsigned 32-bit integers."""
-    starts = (4 * offsets_of(ids.value_lengths())).astype(np.int32)
-    values = ids.flatten().to_numpy().astype("<u4")
-    buffers = [None, pa.py_buffer(starts), pa.py_buffer(values)]
-    return pa.Array.from_buffers(pa.binary(), len(ids), buffers)
+def encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.BinaryArray:
+    """The :func:`id_bytes` of each word."""
+    calls = batches_by_size(words.to_pylist(), len, _CHARACTERS_PER_CALL)
+    encoded = (encoding for call in calls for encoding in encode_batch(tokenizer, call))
+    return pa.array([id_bytes(*encoding.ids) for encoding in encoded], pa.binary())
