@@ -76,13 +76,15 @@ def cut_documents(
     """
     if capacity < 1:
         raise ValueError(f"capacity must be at least 1, got {capacity}")
-    tokenizer = docs.sparkSession.sparkContext.broadcast(load_byte_level(tokenizer_path))
+    # A worker keeps a broadcast value from task to task, and so the lexicon that it puts there.
+    shared = docs.sparkSession.sparkContext.broadcast((load_byte_level(tokenizer_path), {}))
     words = docs.select(F.col(doc_id).alias("id"), split_words(text).alias("words"))
     added = StructType.fromDDL("piece int, start long, length long, ids binary")
     schema = StructType([words.schema["id"], *added])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lexicon = _Lexicon(tokenizer.value)
+        tokenizer, kept = shared.value
+        lexicon = kept.setdefault("lexicon", _Lexicon(tokenizer))
         for batch in batches:
             for step in slices_by_size(batch, batch["words"].value_lengths(), _WORDS_PER_STEP):
                 columns = _cut(step["id"], lexicon.encode(step["words"]), end_id, capacity)
