@@ -8,6 +8,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,27 +25,40 @@ _PLANES = 3
 _IDS_PER_ROW = 16
 
 
-def word_table(docs: DataFrame, tokenizer_path: str, text: str = "text") -> DataFrame:
-    """Each distinct ``word`` of the texts with its ``count`` and its ``ids``, encoded once."""
-    tokenizer = docs.sparkSession.sparkContext.broadcast(load_byte_level(tokenizer_path))
+def word_table(words: DataFrame, tokenizer_path: str) -> DataFrame:
+    """The distinct rows of ``words``, with the ``ids`` of their ``word``, which is encoded once."""
+    tokenizer = words.sparkSession.sparkContext.broadcast(load_byte_level(tokenizer_path))
 
     @F.arrow_udf("binary")
     def word_ids(words: pa.Array) -> pa.Array:
         return encode_words(tokenizer.value, words)
 
-    counted = docs.select(F.explode(split_words(text)).alias("word")).groupBy("word").count()
-    return counted.withColumn("ids", word_ids("word"))
+    # Encoding costs far more than a word's bytes suggest, so it is spread over all cores.
+    return distribute(words, "word").distinct().withColumn("ids", word_ids("word"))
 
 
-def _is_common(table: DataFrame, limit: int) -> Column:
-    """A condition that holds for at most ``limit`` of the table's most frequent short words."""
+def _most_common(texts: DataFrame, limit: int) -> DataFrame:
+    """At most ``limit`` of the short words that recur most in all texts, with their ``count``."""
+    counted = texts.select(F.explode("words").alias("word")).groupBy("word").count()
     is_short = F.octet_length("word") <= _COMMON_WORD_BYTES
+    recurring = store(counted.where(is_short).where("count > 1"))
     grade = F.floor(8 * F.log2("count"))
-    for value, words in sorted(table.where(is_short).groupBy(grade).count().collect())[::-1]:
+    for value, words in sorted(recurring.groupBy(grade).count().collect(), reverse=True):
         limit -= words
         if limit < 0:
-            return is_short & (grade > value)
-    return is_short
+            return recurring.where(grade > value)
+    return recurring
+
+
+def _as_file(table: DataFrame) -> pa.Buffer:
+    """A word table as a compressed Parquet file in memory, the commonest word first."""
+    file, rows = pa.BufferOutputStream(), table.toArrow().sort_by([("count", "descending")])
+    pq.write_table(rows, file, compression="zstd", use_dictionary=False)
+    return file.getvalue()
+
+
+def _column_of(file: pa.Buffer, name: str) -> pa.Array:
+    return pq.ParquetFile(file).read([name], use_threads=False)[name].combine_chunks()
 
 
 def _pack(numbers: np.ndarray, starts: np.ndarray) -> pa.Array:
@@ -104,37 +118,34 @@ def encode(
     """
     if not 0 <= common_words < 1 << 8 * _PLANES:
         raise ValueError(f"common_words must be below {1 << 8 * _PLANES}, got {common_words}")
-    table = store(word_table(docs, tokenizer_path, text))
-    is_common, context = _is_common(table, common_words), docs.sparkSession.sparkContext
-    common = table.where(is_common).toArrow().sort_by([("count", "descending")])
-    shared_words = context.broadcast(common["word"].combine_chunks())
-    shared_ids = context.broadcast(common["ids"].combine_chunks())
+    # A struct compares null ids as equal, and the hash tells apart texts that share an id.
+    key = F.struct(F.col(doc_id).alias("id"), F.xxhash64(text).alias("text_hash")).alias("key")
+    texts = docs.select(key, split_words(text).alias("words"))
+    common_table = word_table(_most_common(texts, common_words), tokenizer_path)
+    common = docs.sparkSession.sparkContext.broadcast(_as_file(common_table))
 
     def abridge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = _column_of(common.value, "word")
         for batch in batches:
             for step in slices_by_size(batch, batch["words"].value_lengths(), _WORDS_PER_STEP):
-                parts = _abridge(step["words"], shared_words.value)
+                parts = _abridge(step["words"], words)
                 yield pa.record_batch({"key": step["key"], "parts": parts})
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids = _column_of(common.value, "ids")
         for batch in batches:
             for step in slices_by_size(batch, _packed_lengths(batch["numbers"]), _WORDS_PER_STEP):
-                yield pa.record_batch({"id": step["id"], "ids": _assemble(step, shared_ids.value)})
+                yield pa.record_batch({"id": step["id"], "ids": _assemble(step, ids)})
 
-    # A struct compares null ids as equal, and the hash tells apart texts that share an id.
-    key = F.struct(F.col(doc_id).alias("id"), F.xxhash64(text).alias("text_hash")).alias("key")
-    texts = docs.select(key, split_words(text).alias("words"))
     schema = texts.select("key").schema.toDDL() + ", parts array<binary>"
     # Both uses read the one column of parts, so they share this exchange and the work before it.
     abridged = distribute(texts.mapInArrow(abridge, schema), "key")
 
     rare_words = F.slice("parts", 2, F.size("parts")).cast("array<string>")
-    found = (
-        abridged.select("key", F.posexplode_outer(rare_words).alias("position", "word"))
-        .join(table.where(~is_common), "word")
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_list(F.struct("position", "ids"))).alias("rare"))
-    )
+    rare = abridged.select("key", F.posexplode(rare_words).alias("position", "word"))
+    rare_table = word_table(rare.select("word"), tokenizer_path).hint("shuffle_hash")
+    in_order = F.sort_array(F.collect_list(F.struct("position", "ids"))).alias("rare")
+    found = distribute(rare.join(rare_table, "word"), "key").groupBy("key").agg(in_order)
     once = F.filter("rare", lambda word, i: ~word.eqNullSafe(F.get("rare", i - 1)))
     joined = abridged.join(found, "key", "left").select(
         "key.id", F.col("parts")[0].alias("numbers"), once["ids"].alias("rare_ids")

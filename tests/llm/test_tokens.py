@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -18,7 +19,7 @@ from stockflow.llm.queries import (
     document_token_counts,
 )
 from stockflow.llm.token_counts import count_tokens
-from stockflow.llm.vocabulary import tokenizer_file
+from stockflow.llm.vocabulary import split_words, tokenizer_file
 from tests.llm.corpus import frame, invented_words, odd_rows, prose, sample_rows
 
 
@@ -65,9 +66,9 @@ def test_ids_do_not_depend_on_which_words_are_broadcast(spark, rows, common_word
 
 def test_the_word_table_has_each_word_once(spark):
     docs = frame(spark, [(1, "to be, or not to be"), (2, "to be"), (3, None)])
-    table = bpe.word_table(docs, tokenizer_file(BYTE_TOKENIZER)).collect()
-    counts = [("", 1), (" be", 3), (" not", 1), (" or", 1), (" to", 1), (",", 1), ("to", 2)]
-    assert sorted(row[:2] for row in table) == counts
+    words = docs.select(F.explode(split_words("text")).alias("word"))
+    table = bpe.word_table(words, tokenizer_file(BYTE_TOKENIZER)).collect()
+    assert sorted(row.word for row in table) == ["", " be", " not", " or", " to", ",", "to"]
 
 
 def test_any_ids_decode_as_the_library_does(spark):
