@@ -2,15 +2,19 @@
 
 Spark's JSON functions accept single quotes, ignore whatever follows the first value and salvage
 parts of a document that was cut off. A payload must instead be valid as a whole, so it is parsed
-inside an envelope whose last field is reached only if the payload ends where it should, and whose
-array shows whether the payload was exactly one value.
+inside an envelope: an array in which a seal must come right after it. The envelope's key and the
+seal are random, so a payload can't close the envelope and supply them itself.
 """
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from stockflow.functions.binding import bind
 
+_SEAL = f"seal_{secrets.token_hex(12)}"
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -22,17 +26,19 @@ _PLAIN_TEXT = r'[^"\\\x00-\x1f]*+'
 
 
 def _enveloped(text: Column) -> Column:
-    return F.concat(F.lit('{"values":['), text, F.lit('],"whole":true}'))
+    return F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
 
 
-def _only_value(envelope: Column) -> Column:
-    values = envelope["values"]
-    return F.when(envelope["whole"] & (F.array_size(values) == 1), F.get(values, 0))
+def _only_value(values: Column, seal: Column) -> Column:
+    return F.when(seal & (F.array_size(values) == 2), F.get(values, 0))
 
 
 def _as_variant(text: Column) -> Column:
-    envelope = "struct<values array<variant>, whole boolean>"
-    return bind(F.try_variant_get(F.try_parse_json(_enveloped(text)), "$", envelope), _only_value)
+    def payload(values: Column) -> Column:
+        return _only_value(values, F.try_variant_get(F.get(values, 1), f"$.{_SEAL}", "boolean"))
+
+    envelope = F.try_parse_json(_enveloped(text))
+    return bind(F.try_variant_get(envelope, f"$.{_SEAL}", "array<variant>"), payload)
 
 
 def parse_object(text: Column, fields: str) -> Column:
@@ -41,12 +47,13 @@ def parse_object(text: Column, fields: str) -> Column:
     A value of the wrong shape becomes null without costing its neighbours: the few payloads that
     the fast typed parser rejects are read again as variants.
     """
-    struct = f"struct<{fields}>"
-    schema = f"values array<{struct}>, whole boolean, unparsed string"
+    schema = f"{_SEAL} array<struct<{fields}, {_SEAL} boolean>>, unparsed string"
 
     def payload(envelope: Column) -> Column:
-        lenient = F.try_variant_get(_as_variant(text), "$", struct)
-        return F.when(envelope["unparsed"].isNull(), _only_value(envelope)).otherwise(lenient)
+        values = envelope[_SEAL]
+        strict = _only_value(values, F.get(values, 1)[_SEAL]).dropFields(_SEAL)
+        lenient = F.try_variant_get(_as_variant(text), "$", f"struct<{fields}>")
+        return F.when(envelope["unparsed"].isNull(), strict).otherwise(lenient)
 
     return bind(F.from_json(_enveloped(text), schema, _STRICT), payload)
 

@@ -1,6 +1,7 @@
 """The column expressions against Python's own parsers. All corrupted text here is made up."""
 
 import csv
+import html
 import json
 import random
 from datetime import date, datetime
@@ -11,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockflow.functions import clock, text, typed
-from stockflow.functions.html import div_texts
+from stockflow.functions.html import decode_entities, div_texts
 from stockflow.functions.json import is_object, is_valid, parse_object, string_field
 
 
@@ -96,6 +97,8 @@ def damaged_documents():
     sound = ['{"ticker":"A","event":"b"}', '{"a": [1, {"b": null}],\n"ticker": "\\u00e9"} ', "[1]"]
     documents = [*sound, "null", '"text"', '{"a": NaN}', '{"ticker": 7}', '{},"a":{}', "{}{}"]
     documents += ['{"a": 1, "a": 2, "ticker": "A"}', '{"ticker": "A", "ticker": "B"}']
+    documents += [f'{sound[0]}],"{key}":[{{}}' for key in ("x", "values")]
+    documents += [f'{sound[0]}],"whole":true}} junk', f"{sound[0]},{{}}]}}", f"{sound[0]},null"]
     for document in rng.choices(sound, k=1_500):
         cut = rng.randrange(len(document) + 1)
         patch = rng.choice(["", '"', "'", "}", "{", ",", "\n", "\\", "x"])
@@ -162,6 +165,18 @@ def test_div_texts_agree_with_the_html_parser(spark):
     assert_agrees(spark, div_words, lambda page: DivWords(page).found, jumbles(pieces, 1_500, 16))
 
 
+def test_divs_may_nest_to_any_depth(spark):
+    nested = '<div class="code">' + "<div>" * 200 + "1" + "</div>" * 200 + " ABC</div> outside"
+    assert applied(spark, div_words, ["</div>" + nested * 2]) == [[["1", "ABC"]] * 2]
+
+
+def test_entities_decode_as_in_the_html_module(spark):
+    numbers = ["&#00000065;", "&#x0000000041", "&#0;", "&#00", "&#" + "9" * 30 + ";", "&#xD800;"]
+    names = ["&amp", "&ampT", "&notit;", "&notin;", "&notin", "&emsp", "&nbspx", "&none;", "&#;"]
+    texts = jumbles([*numbers, *names, "&", "T", ";"], 500, 4)
+    assert_agrees(spark, decode_entities, html.unescape, texts)
+
+
 def test_very_long_texts_are_processed_whole(spark):
     page = '<div class="code">1 A</div>' * 20_000 + '<div class="code">' + "<b>x</b>" * 50_000
     [found] = applied(spark, div_words, [page])
