@@ -8,14 +8,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockflow.feeds import history
+from stockflow.operators.skew import hot_keys, salted_join
 from stockflow.schemas import PRICES
 from stockflow.workspace import materialize
 
 # A ticker's normal excursion is this quantile of its bars' excursions.
 _NORMAL_QUANTILE = 0.9
 
-# Below this many bars a ticker's own errors could set its norm, so the market's is used.
-_MIN_BARS = 30
+# The market's norm weighs as much as this many of a ticker's own bars, which keeps the errors of a
+# ticker with few bars from setting its norm.
+_MARKET_BARS = 30
 
 # Prices are quoted in cents, so a move of one cent is always normal.
 _CENT = 0.01
@@ -74,17 +76,19 @@ def score_ticks(bars: DataFrame, threshold: float = 10.0) -> DataFrame:
     """
     excursions = materialize(_excursions(bars))
     quantile = F.percentile_approx("excursion", _NORMAL_QUANTILE, 1_000)
-    own_norm = F.when(F.count("*") >= _MIN_BARS, quantile).alias("norm")
-    norms = materialize(excursions.groupBy("ticker").agg(own_norm))
-    market_norm = norms.agg(F.percentile_approx("norm", _NORMAL_QUANTILE)).first()[0]
+    own = excursions.groupBy("ticker").agg(quantile.alias("norm"), F.count("*").alias("bars"))
+    norms, bars = materialize(own), F.col("bars")
+    market_norm = norms.agg(F.percentile_approx("norm", _NORMAL_QUANTILE)).first()[0] or 0.0
 
-    norm = F.greatest(F.coalesce("norm", F.lit(market_norm)), _CENT / F.col("expected_price"))
+    blended = (bars * F.col("norm") + _MARKET_BARS * market_norm) / (bars + _MARKET_BARS)
+    norm = F.greatest(blended, _CENT / F.col("expected_price"))
     reason = F.coalesce("defect", F.when(F.col("score") >= threshold, "price_spike"))
+    hot = hot_keys(norms, ["ticker"], counted_in="bars")
     return (
-        excursions.join(norms, "ticker")
+        salted_join(excursions, norms, ["ticker"], hot=hot)
         .withColumn("score", F.coalesce(F.try_divide("excursion", norm), F.lit(0.0)))
         .withColumns({"suspect": reason.isNotNull(), "reason": reason})
-        .drop("excursion", "defect", "norm")
+        .drop("excursion", "defect", "norm", "bars")
     )
 
 

@@ -17,7 +17,7 @@ class Backtest:
     A metric is ``None`` if no later outcome is known.
     """
 
-    model: Transformer | None
+    model: Transformer | DataFrame | None
     predictions: DataFrame
     metrics: dict[str, float | None]
 

@@ -1,10 +1,8 @@
 """Learning the provider's sentiment labels from article text."""
 
+import math
 from datetime import date
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,21 +10,20 @@ from stockflow.feeds import news
 from stockflow.functions.sentiment import LABELS
 from stockflow.functions.text import terms
 from stockflow.models.evaluation import Backtest
+from stockflow.operators.skew import salted_join
 from stockflow.sources.tables import parse_date
 from stockflow.workspace import materialize
 
-# A term in fewer training articles than this, such as a small company's name, is only noise.
-_MIN_ARTICLES = 3
+# Each term counts as seen in this many more articles with the usual labels, so that a rare term,
+# such as a small company's name, says little.
+_IMAGINED_ARTICLES = 5
 
 
 def _examples(articles: DataFrame) -> DataFrame:
-    """Each article's label and terms. A word in the title is a different term than in the summary.
-
-    One term is common to all articles, so the vocabulary is never empty.
-    """
+    """Each article's label and terms. A word in the title is a different term than elsewhere."""
     label = F.col("overall_sentiment_label")
     in_title = F.transform(terms(F.col("title")), lambda term: F.concat(F.lit("title:"), term))
-    all_terms = F.concat(F.array(F.lit("*")), in_title, terms(F.col("summary")))
+    all_terms = F.concat(in_title, terms(F.col("summary")))
     return articles.dropna(subset=["title", "published_at"]).select(
         "url",
         F.col("published_at").cast("date").alias("published"),
@@ -35,29 +32,42 @@ def _examples(articles: DataFrame) -> DataFrame:
     )
 
 
+def _evidence(labelled: DataFrame, priors: list[float]) -> DataFrame:
+    """For every ``term``, as ``evidence``, the log of how much likelier it makes each label."""
+    counts = [F.count_if(F.col("label") == label) for label in LABELS]
+    shares = [
+        (count + _IMAGINED_ARTICLES * prior) / (F.count("*") + _IMAGINED_ARTICLES)
+        for count, prior in zip(counts, priors)
+    ]
+    evidence = F.array(*(F.log(share / prior) for share, prior in zip(shares, priors)))
+    uses = labelled.select("label", F.explode("terms").alias("term"))
+    return uses.groupBy("term").agg(evidence.alias("evidence"))
+
+
 def backtest_headlines(articles: DataFrame, cutoff: date) -> Backtest:
     """Fit naive Bayes on labelled articles from before ``cutoff`` and label those from then on.
 
-    The fit is a single pass of counting, so it scales with the archive.
+    The model is a table of every term, made by counting and applied by a join, so neither the
+    archive nor its vocabulary has a limit.
     """
     examples = materialize(_examples(articles))
     earlier = examples.where(F.col("published") < cutoff).dropna(subset="label")
     later = examples.where(F.col("published") >= cutoff)
 
-    model, scored = None, later.withColumn("predicted", F.lit("Neutral"))
-    if count := earlier.count():
-        min_articles = min(_MIN_ARTICLES, count)
-        stages = [
-            StringIndexer(inputCol="label", outputCol="class"),
-            CountVectorizer(inputCol="terms", outputCol="features", minDF=min_articles),
-            NaiveBayes(labelCol="class"),
-        ]
-        model = Pipeline(stages=stages).fit(earlier)
-        predicted = F.lit(list(model.stages[0].labels))[F.col("prediction").cast("int")]
-        scored = model.transform(later.withColumnRenamed("label", "given"))
-        scored = scored.withColumns({"label": F.col("given"), "predicted": predicted})
-
-    predictions = scored.select("url", "label", "predicted")
+    seen = dict(earlier.groupBy("label").count().collect())
+    priors = [(seen.get(label, 0) + 1) / (sum(seen.values()) + len(LABELS)) for label in LABELS]
+    model = materialize(_evidence(earlier, priors))
+    options = (
+        F.struct(
+            (F.coalesce(F.sum(F.col("evidence")[i]), F.lit(0.0)) + math.log(prior)).alias("odds"),
+            F.lit(label == "Neutral").alias("wins_a_tie"),
+            F.lit(label).alias("label"),
+        )
+        for i, (label, prior) in enumerate(zip(LABELS, priors))
+    )
+    uses = later.select("url", "label", F.explode_outer("terms").alias("term"))
+    weighed = salted_join(uses, model, ["term"], "left").groupBy("url", "label")
+    predictions = materialize(weighed.agg(F.greatest(*options)["label"].alias("predicted")))
     accuracy = F.avg((F.col("label") == F.col("predicted")).cast("int")).alias("accuracy")
     return Backtest(model, predictions, predictions.agg(accuracy).first().asDict())
 

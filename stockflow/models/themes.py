@@ -2,54 +2,108 @@
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, Normalizer, StopWordsRemover
+from pyspark.ml.feature import ElementwiseProduct, HashingTF, Normalizer, StopWordsRemover
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockflow.feeds import news
 from stockflow.functions.text import terms
 from stockflow.models.clustering import best_kmeans
+from stockflow.operators.latest import first_per_key
 from stockflow.workspace import materialize
 
-# Bounds the broadcast vocabulary and the length of a cluster centre.
-_VOCABULARY_SIZE = 4_096
+THEMES = 24
+NO_THEME = "(no words)"
 
-# A theme word is neither rare, nor filler found in much of the news, nor one company's name.
-_MIN_ARTICLES = 3
-_MAX_ARTICLE_SHARE = 0.15
-_MAX_TICKER_SHARE = 0.8
+# Every term is hashed to one of this many features, which bounds the length of a cluster centre.
+_FEATURES = 1 << 14
+
+# A word in this share of the articles counts half: a rarer one can hardly mark a recurring theme.
+_RECURRING_SHARE = 0.02
+
+# Clusters whose centres have at least this cosine are one theme.
+_SAME_THEME = 0.6
 
 _NAME_WORDS = 4
 
 
-def _vocabulary(articles: DataFrame) -> list[str]:
+def _term_weights(articles: DataFrame, total: int) -> DataFrame:
+    """Each ``term`` with its ``share`` of the articles and its ``weight``, which is never zero.
+
+    A good theme word is neither filler found in much of the news, nor rare, nor one company's name.
+    """
     # A null beside an article's tickers counts the article itself, in the same aggregation.
     ticker = F.explode(F.array_append("tickers", F.lit(None).cast("string"))).alias("ticker")
     uses = articles.select(F.explode("terms").alias("term"), "tickers").select("term", ticker)
-    in_articles = F.col("articles")
-    about_ticker = F.when(F.col("ticker").isNotNull(), F.col("count")).otherwise(0)
-    words = (
-        uses.groupBy("term", "ticker")
-        .count()
-        .groupBy("term")
-        .agg(F.max("count").alias("articles"), F.max(about_ticker).alias("one_ticker"))
-        .where(in_articles.between(_MIN_ARTICLES, _MAX_ARTICLE_SHARE * articles.count()))
-        .where(F.col("one_ticker") <= _MAX_TICKER_SHARE * in_articles)
-    )
-    commonest = words.orderBy(in_articles.desc(), "term").limit(_VOCABULARY_SIZE)
-    return [row.term for row in commonest.collect()]
+    in_articles = F.max("count")
+    on_one_ticker = F.max(F.when(F.col("ticker").isNotNull(), F.col("count")).otherwise(0))
+    distinctive = F.sqrt(F.log((total + 1) / in_articles))
+    recurring = in_articles / (in_articles + _RECURRING_SHARE * total + 1)
+    general = 1 - 0.9 * (on_one_ticker / in_articles) ** 2
+    weight = (distinctive * recurring * general).alias("weight")
+    per_ticker = uses.groupBy("term", "ticker").count()
+    return per_ticker.groupBy("term").agg((in_articles / total).alias("share"), weight)
 
 
-def _name(centre: np.ndarray, vocabulary: list[str]) -> str:
-    strongest = np.argsort(-centre, kind="stable")[:_NAME_WORDS]
-    return " ".join(vocabulary[i] for i in strongest if centre[i] >= centre.max() / 2)
+def _vectors(articles: DataFrame, weights: DataFrame) -> DataFrame:
+    """Add each article's weighted terms as a unit vector of ``features``."""
+    # HashingTF places a number where SQL's hash does, which isn't so for text.
+    feature = F.pmod(F.hash(F.xxhash64("term")), _FEATURES)
+    mean_weight = F.sum(F.col("weight") * F.col("share")) / F.sum("share")
+    scale = np.zeros(_FEATURES)
+    for index, weight in weights.groupBy(feature).agg(mean_weight).collect():
+        scale[index] = weight
+    steps = [
+        HashingTF(numFeatures=_FEATURES, inputCol="codes", outputCol="counts"),
+        ElementwiseProduct(scalingVec=Vectors.dense(scale), inputCol="counts", outputCol="scaled"),
+        Normalizer(inputCol="scaled", outputCol="features"),
+    ]
+    vectors = articles.withColumn("codes", F.transform("terms", lambda term: F.xxhash64(term)))
+    for step in steps:
+        vectors = step.transform(vectors)
+    return vectors
+
+
+def _theme_ids(centres: np.ndarray, sizes: list[int]) -> list[int]:
+    """For each cluster, the largest cluster whose centre points the same way."""
+    directions = centres / np.linalg.norm(centres, axis=1, keepdims=True)
+    themes, theme_of = [], {}
+    for cluster in np.argsort(sizes, kind="stable")[::-1].tolist():
+        cosines = directions[themes] @ directions[cluster]
+        if not themes or cosines.max() < _SAME_THEME:
+            theme_of[cluster] = len(themes)
+            themes.append(cluster)
+        else:
+            theme_of[cluster] = int(cosines.argmax())
+    return [theme_of[cluster] for cluster in range(len(sizes))]
+
+
+def _names(themed: DataFrame, weights: DataFrame) -> DataFrame:
+    """Each ``theme_id`` with the words that set its articles apart most, as ``theme``."""
+    sizes = F.broadcast(themed.groupBy("theme_id").agg(F.count("*").alias("size")))
+    strength = F.col("weight") * (F.col("count") / F.col("size") - F.col("share") / 2)
+    scored = (
+        themed.select("theme_id", F.explode("terms").alias("term"))
+        .groupBy("theme_id", "term")
+        .count()
+        .join(weights, "term")
+        .join(sizes, "theme_id")
+        .withColumn("strength", strength)
+    )
+    best = first_per_key(scored, ["theme_id"], _NAME_WORDS, F.desc("strength"), "term")
+    words = F.sort_array(F.collect_list(F.struct("position", "strength", "term"))).alias("words")
+    strong = F.filter("words", lambda word: word.strength >= F.col("words")[0].strength / 2)
+    name = F.array_join(strong["term"], " ").alias("theme")
+    return best.groupBy("theme_id").agg(words).select("theme_id", name)
 
 
-def assign_themes(articles: DataFrame, themes: int = 16) -> DataFrame:
+def assign_themes(articles: DataFrame, themes: int = THEMES) -> DataFrame:
     """Each article's ``url`` and ``tickers`` with its ``theme_id`` and that ``theme``'s words.
 
-    This is k-means on unit word vectors, which suits texts too short for a topic mixture. An
-    article without any theme word has no theme.
+    This is k-means on unit word vectors, which suits texts too short for a topic mixture. Clusters
+    that turn out alike are merged, so ``themes`` is only the most that can be found. An article
+    with nothing but stop words has a null id and the theme ``(no words)``.
     """
     worded = articles.select(
         "url",
@@ -57,33 +111,32 @@ def assign_themes(articles: DataFrame, themes: int = 16) -> DataFrame:
         F.array_distinct(terms(F.concat_ws(" ", "title", "summary"))).alias("words"),
     )
     remover = StopWordsRemover(inputCol="words", outputCol="terms")
-    worded = materialize(remover.transform(worded).drop("words"))
-    vocabulary = _vocabulary(worded)
-    # Terms hold only letters and digits, so they can be quoted as they are.
-    quoted = "', '".join(vocabulary)
-    has_theme = F.expr(f"exists(terms, term -> term IN ('{quoted}'))")
-    no_theme = {"theme_id": F.lit(None).cast("int"), "theme": F.lit(None).cast("string")}
-    plain = worded.where(~has_theme).drop("terms").withColumns(no_theme)
-    if not vocabulary:
+    worded, has_terms = materialize(remover.transform(worded).drop("words")), F.size("terms") > 0
+    no_theme = {"theme_id": F.lit(None).cast("int"), "theme": F.lit(NO_THEME)}
+    plain = worded.where(~has_terms).drop("terms").withColumns(no_theme)
+    worded = worded.where(has_terms)
+    if not (total := worded.count()):
         return plain
 
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="counts")
-    counts = counter.transform(worded.where(has_theme))
-    vectors = Normalizer(inputCol="counts", outputCol="features").transform(counts)
-    model = best_kmeans(vectors, KMeans(k=themes, maxIter=10, tol=0.01, predictionCol="theme_id"))
-    names = F.lit([_name(centre, vocabulary) for centre in model.clusterCenters()])
-    themed = model.transform(vectors).withColumn("theme", names[F.col("theme_id")])
-    return themed.select(*plain.columns).unionByName(plain)
+    weights = materialize(_term_weights(worded, total))
+    vectors = _vectors(worded, weights)
+    # Spark's block solver fails if there are fewer distinct articles than clusters.
+    model = best_kmeans(vectors, KMeans(k=themes, maxIter=10, tol=0.01, solver="row"))
+    centres = np.array(model.clusterCenters())
+    theme_id = F.lit(_theme_ids(centres, model.summary.clusterSizes[: len(centres)]))
+    themed = model.transform(vectors).withColumn("theme_id", theme_id[F.col("prediction")])
+    themed = materialize(themed.select(*worded.columns, "theme_id"))
+    named = themed.join(F.broadcast(_names(themed, weights)), "theme_id")
+    return named.select(*plain.columns).unionByName(plain)
 
 
-def news_theme_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per ticker and theme: its articles, their share of the ticker's themed coverage, and rank."""
+def news_theme_discovery(spark: SparkSession, data_dir: str, themes: int = THEMES) -> DataFrame:
+    """Per ticker and theme: its articles, their share of the ticker's whole coverage, and rank."""
     articles = news.current_articles(news.read_news(spark, data_dir), "title", "summary")
     coverage = Window.partitionBy("ticker")
-    largest_first = coverage.orderBy(F.desc("articles"), "theme_id")
+    largest_first = coverage.orderBy(F.desc("articles"), F.asc_nulls_last("theme_id"))
     return (
-        assign_themes(articles)
-        .dropna(subset="theme_id")
+        assign_themes(articles, themes)
         .withColumn("ticker", F.explode("tickers"))
         .groupBy("ticker", "theme_id", "theme")
         .agg(F.count("*").alias("articles"))

@@ -1,7 +1,7 @@
 """The models: held-out quality, no looking ahead, and sane answers on hopeless input."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import date, timedelta
 from decimal import Decimal
 
@@ -16,7 +16,7 @@ from stockflow.models.bad_ticks import bad_tick_detector, score_ticks
 from stockflow.models.direction import backtest_direction, next_day_direction_model
 from stockflow.models.headlines import backtest_headlines, headline_sentiment_model
 from stockflow.models.peers import cluster_tickers, ticker_behavior_clusters
-from stockflow.models.themes import news_theme_discovery
+from stockflow.models.themes import NO_THEME, news_theme_discovery
 from stockflow.models.volume import backtest_volume, volume_forecast_model
 from stockflow.sources.tables import read_table
 from tests.awkward import awkward_tables
@@ -109,6 +109,21 @@ def test_headlines_are_labelled_from_earlier_articles_and_whole_summaries(spark,
     assert rows_of(found, "url", "predicted") == expected
 
 
+def test_a_rare_cue_is_learnt_from_a_vocabulary_of_any_size(spark):
+    labels = F.lit(list(LABELS))[F.col("id") % 5]
+    first = F.floor(F.col("id") / 5) * 100_000
+    filler = F.array_join(F.sequence(first, first + 99_999), " ")
+    articles = spark.range(20).select(
+        F.col("id").cast("string").alias("url"),
+        F.concat(F.lit("cue"), F.col("id") % 5).alias("title"),
+        F.when(F.col("id") < 15, filler).alias("summary"),
+        labels.alias("overall_sentiment_label"),
+        F.date_add(F.lit(CUTOFF), F.col("id").cast("int") - 15).alias("published_at"),
+    )
+    backtest = backtest_headlines(articles, CUTOFF)
+    assert (backtest.model.count(), backtest.metrics) == (300_005, {"accuracy": 1})
+
+
 def test_direction_beats_chance(spark, sample_dir):
     tone = daily_tone(read_table(spark, sample_dir(0.1), "news_sentiment"))
     backtest = backtest_direction(history.daily_closes(spark, sample_dir(0.1)), tone, CUTOFF)
@@ -185,6 +200,18 @@ def test_a_spike_is_suspect_but_a_lasting_move_is_not(spark, tmp_path):
     assert set(rows_of(suspects, "bar_time", "reason")) == expected
 
 
+def test_one_bar_more_barely_changes_a_score(spark, tmp_path):
+    def bars(ticker, count, wiggle):
+        flat, highs = Decimal(100), [Decimal(101 if n == 9 else 100 + wiggle) for n in range(count)]
+        prices = enumerate((flat, high, flat, flat) for high in highs)
+        return [(ticker, at(MONDAY, n), *four, 1, at(MONDAY)) for n, four in prices]
+
+    stored = bars("A", 29, 1 / 16) + bars("B", 30, 1 / 16) + bars("WILD", 99, 2)
+    scored = bad_tick_detector(spark, land_all(tmp_path, minute_bars=stored))
+    worst = dict(scored.groupBy("ticker").max("score").collect())
+    assert worst["A"] == pytest.approx(worst["B"], rel=0.05)
+
+
 def test_planted_bad_ticks_are_found_with_few_false_alarms(spark, sample_dir):
     # One bar in two hundred is corrupted for the test: its high and close are a fifth too high.
     planted = F.xxhash64("ticker", "bar_time") % 200 == 0
@@ -196,19 +223,36 @@ def test_planted_bad_ticks_are_found_with_few_false_alarms(spark, sample_dir):
     assert flagged[True] >= 0.95 and flagged[False] <= 0.005
 
 
-def test_planted_themes_are_told_apart(spark, tmp_path):
-    rng = random.Random(4)
-    responses = []
+def themes_of(spark, folder, texts):
+    responses = [
+        (n, ticker, at(MONDAY), 200, news_payload(article(f"u{n}", ticker, title=title)))
+        for n, (ticker, title) in enumerate(texts)
+    ]
+    return news_theme_discovery(spark, land_all(folder, news_responses=responses)).collect()
+
+
+@pytest.mark.parametrize("planted", [range(2), range(4), range(10), [0, 0, 0, 1, 2]])
+def test_planted_themes_are_told_apart(spark, tmp_path, planted):
+    rng, texts = random.Random(4), []
     for n in range(400):
-        theme, ticker = n % 10, f"T{n % 10}{rng.randrange(3)}"
-        title = " ".join(["company", ticker, *(f"{letter}word{theme}" for letter in "abc")])
-        summary = " ".join(f"noise{rng.randrange(200)}" for _ in range(3))
-        payload = news_payload(article(f"u{n}", ticker, title=title, summary=summary))
-        responses.append((n, ticker, at(MONDAY), 200, payload))
-    found = news_theme_discovery(spark, land_all(tmp_path, news_responses=responses)).collect()
+        theme = planted[n % len(planted)]
+        ticker = f"T{theme}{rng.randrange(3)}"
+        noise = (f"noise{rng.randrange(200)}" for _ in range(3))
+        words = ["company", ticker, *(f"{letter}word{theme}" for letter in "abc"), *noise]
+        texts.append((ticker, " ".join(words)))
 
     on_topic = defaultdict(float)
-    for row in found:
+    for row in themes_of(spark, tmp_path, texts):
         if set(row.theme.split()) >= {f"{letter}word{row.ticker[1]}" for letter in "abc"}:
             on_topic[row.ticker] += row.share
-    assert sum(share >= 0.9 for share in on_topic.values()) >= 27
+    assert sum(share >= 0.9 for share in on_topic.values()) == 3 * len(set(planted))
+
+
+@pytest.mark.parametrize("articles", [10, 450])
+def test_every_article_of_every_ticker_is_accounted_for(spark, tmp_path, articles):
+    titles = [" ".join(f"w{n // 3}x{i}" for i in range(40)) for n in range(articles)]
+    texts = [(f"T{n % 150}", title) for n, title in enumerate(titles)]
+    covered = Counter()
+    for row in themes_of(spark, tmp_path, [*texts, ("MUTE", "and the")]):
+        covered[row.ticker, row.theme == NO_THEME] += row.articles
+    assert covered == Counter([("MUTE", True), *((ticker, False) for ticker, _ in texts)])
