@@ -1,6 +1,6 @@
 """Stock splits, which the provider's prices show as huge overnight moves."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockflow.feeds import history
@@ -9,29 +9,52 @@ from stockflow.feeds import history
 _OVERNIGHT_TOLERANCE = 0.05
 _TWO_DAY_TOLERANCE = 0.25
 
+# The usual volume before and after a step is the geometric mean of this many sessions each.
+_VOLUME_SESSIONS = 10
 
-def adjust_for_splits(bars: DataFrame) -> DataFrame:
-    """Each daily bar with a usable open and close, restated in the ticker's latest shares.
 
-    ``split_ratio`` is the number of new shares per old one on the first day of an n-for-1 or
-    1-for-n split. Opens and closes must both take the step, so one bad close is no split.
+def _nearest_ratio(step: Column) -> Column:
+    """The closest of 5-for-4, 4-for-3, 3-for-2, 5-for-2, n-for-1 and their reverses."""
+    size = F.greatest(step, 1 / step)
+    ratios = [F.lit(5 / 4), F.lit(4 / 3), F.lit(3 / 2), F.lit(5 / 2), F.round(size)]
+    nearest = F.least(*(F.struct(F.abs(size / r - 1).alias("off"), r.alias("r")) for r in ratios))
+    return F.when(step >= 1, nearest["r"]).otherwise(1 / nearest["r"])
+
+
+def adjust_for_splits(bars: DataFrame, confirm_by_volume: bool = True) -> DataFrame:
+    """Each daily bar with a usable close, restated in the ticker's latest shares.
+
+    ``price_step`` is the number of new shares per old one on a day whose prices step like a split.
+    Opens and closes must both take the step, so one bad close is none. It counts as ``split_ratio``
+    if the usual volume goes at least half of the opposite way, as it doesn't after a crash. Turn
+    ``confirm_by_volume`` off for a provider that adjusts volumes but not prices.
     """
     days = history.ticker_days()
-    opening, close = F.col("open_price").cast("double"), F.col("close_price").cast("double")
-    overnight, two_days = F.col("overnight"), F.col("two_days")
-    ratio = F.when(overnight >= 1, F.rint(overnight)).otherwise(1 / F.rint(1 / overnight))
-    is_split = (
+    close = F.col("close_price").cast("double")
+    opening = F.when(F.col("open_price") > 0, F.col("open_price").cast("double"))
+    # Where an open is unusable, the close of the neighbouring session is the second witness.
+    before = F.coalesce(F.lag(opening).over(days), F.lag(close, 2).over(days))
+    after = F.coalesce(opening, F.lead(close).over(days))
+    overnight, ratio = F.col("overnight"), F.col("ratio")
+    is_step = (
         (ratio != 1)
         & (F.abs(overnight / ratio - 1) <= _OVERNIGHT_TOLERANCE)
-        & (F.abs(two_days / ratio - 1) <= _TWO_DAY_TOLERANCE)
+        & (F.abs(F.col("two_days") / ratio - 1) <= _TWO_DAY_TOLERANCE)
+    )
+    usual = F.avg(F.when(F.col("volume") > 0, F.log("volume")))
+    volume_step = usual.over(days.rowsBetween(0, _VOLUME_SESSIONS - 1)) - usual.over(
+        days.rowsBetween(-_VOLUME_SESSIONS, -1)
     )
+    confirmed = F.lit(not confirm_by_volume) | (F.col("volume_step") / F.log("price_step") >= 0.5)
     newest_first = Window.partitionBy("ticker").orderBy(F.desc("bar_date"))
     later_days = newest_first.rowsBetween(Window.unboundedPreceding, -1)
     return (
-        bars.where(history.positive("open_price", "close_price"))
-        .withColumn("overnight", F.lag(close).over(days) / opening)
-        .withColumn("two_days", F.lag(opening).over(days) / close)
-        .withColumn("split_ratio", F.when(is_split, ratio))
+        bars.where(history.positive("close_price"))
+        .withColumn("overnight", F.lag(close).over(days) / after)
+        .withColumns({"two_days": before / close, "volume_step": volume_step})
+        .withColumn("ratio", _nearest_ratio(overnight))
+        .withColumn("price_step", F.when(is_step, ratio))
+        .withColumn("split_ratio", F.when(confirmed, F.col("price_step")))
         .withColumn("shares", F.coalesce(F.product("split_ratio").over(later_days), F.lit(1.0)))
         .select(
             "ticker",
@@ -40,6 +63,7 @@ def adjust_for_splits(bars: DataFrame) -> DataFrame:
             "split_ratio",
             (close / F.col("shares")).alias("adjusted_close"),
             (F.col("volume") * F.col("shares")).alias("adjusted_volume"),
+            "price_step",
         )
     )
 

@@ -1,22 +1,50 @@
-"""Telling stock splits from crashes and bad closes."""
+"""Telling stock splits from crashes and bad closes. All prices here are made up."""
 
 from datetime import timedelta
 from decimal import Decimal
 
 import pytest
 
-from stockflow.plans.market.splits import split_adjusted_closes
+from stockflow.feeds import history
+from stockflow.plans.market.splits import adjust_for_splits, split_adjusted_closes
+from tests.comparison import assert_as_defined
 from tests.tables import MONDAY, at, land_all
 
+# For each ticker: its sessions as open, close and volume, and their closes in the latest shares.
+CASES = {
+    "THREE_FOR_ONE": ([(90, 90, 100), (30, 30, 300), (30, 31, 300)], [30, 30, 31]),
+    "THREE_FOR_TWO": ([(90, 90, 100), (60, 60, 150)], [60, 60]),
+    "ONE_FOR_TEN": ([(12, 12, 1000), (120, 120, 100)], [120, 120]),
+    "TWICE": ([(80, 80, 100), (40, 40, 200), (10, 10, 800)], [10, 10, 10]),
+    "CRASH": ([(100, 100, 100), (51, 51, 100)], [100, 51]),
+    "BAD_CLOSE": ([(30, 30, 100), (30, 300, 100), (30, 30, 1000)], [30, 300, 30]),
+    "BAD_OPENS": ([(8, 8, 10), (0, 8, 10), (None, 4, 20), (4, 4, 20), (4, None, 20)], [4] * 4),
+}
+
+
+@pytest.fixture
+def data_dir(tmp_path):
+    def price(value):
+        return None if value is None else Decimal(value)
 
-def test_splits_are_taken_out_but_bad_closes_and_crashes_stay(spark, tmp_path):
-    # Made up for the test: a 3-for-1 split, a close ten times too high, a crash, a 1-for-10 split.
-    sessions = [(90, 90), (30, 30), (30, 300), (30, 30), (12, 12), (120, 120)]
     bars = [
-        ("A", MONDAY + timedelta(n), Decimal(opening), None, None, Decimal(close), 100, at(MONDAY))
-        for n, (opening, close) in enumerate(sessions)
+        (ticker, MONDAY + timedelta(n), price(first), None, None, price(last), volume, at(MONDAY))
+        for ticker, (sessions, _) in CASES.items()
+        for n, (first, last, volume) in enumerate(sessions)
     ]
-    rows = sorted(split_adjusted_closes(spark, land_all(tmp_path, daily_bars=bars)).collect())
-    assert [row.split_ratio for row in rows] == [None, 3, None, None, None, 0.1]
-    assert [row.adjusted_close for row in rows] == pytest.approx([300, 300, 3_000, 300, 120, 120])
-    assert [row.adjusted_volume for row in rows] == pytest.approx([30, 10, 10, 10, 10, 100])
+    return land_all(tmp_path, daily_bars=bars)
+
+
+def test_splits_are_taken_out_but_bad_closes_and_crashes_stay(spark, data_dir):
+    adjusted = split_adjusted_closes(spark, data_dir)
+    rows = sorted(adjusted.collect())
+    for ticker, (_, closes) in CASES.items():
+        assert [row.adjusted_close for row in rows if row.ticker == ticker] == pytest.approx(closes)
+    assert [row.adjusted_volume for row in rows if row.ticker == "TWICE"] == [800] * 3
+    assert [row[3::3] for row in rows if row.ticker == "CRASH"] == [(None, None), (None, 2)]
+    assert_as_defined(adjusted, "split_adjusted_closes", data_dir)
+
+
+def test_without_confirmation_every_price_step_is_a_split(spark, data_dir):
+    rows = adjust_for_splits(history.daily_bars(spark, data_dir), confirm_by_volume=False).collect()
+    assert all(row.split_ratio == row.price_step for row in rows)
