@@ -7,6 +7,7 @@ import urllib.request
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from http.client import HTTPException
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,7 +19,8 @@ from stockflow.operators.latest import first_per_key
 from stockflow.operators.skew import distribute
 
 # Takes a request's columns and the attempt number, from 1; gives the status and the body.
-# It raises an OSError, such as ConnectionError or TimeoutError, if nobody answers.
+# It raises an OSError, such as ConnectionError or TimeoutError, if nobody answers, and an
+# HTTPException if the answer breaks off.
 Source = Callable[[dict, int], tuple[int, str | None]]
 
 _OUTCOME = (
@@ -61,7 +63,7 @@ def fetch_all(requests: DataFrame, keys: Sequence[str], provider: Provider) -> D
             outcome = "ok" if status < 400 else "bad_status"
             result = {"outcome": outcome, "http_status": status, "body": body, "error": None}
         except Exception as error:
-            outcome = "exhausted" if isinstance(error, OSError) else "error"
+            outcome = "exhausted" if isinstance(error, (OSError, HTTPException)) else "error"
             result = {"outcome": outcome, "http_status": None, "body": None, "error": repr(error)}
         now = datetime.now(timezone.utc).replace(tzinfo=None)
         return {**request, **result, "attempts": number, "fetched_at": now}

@@ -4,6 +4,7 @@ import io
 import time
 import urllib.error
 from functools import partial
+from http.client import IncompleteRead
 
 import pytest
 
@@ -26,9 +27,11 @@ def test_only_connection_errors_are_retried_and_no_key_is_lost(spark):
         key = request["key"]
         if key == "down" or (key == "flaky" and attempt < 3):
             raise TimeoutError(key)
+        if key == "cut":
+            raise IncompleteRead(b"half a body")
         return {"sound": (304, ""), "flaky": (200, "data"), "refused": (429, "later")}[key]
 
-    keys = ["sound", "flaky", "refused", "down", "bug"]
+    keys = ["sound", "flaky", "refused", "down", "cut", "bug"]
     requests = spark.createDataFrame([(key,) for key in keys], ["key"])
     provider = Provider(source, max_attempts=3, wait_seconds=0.5, connections=1)
     outcomes = fetch_all(requests, ["key"], provider)
@@ -38,6 +41,7 @@ def test_only_connection_errors_are_retried_and_no_key_is_lost(spark):
         ("flaky", 3, 200, "ok", "data"),
         ("refused", 1, 429, "bad_status", "later"),
         ("down", 3, None, "exhausted", None),
+        ("cut", 3, None, "exhausted", None),
         ("bug", 1, None, "error", None),
     }
     assert time.monotonic() - started >= 1
