@@ -5,19 +5,19 @@ a stored frame. Listing the pairs of a narrow group costs at most ``wide`` rows
 groups are handled by exact methods that avoid listing theirs.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.operators.latest import first_per_key
 from stockflow.operators.skew import hot_keys, salted_join
-from stockflow.workspace import materialize
+from stockflow.workspace import materialize, materialize_all
 
 WIDE_GROUP = 64
 
 # One task pairs this many members of a group with the others.
 _MEMBERS_PER_TASK = 256
 
-# How many of an item's widest groups are counted as one set, without listing its partners in them.
+# An item's circle holds this many of its widest groups, in which its partners are never listed.
 _WIDEST = 8
 
 
@@ -27,7 +27,8 @@ def wide_groups(members: DataFrame, wide: int) -> DataFrame:
 
 
 def _widest_memberships(members: DataFrame, groups: DataFrame, per_item: int) -> DataFrame:
-    sized = members.join(groups, "group")
+    hot = hot_keys(groups, ["group"], counted_in="size")
+    sized = salted_join(members, groups, ["group"], hot=hot)
     ranked = first_per_key(sized, ["item"], per_item, F.desc("size"), "group")
     return materialize(ranked.select("group", "item"))
 
@@ -59,38 +60,78 @@ def shared_groups(members: DataFrame, at_least: int = 1, wide: int = WIDE_GROUP)
     candidates = materialize(_count_pairs(members.join(aside, ["group", "item"], "left_anti")))
 
     def set_aside_by(owner: str, partner: str) -> DataFrame:
-        offered = candidates.join(aside.withColumnRenamed("item", owner), owner)
+        offered = salted_join(candidates, aside.withColumnRenamed("item", owner), [owner])
         present = members.withColumnRenamed("item", partner)
-        return offered.join(present, ["group", partner], "left_semi")
+        return salted_join(materialize(offered), present, ["group", partner], "left_semi")
 
     missed = set_aside_by("a", "b").unionByName(set_aside_by("b", "a")).distinct()
     counts = candidates.unionByName(missed.select("a", "b", F.lit(1).alias("shared")))
     return counts.groupBy("a", "b").agg(F.sum("shared").alias("shared")).where(enough)
 
 
+def _circles(members: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each item's ``circle``, the sorted list of its widest groups, and the other memberships."""
+    widest = _widest_memberships(members, materialize(groups), _WIDEST)
+    circles = widest.groupBy("item").agg(F.sort_array(F.collect_list("group")).alias("circle"))
+    return materialize_all(circles, members.join(widest, ["group", "item"], "left_anti"))
+
+
+def _subsets(circle: str) -> Column:
+    """Every non-empty subset of a circle."""
+
+    def chosen_by(mask: Column) -> Column:
+        return F.filter(circle, lambda _, i: F.getbit(mask, i) == 1)
+
+    return F.transform(F.sequence(F.lit(1), F.pow(2, F.size(circle)).cast("int") - 1), chosen_by)
+
+
+def spanning_links(members: DataFrame, at_least: int, wide: int = WIDE_GROUP) -> DataFrame:
+    """Links ``a``, ``b`` that connect the same items as the pairs of :func:`shared_groups` do.
+
+    Items whose circles have the same ``at_least`` groups in them are linked to one of their number.
+    Only pairs that meet outside a circle are listed.
+    """
+    groups = wide_groups(members, wide)
+    if groups.isEmpty():
+        return _count_pairs(members).where(F.col("shared") >= at_least).select("a", "b")
+
+    circles, others = _circles(members, groups)
+    enough = F.filter(_subsets("circle"), lambda subset: F.size(subset) == at_least)
+    holders = materialize(circles.select(F.col("item").alias("a"), F.explode(enough).alias("set")))
+    stars = salted_join(holders, holders.groupBy("set").agg(F.min("a").alias("b")), ["set"])
+
+    met = materialize(_partners(others, members).where("a != b").groupBy("a", "b").count())
+    in_circle = circles.select(F.col("item").alias("a"), F.explode("circle").alias("group"))
+    offered = materialize(salted_join(met, in_circle, ["a"]))
+    partners = members.withColumnRenamed("item", "b")
+    present = salted_join(offered, partners, ["group", "b"], "left_semi")
+    counts = met.union(present.select("a", "b", F.lit(1))).groupBy("a", "b")
+    listed = counts.agg(F.sum("count").alias("shared")).where(F.col("shared") >= at_least)
+    return stars.select("a", "b").union(listed.select("a", "b"))
+
+
 def partner_counts(members: DataFrame, wide: int = WIDE_GROUP) -> DataFrame:
     """For each ``item``, the number of other items that share a group with it, as ``partners``.
 
-    Items with the same widest groups form a circle, whose reach is counted once for all of them.
-    Only partners met elsewhere are listed per item.
+    The items whose circles overlap an item's own are counted by inclusion and exclusion over the
+    subsets of its circle. Only partners met elsewhere are listed.
     """
     groups = wide_groups(members, wide)
     if groups.isEmpty():
         met = _partners(members, members).distinct()
         return met.groupBy(F.col("a").alias("item")).agg((F.count("*") - 1).alias("partners"))
 
-    widest = _widest_memberships(members, materialize(groups), _WIDEST)
-    circle = F.sort_array(F.collect_list("group")).alias("circle")
-    circles = materialize(widest.groupBy(F.col("item").alias("a")).agg(circle))
-    circle_groups = circles.select(F.explode("circle"), "circle").toDF("group", "item")
-    reach = materialize(_partners(circle_groups.distinct(), members).distinct().toDF("circle", "b"))
-
-    inside = circles.join(materialize(reach.groupBy("circle").count()), "circle")
-    outside = (
-        _partners(members.join(widest, ["group", "item"], "left_anti"), members)
-        .distinct()
-        .join(circles, "a", "left")
-        .join(reach, ["circle", "b"], "left_anti")
-    )
-    counts = inside.select("a", "count").unionByName(outside.groupBy("a").count())
-    return counts.groupBy(F.col("a").alias("item")).agg((F.sum("count") - 1).alias("partners"))
+    circles, others = _circles(members, groups)
+    kinds = circles.groupBy("circle").count().withColumn("set", F.explode(_subsets("circle")))
+    kinds, sign = materialize(kinds), F.size("set") % 2 * 2 - 1
+    terms = kinds.groupBy("set").agg(F.sum(sign * F.col("count")).alias("term"))
+    reach = salted_join(kinds, terms, ["set"]).groupBy("circle").agg(F.sum("term").alias("count"))
+    inside = salted_join(circles, reach, ["circle"]).select("item", "count")
+
+    met = _partners(others, members)
+    met = met.union(met.select("b", "a")).distinct()
+    for end in "ab":
+        met = salted_join(materialize(met), circles.toDF(end, f"circle_{end}"), [end], "left")
+    outside = met.where(~F.arrays_overlap("circle_a", "circle_b").eqNullSafe(True))
+    counts = inside.union(outside.groupBy("a").count())
+    return counts.groupBy("item").agg((F.sum("count") - 1).alias("partners"))

@@ -55,7 +55,6 @@ def connected_components(links: DataFrame, links_per_lot: int = ROWS_PER_TASK) -
     lie, and a node seen by several tasks picks one of their merges by a new hash. The graph
     shrinks by a constant factor or more, so even a long chain takes logarithmically many steps
     (randomised contraction; Bögeholz, Brand and Todor, 2020) until one lot holds what is left.
-    Both sides of each join are stored tables, so adaptive execution can split a hub's partition.
     """
     merges = []
     links = materialize(links.select("a", "b"))
@@ -64,15 +63,16 @@ def connected_components(links: DataFrame, links_per_lot: int = ROWS_PER_TASK) -
         choice = F.min_by("component", F.xxhash64("component", F.lit(len(merges))))
         merged = materialize(options.groupBy("node").agg(choice.alias("component")))
         merges.append(merged)
+        hubs = {end: hot_keys(links, [end]) for end in "ab"}
         for end in "ab":
-            links = links.join(merged.toDF(end, f"merged_{end}"), end)
+            links = salted_join(links, merged.toDF(end, f"merged_{end}"), [end], hot=hubs[end])
         ends = ("merged_a", "merged_b")
         contracted = links.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
         links = materialize(contracted.where(F.col("a") != F.col("b")).distinct())
 
     components = materialize(_local_components(links.coalesce(1), len(merges), links_per_lot))
     for merged in reversed(merges):
-        followed = merged.join(components.toDF("component", "later"), "component", "left")
+        followed = salted_join(merged, components.toDF("component", "later"), ["component"], "left")
         components = followed.select("node", F.coalesce("later", "component").alias("component"))
         components = materialize(components)
     return components
@@ -121,13 +121,13 @@ def pagerank(
     narrow, pooled = sized.where(size <= wide), sized.where(size > wide)
 
     links = shared_groups(narrow.select("group", item.alias("item")))
-    outgoing = (
+    weighted = materialize(
         _both_ways(links, F.col("shared").alias("weight"))
         .unionByName(edges(pooled, item, pool, 1.0))
         .unionByName(edges(pooled, item, item, -1.0))
-        .join(nodes, "node")
-        .select("node", "target", (F.col("weight") / F.col("strength")).alias("weight"))
     )
+    share = (F.col("weight") / F.col("strength")).alias("weight")
+    outgoing = salted_join(weighted, nodes, ["node"]).select("node", "target", share)
     steps = [_flow_along(outgoing, edges_per_task)]
     if not pooled.isEmpty():
         kept = edges(nodes, F.col("node"), F.col("node"), 1.0)

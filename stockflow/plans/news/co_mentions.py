@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.feeds import news
-from stockflow.operators.cooccurrence import partner_counts, shared_groups
+from stockflow.operators.cooccurrence import partner_counts, shared_groups, spanning_links
 from stockflow.operators.graph import connected_components, pagerank
-from stockflow.operators.skew import salted_join
+from stockflow.operators.skew import hot_keys, salted_join
 from stockflow.workspace import concurrently, materialize
 
 
@@ -21,9 +21,12 @@ def co_mention_pairs(spark: SparkSession, data_dir: str, min_articles: int = 2)
     mentions = _mentions(spark, data_dir)
     articles = mentions.select("group").distinct().count()
     coverage = materialize(mentions.groupBy("item").count())
-    pairs = shared_groups(mentions, min_articles).toDF("ticker_a", "ticker_b", "together")
+    found = shared_groups(mentions, min_articles).toDF("ticker_a", "ticker_b", "together")
+    pairs = found = materialize(found)
     for side in "ab":
-        pairs = pairs.join(coverage.toDF(f"ticker_{side}", f"articles_{side}"), f"ticker_{side}")
+        ticker = f"ticker_{side}"
+        covered = coverage.toDF(ticker, f"articles_{side}")
+        pairs = salted_join(pairs, covered, [ticker], hot=hot_keys(found, [ticker]))
     together, first, second = F.col("together"), F.col("articles_a"), F.col("articles_b")
     return pairs.select(
         "ticker_a",
@@ -48,7 +51,7 @@ def co_mention_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def co_mention_groups(spark: SparkSession, data_dir: str, min_articles: int = 3) -> DataFrame:
     """Groups of tickers tied by chains of repeated joint coverage, named by the smallest."""
     mentions = _mentions(spark, data_dir)
-    components = connected_components(shared_groups(mentions, min_articles))
+    components = connected_components(spanning_links(mentions, min_articles))
     groups = components.groupBy("component").agg(
         F.min("node").alias("name"), F.count("*").alias("size")
     )

@@ -11,7 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockflow.functions.clock import MINUTE
-from stockflow.operators.cooccurrence import partner_counts, shared_groups
+from stockflow.operators import cooccurrence
+from stockflow.operators.cooccurrence import partner_counts, shared_groups, spanning_links
 from stockflow.operators.graph import connected_components, pagerank
 from stockflow.operators.latest import first_copies
 from stockflow.operators.median import calendar_medians
@@ -152,8 +153,39 @@ def test_a_lone_huge_group_is_never_paired_out(spark):
     assert rows_of(partner_counts(members).groupBy("partners").count()) == {(199_999, 200_000): 1}
 
 
-@pytest.mark.parametrize("wide", [4, 64])
-def test_partners_are_counted_exactly(spark, groups, wide):
+def connected(links):
+    groups = []
+    for link in map(set, links):
+        touched = [group for group in groups if group & link]
+        groups = [group for group in groups if not group & link] + [link.union(*touched)]
+    return sorted(map(sorted, groups))
+
+
+@pytest.mark.parametrize(("at_least", "wide", "widest"), [(3, 64, 8), (3, 4, 8), (2, 4, 2)])
+def test_spanning_links_connect_the_same_items(spark, groups, monkeypatch, at_least, wide, widest):
+    monkeypatch.setattr(cooccurrence, "_WIDEST", widest)
+    pairs = {pair for pair, n in weights(groups).items() if n >= at_least}
+    found = spanning_links(memberships(spark, groups), at_least, wide).where("a != b").collect()
+    assert {tuple(sorted(link)) for link in found} <= pairs
+    assert connected(found) == connected(pairs)
+
+
+def test_huge_overlapping_groups_are_never_paired_out(spark):
+    shared = spark.range(60_000).selectExpr("string(id % 3) AS group", "string(id DIV 3) AS item")
+    links = spanning_links(shared, at_least=3)
+    assert rows_of(links.groupBy("b").count()) == {("0", 20_000): 1}
+
+    # Item n is in the groups of its bits, so its partners are all items that share a bit with it.
+    bits = "explode(filter(sequence(0, 7), bit -> getbit(id, bit) = 1)) AS group"
+    uneven = spark.range(256 * 80).selectExpr(bits, "id AS item")
+    found = dict(partner_counts(uneven).collect())
+    strangers = {n: 80 * 2 ** (8 - (n % 256).bit_count()) for n in range(256 * 80) if n % 256}
+    assert found == {n: 256 * 80 - others - 1 for n, others in strangers.items()}
+
+
+@pytest.mark.parametrize(("wide", "widest"), [(4, 2), (4, 8), (64, 8)])
+def test_partners_are_counted_exactly(spark, groups, monkeypatch, wide, widest):
+    monkeypatch.setattr(cooccurrence, "_WIDEST", widest)
     expected = {"loner": 0, **Counter(item for pair in weights(groups) for item in pair)}
     assert dict(partner_counts(memberships(spark, groups), wide).collect()) == expected
 
