@@ -34,10 +34,14 @@ def request_failure() -> Column:
     return F.when(F.col("http_status").isNull(), "no_answer").when(~no_error_status(), "bad_status")
 
 
+def successful(responses: DataFrame, table: str) -> DataFrame:
+    """The responses that succeeded by their table's own rule, spread out for parsing."""
+    return use_all_cores(responses.where(SUCCESS_RULES[table]()), "fetch_id")
+
+
 def read_successful(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """The responses of a table that succeeded by its own rule, spread out for parsing."""
-    responses = read_table(spark, data_dir, table).where(SUCCESS_RULES[table]())
-    return use_all_cores(responses, "fetch_id")
+    """The :func:`successful` responses of a landed table."""
+    return successful(read_table(spark, data_dir, table), table)
 
 
 def latest_responses(responses: DataFrame, request: Sequence[str]) -> DataFrame:

@@ -17,32 +17,39 @@ _BAR = ("ticker", "bar_date")
 
 
 def daily_table(spark: SparkSession, path: str) -> VersionedTable:
-    """The daily history. Each write is labelled with the run date that it applied."""
-    schema = f"ticker string, bar_date date, {BAR_FIELDS}, changed_on date"
-    return VersionedTable(spark, path, schema, _BAR)
+    """The daily history, in one folder per ``month``. A write is labelled with its run date."""
+    schema = f"ticker string, bar_date date, {BAR_FIELDS}, changed_on date, month date"
+    return VersionedTable(spark, path, schema, ["month", *_BAR], "month")
+
+
+def _with_month(bars: DataFrame) -> DataFrame:
+    return bars.withColumn("month", F.trunc("bar_date", "month"))
 
 
 def merge_downloads(table: VersionedTable, responses: DataFrame) -> list[date]:
     """Apply the run dates after the last applied one, in order, and return them.
 
-    What every pending date changes is worked out in one pass over the history. Each date is
-    then committed on its own, so a stopped merge resumes with the first date that is missing.
+    What every pending date changes is worked out at once, reading only the stored bars that
+    are offered again. Each date is then committed on its own, so a stopped merge resumes with the
+    first date that is missing.
     """
     responses = responses.where(no_error_status())
     if last_applied := table.label():
         responses = responses.where(F.col("run_date") > parse_date(last_applied))
     pending = distinct_dates(responses, "run_date")
     if pending:
-        changes = materialize(_changes(table.read(), on_dates(responses, pending)), "changed_on")
+        changes = materialize(_changes(table, on_dates(responses, pending)), "changed_on")
         for run_date in pending:
             table.upsert(changes.where(F.col("changed_on") == run_date), label=str(run_date))
     return pending
 
 
-def _changes(stored: DataFrame, responses: DataFrame) -> DataFrame:
+def _changes(table: VersionedTable, responses: DataFrame) -> DataFrame:
     """The downloaded bars that are new or differ from their version of the run date before."""
     downloads = latest_responses(responses, ["run_date", "ticker"])
     offered = downloaded_bars(downloads.selectExpr("ticker", "run_date AS changed_on", "body"))
+    offered = materialize(_with_month(offered))
+    stored = table.look_up(offered.select(*table.keys))
     # The stored version sorts first, as it was changed before every pending date, or never.
     versions = Window.partitionBy(*_BAR).orderBy(F.asc_nulls_first("changed_on"), "line_no")
     repeats_in_body = F.lag("changed_on").over(versions) == F.col("changed_on")
@@ -62,9 +69,9 @@ def upsert_daily_bars(spark: SparkSession, data_dir: str, path: str) -> DataFram
     table = daily_table(spark, path)
     if not table.exists():
         never = F.lit(None).cast("date")
-        table.replace(daily_bars(spark, data_dir).withColumn("changed_on", never))
+        table.replace(_with_month(daily_bars(spark, data_dir)).withColumn("changed_on", never))
     merge_downloads(table, read_table(spark, data_dir, "daily_responses"))
-    return table.read()
+    return table.read().drop("month")
 
 
 def daily_bars_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

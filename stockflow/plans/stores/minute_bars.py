@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from stockflow.feeds.bars import latest_polled_bars
 from stockflow.feeds.history import current_bars, with_bar_date
-from stockflow.feeds.responses import read_successful
+from stockflow.feeds.responses import successful
 from stockflow.schemas import TABLES
+from stockflow.sinks.streams import for_new_input
 from stockflow.sinks.table import VersionedTable, newer_wins, publish
-from stockflow.sources.tables import read_table
+from stockflow.sources.tables import read_table, stream_table
 from stockflow.workspace import scratch_dir
 
 
@@ -47,13 +48,20 @@ def merge_polls(table: VersionedTable, responses: DataFrame) -> None:
 
 
 def upsert_minute_bars(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
-    """Merge the landed polls into the table at ``path``, which starts from the minute store."""
+    """Merge the landed polls into the table at ``path``, which starts from the minute store.
+
+    A checkpoint beside the table remembers which landed files are in it; those aren't read again.
+    """
     table = minute_table(spark, path)
     if not table.exists():
         store = read_table(spark, data_dir, "minute_bars")
         bars = current_bars(store, "bar_time", F.max("loaded_at").alias("loaded_at"))
         table.replace(with_bar_date(bars))
-    merge_polls(table, read_successful(spark, data_dir, "intraday_responses"))
+    for_new_input(
+        stream_table(spark, data_dir, "intraday_responses"),
+        lambda new: merge_polls(table, successful(new, "intraday_responses")),
+        f"{path}/_checkpoint",
+    )
     return table.read().drop("bar_date")
 
 

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.feeds import news
+from stockflow.feeds.responses import successful
 from stockflow.schemas import TABLES
+from stockflow.sinks.streams import for_new_input
 from stockflow.sinks.table import VersionedTable
-from stockflow.sources.tables import read_table
+from stockflow.sources.tables import read_table, stream_table
 from stockflow.workspace import materialize, scratch_dir
 
 
@@ -22,18 +24,31 @@ def sentiment_rows(responses: DataFrame) -> DataFrame:
 
 
 def append_responses(store: VersionedTable, responses: DataFrame) -> None:
-    """Append the rows of the responses that aren't in the store yet, so a retry adds nothing."""
-    loaded = materialize(store.read().where("fetch_id IS NOT NULL").select("fetch_id").distinct())
-    store.append(sentiment_rows(responses.join(loaded, "fetch_id", "left_anti")))
+    """Append the rows of the responses that aren't in the store yet, so a retry adds nothing.
+
+    Only the responses' range of ids is sought, so Parquet's statistics skip the older files.
+    """
+    lowest, highest = responses.agg(F.min("fetch_id"), F.max("fetch_id")).first()
+    if lowest is not None:
+        loaded = store.read().select("fetch_id").where(F.col("fetch_id").between(lowest, highest))
+        new = responses.join(materialize(loaded.distinct()), "fetch_id", "left_anti")
+        store.append(sentiment_rows(new))
 
 
 def append_sentiment(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
-    """Add the landed news to the store at ``path``, which starts from the sentiment table."""
+    """Add the landed news to the store at ``path``, which starts from the sentiment table.
+
+    A checkpoint beside the store remembers which landed files are in it; those aren't read again.
+    """
     store = sentiment_store(spark, path)
     if not store.exists():
         earlier = read_table(spark, data_dir, "news_sentiment")
         store.replace(earlier.withColumn("fetch_id", F.lit(None).cast("bigint")))
-    append_responses(store, news.read_news(spark, data_dir))
+    for_new_input(
+        stream_table(spark, data_dir, "news_responses"),
+        lambda new: append_responses(store, successful(new, "news_responses")),
+        f"{path}/_checkpoint",
+    )
     return store.read().drop("fetch_id")
 
 

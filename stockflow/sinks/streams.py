@@ -126,6 +126,12 @@ def write_stream(
     return for_each_batch(df, handle, checkpoint, output_mode, trigger)
 
 
+def for_new_input(df: DataFrame, handle: Callable[[DataFrame], None], checkpoint: str) -> None:
+    """Hand ``handle`` what the stream has gained since the last call with this checkpoint."""
+    once = {"availableNow": True}
+    run_streams(lambda: for_each_batch(df, lambda new, _: handle(new), checkpoint, trigger=once))
+
+
 def run_streams(*starts: Callable[[], StreamingQuery], timeout: float = math.inf) -> None:
     """Start queries and run them together until all end or ``timeout`` seconds pass.
 

@@ -14,7 +14,7 @@ from stockflow.operators.latest import latest_per_key
 from stockflow.sources.tables import distinct_dates, empty
 from stockflow.workspace import cached
 
-# A keyed table is compacted once a read has to combine more versions than this.
+# A table is compacted once a read has to combine more versions than this.
 MAX_VERSIONS = 16
 
 # Takes the stored and the new row of a key, as structs, and gives the row to keep.
@@ -98,10 +98,10 @@ class VersionedTable:
         self._commit(conform(rows, self.schema), [])
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows to a table without keys, leaving its files as they are."""
+        """Add rows to a table without keys. Only small additions are ever rewritten, as one."""
         if self.keys:
             raise ValueError("a table with keys takes upserts, not appends")
-        self._commit(conform(rows, self.schema), self._live_versions())
+        self._add(conform(rows, self.schema))
 
     def upsert(
         self, rows: DataFrame, label: str | None = None, deletes: DataFrame | None = None
@@ -113,9 +113,7 @@ class VersionedTable:
         if deletes is not None:
             deleted = deletes.select(*self.keys, F.lit(True).alias("_deleted"))
             change = change.unionByName(deleted, allowMissingColumns=True)
-        versions = self._commit(change, self._live_versions(), label)
-        if len(versions) > MAX_VERSIONS:
-            self._compact(versions, label)
+        self._add(change, label)
 
     def merge(self, rows: DataFrame, rule: MergeRule) -> None:
         """Insert the new keys of ``rows``, one row each, and settle the others by ``rule``.
@@ -140,6 +138,11 @@ class VersionedTable:
             settled = with_computed(pairs, _kept=kept)
             self.upsert(settled.where(~F.col("_kept").eqNullSafe(stored)).select("_kept.*"))
 
+    def _add(self, change: DataFrame, label: str | None = None) -> None:
+        versions = self._commit(change, self._live_versions(), label)
+        if len(versions) > MAX_VERSIONS:
+            self._compact(versions, label)
+
     def _compact(self, versions: list[str], label: str | None) -> None:
         """Rewrite the newest versions as one, leaving alone older ones that outweigh them.
 
@@ -150,8 +153,7 @@ class VersionedTable:
         while kept < len(versions) - 2 and sizes[kept] > sum(sizes[kept + 1 :]):
             kept += 1
         rows = self._combine(versions[kept:]).drop("version")
-        layout = [self.date_key] if self.date_key else []
-        self._commit(rows.hint("rebalance", *layout), versions[:kept], label)
+        self._commit(rows if self.date_key else rows.hint("rebalance"), versions[:kept], label)
 
     def _commit(
         self, rows: DataFrame | None, on_top_of: list[str], label: str | None = None
@@ -163,6 +165,8 @@ class VersionedTable:
         folder = self._folder(version)
         self._own_versions[version] = filesystem.OwnFolder(self.spark, folder)
         if rows is not None:
+            # Otherwise every task would write a file for every date.
+            rows = rows.hint("rebalance", self.date_key) if self.date_key else rows
             rows.write.parquet(folder, mode="append", partitionBy=self.date_key)
         manifest = {
             "versions": [*on_top_of, version],

@@ -1,15 +1,29 @@
 """The stored tables when a job is stopped, repeated or given more input."""
 
+from datetime import date
+from decimal import Decimal
+
 import pytest
 
+from stockflow.feeds.responses import read_successful
 from stockflow.plans.stores.daily_bars import daily_table, merge_downloads, upsert_daily_bars
-from stockflow.plans.stores.minute_bars import upsert_minute_bars
+from stockflow.plans.stores.minute_bars import merge_polls, minute_table, upsert_minute_bars
 from stockflow.plans.stores.sentiment import append_sentiment, sentiment_store
 from stockflow.sinks.table import VersionedTable
 from stockflow.sources.tables import read_table
 from tests.awkward import RUN_DATES
 from tests.comparison import assert_as_defined
-from tests.tables import MONDAY, article, at, land, land_all, news_payload, rows_of
+from tests.tables import (
+    MONDAY,
+    TUESDAY,
+    article,
+    at,
+    land,
+    land_all,
+    news_payload,
+    price_csv,
+    rows_of,
+)
 
 
 def test_a_stopped_daily_merge_resumes_at_the_next_date(spark, awkward_dir, tmp_path, monkeypatch):
@@ -28,14 +42,43 @@ def test_a_stopped_daily_merge_resumes_at_the_next_date(spark, awkward_dir, tmp_
     responses = read_table(spark, awkward_dir, "daily_responses")
     assert merge_downloads(table, responses) == RUN_DATES[2:]
     assert merge_downloads(table, responses) == []
-    assert_as_defined(table.read(), "daily_bars_upsert", awkward_dir)
+    assert_as_defined(table.read().drop("month"), "daily_bars_upsert", awkward_dir)
 
 
 def test_merging_the_same_polls_again_changes_nothing(spark, awkward_dir, tmp_path):
-    for _ in range(2):
-        bars = upsert_minute_bars(spark, awkward_dir, str(tmp_path))
-    assert_as_defined(bars, "minute_bars_upsert", awkward_dir)
+    upsert_minute_bars(spark, awkward_dir, str(tmp_path))
+    table = minute_table(spark, str(tmp_path))
+    merge_polls(table, read_successful(spark, awkward_dir, "intraday_responses"))
+    assert_as_defined(table.read().drop("bar_date"), "minute_bars_upsert", awkward_dir)
     assert not list(max(tmp_path.iterdir()).rglob("*.parquet"))
+    assert {len(list(day.glob("*.parquet"))) for day in tmp_path.glob("*/bar_date=*")} == {1}
+
+
+def spoil(files):
+    """Corrupt the files on purpose, so that reading any of them again would fail."""
+    assert [file.write_bytes(b"spoilt for the test") for file in files]
+
+
+def test_a_second_run_does_not_read_the_responses_that_it_has_applied(spark, tmp_path):
+    data = tmp_path / "data"
+    land_all(data)
+    for n, day in enumerate((MONDAY, TUESDAY), start=1):
+        land(data, "intraday_responses", [(n, n, 1, day, "A", at(day), 200, price_csv(at(day)))])
+        land(data, "news_responses", [(n, "A", at(day), 200, news_payload(article("u", "A")))])
+        assert upsert_minute_bars(spark, str(data), str(tmp_path / "bars")).count() == n
+        assert append_sentiment(spark, str(data), str(tmp_path / "sentiment")).count() == n
+        spoil(data.glob("*_responses.parquet/*"))
+
+
+def test_a_daily_merge_does_not_read_the_months_that_it_leaves_alone(spark, tmp_path):
+    stored = [("A", day, *[Decimal(1)] * 4, 5, at(MONDAY)) for day in (date(2023, 5, 2), MONDAY)]
+    data_dir, path = land_all(tmp_path / "data", daily_bars=stored), tmp_path / "table"
+    upsert_daily_bars(spark, data_dir, str(path))
+    spoil(path.glob("*/month=2023-05-01/*.parquet"))
+    land(data_dir, "daily_responses", [(1, TUESDAY, "A", at(TUESDAY), 200, price_csv(MONDAY))])
+    upsert_daily_bars(spark, data_dir, str(path))
+    march = daily_table(spark, str(path)).read().where("month = '2024-03-01'")
+    assert rows_of(march, "volume", "changed_on") == {(100, TUESDAY): 1}
 
 
 def test_sentiment_is_appended_once_without_rewriting_the_store(spark, tmp_path):

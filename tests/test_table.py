@@ -81,3 +81,15 @@ def test_upserts_and_deletes_survive_compaction(spark, table, frame, monkeypatch
     assert rows_of(mondays) == {row: 1 for row in expected if row[0] == MONDAY}
     assert history.exists()
     assert len(list(Path(table.path).iterdir())) <= 7
+
+
+def test_small_appends_are_compacted_but_not_a_large_history(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_VERSIONS", 3)
+    table = VersionedTable(spark, str(tmp_path), "id bigint")
+    table.append(spark.range(50_000))
+    history = set(table.read().inputFiles())
+    for _ in range(7):
+        table.append(spark.range(1, numPartitions=1))
+    files = set(table.read().inputFiles())
+    assert table.read().count() == 50_007
+    assert history < files and len(files - history) <= 2
