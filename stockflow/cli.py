@@ -3,10 +3,11 @@
 import argparse
 import logging
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from stockflow.catalog import REPORTS, STORES, STREAMS
 from stockflow.config import OPTIONAL_PARAMS, REQUIRED_PARAMS, StreamConfig
@@ -32,22 +33,31 @@ Arguments = argparse.Namespace
 # The summaries that are printed have a few rows per date.
 _SUMMARY_ROWS = 1_000
 
+_MORNING_FEEDS = {
+    "ranking": "ranking_pages",
+    "daily": "daily_responses",
+    "movers": "movers_responses",
+}
+_LIVE_FEEDS = {"news": "news_responses", "intraday": "intraday_responses"}
+_FEEDS = _MORNING_FEEDS | _LIVE_FEEDS
 
-def _provider(args: Arguments, url: str) -> Provider:
+
+def _providers(args: Arguments) -> dict[str, Provider]:
+    """A provider for each response table whose address is given."""
+    urls = {table: vars(args).get(f"{feed}_url") for feed, table in _FEEDS.items()}
     # Expanding $NAME here keeps an API key out of the process list and the scheduler's logs.
-    source = url_source(os.path.expandvars(url))
-    return Provider(source, args.attempts, args.wait, args.connections)
+    sources = {table: url_source(os.path.expandvars(url)) for table, url in urls.items() if url}
+    policy = (args.attempts, args.wait, args.connections)
+    return {table: Provider(source, *policy) for table, source in sources.items()}
+
+
+def _boards(spark: SparkSession, args: Arguments) -> DataFrame:
+    return spark.createDataFrame([(board,) for board in args.boards], "board_id bigint")
 
 
 def _collect(spark: SparkSession, args: Arguments) -> None:
     """Request a date's ranking pages, daily prices and movers, and land the responses."""
-    providers = {
-        "ranking_pages": _provider(args, args.ranking_url),
-        "daily_responses": _provider(args, args.daily_url),
-        "movers_responses": _provider(args, args.movers_url),
-    }
-    boards = spark.createDataFrame([(board,) for board in args.boards], "board_id bigint")
-    collect_morning(boards, args.run_date, providers, args.data_dir)
+    collect_morning(_boards(spark, args), args.run_date, _providers(args), args.data_dir)
 
 
 def _morning(spark: SparkSession, args: Arguments) -> None:
@@ -87,8 +97,8 @@ def _export(spark: SparkSession, args: Arguments) -> None:
 
 def _poll(spark: SparkSession, args: Arguments) -> None:
     """Keep requesting intraday bars and the news that messages call for, and land them."""
-    config = args.config
-    news, bars = _provider(args, args.news_url), _provider(args, args.intraday_url)
+    config = replace(args.config, run_dates=[args.run_date])
+    news, bars = map(_providers(args).get, _LIVE_FEEDS.values())
     run_streams(
         partial(start_news_requests, spark, config, news),
         partial(start_intraday_requests, spark, config, bars, args.run_date),
@@ -98,12 +108,14 @@ def _poll(spark: SparkSession, args: Arguments) -> None:
 
 def _session(spark: SparkSession, args: Arguments) -> None:
     """Run the news and intraday streams together until the timeout."""
-    run_session(spark, args.config).orderBy("run_date", "feed").show(_SUMMARY_ROWS)
+    ledger = run_session(spark, args.config, _providers(args))
+    ledger.orderBy("run_date", "feed").show(_SUMMARY_ROWS)
 
 
 def _day(spark: SparkSession, args: Arguments) -> None:
     """Run the morning batch, then a session on the lists that it wrote."""
-    stages = run_trading_day(spark, args.config, args.run_dates)
+    boards = _boards(spark, args) if args.ranking_url else None
+    stages = run_trading_day(spark, args.config, args.run_dates, _providers(args), boards)
     stages.orderBy("run_date", "stage").show(_SUMMARY_ROWS)
 
 
@@ -134,11 +146,18 @@ def _add_stream_params(parser: argparse.ArgumentParser) -> None:
     _add_csv_dialect(parser)
 
 
-def _add_requests(parser: argparse.ArgumentParser, *feeds: str) -> None:
+def _add_run_date(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--run-date", required=True, type=parse_date)
+
+
+def _add_boards(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--boards", nargs="+", type=int, default=[1])
+
+
+def _add_requests(parser: argparse.ArgumentParser, feeds: Iterable[str], required: bool) -> None:
     for feed in feeds:
         parser.add_argument(
-            f"--{feed}-url", required=True, help="may hold {ticker}, {board_id} and $VARIABLES"
+            f"--{feed}-url", required=required, help="may hold {ticker}, {board_id} and $VARIABLES"
         )
     parser.add_argument("--attempts", type=int, default=Provider.max_attempts)
     parser.add_argument("--wait", type=float, default=Provider.wait_seconds, help="seconds")
@@ -158,10 +177,9 @@ def _parser() -> argparse.ArgumentParser:
             add(subparser)
         return subparser
 
-    collect = command(_collect)
+    collect = command(_collect, _add_run_date, _add_boards)
     collect.add_argument("--data-dir", required=True, help="folder to land the responses in")
-    collect.add_argument("--boards", nargs="+", type=int, default=[1])
-    _add_requests(collect, "ranking", "daily", "movers")
+    _add_requests(collect, _MORNING_FEEDS, required=True)
 
     morning = command(_morning, _add_locations, _add_run_dates)
     tasks = ("all", "ticker_lists", "daily_bars", "movers")
@@ -178,9 +196,11 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("--format", choices=FORMATS, default="parquet")
     export.add_argument("--mode", choices=("errorifexists", "append"), default="errorifexists")
 
-    _add_requests(command(_poll, _add_stream_params), "news", "intraday")
-    command(_session, _add_stream_params)
-    command(_day, _add_stream_params, _add_run_dates)
+    _add_requests(command(_poll, _add_stream_params, _add_run_date), _LIVE_FEEDS, required=True)
+    session = command(_session, _add_stream_params, _add_run_dates)
+    _add_requests(session, _LIVE_FEEDS, required=False)
+    day = command(_day, _add_stream_params, _add_run_dates, _add_boards)
+    _add_requests(day, _FEEDS, required=False)
     command(_stream, _add_stream_params).add_argument("names", nargs="+", choices=STREAMS)
     return parser
 
@@ -195,6 +215,8 @@ def parse_arguments(argv: Sequence[str] | None = None) -> Arguments:
     if "checkpoint" in args:
         if args.command == "day" and args.output:
             args.ticker_lists = lists_path(args.output)
+        if len({not vars(args).get(f"{feed}_url") for feed in _MORNING_FEEDS}) > 1:
+            parser.error("give the addresses of all three morning feeds or of none")
         try:
             args.config = StreamConfig.from_params(vars(args))
         except ValueError as error:

@@ -1,20 +1,25 @@
 """Parameters of the streaming jobs."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockflow import filesystem
 from stockflow.formats import check_format, csv_options
 from stockflow.sinks.streams import Trigger, check_output_mode
 from stockflow.sources.broker import ALL_TOPICS, Subscription, stream_messages
-from stockflow.sources.tables import stream_table, table_path
+from stockflow.sources.tables import parse_date, stream_table, table_path
 from stockflow.sources.ticker_lists import read_lists
 from stockflow.workspace import scratch_dir
 
 # From the first pre-market trade to the last after-hours one: 16 hours.
 SESSION_SECONDS = 57_600
 
+# The name of the folder level that keeps apart the sessions of different dates.
+SESSION = "session"
+
 REQUIRED_PARAMS = {
     "checkpoint": "folder for the streams' progress",
     "output": "folder to write to",
@@ -41,6 +46,9 @@ class StreamConfig:
     Each stream keeps to its own subfolder of ``checkpoint`` and ``output``. ``data_dir`` holds
     the landed tables. With ``drain`` a stream stops by itself once it has read what is there.
     The starting offset is left out of ``repr``, and so out of logs, as it can be very long.
+
+    ``run_dates`` limits the news and intraday streams to those dates' input and lists. Each date
+    then has a checkpoint of its own, so dates can be run in any order and grouping.
     """
 
     checkpoint: str
@@ -57,11 +65,14 @@ class StreamConfig:
     drain: bool = False
     max_files: int | None = None
     csv: Mapping[str, str] = field(default_factory=dict)
+    run_dates: Sequence[date | str] | None = None
 
     def __post_init__(self):
         check_format(self.format)
         check_output_mode(self.output_mode)
         self.subscription()
+        for day in self.run_dates or ():
+            parse_date(day)
         if not self.timeout > 0:
             raise ValueError(f"the timeout must be positive, got {self.timeout}")
 
@@ -76,6 +87,7 @@ class StreamConfig:
         if missing:
             raise ValueError(f"missing parameters: {', '.join(missing)}")
         settings = {name: str(given[name]) for name in REQUIRED_PARAMS}
+        dates = given.get("run_dates")
         settings.update(
             timeout=float(given["timeout"]),
             data_dir=str(given.get("data_dir", f"{given['output']}/landing")),
@@ -83,6 +95,7 @@ class StreamConfig:
             drain=str(given.get("drain")).lower() == "true",
             max_files=int(given.get("max_files", 0)) or None,
             csv=csv_options(given),
+            run_dates=dates.split(",") if isinstance(dates, str) else dates,
         )
         return cls(**settings)
 
@@ -111,6 +124,32 @@ class StreamConfig:
         """The broker settings."""
         return Subscription(self.server, self.topics, self.starting_offset)
 
+    def sessions(self) -> list["StreamConfig"]:
+        """These settings once for each run date, or as they are if they cover all dates."""
+        if self.run_dates is None:
+            return [self]
+        days = sorted(set(map(parse_date, self.run_dates)))
+        return [replace(self, run_dates=[day]) for day in days]
+
+    def in_session(self, name: str) -> str:
+        """The subfolder that one of the :meth:`sessions` has for ``name``."""
+        if self.run_dates is None:
+            return name
+        if len(self.run_dates) != 1:
+            raise ValueError("a stream serves one run date or all; start one for each session")
+        return f"{name}/{SESSION}={parse_date(self.run_dates[0])}"
+
+    def session_stream(self, spark: SparkSession, name: str) -> str:
+        """The name of this session's stream. Refused if another checkpoint covers its input."""
+        folder = self.checkpoint_of(name)
+        if self.run_dates is None:
+            overlaps = bool(filesystem.partition_values(spark, folder, SESSION))
+        else:
+            overlaps = filesystem.exists(spark, f"{folder}/offsets")
+        if overlaps:
+            raise ValueError(f"{folder} must be used either always or never with run dates")
+        return self.in_session(name)
+
     def checkpoint_of(self, stream: str) -> str:
         """The checkpoint folder of one stream."""
         return f"{self.checkpoint}/{stream}"
@@ -127,8 +166,8 @@ class StreamConfig:
         return stream_messages(spark, self.subscription(), checkpoint, self.max_files)
 
     def lists(self, spark: SparkSession) -> DataFrame:
-        """The ticker lists; one that is missing or unreadable counts as empty."""
-        return read_lists(spark, self.ticker_lists, skip_unreadable=True)
+        """The run dates' ticker lists; one that is missing or unreadable counts as empty."""
+        return read_lists(spark, self.ticker_lists, self.run_dates, skip_unreadable=True)
 
     def landed(self, spark: SparkSession, table: str) -> DataFrame:
         """A landed table as a stream."""

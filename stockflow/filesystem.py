@@ -69,6 +69,17 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
+def overwrite_files(spark: SparkSession, pattern: str, source_pattern: str) -> None:
+    """Give each file that matches ``pattern`` the content of the small file ``source_pattern``."""
+    fs, source = _resolve(spark, source_pattern)
+    with closing(fs.open(fs.globStatus(source)[0].getPath())) as file:
+        content = bytes(file.readAllBytes())
+    fs, targets = _resolve(spark, pattern)
+    for status in fs.globStatus(targets) or ():
+        with closing(fs.create(status.getPath(), True)) as file:
+            file.write(content)
+
+
 class OwnFolder:
     """A folder created by this process: the only kind of path the library ever removes."""
 

@@ -28,15 +28,20 @@ def _fresh_ids() -> Column:
     return time.time_ns() + row_in_task * 2**16 + F.spark_partition_id()
 
 
-def land_responses(requests: DataFrame, table: str, provider: Provider, data_dir: str) -> None:
-    """Make each distinct request and append its last attempt, failed or not, to ``table``.
+def request_responses(requests: DataFrame, table: str, provider: Provider) -> DataFrame:
+    """The last attempt, failed or not, of each distinct request as a row of ``table``.
 
     ``requests`` needs the columns of that table that name a request, such as ``ticker``.
     """
     columns = StructType.fromDDL(TABLES[table]).names
     keys = [name for name in columns if name not in _ANSWER]
     answers = fetch_all(requests.select(*keys).distinct(), keys, provider)
-    responses = answers.withColumn("fetch_id", _fresh_ids()).select(*columns)
+    return answers.withColumn("fetch_id", _fresh_ids()).select(*columns)
+
+
+def land_responses(requests: DataFrame, table: str, provider: Provider, data_dir: str) -> None:
+    """Append the :func:`request_responses` to ``table``."""
+    responses = request_responses(requests, table, provider)
     write_batch(responses, table_path(data_dir, table), "parquet")
 
 

@@ -1,6 +1,6 @@
 """Reading folder trees laid out as ``<date column>=<date>/...``."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,11 +41,23 @@ def read_dated(
 
     Missing folders give no rows. Columns named by the folders are part of ``schema``.
     """
-    folders = _existing_folders(spark, path, date_column, dates)
-    if not folders:
+    return read_folders(spark, path, _folders_of(path, date_column, dates), fmt, schema, options)
+
+
+def read_folders(
+    spark: SparkSession,
+    path: str,
+    folders: Iterable[str],
+    fmt: str,
+    schema: str,
+    options: Options = None,
+) -> DataFrame:
+    """Read only the named ``folders`` of the tree at ``path``. Missing ones give no rows."""
+    existing = sorted(folder for folder in folders if filesystem.exists(spark, folder))
+    if not existing:
         return empty(spark, schema)
-    base = {} if dates is None else {"basePath": path}
-    rows = _load(spark, folders, fmt, schema, {**(options or {}), **base})
+    base = {} if existing == [path] else {"basePath": path}
+    rows = _load(spark, existing, fmt, schema, {**(options or {}), **base})
     return rows.select(*StructType.fromDDL(schema).names)
 
 
@@ -63,7 +75,7 @@ def read_small_files(
     Spark's partition discovery slows down sharply beyond some ten thousand folders, so the tasks
     take the ``folder_fields`` from each file's path instead.
     """
-    folders = _existing_folders(spark, path, "run_date", dates)
+    folders = sorted(f for f in _folders_of(path, "run_date", dates) if filesystem.exists(spark, f))
     if not folders:
         return empty(spark, f"{folder_fields}, {file_fields}")
     rows = _load(spark, folders, fmt, file_fields, {**(options or {}), "recursiveFileLookup": True})
@@ -84,9 +96,8 @@ def read_documents(
     return files.select(*StructType.fromDDL(folder_fields).names, body)
 
 
-def _existing_folders(spark: SparkSession, path: str, column: str, dates: RunDates) -> list[str]:
-    folders = {path} if dates is None else {f"{path}/{column}={parse_date(day)}" for day in dates}
-    return sorted(folder for folder in folders if filesystem.exists(spark, folder))
+def _folders_of(path: str, column: str, dates: RunDates) -> set[str]:
+    return {path} if dates is None else {f"{path}/{column}={parse_date(day)}" for day in dates}
 
 
 def _load(

@@ -6,20 +6,24 @@ batch fails their polling round. A ledger remembers which batch folders each one
 """
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stockflow.config import StreamConfig
+from stockflow import filesystem
+from stockflow.config import SESSION, StreamConfig
 from stockflow.feeds.bars import data_lines, has_all_cells, text_cells
 from stockflow.feeds.responses import status_200
+from stockflow.operators.columns import union_all
 from stockflow.operators.skew import hot_keys, salted_join, use_all_cores
 from stockflow.schemas import RUN, TEXT_BARS
 from stockflow.sinks.files import replace_partitions, write_batch
 from stockflow.sinks.streams import for_each_batch, run_streams
 from stockflow.sinks.table import VersionedTable
-from stockflow.sources.folders import read_files
+from stockflow.sources.folders import read_dated, read_folders
+from stockflow.sources.tables import on_dates
 from stockflow.sources.ticker_lists import list_entries
 from stockflow.workspace import cached, materialize
 
@@ -28,7 +32,8 @@ log = logging.getLogger(__name__)
 _NAME = "intraday"
 _REQUEST = ("round_id", *RUN, "ticker")
 _RESPONSES_PER_TASK = 1_000
-_FILE_COLUMNS = f"round_id bigint, {TEXT_BARS}"
+_FOLDERS = ["run_date", "batch_id"]
+_STORED_COLUMNS = f"round_id bigint, {TEXT_BARS}, run_date date, batch_id bigint"
 _LEDGER = (
     "round_id bigint, run_date date, batch_id bigint, responses bigint, listed bigint, "
     "failures bigint"
@@ -38,7 +43,16 @@ _LEDGER = (
 def poll_ledger(spark: SparkSession, config: StreamConfig) -> VersionedTable:
     """Per polling round and batch: its responses, those on a list, and the failures among those."""
     keys = ["round_id", "run_date", "batch_id"]
-    return VersionedTable(spark, f"{config.output}/intraday_polls", _LEDGER, keys)
+    path = f"{config.output}/{config.in_session('intraday_polls')}"
+    return VersionedTable(spark, path, _LEDGER, keys)
+
+
+def read_polls(spark: SparkSession, config: StreamConfig) -> DataFrame:
+    """The entries of the :func:`poll_ledger` of every session that the run dates cover."""
+    dated = filesystem.partition_values(spark, f"{config.output}/intraday_polls", SESSION)
+    sessions = replace(config, run_dates=config.run_dates or dated or None).sessions()
+    entries = union_all(poll_ledger(spark, session).read() for session in sessions)
+    return on_dates(entries, config.run_dates)
 
 
 def discarded_polls(ledger: DataFrame) -> DataFrame:
@@ -87,6 +101,7 @@ def accepted_bars(responses: DataFrame, requests: DataFrame, discarded: DataFram
 
 def start_intraday(spark: SparkSession, config: StreamConfig) -> StreamingQuery:
     """Start appending bars to ``<output>/intraday/run_date=<date>``, once per refresh interval."""
+    name = config.session_stream(spark, _NAME)
     listings = materialize(count_listings(config.lists(spark)))
     ledger = poll_ledger(spark, config)
 
@@ -94,53 +109,64 @@ def start_intraday(spark: SparkSession, config: StreamConfig) -> StreamingQuery:
         this_batch = F.lit(batch_id).cast("bigint")
         with cached(count_requests(responses, listings)) as requests:
             ledger.upsert(tally_polls(requests).withColumn("batch_id", this_batch))
-            entries = ledger.read()
-            discarded = discarded_polls(entries)
-            replace_partitions(
-                accepted_bars(responses, requests, discarded).withColumn("batch_id", this_batch),
-                f"{config.output}/{_NAME}",
-                ["run_date", "batch_id"],
-                config.format,
-                config.format_options,
-            )
-        failed_now = discarded.where(F.col("batch_id") == batch_id).select("round_id")
-        if count := failed_now.count():
-            log.warning("a failed request discards %d polling rounds; see %s", count, ledger.path)
-            if batch_id > 0:
-                _take_back(spark, config, entries, failed_now, batch_id)
-
-    responses = config.landed(spark, "intraday_responses")
+            with cached(ledger.look_up(requests.select("round_id"))) as entries:
+                discarded = discarded_polls(entries)
+                bars = accepted_bars(responses, requests, discarded)
+                _publish(config, bars.withColumn("batch_id", this_batch))
+                failed_now = discarded.where(F.col("batch_id") == batch_id).select("round_id")
+                if count := failed_now.count():
+                    log.warning("failed requests discard %d rounds; see %s", count, ledger.path)
+                    if batch_id > 0:
+                        _take_back(spark, config, entries, failed_now, batch_id)
+
+    responses = on_dates(config.landed(spark, "intraday_responses"), config.run_dates)
     trigger = config.trigger(config.refresh_interval)
-    return for_each_batch(responses, handle, config.checkpoint_of(_NAME), trigger=trigger)
+    return for_each_batch(responses, handle, config.checkpoint_of(name), trigger=trigger)
+
+
+def _publish(config: StreamConfig, bars: DataFrame) -> None:
+    path = f"{config.output}/{_NAME}"
+    replace_partitions(bars, path, _FOLDERS, config.format, config.format_options)
 
 
 def _take_back(
     spark: SparkSession, config: StreamConfig, ledger: DataFrame, failed: DataFrame, batch_id: int
 ) -> None:
-    """Rewrite the earlier batch folders that hold bars of the ``failed`` polling rounds.
+    """Rewrite, in one job, the earlier batch folders with bars of the ``failed`` polling rounds.
 
     The bars that stay are committed to the checkpoint first. If the rewrite is then stopped, the
     replayed batch finishes it from that copy.
     """
+    path, fmt, options = f"{config.output}/{_NAME}", config.format, config.format_options
+    staging = f"{config.checkpoint_of(config.in_session(_NAME))}/rewrites/{batch_id}"
+    kept = VersionedTable(spark, f"{staging}/kept", _STORED_COLUMNS)
+    if kept.label() == "done":
+        return
+
+    def folders_of(rows: DataFrame) -> set[str]:
+        found = rows.select(*_FOLDERS).distinct().collect()
+        return {f"{path}/run_date={run_date}/batch_id={batch}" for run_date, batch in found}
+
     published = ledger.where((F.col("batch_id") < batch_id) & (F.col("listed") > 0))
-    folders = published.join(failed, "round_id", "left_semi").select("run_date", "batch_id")
-    for run_date, earlier_batch in folders.distinct().collect():
-        folder = f"{config.output}/{_NAME}/run_date={run_date}/batch_id={earlier_batch}"
-        staging = f"{config.checkpoint_of(_NAME)}/rewrites/{batch_id}-{run_date}-{earlier_batch}"
-        kept = VersionedTable(spark, staging, _FILE_COLUMNS)
-        if kept.label() == "done":
-            continue
-        if not kept.exists():
-            bars = read_files(spark, folder, config.format, _FILE_COLUMNS, config.format_options)
-            kept.replace(bars.join(failed, "round_id", "left_anti"))
-        write_batch(kept.read(), folder, config.format, "overwrite", config.format_options)
-        kept.truncate(label="done")
+    affected = folders_of(published.join(failed, "round_id", "left_semi"))
+    if not affected:
+        return
+    if not kept.exists():
+        bars = read_folders(spark, path, affected, fmt, _STORED_COLUMNS, options)
+        kept.replace(bars.join(failed, "round_id", "left_anti"))
+    _publish(config, kept.read().hint("rebalance", *_FOLDERS))
+    # A partitioned write doesn't touch a folder for which no rows are left.
+    write_batch(kept.read().drop(*_FOLDERS).limit(0), f"{staging}/blank", fmt, "overwrite", options)
+    for emptied in affected - folders_of(kept.read()):
+        filesystem.overwrite_files(spark, f"{emptied}/part-*", f"{staging}/blank/part-*")
+    kept.truncate(label="done")
 
 
 def read_intraday(spark: SparkSession, config: StreamConfig) -> DataFrame:
-    """The bars written so far, as text."""
+    """The bars written so far for the run dates, as text."""
     path, schema = f"{config.output}/{_NAME}", f"round_id bigint, run_date date, {TEXT_BARS}"
-    return read_files(spark, path, config.format, schema, config.format_options)
+    options = config.format_options
+    return read_dated(spark, path, config.format, schema, config.run_dates, options=options)
 
 
 def intraday_bars_stream(spark: SparkSession, data_dir: str) -> DataFrame:

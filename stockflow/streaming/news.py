@@ -2,7 +2,8 @@
 
 Landed responses are a second input of the same query. Each batch first folds the new ones into a
 table of every ticker's latest news, so a payload is parsed once, however many messages use it,
-and no batch rereads the landing area.
+and no batch rereads the landing area. A message that comes before any response for its ticker
+waits, as a count that each batch's lookups hand on to the next.
 """
 
 import logging
@@ -11,30 +12,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stockflow.config import StreamConfig
+from stockflow import filesystem
+from stockflow.config import SESSION, StreamConfig
 from stockflow.feeds import news
 from stockflow.feeds.messages import decode_tickers
 from stockflow.feeds.responses import latest_responses
 from stockflow.operators.columns import with_computed
 from stockflow.operators.skew import replicate
+from stockflow.plans.ingest.collect import request_responses
 from stockflow.schemas import TEXT_SENTIMENT
+from stockflow.sinks.files import write_batch
 from stockflow.sinks.streams import for_each_batch_of, run_streams, write_batch_folder
 from stockflow.sinks.table import VersionedTable, newer_wins
-from stockflow.sources.folders import read_files
-from stockflow.sources.tables import stream_table
+from stockflow.sources.fetch import Provider
+from stockflow.sources.folders import read_dated, read_files
+from stockflow.sources.tables import RunDates, on_dates, stream_table, table_path
 from stockflow.sources.ticker_lists import tracked_tickers
-from stockflow.workspace import materialize
+from stockflow.workspace import cached, materialize
 
 log = logging.getLogger(__name__)
 
 _NAME = "news"
+_RESPONSES = "news_responses"
 _LATEST_NEWS = (
     "ticker string, fetched_at timestamp_ntz, fetch_id bigint, problem string, "
     f"rows {news.SENTIMENT_ROWS}"
 )
 _LOOKUPS = (
     "run_date date, ticker string, messages bigint, tracked boolean, fetch_id bigint, "
-    "problem string, rows_written bigint"
+    "problem string, rows_written bigint, served bigint, waiting bigint"
 )
 
 
@@ -53,18 +59,37 @@ def latest_news(responses: DataFrame) -> DataFrame:
     )
 
 
-def look_up(messages: DataFrame, tracked: DataFrame, latest: DataFrame) -> DataFrame:
-    """Count messages per day and ticker, and note the response that serves the tracked ones."""
-    day = F.col("msg_time").cast("date").alias("run_date")
-    demand = decode_tickers(messages).groupBy(day, "ticker").agg(F.count("*").alias("messages"))
-    size = F.array_size("rows").alias("size")
-    supply = latest.select("ticker", F.lit(True).alias("tracked"), "fetch_id", "problem", size)
+def count_demand(
+    messages: DataFrame, tracked: DataFrame, earlier: DataFrame, run_dates: RunDates = None
+) -> DataFrame:
+    """Per day and ticker: the new ``messages``, whether it is ``tracked``, and those now ``due``.
+
+    Due are the new messages of a tracked ticker, and those left waiting by the ``earlier`` lookups.
+    """
+    day, one = F.col("msg_time").cast("date").alias("run_date"), F.lit(1).cast("bigint")
+    new = decode_tickers(messages).select(day, "ticker", one.alias("messages"), one.alias("due"))
+    waiting = earlier.where(F.col("waiting") > 0).select("run_date", "ticker", F.lit(0), "waiting")
     return (
-        demand.join(tracked, ["run_date", "ticker"], "left")
+        on_dates(new, run_dates)
+        .union(waiting)
+        .groupBy("run_date", "ticker")
+        .agg(F.sum("messages").alias("messages"), F.sum("due").alias("due"))
+        .join(tracked, ["run_date", "ticker"], "left")
         .withColumn("tracked", F.col("boards").isNotNull())
-        .join(supply, ["ticker", "tracked"], "left")
-        .withColumn("rows_written", F.col("messages") * F.coalesce("size", F.lit(0)))
-        .select(*demand.columns, "tracked", "fetch_id", "problem", "rows_written")
+        .withColumn("due", F.when(F.col("tracked"), F.col("due")).otherwise(0))
+    )
+
+
+def look_up(demand: DataFrame, latest: DataFrame) -> DataFrame:
+    """Note the response that serves the due messages, or that they are ``waiting`` for one."""
+    size = F.array_size("rows").alias("size")
+    supply = latest.select("ticker", F.lit(True).alias("tracked"), "fetch_id", "problem", size)
+    served = F.when(F.col("fetch_id").isNotNull(), F.col("due")).otherwise(0)
+    return demand.join(supply, ["ticker", "tracked"], "left").select(
+        *("run_date", "ticker", "messages", "tracked", "fetch_id", "problem"),
+        (served * F.coalesce("size", F.lit(0))).alias("rows_written"),
+        served.alias("served"),
+        (F.col("due") - served).alias("waiting"),
     )
 
 
@@ -74,50 +99,70 @@ def sentiment_for(lookups: DataFrame, latest: DataFrame) -> DataFrame:
     Only counts are joined; the copies for a busy ticker are made afterwards, on all cores.
     """
     served = lookups.where(F.col("rows_written") > 0).groupBy("ticker")
-    wanted = served.agg(F.sum("messages").alias("messages")).join(latest, "ticker")
+    wanted = served.agg(F.sum("served").alias("messages")).join(latest, "ticker")
     rows = F.col("rows").cast(f"array<struct<{TEXT_SENTIMENT}>>")
     copies = replicate(wanted.select("ticker", "messages", rows), "messages", ["ticker"])
     return copies.select(F.inline("rows"))
 
 
-def start_news(spark: SparkSession, config: StreamConfig) -> StreamingQuery:
+def start_news(
+    spark: SparkSession, config: StreamConfig, provider: Provider | None = None
+) -> StreamingQuery:
     """Start appending sentiment rows to ``<output>/news``, and their lookups to ``news_lookups``.
 
     The ticker lists are loaded once, now; a missing or unreadable list counts as empty. A failed
-    or malformed response is reported in the lookups and the log, and never stops the stream.
+    or malformed response is reported in the lookups and the log, and never stops the stream. With
+    a ``provider``, each batch first requests and lands the news that its messages call for.
     """
     if config.output_mode == "complete":
         raise ValueError("the news stream only adds rows; use output mode update or append")
+    name = config.session_stream(spark, _NAME)
+    output, lookups_path, latest_path = (
+        f"{config.output}/{config.in_session(folder)}"
+        for folder in (_NAME, "news_lookups", "latest_news")
+    )
     tracked = materialize(tracked_tickers(config.lists(spark)))
-    table = VersionedTable(spark, f"{config.output}/latest_news", _LATEST_NEWS, ["ticker"])
-    output = f"{config.output}/{_NAME}"
+    table = VersionedTable(spark, latest_path, _LATEST_NEWS, ["ticker"])
+    landing = table_path(config.data_dir, _RESPONSES)
+    if provider:
+        filesystem.ensure_folder(spark, landing)
 
-    def handle(messages: DataFrame, responses: DataFrame, batch_id: int) -> None:
+    def fold_in(responses: DataFrame) -> None:
         table.merge(latest_news(responses), newer_wins("fetched_at", "fetch_id"))
-        latest = table.read()
-        found = look_up(messages, tracked, latest)
-        folder = write_batch_folder(found, batch_id, f"{config.output}/news_lookups", "parquet")
-        lookups = read_files(spark, folder, "parquet", _LOOKUPS)
-        rows = sentiment_for(lookups, latest)
-        write_batch_folder(rows, batch_id, output, config.format, config.format_options)
+
+    def handle(messages: DataFrame, responses: DataFrame, batch_id: int) -> None:
+        earlier = read_files(spark, f"{lookups_path}/batch_id={batch_id - 1}", "parquet", _LOOKUPS)
+        with cached(count_demand(messages, tracked, earlier, config.run_dates)) as demand:
+            wanted = demand.where("tracked").select("ticker")
+            if provider:
+                with cached(request_responses(wanted, _RESPONSES, provider)) as fresh:
+                    write_batch(fresh, landing, "parquet")
+                    fold_in(responses.unionByName(fresh))
+            else:
+                fold_in(responses)
+            latest = table.look_up(wanted)
+            folder = write_batch_folder(look_up(demand, latest), batch_id, lookups_path, "parquet")
+            lookups = read_files(spark, folder, "parquet", _LOOKUPS)
+            rows = sentiment_for(lookups, latest)
+            write_batch_folder(rows, batch_id, output, config.format, config.format_options)
         if problems := lookups.where(F.col("problem").isNotNull()).count():
             log.warning("%d lookups met a failed or malformed response; see %s", problems, folder)
 
-    inputs = [config.messages(spark, _NAME), stream_table(spark, config.data_dir, "news_responses")]
-    checkpoint = config.checkpoint_of(_NAME)
+    inputs = [config.messages(spark, name), stream_table(spark, config.data_dir, _RESPONSES)]
+    checkpoint = config.checkpoint_of(name)
     return for_each_batch_of(inputs, handle, checkpoint, config.output_mode, config.trigger())
 
 
 def read_sentiment(spark: SparkSession, config: StreamConfig) -> DataFrame:
-    """The sentiment rows written so far."""
-    path = f"{config.output}/{_NAME}"
-    return read_files(spark, path, config.format, TEXT_SENTIMENT, config.format_options)
+    """The sentiment rows written so far for the run dates."""
+    written = (f"{config.output}/{_NAME}", config.format, TEXT_SENTIMENT, config.run_dates)
+    return read_dated(spark, *written, date_column=SESSION, options=config.format_options)
 
 
 def read_lookups(spark: SparkSession, config: StreamConfig) -> DataFrame:
     """Per batch, day and ticker: the messages read, and what became of them."""
-    schema = f"{_LOOKUPS}, batch_id bigint"
-    return read_files(spark, f"{config.output}/news_lookups", "parquet", schema)
+    path, schema = f"{config.output}/news_lookups", f"{_LOOKUPS}, batch_id bigint"
+    return read_dated(spark, path, "parquet", schema, config.run_dates, date_column=SESSION)
 
 
 def news_sentiment_stream(spark: SparkSession, data_dir: str) -> DataFrame:

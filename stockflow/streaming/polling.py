@@ -1,7 +1,7 @@
 """The live requests to the provider, whose responses the other streams then read.
 
-Requests can't be taken back, so they run in queries of their own. A replayed batch merely lands
-its responses once more, and a slow provider never holds up the streams that write results.
+These queries only request and land. A replayed batch merely lands its responses once more, and a
+slow provider never holds up the streams that write results.
 """
 
 import time
@@ -17,7 +17,7 @@ from stockflow.feeds.messages import readable_messages
 from stockflow.plans.ingest.collect import land_responses
 from stockflow.sinks.streams import for_each_batch
 from stockflow.sources.fetch import Provider
-from stockflow.sources.tables import on_dates, table_path
+from stockflow.sources.tables import on_dates, parse_date, table_path
 from stockflow.sources.ticker_lists import list_entries, tracked_tickers
 from stockflow.workspace import materialize
 
@@ -26,7 +26,7 @@ def start_news_requests(
     spark: SparkSession, config: StreamConfig, provider: Provider
 ) -> StreamingQuery:
     """Request the news of each tracked ticker that a batch of messages names, once per batch."""
-    name, table = "news_requests", "news_responses"
+    name, table = config.session_stream(spark, "news_requests"), "news_responses"
     tracked = materialize(tracked_tickers(config.lists(spark)))
     filesystem.ensure_folder(spark, table_path(config.data_dir, table))
 
@@ -44,7 +44,7 @@ def start_intraday_requests(
     spark: SparkSession, config: StreamConfig, provider: Provider, run_date: date | str
 ) -> StreamingQuery:
     """Poll the tickers on each of ``run_date``'s lists, once per refresh interval."""
-    name, table = "intraday_requests", "intraday_responses"
+    name, table = f"intraday_requests/{parse_date(run_date)}", "intraday_responses"
     entries = materialize(list_entries(on_dates(config.lists(spark), [run_date])))
     filesystem.ensure_folder(spark, table_path(config.data_dir, table))
 

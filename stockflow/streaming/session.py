@@ -1,32 +1,52 @@
 """A market session: the news and intraday streams, run together for a limited time."""
 
 import logging
+import time
 from collections.abc import Mapping
+from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.config import StreamConfig
 from stockflow.sinks.streams import run_streams
-from stockflow.streaming.intraday import discarded_polls, poll_ledger, start_intraday
+from stockflow.sources.fetch import Provider
+from stockflow.streaming.intraday import discarded_polls, read_polls, start_intraday
 from stockflow.streaming.news import read_lookups, start_news
+from stockflow.streaming.polling import start_intraday_requests
 
 log = logging.getLogger(__name__)
 
+# Keyed by response table: ``news_responses``, ``intraday_responses`` or both.
+Providers = Mapping[str, Provider] | None
 
-def run_session(spark: SparkSession, params: StreamConfig | Mapping[str, object]) -> DataFrame:
+
+def run_session(
+    spark: SparkSession, params: StreamConfig | Mapping[str, object], providers: Providers = None
+) -> DataFrame:
     """Run both streams until the timeout and return the :func:`session_ledger`.
 
-    Each stream has its own checkpoint, so running the session again resumes both. If either
-    fails, the other is stopped and the error is raised.
+    Each stream has its own checkpoint, so running the session again resumes both. With
+    ``providers`` the session makes its own requests; otherwise it reads what others land. If any
+    part fails, the rest is stopped and the error is raised.
     """
     config = params if isinstance(params, StreamConfig) else StreamConfig.from_params(params)
+    news, bars = map((providers or {}).get, ("news_responses", "intraday_responses"))
+    if bars and config.run_dates is None:
+        raise ValueError("name the run date whose lists are to be polled")
     log.info("starting a market session with %s", config)
-    run_streams(
-        lambda: start_news(spark, config),
-        lambda: start_intraday(spark, config),
-        timeout=config.timeout,
-    )
+    phases = []
+    for session in config.sessions():
+        if bars:
+            (run_date,) = session.run_dates
+            phases.append([partial(start_intraday_requests, spark, session, bars, run_date)])
+        writers = (partial(start_news, provider=news), start_intraday)
+        phases.append([partial(start, spark, session) for start in writers])
+    # A draining stream reads only what has landed at its start, so the phases then take turns.
+    deadline = time.monotonic() + config.timeout
+    for starts in phases if config.drain else [list(chain(*phases))]:
+        run_streams(*starts, timeout=deadline - time.monotonic())
     return session_ledger(spark, config)
 
 
@@ -38,7 +58,7 @@ def session_ledger(spark: SparkSession, config: StreamConfig) -> DataFrame:
         F.col("messages").alias("read"),
         F.when(F.col("tracked"), F.col("messages")).otherwise(0).alias("accepted"),
     )
-    ledger = poll_ledger(spark, config).read()
+    ledger = read_polls(spark, config)
     discarded = discarded_polls(ledger).select("round_id", F.lit(True).alias("discarded"))
     polls = ledger.join(discarded.distinct(), "round_id", "left").select(
         F.lit("intraday").alias("feed"),

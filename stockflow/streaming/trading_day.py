@@ -6,25 +6,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.config import StreamConfig
+from stockflow.plans.ingest.collect import collect_morning
 from stockflow.plans.ingest.morning import run_morning_batch
 from stockflow.plans.ingest.ticker_lists import lists_path
-from stockflow.sources.tables import RunDates, on_dates
+from stockflow.sources.tables import RunDates
 from stockflow.streaming.intraday import read_intraday
 from stockflow.streaming.news import read_lookups
-from stockflow.streaming.session import run_session
+from stockflow.streaming.session import Providers, run_session
 
 
 def run_trading_day(
-    spark: SparkSession, config: StreamConfig, run_dates: RunDates = None
+    spark: SparkSession,
+    config: StreamConfig,
+    run_dates: RunDates = None,
+    providers: Providers = None,
+    boards: DataFrame | None = None,
 ) -> DataFrame:
     """Scrape the lists, ingest daily bars and movers, then stream with the lists just written.
 
     Returns one row per run date and ``stage``: its ``inputs`` (runs, messages or responses), how
-    many of them were ``accepted``, and the ``rows_written``. A stopped day can be run again.
+    many of them were ``accepted``, and the ``rows_written``. A stopped day can be run again, and
+    dates can be run in any order. Given ``boards``, the morning's responses are first collected
+    from the ``providers``, which are keyed by response table and also serve the session.
     """
+    run_dates = config.run_dates if run_dates is None else run_dates
+    if boards is not None:
+        if run_dates is None or not providers:
+            raise ValueError("collecting needs run dates and providers")
+        for run_date in run_dates:
+            collect_morning(boards, run_date, providers, config.data_dir)
     tasks = run_morning_batch(spark, config.data_dir, config.output, run_dates)
-    config = replace(config, ticker_lists=lists_path(config.output))
-    feeds = run_session(spark, config)
+    config = replace(config, ticker_lists=lists_path(config.output), run_dates=run_dates)
+    feeds = run_session(spark, config, providers)
 
     lookups, bars = read_lookups(spark, config), read_intraday(spark, config)
     zero, one = F.lit(0), F.lit(1)
@@ -37,7 +50,7 @@ def run_trading_day(
         .union(lookups.select("run_date", F.lit("news"), zero, zero, "rows_written"))
         .union(bars.select("run_date", F.lit("intraday"), zero, zero, one))
     )
-    stages = on_dates(entries, run_dates).groupBy("run_date", "stage")
+    stages = entries.groupBy("run_date", "stage")
     return stages.agg(*(F.sum(name).alias(name) for name in counts))
 
 

@@ -10,12 +10,14 @@ from pyspark.errors import StreamingQueryException
 from stockflow.config import REQUIRED_PARAMS, StreamConfig
 from stockflow.schemas import TABLES
 from stockflow.sources.broker import Subscription, from_kafka_records
+from stockflow.sources.fetch import Provider
 from stockflow.sources.tables import empty, table_path
 from stockflow.streaming import intraday, news
 from stockflow.streaming.session import run_session
 from stockflow.streaming.trading_day import run_trading_day
 from tests.tables import (
     MONDAY,
+    TUESDAY,
     article,
     at,
     land,
@@ -146,3 +148,40 @@ def test_a_trading_day_streams_with_the_fresh_lists_and_can_be_repeated(spark, p
             ("news", 3, 2, 5),
             ("intraday", 3, 2, 6),
         }
+
+
+@pytest.mark.parametrize("first", [MONDAY, TUESDAY])
+def test_running_one_date_leaves_the_others_their_input(spark, params, first):
+    data_dir, config = params["data_dir"], StreamConfig.from_params(params)
+    land(data_dir, "ranking_pages", [(2, 1, TUESDAY, at(TUESDAY), 200, ranking_page("B"))])
+    land(data_dir, "topic_messages", [(9, "events", 0, None, b"B", at(TUESDAY), 0)])
+    land(data_dir, "intraday_responses", [(9, 9, 1, TUESDAY, "B", at(TUESDAY), 200, price_csv(1))])
+    assert set(rows_of(run_trading_day(spark, config, [first]), "run_date")) == {(first,)}
+
+    stages = run_trading_day(spark, config, [TUESDAY, MONDAY])
+    assert set(rows_of(stages.where("stage IN ('news', 'intraday')"))) == {
+        (MONDAY, "news", 3, 2, 5),
+        (MONDAY, "intraday", 3, 2, 6),
+        (TUESDAY, "news", 1, 1, 5),
+        (TUESDAY, "intraday", 1, 1, 1),
+    }
+    assert news.read_sentiment(spark, config).count() == 10
+    assert intraday.read_intraday(spark, config).count() == 7
+    with pytest.raises(ValueError, match="always or never with run dates"):
+        run_session(spark, config)
+
+
+def test_a_day_with_providers_requests_all_that_it_writes(spark, params, tmp_path):
+    # Made up for the test: sources that answer within the process.
+    bodies = {
+        "ranking_pages": ranking_page("A", "B"),
+        "daily_responses": price_csv(1, 2),
+        "movers_responses": movers_payload("Z"),
+        "news_responses": news_payload(article("u", *"XYZ")),
+        "intraday_responses": price_csv(1),
+    }
+    providers = {name: Provider(lambda *_, body=body: (200, body)) for name, body in bodies.items()}
+    config = StreamConfig.from_params({**params, "data_dir": tmp_path / "nothing_landed"})
+    stages = run_trading_day(spark, config, [MONDAY], providers, spark.range(1).toDF("board_id"))
+    written = {"ticker_lists": 2, "daily_bars": 4, "movers": 1, "news": 6, "intraday": 2}
+    assert dict(stages.select("stage", "rows_written").collect()) == written

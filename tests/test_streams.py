@@ -10,6 +10,8 @@ import pytest
 from stockflow.catalog import STREAMS
 from stockflow.config import StreamConfig
 from stockflow.formats import BUILT_IN_FORMATS
+from stockflow.schemas import BAR_CELLS
+from stockflow.sinks.files import write_batch
 from stockflow.sinks.streams import run_streams, write_stream
 from stockflow.sources.folders import read_files
 from stockflow.sources.tables import stream_table
@@ -99,6 +101,22 @@ def test_messages_get_the_latest_news_and_a_failed_response_is_reported(spark, c
     assert rows_of(problems, "batch_id", "ticker", "problem") == {(1, "A", "bad_status"): 1}
 
 
+def test_messages_that_come_before_their_news_are_served_once_it_lands(spark, config):
+    land(config.data_dir, "watch_lists", [(1, MONDAY, "A")])
+    payload = news_payload(article("u", "B"))
+    arrivals = [
+        (MESSAGES, [message(1), message(2, "Z")], 0),
+        (MESSAGES, [message(3)], 0),
+        (NEWS, [(n, ticker, at(MONDAY), 200, payload) for n, ticker in enumerate("AZ")], 2),
+        (NEWS, [(2, "A", at(MONDAY, 1), 200, payload)], 2),
+    ]
+    for table, rows, written in arrivals:
+        land(config.data_dir, table, rows)
+        drain(spark, config, "news")
+        assert news.read_sentiment(spark, config).count() == written
+        forget_last_commit(config)
+
+
 def test_an_update_writes_only_the_keys_it_touched_and_keeps_state_on_disk(spark, config):
     for tickers in ("ABC", "BB"):
         mentions = [(ticker, MONDAY, "Neutral", at(MONDAY)) for ticker in tickers]
@@ -124,20 +142,45 @@ def test_a_late_failure_takes_back_its_poll_even_if_stopped(spark, config, monke
     drain(spark, config, "intraday")
     assert rows_of(intraday.read_intraday(spark, config), "round_id") == {(1,): 1, (2,): 1}
 
-    write_batch = intraday.write_batch
+    publish = intraday._publish
 
-    def lose_the_folder(rows, *destination):
-        write_batch(rows.limit(0), *destination)
+    def lose_the_folder(config, bars):
+        if bars.where("batch_id = 0").isEmpty():
+            return publish(config, bars)
+        folder = f"{config.output}/intraday/run_date={MONDAY}/batch_id=0"
+        write_batch(bars.limit(0), folder, fmt, "overwrite")
         raise RuntimeError("stopped")
 
     land(config.data_dir, POLLS, [poll(3, round_id=1, status=None)])
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
-        patch.setattr(intraday, "write_batch", lose_the_folder)
+        patch.setattr(intraday, "_publish", lose_the_folder)
         drain(spark, config, "intraday")
     drain(spark, config, "intraday")
     assert rows_of(intraday.read_intraday(spark, config), "round_id") == {(2,): 1}
 
 
+@pytest.mark.parametrize("fmt", ["csv", "parquet"])
+def test_taking_back_many_folders_needs_no_more_jobs_than_two(spark, config, fmt):
+    def jobs(folders):
+        own = {name: f"{getattr(config, name)}{folders}" for name in ("output", "checkpoint")}
+        scoped = replace(config, format=fmt, **own)
+        # Even batches hold only a round that fails, and odd ones a sound round as well.
+        rounds = spark.range(2 * folders).where("id % 4 != 1").selectExpr(
+            "id AS round_id", f"DATE '{MONDAY}' AS run_date", "id DIV 2 AS batch_id"
+        )
+        cells = (f"'x' AS {name}" for name in ("ticker", *BAR_CELLS))
+        intraday._publish(scoped, rounds.selectExpr("*", *cells))
+        ledger, failed = rounds.selectExpr("*", "1 AS listed"), rounds.where("round_id % 2 = 0")
+        spark.sparkContext.setJobGroup(scoped.output, "taking back")
+        intraday._take_back(spark, scoped, ledger, failed.select("round_id"), folders)
+        started = len(spark.sparkContext.statusTracker().getJobIdsForGroup(scoped.output))
+        left = rows_of(intraday.read_intraday(spark, scoped), "round_id")
+        assert left == {(n,): 1 for n in range(3, 2 * folders, 4)}
+        return started
+
+    assert jobs(30) <= jobs(2)
+
+
 @pytest.mark.parametrize(
     ("start", "first_delivery"),
     [
