@@ -3,18 +3,24 @@
 import importlib
 import inspect
 import pkgutil
+from pathlib import Path
 
 import pytest
 
-import stockflow
+from stockflow import plans, streaming
+from stockflow.catalog import REPORTS
+from stockflow.sources.tables import empty
 from stockflow.workspace import concurrently
 from tests.comparison import DEFINITIONS, assert_same_rows, evaluate
 
 
 def _defined_jobs() -> dict:
     """The functions of ``(spark, data_dir)`` that share their name with a definition."""
-    found = pkgutil.walk_packages(stockflow.__path__, "stockflow.")
-    modules = [importlib.import_module(module.name) for module in found]
+    modules = [
+        importlib.import_module(module.name)
+        for package in (plans, streaming)
+        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
+    ]
     return {
         name: function
         for module in modules
@@ -25,13 +31,19 @@ def _defined_jobs() -> dict:
 
 JOBS = _defined_jobs()
 
+# The columns and types that users of each job rely on.
+_PROMISES = Path(__file__).with_name("result_columns.txt").read_text().splitlines()
+COLUMNS = dict(line.split(": ") for line in _PROMISES)
+
 
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_on_sample_awkward_and_empty_tables(spark, sample_dir, awkward_dir, empty_dir, name):
     def check(data_dir):
         expected = evaluate(DEFINITIONS[name], data_dir)
         assert (expected.num_rows == 0) == (data_dir == empty_dir)
-        assert_same_rows(JOBS[name](spark, data_dir), expected)
+        actual = JOBS[name](spark, data_dir)
+        assert actual.dtypes == empty(spark, COLUMNS[name]).dtypes
+        assert_same_rows(actual, expected)
 
     concurrently(
         spark,
@@ -39,3 +51,8 @@ def test_on_sample_awkward_and_empty_tables(spark, sample_dir, awkward_dir, empt
         lambda: check(awkward_dir),
         lambda: check(empty_dir),
     )
+
+
+@pytest.mark.parametrize("name", sorted(COLUMNS.keys() - JOBS.keys()))
+def test_estimates_and_models_have_their_column_types(spark, empty_dir, name):
+    assert REPORTS[name](spark, empty_dir).dtypes == empty(spark, COLUMNS[name]).dtypes
