@@ -204,9 +204,9 @@ def near_duplicate_vectors(
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1, got {threshold}")
-    rows, usable = embeddings.select(vec_id, vector).toDF("id", "vector"), F.col("vector")
-    usable = _has_direction(usable)
-    distinct = rows.where(usable).groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    rows = embeddings.select(vec_id, vector).toDF("id", "vector")
+    usable, copies = _has_direction(F.col("vector")), F.count("*").alias("copies")
+    distinct = rows.where(usable).groupBy("vector").agg(F.min("id").alias("id"), copies)
     nodes = store(distinct.withColumn("node", F.monotonically_increasing_id()))
     widths = nodes.groupBy(F.size("vector")).count().where("count > 1").collect()
     parts = [_findings(nodes, width, threshold, tile_bytes) for width, _ in widths]

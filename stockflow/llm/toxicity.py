@@ -39,7 +39,7 @@ _IMAGINED_CLEAN_TEXTS = 4
 class Training:
     """The size of the network and how it is trained.
 
-    Labels describe texts, not windows. So each round first finds every text's worst window under
+    Labels describe texts, not windows. So each phase first finds every text's worst window under
     the current weights, and then trains on those. ``label_noise`` is the chance that a clean text
     is labelled toxic; allowing for it keeps such texts from being learnt by heart.
     """
@@ -47,8 +47,8 @@ class Training:
     embedding_size: int = 8
     hidden_size: int = 12
     min_texts_per_word: int = 2
-    rounds: int = 3
-    steps_per_round: int = 100
+    phases: int = 3
+    steps_per_phase: int = 100
     batch_size: int = 128
     learning_rate: float = 0.02
     word_rate: float = 3.0
@@ -225,11 +225,11 @@ def train(texts: Sequence[str], labels: Sequence[bool], settings: Training) -> T
     badness = evidence.astype(np.float32)[windows.read(slice(None))[0]].sum(axis=0)
     last_windows = np.cumsum(np.bincount(windows.owner)) - 1
     any_clean = np.flatnonzero(~toxic[windows.owner])
-    for done in range(settings.rounds):
+    for done in range(settings.phases):
         badness = model.window_logits(windows) if done else badness
         worst = np.lexsort((badness, windows.owner))[last_windows]
         pools = (worst[toxic], worst[~toxic], worst[~toxic], any_clean)
-        for _ in range(settings.steps_per_round):
+        for _ in range(settings.steps_per_phase):
             drawn = [random.choice(pool, settings.batch_size // len(pools)) for pool in pools]
             chosen = np.concatenate(drawn)
             wanted = toxic[windows.owner[chosen]]

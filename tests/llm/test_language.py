@@ -26,7 +26,8 @@ WORDS = {lang: invented_words(500, 8, letters) for lang, letters in LETTERS.item
 
 def corpus(seed, langs):
     draw = random.Random(seed)
-    return [(n, prose(draw, WORDS[lang], draw.randint(8, 80)), lang) for n, lang in enumerate(langs)]
+    texts = [prose(draw, WORDS[lang], draw.randint(8, 80)) for lang in langs]
+    return list(zip(range(len(texts)), texts, langs))
 
 
 @pytest.fixture(scope="module")
@@ -64,8 +65,8 @@ def test_a_very_long_text_is_read_to_its_end(model, monkeypatch):
 
 
 def test_the_filter_keeps_wanted_languages_whatever_the_label(spark, model):
-    rows = [(n, text, None) for n, text, _ in corpus(4, LETTERS)] + [(3, "42", "aa"), (4, None, "aa")]
-    docs = frame(spark, rows, SCHEMA)
+    rows = [(n, text, None) for n, text, _ in corpus(4, LETTERS)]
+    docs = frame(spark, [*rows, (3, "42", "aa"), (4, None, "aa")], SCHEMA)
     assert keep_languages(docs, model).collect() == docs.collect()[:3]
     assert [row.doc_id for row in keep_languages(docs, model, ["bb"]).collect()] == [1]
 

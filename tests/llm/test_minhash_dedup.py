@@ -53,7 +53,8 @@ def test_odd_and_very_long_texts_and_pairs_on_the_threshold(spark):
     draw = random.Random(12)
     long_text = draw.choices(WORDS, k=100_000)
     on, below = draw.sample(WORDS, 104), draw.sample(WORDS, 104)
-    texts = [long_text, edited(draw, long_text, 500), long_text[:50_000], on, on[:84], below, below[:83]]
+    texts = [long_text, edited(draw, long_text, 500), long_text[:50_000]]
+    texts += [on, on[:84], below, below[:83]]
     rows = odd_rows(*map(" ".join, texts), "", " A\n", "É", "é", "two words", "TWO\twords")
     found = near_duplicates(frame(spark, rows))
     assert Counter(map(tuple, found.collect())) == by_every_pair(rows, 5)

@@ -36,8 +36,8 @@ def fewest_bins(lengths, capacity):
     def place(item, loads):
         if item == len(lengths):
             return len(loads)
-        options = [(*loads[:i], load + lengths[item], *loads[i + 1 :]) for i, load in enumerate(loads)]
-        options.append((*loads, lengths[item]))
+        bins = (*loads, 0)
+        options = [(*loads[:i], bins[i] + lengths[item], *loads[i + 1 :]) for i in range(len(bins))]
         return min(place(item + 1, tuple(sorted(o))) for o in options if max(o) <= capacity)
 
     return place(0, ())

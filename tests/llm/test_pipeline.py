@@ -17,9 +17,10 @@ LABELS = {"doc_id": pa.int64(), "toxic": pa.int32()}
 def test_each_stage_removes_only_what_was_planted_for_it(spark, tmp_path):
     draw, words = random.Random(14), {"aa": WORDS, "bb": invented_words(800, 14, "аеиоубвгдж")}
     langs = ["aa", "bb"] * 150
-    clean = [(n, prose(draw, words[lang], draw.randint(60, 200)), lang) for n, lang in enumerate(langs)]
+    texts = [prose(draw, words[lang], draw.randint(60, 200)) for lang in langs]
+    clean = list(zip(range(300), texts, langs))
     toxic = [(n, with_insults(draw, text), lang) for n, text, lang in clean[200:]]
-    clean = [*clean[:200], (300, prose(draw, WORDS, 60_000), None), (None, prose(draw, WORDS, 50), "aa")]
+    clean[200:] = [(300, prose(draw, WORDS, 60_000), None), (None, prose(draw, WORDS, 50), "aa")]
     no_language = [(400, None, None), (401, "", "aa"), (402, "12 34 !", "bb")]
     copies = [clean[0], (500, clean[1][1], "bb"), (501, f"{clean[2][1].upper()} more", "aa")]
     labels = [(row[0], 0) for row in clean[:150]] + [(row[0], 1) for row in toxic[:70]]

@@ -49,7 +49,8 @@ def distance(one, other):
 def clean():
     draw = random.Random(5)
     langs = ["aa", "bb"] * 60
-    return [(n, prose(draw, WORDS[lang], draw.randint(10, 400)), lang) for n, lang in enumerate(langs)]
+    texts = [prose(draw, WORDS[lang], draw.randint(10, 400)) for lang in langs]
+    return list(zip(range(len(texts)), texts, langs))
 
 
 @pytest.fixture(scope="module")
@@ -83,9 +84,9 @@ def test_distances_equal_those_of_plain_histograms(spark, clean, references):
     assert row.word_distance == pytest.approx(distance(*histograms))
 
 
-@pytest.mark.parametrize("broadcast_words", [0, 1000])
-def test_junk_goes_and_guards_protect_the_rest(spark, clean, references, monkeypatch, broadcast_words):
-    monkeypatch.setattr(quality, "_BROADCAST_WORDS", broadcast_words)
+@pytest.mark.parametrize("limit", [0, 1000])
+def test_junk_goes_and_guards_protect_the_rest(spark, clean, references, monkeypatch, limit):
+    monkeypatch.setattr(quality, "_BROADCAST_WORDS", limit)
     # Made up for the test: deliberately corrupted versions of one clean text.
     text = prose(random.Random(7), WORDS["aa"], 300)
     numbers = " ".join(map(str, range(300)))

@@ -36,14 +36,15 @@ def model(spark):
     rows = corpus(1, 400)
     labels = [(n, int(n % 4 == 0)) for n, _ in rows] + [(0, 0), (1, None), (None, 1), (500, 1)]
     docs = frame(spark, [*rows, rows[0], (500, None), (None, "no id")])
-    settings = Training(rounds=2, steps_per_round=50)
+    settings = Training(phases=2, steps_per_phase=50)
     return fit_toxicity_model(docs, frame(spark, labels, LABELS), settings=settings)
 
 
 @pytest.fixture
 def network():
     draw = np.random.default_rng(0)
-    weights = {name: w + draw.normal(0, 0.2, w.shape) for name, w in gru.initial_weights(3, 2, draw).items()}
+    initial = gru.initial_weights(3, 2, draw)
+    weights = {name: start + draw.normal(0, 0.2, start.shape) for name, start in initial.items()}
     return weights, draw.normal(size=(5, 3, 3)), np.arange(5)[:, None] < [5, 3, 1]
 
 

@@ -30,7 +30,7 @@ def by_every_rule(pages, rules, default="allow"):
 def test_the_house_rules_on_awkward_urls(spark):
     # Made up for the test.
     cases = {
-        "https://WWW.Example.ORG/es/a?x=/": ("www.example.org", "/es/a", "example.org/es/", "block"),
+        "https://M.Example.ORG/es/a?x=/": ("m.example.org", "/es/a", "example.org/es/", "block"),
         "http://example.org/en/12#top": ("example.org", "/en/12", "example.org/en/1", "block"),
         "http://example.org/ES/": ("example.org", "/ES/", "org/", "allow"),
         "http://notexample.org/es/": ("notexample.org", "/es/", "org/", "allow"),
@@ -59,7 +59,8 @@ def test_many_nested_and_tied_rules_with_a_hot_url(spark):
     rules = [(draw.choice(["allow", "block"]), host(), path()) for _ in range(600)]
     rules.append(("allow", "b", long_path))
     pages = [(n % 1900 or None, f"x://{host()}{path()}") for n in range(2000)]
-    pages += [(7, "x://a.b/a")] * 1000 + [(8, f"x://a.b{long_path}/"), (9, f"x://b{long_path[:-1]}")]
+    pages += [(7, "x://a.b/a")] * 1000
+    pages += [(8, f"x://a.b{long_path}/"), (9, f"x://b{long_path[:-1]}")]
     assert judged(spark, pages, rules, "block") == Counter(by_every_rule(pages, rules, "block"))
 
 
