@@ -10,6 +10,7 @@ from stockflow.plans.market import (
     candles,
     correlations,
     dashboard,
+    portfolios,
     splits,
     trends,
     volume,
@@ -47,6 +48,8 @@ REPORTS = {
         candles.period_candles,
         correlations.approx_correlated_pairs,
         correlations.watch_list_correlations,
+        portfolios.sentiment_strategy_backtest,
+        portfolios.watch_list_value_at_risk,
         splits.split_adjusted_closes,
         trends.daily_returns_volatility,
         trends.macd_signal,

@@ -24,7 +24,9 @@ from stockflow.sinks.files import write_batch
 from stockflow.sinks.streams import run_streams
 from stockflow.sources.fetch import Provider, url_source
 from stockflow.sources.tables import parse_date, read_table
+from stockflow.streaming.on_demand import start_news_on_demand
 from stockflow.streaming.polling import start_intraday_requests, start_news_requests
+from stockflow.streaming.prices import collect_prices
 from stockflow.streaming.session import run_session
 from stockflow.streaming.trading_day import run_trading_day
 
@@ -106,6 +108,21 @@ def _poll(spark: SparkSession, args: Arguments) -> None:
     )
 
 
+def _prices(spark: SparkSession, args: Arguments) -> None:
+    """Request and write a date's daily bars, then poll its minute bars until the timeout."""
+    providers = map(_providers(args).get, ("daily_responses", "intraday_responses"))
+    pace = {"retry_wait": args.wait, "poll_interval": args.poll_interval, "timeout": args.timeout}
+    tasks = collect_prices(spark, *providers, args.ticker_lists, args.output, args.run_date, **pace)
+    totals = {"*": "count", "failed_ticker": "count", "rows_written": "sum"}
+    tasks.groupBy("feed").agg(totals).show()
+
+
+def _demand(spark: SparkSession, args: Arguments) -> None:
+    """Request the news of every tracked message and append the sentiment of that very answer."""
+    start = partial(start_news_on_demand, spark, args.config, _providers(args)["news_responses"])
+    run_streams(start, timeout=args.config.timeout)
+
+
 def _session(spark: SparkSession, args: Arguments) -> None:
     """Run the news and intraday streams together until the timeout."""
     ledger = run_session(spark, args.config, _providers(args))
@@ -197,6 +214,15 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("--mode", choices=("errorifexists", "append"), default="errorifexists")
 
     _add_requests(command(_poll, _add_stream_params, _add_run_date), _LIVE_FEEDS, required=True)
+    _add_requests(command(_demand, _add_stream_params, _add_run_dates), ["news"], required=True)
+
+    prices = command(_prices, _add_run_date)
+    prices.add_argument("--output", required=True, help=REQUIRED_PARAMS["output"])
+    prices.add_argument("--ticker-lists", required=True, help=REQUIRED_PARAMS["ticker_lists"])
+    prices.add_argument("--poll-interval", default=StreamConfig.refresh_interval)
+    prices.add_argument("--timeout", type=float, default=StreamConfig.timeout, help="seconds")
+    _add_requests(prices, ["daily", "intraday"], required=True)
+
     session = command(_session, _add_stream_params, _add_run_dates)
     _add_requests(session, _LIVE_FEEDS, required=False)
     day = command(_day, _add_stream_params, _add_run_dates, _add_boards)
@@ -230,7 +256,7 @@ def _print_catalog() -> None:
     for command, jobs in {"export": REPORTS, "store": STORES, "stream": STREAMS}.items():
         print(f"\nstockflow {command} NAME")
         for name, job in jobs.items():
-            print(f"  {name:27}{job.__doc__.splitlines()[0].replace('``', '')}")
+            print(f"  {name:29}{job.__doc__.splitlines()[0].replace('``', '')}")
 
 
 def main(argv: Sequence[str] | None = None) -> None:

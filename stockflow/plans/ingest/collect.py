@@ -18,7 +18,7 @@ from stockflow.workspace import concurrently
 _ANSWER = ("fetch_id", "fetched_at", "http_status", "body")
 
 
-def _fresh_ids() -> Column:
+def fresh_ids() -> Column:
     """Ids that no earlier collection has used, without reading what it landed.
 
     The clock in nanoseconds runs ahead of them, as a task's next id is only 2 ** 16 higher and
@@ -36,7 +36,8 @@ def request_responses(requests: DataFrame, table: str, provider: Provider) -> Da
     columns = StructType.fromDDL(TABLES[table]).names
     keys = [name for name in columns if name not in _ANSWER]
     answers = fetch_all(requests.select(*keys).distinct(), keys, provider)
-    return answers.withColumn("fetch_id", _fresh_ids()).select(*columns)
+    known = answers.where(F.col("outcome") != "unknown")
+    return known.withColumn("fetch_id", fresh_ids()).select(*columns)
 
 
 def land_responses(requests: DataFrame, table: str, provider: Provider, data_dir: str) -> None:

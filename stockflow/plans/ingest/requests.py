@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stockflow.sinks.table import publish
-from stockflow.sources.fetch import Provider, fetch_all, recorded_source
+from stockflow.sources.fetch import Provider, fetch_all
+from stockflow.sources.recorded import recorded_attempts
 from stockflow.sources.tables import read_table
 from stockflow.workspace import scratch_dir
 
@@ -17,7 +18,8 @@ def fetch_daily_prices(requests: DataFrame, provider: Provider, path: str) -> Da
 
 def fetch_with_retry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the retry policy against the recorded daily responses; one outcome per request."""
-    requests, source = recorded_source(read_table(spark, data_dir, "daily_responses"), _REQUEST)
-    provider = Provider(source, wait_seconds=0)
+    responses = read_table(spark, data_dir, "daily_responses")
+    requests = responses.select(*_REQUEST).distinct()
+    provider = recorded_attempts(responses, _REQUEST)
     outcomes = fetch_daily_prices(requests, provider, scratch_dir(spark, "outcomes"))
     return outcomes.select(*_REQUEST, "attempts", "http_status", "outcome", "body")

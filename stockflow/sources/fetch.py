@@ -11,21 +11,19 @@ from http.client import HTTPException
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from stockflow.operators.latest import first_per_key
 from stockflow.operators.skew import distribute
 
-# Takes a request's columns and the attempt number, from 1; gives the status and the body.
-# It raises an OSError, such as ConnectionError or TimeoutError, if nobody answers, and an
-# HTTPException if the answer breaks off.
-Source = Callable[[dict, int], tuple[int, str | None]]
+# Takes a request's columns and the attempt number, from 1. Gives the status, the body and, if it
+# numbers its answers, their id; or ``None`` if it has nothing for such a request. It raises an
+# OSError, such as TimeoutError, if nobody answers, and an HTTPException if the answer breaks off.
+Source = Callable[[dict, int], tuple | None]
 
 _OUTCOME = (
     "attempts int, http_status int, outcome string, body string, error string, "
-    "fetched_at timestamp_ntz"
+    "fetched_at timestamp_ntz, fetch_id bigint"
 )
 
 # Requests are made in lots: a lot's bodies are held in memory, and its retries share one wait.
@@ -34,12 +32,16 @@ _LOT_SIZE = 500
 
 @dataclass(frozen=True)
 class Provider:
-    """A source and how to call it. ``connections`` limits how many requests are open at once."""
+    """A source and how to call it. ``connections`` limits how many requests are open at once.
+
+    ``prepare`` adds to the requests any columns that the source needs, and spreads them over tasks.
+    """
 
     source: Source
     max_attempts: int = 2
     wait_seconds: float = 5.0
     connections: int | None = None
+    prepare: Callable[[DataFrame], DataFrame] | None = None
 
     def __post_init__(self):
         if self.max_attempts < 1 or self.wait_seconds < 0:
@@ -49,9 +51,10 @@ class Provider:
 def fetch_all(requests: DataFrame, keys: Sequence[str], provider: Provider) -> DataFrame:
     """Put every request to ``provider`` and return its ``keys`` with the last attempt's result.
 
-    ``outcome`` is ``ok`` (status below 400), ``bad_status``, ``exhausted`` (never answered) or
-    ``error`` (the source raised something else). Only connection errors are retried, and no
-    failure loses a key. Every action on the result makes the requests again, so write it first.
+    ``outcome`` is ``ok`` (status below 400), ``bad_status``, ``exhausted`` (never answered),
+    ``unknown`` (the source has nothing for it) or ``error`` (the source raised something else).
+    Only connection errors are retried, and no failure loses a key. Every action on the result
+    makes the requests again, so write it first.
     """
     source, max_attempts, wait = provider.source, provider.max_attempts, provider.wait_seconds
     schema = StructType([*requests.select(*keys).schema, *StructType.fromDDL(_OUTCOME)])
@@ -59,14 +62,14 @@ def fetch_all(requests: DataFrame, keys: Sequence[str], provider: Provider) -> D
 
     def attempt(request: dict, number: int) -> dict:
         try:
-            status, body = source(request, number)
-            outcome = "ok" if status < 400 else "bad_status"
-            result = {"outcome": outcome, "http_status": status, "body": body, "error": None}
+            answer = source(request, number)
+            outcome = "unknown" if answer is None else "ok" if answer[0] < 400 else "bad_status"
+            result = dict(zip(("http_status", "body", "fetch_id"), answer or ()), outcome=outcome)
         except Exception as error:
             outcome = "exhausted" if isinstance(error, (OSError, HTTPException)) else "error"
-            result = {"outcome": outcome, "http_status": None, "body": None, "error": repr(error)}
+            result = {"outcome": outcome, "error": repr(error)}
         now = datetime.now(timezone.utc).replace(tzinfo=None)
-        return {**request, **result, "attempts": number, "fetched_at": now}
+        return {key: request[key] for key in keys} | dict(result, attempts=number, fetched_at=now)
 
     def fetch_lot(lot: list[dict]) -> list[dict]:
         results = [attempt(request, 1) for request in lot]
@@ -84,9 +87,13 @@ def fetch_all(requests: DataFrame, keys: Sequence[str], provider: Provider) -> D
                 results = fetch_lot(batch.slice(start, _LOT_SIZE).to_pylist())
                 yield pa.RecordBatch.from_pylist(results, schema=arrow_schema)
 
+    if provider.prepare:
+        requests = provider.prepare(requests)
+    elif not provider.connections:
+        requests = distribute(requests, *keys)
     if provider.connections:
-        return requests.repartition(provider.connections, *keys).mapInArrow(fetch_partition, schema)
-    return distribute(requests, *keys).mapInArrow(fetch_partition, schema)
+        requests = requests.repartition(provider.connections, *keys)
+    return requests.mapInArrow(fetch_partition, schema)
 
 
 def url_source(template: str, timeout: float = 30.0, opener=urllib.request.urlopen) -> Source:
@@ -102,23 +109,3 @@ def url_source(template: str, timeout: float = 30.0, opener=urllib.request.urlop
             return response.status, response.read().decode("utf-8", errors="replace")
 
     return get
-
-
-def recorded_source(
-    responses: DataFrame, keys: Sequence[str], max_attempts: int = Provider.max_attempts
-) -> tuple[DataFrame, Source]:
-    """The distinct requests of landed ``responses``, and a source that replays their answers.
-
-    This shows how a retry policy would have fared, without calling the provider. Each request
-    carries the few answers that it can reach, so the source needs no shared state.
-    """
-    answers = first_per_key(responses, keys, max_attempts, "fetched_at", "fetch_id")
-    recorded = F.array_sort(F.collect_list(F.struct("position", "http_status", "body")))
-
-    def replay(request: dict, attempt: int) -> tuple[int, str | None]:
-        for answer in request["recorded"]:
-            if answer["position"] == attempt and answer["http_status"] is not None:
-                return answer["http_status"], answer["body"]
-        raise ConnectionError("no answer was recorded")
-
-    return answers.groupBy(*keys).agg(recorded.alias("recorded")), replay

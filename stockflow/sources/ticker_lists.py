@@ -26,11 +26,16 @@ def read_lists(
     return read_documents(spark, path, RUN_FIELDS, run_dates, options)
 
 
+def numbered_entries(lists: DataFrame) -> DataFrame:
+    """The :func:`list_entries` with the number of each one's line as ``position``."""
+    lines = lists.select("*", F.posexplode(F.split("body", "\n")).alias("position", "ticker"))
+    entries = lines.drop("body").withColumn("ticker", strip_blanks(F.col("ticker")))
+    return entries.where(F.col("ticker") != "").withColumn("position", F.col("position") + 1)
+
+
 def list_entries(lists: DataFrame) -> DataFrame:
     """One row per non-blank line, stripped of white space, as ``ticker``; repeats are kept."""
-    lines = lists.withColumn("body", F.explode(F.split("body", "\n")))
-    entries = lines.withColumn("ticker", strip_blanks(F.col("body"))).drop("body")
-    return entries.where(F.col("ticker") != "")
+    return numbered_entries(lists).drop("position")
 
 
 def verbatim_entries(lists: DataFrame) -> DataFrame:

@@ -44,21 +44,23 @@ _LOOKUPS = (
 )
 
 
-def latest_news(responses: DataFrame) -> DataFrame:
-    """Each ticker's latest response as its sentiment ``rows``, with its ``problem`` if any."""
-    latest = latest_responses(responses, ["ticker"])
-    parsed = with_computed(latest, feed=news.feed("time_published"))
+def read_answers(responses: DataFrame, *kept: str) -> DataFrame:
+    """The ``kept`` columns of each response, its ``problem`` if any, and its sentiment ``rows``."""
+    parsed = with_computed(responses, feed=news.feed("time_published"))
     walked = with_computed(parsed, walk=news.rows_until_defect(F.col("feed")))
     defect = news.response_defect(F.col("feed"))
     return walked.select(
-        "ticker",
-        "fetched_at",
-        "fetch_id",
+        *kept,
         F.coalesce(defect, F.when(F.col("walk.cut_short"), "cut_short")).alias("problem"),
         F.when(defect.isNull(), F.col("walk.rows")).alias("rows"),
     )
 
 
+def latest_news(responses: DataFrame) -> DataFrame:
+    """Each ticker's latest response, as :func:`read_answers` gives it."""
+    return read_answers(latest_responses(responses, ["ticker"]), "ticker", "fetched_at", "fetch_id")
+
+
 def count_demand(
     messages: DataFrame, tracked: DataFrame, earlier: DataFrame, run_dates: RunDates = None
 ) -> DataFrame:

@@ -4,7 +4,6 @@ import logging
 import time
 from collections.abc import Mapping
 from functools import partial
-from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +17,9 @@ from stockflow.streaming.polling import start_intraday_requests
 
 log = logging.getLogger(__name__)
 
+# A backfill works off this many run dates side by side.
+_DATES_AT_ONCE = 5
+
 # Keyed by response table: ``news_responses``, ``intraday_responses`` or both.
 Providers = Mapping[str, Provider] | None
 
@@ -36,17 +38,17 @@ def run_session(
     if bars and config.run_dates is None:
         raise ValueError("name the run date whose lists are to be polled")
     log.info("starting a market session with %s", config)
-    phases = []
-    for session in config.sessions():
-        if bars:
-            (run_date,) = session.run_dates
-            phases.append([partial(start_intraday_requests, spark, session, bars, run_date)])
-        writers = (partial(start_news, provider=news), start_intraday)
-        phases.append([partial(start, spark, session) for start in writers])
-    # A draining stream reads only what has landed at its start, so the phases then take turns.
-    deadline = time.monotonic() + config.timeout
-    for starts in phases if config.drain else [list(chain(*phases))]:
-        run_streams(*starts, timeout=deadline - time.monotonic())
+    # A draining stream reads only what has landed at its start, so its polls must come first.
+    sessions, deadline = config.sessions(), time.monotonic() + config.timeout
+    at_once = _DATES_AT_ONCE if config.drain else max(len(sessions), 1)
+    for first in range(0, len(sessions), at_once):
+        dated = sessions[first : first + at_once]
+        polled = dated if bars else []
+        polls = [partial(start_intraday_requests, spark, s, bars, *s.run_dates) for s in polled]
+        writers = [partial(start_news, spark, session, news) for session in dated]
+        writers += [partial(start_intraday, spark, session) for session in dated]
+        for starts in (polls, writers) if config.drain else (polls + writers,):
+            run_streams(*starts, timeout=deadline - time.monotonic())
     return session_ledger(spark, config)
 
 

@@ -1,18 +1,25 @@
 """A whole day from one entry point: the morning batch, then a session on its fresh lists."""
 
 from dataclasses import replace
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.config import StreamConfig
+from stockflow.operators.columns import union_all
 from stockflow.plans.ingest.collect import collect_morning
 from stockflow.plans.ingest.morning import run_morning_batch
 from stockflow.plans.ingest.ticker_lists import lists_path
-from stockflow.sources.tables import RunDates
+from stockflow.sinks.files import replace_partitions
+from stockflow.sources.folders import read_dated
+from stockflow.sources.tables import RunDates, distinct_dates, parse_date, read_table
 from stockflow.streaming.intraday import read_intraday
 from stockflow.streaming.news import read_lookups
 from stockflow.streaming.session import Providers, run_session
+from stockflow.workspace import materialize
+
+_REPORT = "run_date date, stage string, inputs bigint, accepted bigint, rows_written bigint"
 
 
 def run_trading_day(
@@ -50,10 +57,45 @@ def run_trading_day(
         .union(lookups.select("run_date", F.lit("news"), zero, zero, "rows_written"))
         .union(bars.select("run_date", F.lit("intraday"), zero, zero, one))
     )
-    stages = entries.groupBy("run_date", "stage")
-    return stages.agg(*(F.sum(name).alias(name) for name in counts))
+    # A date without any input is still recorded as run.
+    days = F.explode(F.lit(list(map(parse_date, run_dates or ()))).cast("array<date>"))
+    entries = entries.union(spark.range(1).select(days, F.lit("ticker_lists"), zero, zero, zero))
+    stages = entries.groupBy("run_date", "stage").agg(*(F.sum(name).alias(name) for name in counts))
+    replace_partitions(stages, f"{config.output}/reports/days", ["run_date"])
+    return read_day_reports(spark, config.output, run_dates)
+
+
+def read_day_reports(spark: SparkSession, output_dir: str, run_dates: RunDates = None) -> DataFrame:
+    """What :func:`run_trading_day` returned the last time that each date was run."""
+    return read_dated(spark, f"{output_dir}/reports/days", "parquet", _REPORT, run_dates)
 
 
 def trading_day_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every landed day from end to end and account for each stage."""
     return run_trading_day(spark, StreamConfig.replay(spark, data_dir, format="parquet"))
+
+
+def trading_day_backfill(
+    spark: SparkSession, data_dir: str, first: date | str = "2024-03-06"
+) -> DataFrame:
+    """Run the ``first`` date alone and then every date with a ranking page, in the same folders.
+
+    After each pass: the list entries, messages and polls accepted on each date run so far.
+    """
+    config, passes = StreamConfig.replay(spark, data_dir, format="parquet"), []
+
+    def total(stage: str, count: str) -> Column:
+        return F.sum(F.when(F.col("stage") == stage, F.col(count)).otherwise(0))
+
+    every_date = distinct_dates(read_table(spark, data_dir, "ranking_pages"), "run_date")
+    for number, run_dates in enumerate(([first], every_date), start=1):
+        if run_dates:
+            run_trading_day(spark, config, run_dates)
+        reports = read_day_reports(spark, config.output).withColumn("pass_no", F.lit(number))
+        days = reports.groupBy("pass_no", "run_date").agg(
+            total("ticker_lists", "rows_written").alias("tickers"),
+            total("news", "accepted").alias("messages"),
+            total("intraday", "accepted").alias("polls"),
+        )
+        passes.append(materialize(days))
+    return union_all(passes)

@@ -7,29 +7,29 @@ from pathlib import Path
 
 import pytest
 
-from stockflow import plans, streaming
-from stockflow.catalog import REPORTS
+from stockflow import models, plans, streaming
 from stockflow.sources.tables import empty
 from stockflow.workspace import concurrently
 from tests.comparison import DEFINITIONS, assert_same_rows, evaluate
 
 
-def _defined_jobs() -> dict:
-    """The functions of ``(spark, data_dir)`` that share their name with a definition."""
+def _functions_of(*packages) -> dict:
+    """The functions that are defined in these packages, by name."""
     modules = [
         importlib.import_module(module.name)
-        for package in (plans, streaming)
+        for package in packages
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
     ]
     return {
         name: function
         for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if name in DEFINITIONS and function.__module__.split(".")[1] in ("plans", "streaming")
+        if function.__module__ == module.__name__
     }
 
 
-JOBS = _defined_jobs()
+FUNCTIONS = _functions_of(models, plans, streaming)
+JOBS = {name: function for name, function in FUNCTIONS.items() if name in DEFINITIONS}
 
 # The columns and types that users of each job rely on.
 _PROMISES = Path(__file__).with_name("result_columns.txt").read_text().splitlines()
@@ -54,5 +54,5 @@ def test_on_sample_awkward_and_empty_tables(spark, sample_dir, awkward_dir, empt
 
 
 @pytest.mark.parametrize("name", sorted(COLUMNS.keys() - JOBS.keys()))
-def test_estimates_and_models_have_their_column_types(spark, empty_dir, name):
-    assert REPORTS[name](spark, empty_dir).dtypes == empty(spark, COLUMNS[name]).dtypes
+def test_jobs_without_a_definition_have_their_column_types(spark, empty_dir, name):
+    assert FUNCTIONS[name](spark, empty_dir).dtypes == empty(spark, COLUMNS[name]).dtypes

@@ -307,6 +307,25 @@ def test_news_replay_asof(report):
     assert [row[4:] for row in found] == [(None,) * 4, known, known, (3, at(MONDAY, 3), 0, None)]
 
 
+def test_sentiment_strategy_backtest(report):
+    bars = closes("A", 4, 8, 4, 4) + closes("B", 8, 4, None, 4)
+    news = [("A", day(-5), "Bullish", at(MONDAY)), ("B", day(0), "Bearish", at(MONDAY, 360))]
+    assert report("sentiment_strategy_backtest", daily_bars=bars, news_sentiment=news) == [
+        (day(0), 1, 0, 0.5, 0.5, 1.5),
+        (day(1), 1, 1, -0.25, 0.5, 1.125),
+        (day(2), 0, 0, 0, 1, 1.125),
+    ]
+
+
+def test_watch_list_value_at_risk(report):
+    bars = closes("MARKET", *[1] * 23) + closes("A", 8, 2, 1) + closes("NEW", *[None] * 21, 9, 1)
+    lists = [(1, day(22), "A\n A\nMARKET\nNEW\nUNKNOWN"), (2, day(22), "NEW")]
+    assert report("watch_list_value_at_risk", daily_bars=bars, watch_lists=lists) == [
+        (1, day(22), 95, 2, 21, 0.25, 0.3125),
+        (1, day(22), 99, 2, 21, 0.375, 0.375),
+    ]
+
+
 def deliveries():
     def story(url, label, *tickers):
         return article(url, *tickers, title="t", source="Wire", overall_sentiment_label=label)
