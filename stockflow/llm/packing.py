@@ -16,7 +16,7 @@ from stockflow.llm.bin_completion import MAX_STEPS, Pattern, complete_bins
 from stockflow.llm.frames import store, task_count, unused_names
 from stockflow.llm.vocabulary import ID_BYTES, encode_words, id_bytes, load_byte_level, split_words
 
-_WORDS_PER_STEP = 1 << 20
+_WORDS_PER_STEP = 1 << 21
 _LEXICON_BYTES = 48 << 20
 _LANES_PER_TASK = 8
 
@@ -35,9 +35,11 @@ class _Lexicon:
         if self._words.nbytes + self._ids.nbytes > _LEXICON_BYTES:
             self._forget()
         words = texts.flatten().dictionary_encode()
-        known = pc.index_in(words.dictionary, value_set=self._words)
-        new = words.dictionary.filter(known.is_null())
-        places = known.fill_null(-1).to_numpy().copy()
+        # Hashing the few words at hand and scanning the lexicon is cheaper than the reverse.
+        wanted_at = pc.index_in(self._words, value_set=words.dictionary)
+        places = np.full(len(words.dictionary), -1)
+        places[wanted_at.drop_null()] = np.flatnonzero(wanted_at.is_valid())
+        new = words.dictionary.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
         ids = pa.concat_arrays([self._ids, encode_words(self._tokenizer, new)])
         self._words, self._ids = pa.concat_arrays([self._words, new]), ids

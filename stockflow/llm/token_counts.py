@@ -1,5 +1,6 @@
 """Exact token counts of whole texts, without ever holding a long text's ids."""
 
+import os
 from collections.abc import Iterator
 from pathlib import Path
 from typing import NamedTuple
@@ -13,7 +14,7 @@ from tokenizers import Tokenizer
 
 from stockflow.llm.batching import batches_by_size
 from stockflow.llm.frames import whole_text
-from stockflow.llm.vocabulary import encode_batch, load_tokenizer
+from stockflow.llm.vocabulary import load_tokenizer
 
 _BLANK_PIECE = "\N{LOWER ONE EIGHTH BLOCK}"
 
@@ -48,7 +49,8 @@ class _WordModel:
         self._cuts_words = len(words) > 1 and not any(" " in token.content for token in added)
 
     def lengths(self, texts: list[str]) -> list[int]:
-        return [len(encoding) for encoding in encode_batch(self._tokenizer, texts)]
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        return list(map(len, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)))
 
     def may_cut(self, text: str, at: int) -> bool:
         between_words = text[at] == " " and text[at - 1 : at + 2 : 2].isalnum()

@@ -6,7 +6,6 @@ Files are read where the job is submitted and are broadcast, so executors need n
 import json
 import os
 import struct
-from collections.abc import Sequence
 
 import pyarrow as pa
 import regex
@@ -14,15 +13,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from stockflow.llm.batching import batches_by_size
 from stockflow.llm.frames import whole_text
 
 # No token spans the start of a blank that follows text, or of punctuation that follows a letter.
 _WORD_BOUNDARY = r"(?=[ \n.,;])(?:(?<=\p{L})|(?=\s)(?<![\t-\r\x85\p{Z}]))"
-_CHARACTERS_PER_CALL = 1 << 15
 
 ID_BYTES = 4
 
+# The character for each byte in a vocabulary: printable bytes stand for themselves, and the others
+# follow in order from U+0100.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+BYTE_ALPHABET = [0x100 + _UNPRINTABLE.index(b) if b in _UNPRINTABLE else b for b in range(256)]
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer file in ``folder``, by default the one that TOKENIZER_DIR names."""
@@ -47,6 +49,7 @@ def load_byte_level(path: str) -> Tokenizer:
         token
         for token in config["added_tokens"]
         if any(token[option] for option in ("lstrip", "rstrip", "single_word"))
+        or token["content"].strip().isalpha()
         or regex.search(_WORD_BOUNDARY, token["content"], pos=1)
     ]
     if config["normalizer"] or spanning or not plain.items() <= splitter.items():
@@ -59,19 +62,23 @@ def split_words(text: Column | str) -> Column:
     return F.split(whole_text(text), _WORD_BOUNDARY)
 
 
-def encode_batch(tokenizer: Tokenizer, texts: Sequence[str]) -> list:
-    """The encodings of ``texts`` without added special tokens, made on the task's one core."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-
-
 def id_bytes(*ids: int) -> bytes:
     """Ids as they are stored: consecutive little-endian unsigned 32-bit integers."""
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.BinaryArray:
-    """The :func:`id_bytes` of each word."""
-    calls = batches_by_size(words.to_pylist(), len, _CHARACTERS_PER_CALL)
-    encoded = (encoding for call in calls for encoding in encode_batch(tokenizer, call))
-    return pa.array([id_bytes(*encoding.ids) for encoding in encoded], pa.binary())
+    """The :func:`id_bytes` of each word.
+
+    A run of common letters is never split further, so it goes straight to the merges, which is
+    three times as fast as the tokenizer's whole pipeline.
+    """
+    merge = tokenizer.model.tokenize
+
+    def ids_of(word: str) -> list[int]:
+        if word.removeprefix(" ").isalpha() and max(word) <= "\uffff":
+            spelt = word.encode().decode("latin-1").translate(BYTE_ALPHABET)
+            return [token.id for token in merge(spelt)]
+        return tokenizer.encode(word, add_special_tokens=False).ids
+
+    return pa.array([id_bytes(*ids_of(word)) for word in words.to_pylist()], pa.binary())
