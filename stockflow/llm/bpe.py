@@ -13,38 +13,56 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockflow.functions.binding import bind
 from stockflow.llm.batching import concatenate_runs, offsets_of, slices_by_size
 from stockflow.llm.frames import store
-from stockflow.llm.vocabulary import ID_BYTES, encode_words, id_bytes, load_byte_level, split_words
+from stockflow.llm.vocabulary import (
+    BYTE_ALPHABET,
+    ID_BYTES,
+    encode_words,
+    id_bytes,
+    load_byte_level,
+    split_words,
+)
 from stockflow.operators.skew import distribute
 
 # With the number of common words, this bounds what is broadcast: a word has no more ids than bytes.
 _COMMON_WORD_BYTES = 24
-_WORDS_PER_STEP = 1 << 20
+_WORDS_PER_LOOKUP = 3 << 20
+_WORDS_PER_STEP = 1 << 19
 _PLANES = 3
 _IDS_PER_ROW = 16
 
 
 def word_table(words: DataFrame, tokenizer_path: str) -> DataFrame:
-    """The distinct rows of ``words``, with the ``ids`` of their ``word``, which is encoded once."""
+    """``words`` with the ``ids`` of each ``word``.
+
+    The rows are brought together by word, so each distinct word is encoded once. Only a word that
+    is so frequent that Spark has to split its partition is encoded in every part.
+    """
     tokenizer = words.sparkSession.sparkContext.broadcast(load_byte_level(tokenizer_path))
 
-    @F.arrow_udf("binary")
-    def word_ids(words: pa.Array) -> pa.Array:
-        return encode_words(tokenizer.value, words)
+    def with_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_word, ids = None, pa.array([], pa.binary())
+        for batch in batches:
+            distinct = batch["word"].dictionary_encode()
+            carried = ids[-1:] if distinct.dictionary[0] == last_word else ids[:0]
+            fresh = encode_words(tokenizer.value, distinct.dictionary[len(carried) :])
+            last_word, ids = distinct.dictionary[-1], pa.concat_arrays([carried, fresh])
+            yield batch.append_column("ids", ids.take(distinct.indices))
 
-    # Encoding costs far more than a word's bytes suggest, so it is spread over all cores.
-    return distribute(words, "word").distinct().withColumn("ids", word_ids("word"))
+    by_word = words.hint("rebalance", "word").sortWithinPartitions("word")
+    return by_word.mapInArrow(with_ids, words.schema.toDDL() + ", ids binary")
 
 
-def _most_common(texts: DataFrame, limit: int) -> DataFrame:
-    """At most ``limit`` of the short words that recur most in all texts, with their ``count``."""
-    counted = texts.select(F.explode("words").alias("word")).groupBy("word").count()
+def _most_common(words: DataFrame, limit: int) -> DataFrame:
+    """At most ``limit`` of the short words that recur most, with their ``count``."""
+    counted = words.groupBy("word").count()
     is_short = F.octet_length("word") <= _COMMON_WORD_BYTES
     recurring = store(counted.where(is_short).where("count > 1"))
     grade = F.floor(8 * F.log2("count"))
-    for value, words in sorted(recurring.groupBy(grade).count().collect(), reverse=True):
-        limit -= words
+    for value, number in sorted(recurring.groupBy(grade).count().collect(), reverse=True):
+        limit -= number
         if limit < 0:
             return recurring.where(grade > value)
     return recurring
@@ -111,7 +129,7 @@ def encode(
     Spark splits the texts, :func:`word_table` encodes each distinct word once, and the ids are
     joined back by position. That join is split by frequency, since word counts are very skewed.
     At most ``common_words`` frequent words are broadcast and matched where the texts lie. Every
-    other word is shuffled to the table and back, and none of those is frequent enough to be hot.
+    other word is shuffled to its part of the table, and its ids are joined back to their text.
 
     A null or empty text has no ids, and the string of a special token gets that token's id. Ids
     of documents may be null or repeat. Other columns are ignored.
@@ -121,13 +139,14 @@ def encode(
     # A struct compares null ids as equal, and the hash tells apart texts that share an id.
     key = F.struct(F.col(doc_id).alias("id"), F.xxhash64(text).alias("text_hash")).alias("key")
     texts = docs.select(key, split_words(text).alias("words"))
-    common_table = word_table(_most_common(texts, common_words), tokenizer_path)
+    every_word = docs.select(F.explode(split_words(text)).alias("word"))
+    common_table = word_table(_most_common(every_word, common_words), tokenizer_path)
     common = docs.sparkSession.sparkContext.broadcast(_as_file(common_table))
 
     def abridge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _column_of(common.value, "word")
         for batch in batches:
-            for step in slices_by_size(batch, batch["words"].value_lengths(), _WORDS_PER_STEP):
+            for step in slices_by_size(batch, batch["words"].value_lengths(), _WORDS_PER_LOOKUP):
                 parts = _abridge(step["words"], words)
                 yield pa.record_batch({"key": step["key"], "parts": parts})
 
@@ -143,9 +162,10 @@ def encode(
 
     rare_words = F.slice("parts", 2, F.size("parts")).cast("array<string>")
     rare = abridged.select("key", F.posexplode(rare_words).alias("position", "word"))
-    rare_table = word_table(rare.select("word"), tokenizer_path).hint("shuffle_hash")
+    rare_ids = word_table(rare, tokenizer_path).drop("word")
     in_order = F.sort_array(F.collect_list(F.struct("position", "ids"))).alias("rare")
-    found = distribute(rare.join(rare_table, "word"), "key").groupBy("key").agg(in_order)
+    found = distribute(rare_ids, "key").groupBy("key").agg(in_order)
+    # Repeats of a row share its key and bring the same words, which must count once.
     once = F.filter("rare", lambda word, i: ~word.eqNullSafe(F.get("rare", i - 1)))
     joined = abridged.join(found, "key", "left").select(
         "key.id", F.col("parts")[0].alias("numbers"), once["ids"].alias("rare_ids")
@@ -156,11 +176,7 @@ def encode(
 
 def piece_table(spark: SparkSession, tokenizer_path: str) -> DataFrame:
     """Each ``id`` of the vocabulary with the bytes of its ``piece``."""
-    # The byte-level alphabet: printable bytes stand for themselves, the rest follow from U+0100.
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [byte for byte in range(256) if byte not in printable]
-    byte_of = {chr(byte): byte for byte in printable}
-    byte_of |= {chr(0x100 + i): byte for i, byte in enumerate(others)}
+    byte_of = {chr(character): byte for byte, character in enumerate(BYTE_ALPHABET)}
     vocabulary = load_byte_level(tokenizer_path).get_vocab()
     pieces = [
         bytes(map(byte_of.get, token)) if byte_of.keys() >= set(token) else token.encode()
@@ -196,7 +212,7 @@ def _join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def decode(encoded: DataFrame, tokenizer_path: str, ids: str = "ids") -> DataFrame:
-    """``encoded`` with the ``text`` that its ids stand for in their place, special tokens included.
+    """``encoded`` with the ``text`` of its ids, special tokens included, in their place.
 
     Every id is joined with :func:`piece_table`, several side by side to a row, which saves most of
     the cost per row. The vocabulary is broadcast, so a text's pieces stay in order within their
@@ -205,14 +221,19 @@ def decode(encoded: DataFrame, tokenizer_path: str, ids: str = "ids") -> DataFra
     Null or no ids give an empty text, unknown ids are skipped, and bytes that are not UTF-8 become
     U+FFFD. All rows and other columns are kept; an existing ``text`` is replaced.
     """
+
+    def chunks(data: Column) -> Column:
+        size = ID_BYTES * _IDS_PER_ROW
+        starts = F.sequence(F.lit(1), F.greatest(F.length(data), F.lit(1)), F.lit(size))
+        return F.transform(starts, lambda start: F.substring(data, start, size))
+
     row = F.struct(F.lit(0).alias(ids), *(f"`{c}`" for c in encoded.drop(ids, "text").columns))
-    last_byte = F.greatest(F.length(ids), F.lit(1))
-    starts = F.sequence(F.lit(1), last_byte, F.lit(ID_BYTES * _IDS_PER_ROW))
-    joined = encoded.select(row, ids, F.posexplode(starts)).toDF("row", "ids", "position", "start")
+    numbered = F.posexplode(bind(F.col(ids), chunks)).alias("position", "chunk")
+    joined = encoded.select(row.alias("row"), numbered)
     table = F.broadcast(piece_table(encoded.sparkSession, tokenizer_path))
     pieces = [f"piece_{i}" for i in range(_IDS_PER_ROW)]
     for i, piece in enumerate(pieces):
-        token = F.substring("ids", F.col("start") + i * ID_BYTES, ID_BYTES)
+        token = F.substring("chunk", 1 + i * ID_BYTES, ID_BYTES)
         joined = joined.join(table.toDF("id", piece), token == F.col("id"), "left").drop("id")
     stretches = joined.select(
         F.when(F.col("position") == 0, F.col("row")).alias("row"),

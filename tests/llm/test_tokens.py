@@ -19,7 +19,7 @@ from stockflow.llm.queries import (
     document_token_counts,
 )
 from stockflow.llm.token_counts import count_tokens
-from stockflow.llm.vocabulary import split_words, tokenizer_file
+from stockflow.llm.vocabulary import tokenizer_file
 from tests.llm.corpus import frame, invented_words, odd_rows, prose, sample_rows
 
 
@@ -64,11 +64,13 @@ def test_ids_do_not_depend_on_which_words_are_broadcast(spark, rows, common_word
     assert "ReusedExchange" in encoded._jdf.queryExecution().executedPlan().toString()
 
 
-def test_the_word_table_has_each_word_once(spark):
-    docs = frame(spark, [(1, "to be, or not to be"), (2, "to be"), (3, None)])
-    words = docs.select(F.explode(split_words("text")).alias("word"))
-    table = bpe.word_table(words, tokenizer_file(BYTE_TOKENIZER)).collect()
-    assert sorted(row.word for row in table) == ["", " be", " not", " or", " to", ",", "to"]
+def test_the_word_table_serves_words_whose_rows_span_batches(spark):
+    rows = spark.range(45_000, numPartitions=1)
+    words = rows.select(F.concat(F.lit(" word"), F.floor(F.col("id") / 15_000)).alias("word"))
+    table = bpe.word_table(words, tokenizer_file(BYTE_TOKENIZER)).groupBy("word", "ids").count()
+    ids = library_ids(BYTE_TOKENIZER)
+    wanted = [(f" word{n}", as_bytes(ids(f" word{n}")), 15_000) for n in range(3)]
+    assert sorted(map(tuple, table.collect())) == wanted
 
 
 def test_any_ids_decode_as_the_library_does(spark):
