@@ -2,6 +2,10 @@
 
 Each stage takes ``(spark, docs, data_dir)`` and works on all that the stage before it kept. The
 filters return the documents' own columns, and the last stage returns the packing plan.
+
+In every stage, texts of any length are read whole, an empty table stays empty, and a null id is no
+reason to drop a row. The filters pass further columns through, whatever their names. Repeated rows
+are judged alike until near-deduplication keeps one of them.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -132,7 +132,8 @@ def encode(
     other word is shuffled to its part of the table, and its ids are joined back to their text.
 
     A null or empty text has no ids, and the string of a special token gets that token's id. Ids
-    of documents may be null or repeat. Other columns are ignored.
+    of documents may be null, and repeated rows each get their result. No text is truncated, other
+    columns are ignored whatever their names, and an empty table gives no rows.
     """
     if not 0 <= common_words < 1 << 8 * _PLANES:
         raise ValueError(f"common_words must be below {1 << 8 * _PLANES}, got {common_words}")

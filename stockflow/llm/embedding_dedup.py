@@ -200,7 +200,7 @@ def near_duplicate_vectors(
 
     A vector that is null, empty or zero, or holds a null or non-finite component, links with
     nothing; nor do vectors of different lengths. A repeated row is one more vector, linked with its
-    twin. A null id comes after all others. Other columns are ignored.
+    twin. A null id comes after all others. Other columns are ignored, and no rows give no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1, got {threshold}")

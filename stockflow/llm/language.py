@@ -225,7 +225,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     """``docs`` with each whole text's ``lang_pred`` and its calibrated probability, ``score``.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model
-    knows no language. All rows and columns are kept; columns of these two names are replaced.
+    knows no language. A very long text is counted in steps, and a tie goes to the first language by
+    name. All rows, repeated or none, and all columns are kept; those of these names are replaced.
     """
     prediction = _prediction(model, text)
     return docs.withColumns({name: prediction[name] for name in ("lang_pred", "score")})
@@ -240,7 +241,8 @@ def keep_languages(
 ) -> DataFrame:
     """The rows that are in a ``wanted`` language, by default any learned one, with ``min_score``.
 
-    A model that knows no language has no grounds to reject a text that has a letter.
+    Null texts and those without a letter go. A model that knows no language has no grounds to
+    reject any other. Columns are unchanged, and repeated rows are judged alike.
     """
     if not model.languages:
         return docs.where(F.col(text).rlike(r"\p{L}"))

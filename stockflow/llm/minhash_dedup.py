@@ -206,9 +206,10 @@ def near_duplicates(
     The component is named by the least id that links reach, and the row with that id is kept.
     ``tile_weight`` is about the number of texts in a tile; it changes the plan only.
 
-    A null or empty text, or one without words, links with nothing. A null id comes last.
-    Of different linked texts with the least id only one is kept, while repeats of one row get the
-    same result each. Other columns are ignored.
+    Texts of any length are compared whole. A null or empty text, or one without words, links with
+    nothing. A null id comes last. Of different linked texts with the least id only one is kept,
+    while repeats of one row get the same result each. Other columns are ignored, whatever their
+    names, and an empty table gives no rows.
     """
     rows = _rows(docs, doc_id, text)
     texts = _grouped_texts(rows, sketcher, tile_weight)

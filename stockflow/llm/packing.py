@@ -74,7 +74,8 @@ def cut_documents(
     A piece has its document's id, its number ``piece``, its ``start`` and ``length`` in tokens,
     and its ``ids`` as little-endian unsigned 32-bit integers. Only longer documents are cut, and
     only their first piece is short. A null or empty text is one piece with just ``end_id``. Each
-    row is a document, even if its id is null or the row repeats. Other columns are ignored.
+    row is a document, even if its id is null or the row repeats, and no rows give no pieces. Other
+    columns are ignored, whatever their names.
     """
     if capacity < 1:
         raise ValueError(f"capacity must be at least 1, got {capacity}")
@@ -136,7 +137,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, max_steps: int = MAX_STEPS) ->
 
     Every row is placed, repeated ones too; pieces of equal length are dealt pseudo-randomly. A
     length that is null or outside 1 to ``capacity`` is refused. Other columns are kept, and
-    existing ``sequence_id`` and ``offset`` columns are replaced.
+    existing ``sequence_id`` and ``offset`` columns are replaced. No pieces give no sequences.
     """
     pieces = pieces.drop("sequence_id", "offset")
     serial, rank, slot = unused_names(pieces, "serial", "rank", "slot")

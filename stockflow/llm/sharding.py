@@ -133,7 +133,7 @@ def histogram_sort(
     largest row and ``group_tolerance`` of a shard; such a group is divided by ``tie``. Rows equal
     in both stay together and take consecutive slots. A null key or tie sorts first, and a null or
     negative size counts as 0. With too few rows some shards stay empty. Existing ``shard`` and
-    ``slot`` columns are replaced.
+    ``slot`` columns are replaced, other columns are kept, and an empty table stays empty.
     """
     if shards < 1:
         raise ValueError(f"shards must be at least 1, got {shards}")
@@ -171,7 +171,8 @@ def shard_documents(
 
     A document's size is its UTF-8 bytes plus one for a separator, so a null or empty text has
     size 1. Equal texts form a group and are ordered by a hash of their ids, which may be null or
-    repeat. See :func:`histogram_sort` for the rest; an existing ``size`` is replaced too.
+    repeat. A text is never cut, even if it is longer than a shard. See :func:`histogram_sort` for
+    the rest; an existing ``size`` is replaced too.
     """
     size = F.coalesce(F.octet_length(text).cast("long"), F.lit(0)) + 1
     sized = docs.withColumn("size", size)

@@ -96,7 +96,7 @@ def count_tokens(
     ``batch_bytes`` and returns lengths only. Nothing is shuffled.
 
     A null or empty text has no tokens. Every row is kept, repeated ones too, with all of its
-    columns; an existing ``n_tokens`` is replaced.
+    columns; an existing ``n_tokens`` is replaced. An empty table stays empty.
     """
     if tokenizer_path.endswith(".model"):
         kind = _PieceModel

@@ -124,7 +124,7 @@ def judge_urls(
 
     A null URL, or one without ``://``, has an empty host and path. Ids may be null or repeat, and
     other columns are ignored. A rule's null path is empty; rules without a host or a known verdict
-    are ignored.
+    are ignored. URLs and rules of any length are compared whole, and no pages give no rows.
     """
     if default not in ("allow", "block"):
         raise ValueError(f"the default verdict must be allow or block, got {default!r}")
