@@ -11,9 +11,15 @@ from stockflow.functions.binding import bind
 from stockflow.llm.frames import store, whole_text
 from stockflow.operators.skew import salted_join
 
-# The histogram's classes are these and all the rest: white space, small or caseless letters,
-# symbols, capitals, punctuation and digits.
-_CLASS_PATTERNS = (r"\s", r"\p{Ll}\p{Lo}\p{Lm}\p{M}", "#*$%&|<>", r"\p{Lu}\p{Lt}", r"\p{P}", r"\p{N}")
+# The classes of the character histogram. What matches none of them forms one class more.
+_CLASS_PATTERNS = {
+    "blanks": r"\s",
+    "small or caseless letters": r"\p{Ll}\p{Lo}\p{Lm}\p{M}",
+    "symbols": "#*$%&|<>",
+    "capitals": r"\p{Lu}\p{Lt}",
+    "punctuation": r"\p{P}",
+    "digits": r"\p{N}",
+}
 _CLASSES = len(_CLASS_PATTERNS) + 1
 _BLANKS, _LETTERS, _SYMBOLS = range(3)
 _WINDOW = 5
@@ -70,7 +76,7 @@ def _class_counts(text: Column) -> Column:
         leading = F.array(rest[_BLANKS] + spaces, rest[_LETTERS] + bulk - spaces)
         return F.concat(leading, F.slice(rest, _SYMBOLS + 1, _CLASSES))
 
-    return bind(_counts_in_turn(text, ("a-z ", *_CLASS_PATTERNS)), histogram)
+    return bind(_counts_in_turn(text, ("a-z ", *_CLASS_PATTERNS.values())), histogram)
 
 
 def _common_word_counts(words: Column, common: Column) -> Column:
@@ -80,10 +86,13 @@ def _common_word_counts(words: Column, common: Column) -> Column:
         each = F.transform(common, lambda _, i: F.size(hits) - F.size(F.array_remove(hits, i + 1)))
         return F.array_append(each, F.size(words) - F.size(hits))
 
-    def places(listed: Column) -> Column:
-        return F.transform(words, lambda word: F.find_in_set(F.lower(word), listed))
+    def places(listed: Column, longest: Column) -> Column:
+        short = F.filter(words, lambda word: F.length(word) <= longest)
+        return F.transform(short, lambda word: F.find_in_set(F.lower(word), listed))
 
-    return bind(F.array_remove(bind(F.array_join(common, ","), places), 0), counted)
+    listed, longest = F.array_join(common, ","), F.array_max(F.transform(common, F.length))
+    found = F.zip_with(F.array(listed), F.array(longest), places)[0]
+    return bind(F.array_remove(found, 0), counted)
 
 
 def _duplicate_lines(text: Column) -> Column:
@@ -106,13 +115,15 @@ def _with_twins(values: Column, key: Callable[[Column], Column]) -> Column:
 def _repeated_words(words: Column) -> Column:
     """How many words lie in a window that occurs more than once.
 
-    Sorting integers that hold a window's hash above its start finds the few suspects cheaply.
-    Only those are then compared as text.
+    Each word is reduced to one byte, and each window to an integer with a hash of its bytes above
+    its start. Sorting these finds the few suspects cheaply, which are then compared as text.
     """
 
-    def code(start: Column) -> Column:
-        hashed = F.hash(F.slice(words, start, _WINDOW)).cast("long")
-        return F.shiftleft(hashed, 32).bitwiseOR(start)
+    def coded(marks: Column) -> Column:
+        def code(start: Column) -> Column:
+            return F.shiftleft(F.crc32(F.substring(marks, start, _WINDOW)), 32).bitwiseOR(start)
+
+        return F.transform(F.sequence(F.lit(1), F.size(words) - _WINDOW + 1), code)
 
     def spelt_out(code: Column) -> Column:
         start = code.bitwiseAND(0xFFFFFFFF).cast("int")
@@ -120,10 +131,11 @@ def _repeated_words(words: Column) -> Column:
         return F.struct(text.alias("text"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
-        steps = F.transform(starts, lambda at, i: F.least(at - F.get(starts, i - 1), F.lit(_WINDOW)))
-        return _total(steps)
+        gaps = F.transform(starts, lambda start, i: start - F.get(starts, i - 1))
+        return _total(F.transform(gaps, lambda gap: F.least(gap, F.lit(_WINDOW))))
 
-    codes = F.transform(F.sequence(F.lit(1), F.size(words) - _WINDOW + 1), code)
+    marks = F.concat_ws("", F.transform(words, lambda word: F.char(F.crc32(word))))
+    codes = bind(F.encode(marks, "ISO-8859-1"), coded)
     suspects = F.transform(_with_twins(codes, lambda code: F.shiftright(code, 32)), spelt_out)
     starts = F.sort_array(_with_twins(suspects, lambda window: window.text)["start"])
     return F.when(F.size(words) > _WINDOW, bind(starts, covered)).otherwise(0)
@@ -156,8 +168,9 @@ def fit_references(
     """Per ``lang``, over all of its texts: ``class_shares``, ``common`` words and ``word_shares``.
 
     Common words are lower-cased and hold no comma; the last share is that of all other words.
-    Texts without a language are left out, and so
-    are languages with fewer than ``min_words`` words, which are too few to set a norm.
+    Texts without a language are left out, and so are languages with fewer than ``min_words``
+    words, which are too few to set a norm. Every copy of a text counts, so a corpus that is
+    dominated by copies or junk is better judged by references from a cleaner one.
     """
     texts = docs.select(F.col(lang).alias("lang"), whole_text(text).alias("text")).dropna()
     class_counts = F.array(*(F.sum(F.col("counts")[i]) for i in range(_CLASSES)))
@@ -169,15 +182,16 @@ def fit_references(
     word = F.col("word")
     may_be_common = (F.octet_length(word) <= _COMMON_WORD_BYTES) & ~word.contains(",")
     word_counts = (
-        texts.select("lang", F.explode(_words(F.lower("text"))).alias("word"))
+        texts.select("lang", F.explode(F.split(F.lower("text"), r"\s+")).alias("word"))
+        .where(word != "")
         .groupBy("lang", F.when(may_be_common, word).alias("word"))
         .count()
     )
     totals = word_counts.groupBy("lang").agg(F.sum("count").alias("n_words"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(word.isNull(), F.desc("count"), word))
+    commonest_first = Window.partitionBy("lang").orderBy(word.isNull(), F.desc("count"), word)
     entry = F.when(word.isNotNull(), F.struct("rank", "word", "count"))
     commonest = (
-        word_counts.withColumn("rank", rank)
+        word_counts.withColumn("rank", F.row_number().over(commonest_first))
         .where(F.col("rank") <= common_words)
         .groupBy("lang")
         .agg(F.sort_array(F.collect_list(entry)).alias("top"))
