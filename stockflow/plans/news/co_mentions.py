@@ -21,12 +21,11 @@ def co_mention_pairs(spark: SparkSession, data_dir: str, min_articles: int = 2)
     mentions = _mentions(spark, data_dir)
     articles = mentions.select("group").distinct().count()
     coverage = materialize(mentions.groupBy("item").count())
-    found = shared_groups(mentions, min_articles).toDF("ticker_a", "ticker_b", "together")
-    pairs = found = materialize(found)
+    pairs = shared_groups(mentions, min_articles).toDF("ticker_a", "ticker_b", "together")
+    hubs = hot_keys(coverage, ["item"], counted_in="count")
     for side in "ab":
         ticker = f"ticker_{side}"
-        covered = coverage.toDF(ticker, f"articles_{side}")
-        pairs = salted_join(pairs, covered, [ticker], hot=hot_keys(found, [ticker]))
+        pairs = salted_join(pairs, coverage.toDF(ticker, f"articles_{side}"), [ticker], hot=hubs)
     together, first, second = F.col("together"), F.col("articles_a"), F.col("articles_b")
     return pairs.select(
         "ticker_a",
