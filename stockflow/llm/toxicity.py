@@ -26,6 +26,7 @@ WINDOW, STRIDE = 64, 48
 _WORD, _NOT_WORD = re.compile(r"\w+"), re.compile(r"\W|\Z")
 _PASSAGE_CHARACTERS = 1 << 18
 _WORDS_PER_STEP = 1 << 18
+_WORDS_PER_CALL = 1 << 13
 _WINDOWS_PER_CALL = 512
 _TRIGRAM_BITS = 15
 _MIX = np.uint32(0x9E3779B1)
@@ -132,7 +133,9 @@ class ToxicityModel:
 
     def window_logits(self, windows: _Windows) -> np.ndarray:
         """The logit of every window."""
-        inputs = self.embed(self.word_rows(windows.words), _Spellings.of(windows.words))
+        rows, words = self.word_rows(windows.words), windows.words
+        parts = (slice(at, at + _WORDS_PER_CALL) for at in range(0, len(words), _WORDS_PER_CALL))
+        inputs = np.vstack([self.embed(rows[part], _Spellings.of(words[part])) for part in parts])
         logits = []
         for first in range(0, len(windows.starts), _WINDOWS_PER_CALL):
             tokens, present = windows.read(slice(first, first + _WINDOWS_PER_CALL))
@@ -217,12 +220,15 @@ def train(texts: Sequence[str], labels: Sequence[bool], settings: Training) -> T
         return ToxicityModel(pa.array([], pa.string()), weights)
 
     windows = _Windows.over([words for words in passages if len(words)])
+    passages.clear()
+    pa.default_memory_pool().release_unused()
     holders, evidence = _word_evidence(windows, toxic, settings.label_noise)
     known, direction = holders >= settings.min_texts_per_word, random.choice([-1, 1], size)
     weights["words"] = np.outer([0, *evidence[known]], direction).astype(np.float32)
     model, optimiser = ToxicityModel(windows.words.filter(known), weights), gru.Adam(weights)
 
-    badness = evidence.astype(np.float32)[windows.read(slice(None))[0]].sum(axis=0)
+    spans = zip(windows.starts, np.minimum(windows.starts + WINDOW, windows.ends))
+    badness = np.array([evidence[windows.tokens[start:end]].sum() for start, end in spans])
     last_windows = np.cumsum(np.bincount(windows.owner)) - 1
     any_clean = np.flatnonzero(~toxic[windows.owner])
     for done in range(settings.phases):
