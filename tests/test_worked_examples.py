@@ -326,6 +326,70 @@ def test_watch_list_value_at_risk(report):
     ]
 
 
+def test_watch_list_correlations(report):
+    bars = closes("A", *[1, 2] * 15, 1) + closes("B", *[2, 1] * 15, 2) + closes("FLAT", *[3] * 31)
+    bars += closes("SHORT", *[1, 2] * 15)
+    lists = [(1, MONDAY, "B\nA\nSHORT"), (2, MONDAY, "A\nB"), (3, MONDAY, "FLAT\nA")]
+    found = report("watch_list_correlations", daily_bars=bars, watch_lists=lists)
+    assert found == [("A", "B", 30, pytest.approx(-1)), ("A", "FLAT", 30, None)]
+
+
+def test_fetch_health_hourly(report):
+    answers = list(enumerate([(200, "é"), (304, '"Information"'), (None, None)]))
+    daily = [(n, MONDAY, "A", at(MONDAY, 59), *answer) for n, answer in answers]
+    news = [(n, "A", at(MONDAY, 60), *answer) for n, answer in answers]
+    assert report("fetch_health_hourly", daily_responses=daily, news_responses=news) == [
+        ("daily_responses", at(MONDAY), 3, 2, 1, 0, 1, 15),
+        ("news_responses", at(MONDAY, 60), 3, 1, 1, 1, 0, 15),
+    ]
+
+
+def test_tracked_ticker_freshness(report):
+    found = report(
+        "tracked_ticker_freshness",
+        watch_lists=[(1, TUESDAY, "A\nA"), (2, TUESDAY, "A")],
+        daily_responses=[(n, MONDAY, "A", at(day(n)), 304, "") for n in (1, 2)],
+        news_responses=[(1, "A", at(MONDAY), 200, ""), (2, "A", at(TUESDAY), 304, "")],
+    )
+    assert found == [(TUESDAY, "A", 2, at(TUESDAY), None, at(MONDAY), 2)]
+
+
+def feed_of(*stories):
+    return [(1, "A", at(MONDAY), 200, news_payload(*stories))]
+
+
+def test_movers_news_sentiment(report):
+    movers = [(n, 1, day(n), at(day(n)), 200, movers_payload("A", "A")) for n in (0, 3, 4)]
+    news = feed_of(article("u", "A"), article("u", "A", label="Bearish"), article(None, "A"))
+    assert report("movers_news_sentiment", movers_responses=movers, news_responses=news) == [
+        (day(0), "top_gainers", "A", 1, 0, 0, 0),
+        (day(3), "top_gainers", "A", 1, 1, 1, 1),
+        (day(4), "top_gainers", "A", 1, 0, 0, 0),
+    ]
+
+
+def test_news_flatten_backfill(report):
+    news = feed_of(article("u", "A", time_published="20240230T090000"), article("v", None, "B"))
+    found = report("news_flatten_backfill", news_responses=news)
+    assert found == [(1, 2, 2, "B", "2024-03-04", "Bullish")]
+
+
+def test_co_mention_groups(report):
+    together = ["AB"] * 3 + ["BC"] * 3 + ["CD"] * 2
+    news = feed_of(*(article(str(n), *tickers) for n, tickers in enumerate(together)))
+    found = report("co_mention_groups", news_responses=news)
+    assert found == [("A", "A", 3), ("B", "A", 3), ("C", "A", 3), ("D", "D", 1)]
+
+
+def test_co_mention_rank(report):
+    # The hub's score follows h = 0.9 - 0.85 h from a third, around its fixed point of 18/37.
+    hub = 18 / 37 + (1 / 3 - 18 / 37) * 0.85**20
+    news = feed_of(article("u", "A", "HUB"), article("v", "B", "HUB"), article("w", "ALONE"))
+    leaves = [(ticker, 1, pytest.approx((1 - hub) / 2)) for ticker in "AB"]
+    found = report("co_mention_rank", news_responses=news)
+    assert found == [*leaves, ("HUB", 2, pytest.approx(hub))]
+
+
 def deliveries():
     def story(url, label, *tickers):
         return article(url, *tickers, title="t", source="Wire", overall_sentiment_label=label)
