@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from stockflow import filesystem
-from stockflow.formats import check_format, csv_options
+from stockflow.formats import FAST_GZIP, check_format, csv_options
 from stockflow.sinks.streams import Trigger, check_output_mode
 from stockflow.sources.broker import ALL_TOPICS, Subscription, stream_messages
 from stockflow.sources.tables import parse_date, stream_table, table_path
@@ -120,6 +120,11 @@ class StreamConfig:
         """The writer options that apply to the chosen format."""
         return self.csv if self.format == "csv" else {}
 
+    @property
+    def compressed_options(self) -> Mapping[str, str]:
+        """The :attr:`format_options`, with CSV gzipped unless its dialect names a compression."""
+        return {**FAST_GZIP, **self.csv} if self.format == "csv" else {}
+
     def subscription(self) -> Subscription:
         """The broker settings."""
         return Subscription(self.server, self.topics, self.starting_offset)

@@ -4,15 +4,16 @@ import time
 import urllib.error
 import urllib.parse
 import urllib.request
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from http.client import HTTPException
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from stockflow.operators.skew import distribute
 
@@ -29,12 +30,16 @@ _OUTCOME = (
 # Requests are made in lots: a lot's bodies are held in memory, and its retries share one wait.
 _LOT_SIZE = 500
 
+# The column in which a row that stands for several requests lists them, as structs.
+BUNDLE = "requests"
+
 
 @dataclass(frozen=True)
 class Provider:
     """A source and how to call it. ``connections`` limits how many requests are open at once.
 
     ``prepare`` adds to the requests any columns that the source needs, and spreads them over tasks.
+    Requests for which it adds the same values may share one row, listed in its ``BUNDLE`` column.
     """
 
     source: Source
@@ -48,16 +53,24 @@ class Provider:
             raise ValueError("make at least one attempt, and wait zero seconds or more")
 
 
-def fetch_all(requests: DataFrame, keys: Sequence[str], provider: Provider) -> DataFrame:
+def fetch_all(
+    requests: DataFrame, keys: Sequence[str], provider: Provider, *, bundled: bool = False
+) -> DataFrame:
     """Put every request to ``provider`` and return its ``keys`` with the last attempt's result.
 
     ``outcome`` is ``ok`` (status below 400), ``bad_status``, ``exhausted`` (never answered),
     ``unknown`` (the source has nothing for it) or ``error`` (the source raised something else).
     Only connection errors are retried, and no failure loses a key. Every action on the result
     makes the requests again, so write it first.
+
+    If ``bundled``, the keys are listed in the ``BUNDLE`` column instead. Every request is still
+    made, but those of a lot that get the same numbered answer share the first one's row.
     """
     source, max_attempts, wait = provider.source, provider.max_attempts, provider.wait_seconds
-    schema = StructType([*requests.select(*keys).schema, *StructType.fromDDL(_OUTCOME)])
+    prepared = provider.prepare is not None
+    key_fields = requests.select(*keys).schema
+    asked = [StructField(BUNDLE, ArrayType(key_fields))] if bundled else key_fields
+    schema = StructType([*asked, *StructType.fromDDL(_OUTCOME)])
     arrow_schema = to_arrow_schema(schema)
 
     def attempt(request: dict, number: int) -> dict:
@@ -81,18 +94,38 @@ def fetch_all(requests: DataFrame, keys: Sequence[str], provider: Provider) -> D
                 results[i] = attempt(lot[i], number)
         return results
 
+    def single_requests(batch: pa.RecordBatch) -> Iterator[dict]:
+        for start in range(0, batch.num_rows, _LOT_SIZE):
+            rows = batch.slice(start, _LOT_SIZE)
+            if not (prepared and BUNDLE in rows.schema.names):
+                yield from rows.to_pylist()
+                continue
+            for shared, listed in zip(rows.drop_columns(BUNDLE).to_pylist(), rows[BUNDLE]):
+                for request in pa.RecordBatch.from_struct_array(listed.values).to_pylist():
+                    yield request | shared
+
+    def by_answer(results: list[dict]) -> list[dict]:
+        rows = {}
+        for place, result in enumerate(results):
+            answer = tuple(map(result.get, ("fetch_id", "http_status", "body", "attempts")))
+            row = rows.setdefault(place if answer[0] is None else answer, result)
+            row.setdefault(BUNDLE, []).append({key: result[key] for key in keys})
+        return list(rows.values())
+
     def fetch_partition(batches):
-        for batch in batches:
-            for start in range(0, batch.num_rows, _LOT_SIZE):
-                results = fetch_lot(batch.slice(start, _LOT_SIZE).to_pylist())
-                yield pa.RecordBatch.from_pylist(results, schema=arrow_schema)
+        for waiting in map(single_requests, batches):
+            while lot := list(islice(waiting, _LOT_SIZE)):
+                results = fetch_lot(lot)
+                rows = by_answer(results) if bundled else results
+                yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
 
     if provider.prepare:
         requests = provider.prepare(requests)
     elif not provider.connections:
         requests = distribute(requests, *keys)
     if provider.connections:
-        requests = requests.repartition(provider.connections, *keys)
+        by = [BUNDLE] if BUNDLE in requests.columns else keys
+        requests = requests.repartition(provider.connections, *by)
     return requests.mapInArrow(fetch_partition, schema)
 
 

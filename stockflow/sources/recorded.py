@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from stockflow.operators.latest import first_per_key
 from stockflow.operators.ordered import asof_join
-from stockflow.operators.skew import distribute, hot_keys, salted_join
-from stockflow.sources.fetch import Provider
+from stockflow.operators.skew import bundle, distribute, hot_keys, salted_join
+from stockflow.sources.fetch import BUNDLE, Provider
 from stockflow.workspace import materialize
 
 _ANSWER = ("http_status", "body", "fetch_id")
 
-# A request carries a whole response, so one task takes far fewer of them than of other rows.
+# The requests that a response answers travel with one copy of it, about this many at most.
 _REQUESTS_PER_TASK = 5_000
 
 
@@ -55,9 +55,10 @@ def recorded_from(responses: DataFrame, keys: Sequence[str], asked_at: str) -> P
         sides = materialize(requests), responses.select(*keys, "fetched_at", "fetch_id")
         found = asof_join(*sides, keys, asked_at, "fetched_at", forward=True, tie_break="fetch_id")
         matched = materialize(found.select(*requests.columns, "fetch_id"))
-        hot = hot_keys(matched, ["fetch_id"], _REQUESTS_PER_TASK)
+        hot = materialize(hot_keys(matched, ["fetch_id"], _REQUESTS_PER_TASK))
         recorded = responses.select("fetch_id", F.array(F.struct(*_ANSWER)).alias("recorded"))
-        spread = distribute(matched, *requests.columns)
-        return salted_join(spread, recorded, ["fetch_id"], "left", hot)
+        bundles = bundle(matched, ["fetch_id"], BUNDLE, hot)
+        # Payloads compress so well that a file of them looks small enough to broadcast.
+        return salted_join(bundles, recorded, ["fetch_id"], "left", hot, hint="merge")
 
     return Provider(_replay(), max_attempts=1, prepare=prepare)

@@ -19,7 +19,7 @@ from stockflow.plans.ingest.collect import fresh_ids
 from stockflow.schemas import RECORD, TEXT_SENTIMENT
 from stockflow.sinks.streams import for_each_batch, run_streams, write_batch_folder
 from stockflow.sinks.table import VersionedTable
-from stockflow.sources.fetch import Provider, fetch_all
+from stockflow.sources.fetch import BUNDLE, Provider, fetch_all
 from stockflow.sources.folders import read_dated
 from stockflow.sources.recorded import recorded_from
 from stockflow.sources.tables import read_table
@@ -31,16 +31,34 @@ log = logging.getLogger(__name__)
 
 _NAME = "requested_news"
 _REQUEST = (*RECORD, "msg_time", "ticker")
-_ORIGIN = "topic string, msg_partition int, msg_offset bigint, fetch_id bigint"
-_ANSWERS = f"{_ORIGIN}, copies bigint, outcome string, problem string, rows {SENTIMENT_ROWS}"
+_RECORD_FIELDS = "topic string, msg_partition int, msg_offset bigint"
+_ORIGIN = f"{_RECORD_FIELDS}, fetch_id bigint"
+_ANSWERS = (
+    f"{BUNDLE} array<struct<{_RECORD_FIELDS}, copies bigint>>, fetch_id bigint, outcome string, "
+    f"problem string, rows {SENTIMENT_ROWS}"
+)
 
 
 def _ask(messages: DataFrame, tracked: DataFrame, provider: Provider) -> DataFrame:
-    """The answer to each tracked record. Its redelivered copies share that one request."""
+    """Each answer with the tracked records that got it. Redelivered copies share one request."""
     requests = salted_join(messages, tracked, ["run_date", "ticker"], "left_semi")
-    answers = fetch_all(requests, [*RECORD, "copies"], replace(provider, max_attempts=1))
+    one_attempt = replace(provider, max_attempts=1)
+    answers = fetch_all(requests, [*RECORD, "copies"], one_attempt, bundled=True)
     numbered = answers.withColumn("fetch_id", F.coalesce("fetch_id", fresh_ids()))
-    return read_answers(numbered, *RECORD, "fetch_id", "copies", "outcome")
+    return read_answers(numbered, BUNDLE, "fetch_id", "outcome")
+
+
+def _sentiment_rows(answers: DataFrame) -> DataFrame:
+    """An answer's rows once for each message that got it, multiplied only after the shuffle."""
+    rows = F.col("rows").cast(f"array<struct<{TEXT_SENTIMENT}>>")
+    copies = F.explode(F.array_distinct(f"{BUNDLE}.copies")).alias("copies")
+    equally_often = F.filter(BUNDLE, lambda record: record["copies"] == F.col("copies"))
+    served = answers.where(F.size("rows") > 0).select("fetch_id", rows, BUNDLE, copies)
+    return (
+        replicate(served.withColumn(BUNDLE, equally_often), "copies", [BUNDLE])
+        .select("fetch_id", "rows", F.inline(BUNDLE))
+        .select(*RECORD, "fetch_id", F.inline("rows"))
+    )
 
 
 def start_news_on_demand(
@@ -49,8 +67,8 @@ def start_news_on_demand(
     """Start requesting news and appending its sentiment rows to ``<output>/requested_news``.
 
     A batch's answers are committed to ``<output>/news_answers`` before its rows are written, so a
-    replayed batch writes the same rows without asking again. Failed and malformed answers are
-    reported there and in the log, and stop nothing.
+    replayed batch writes the same rows without asking again. Each lists the ``requests`` that got
+    it. Failed and malformed answers are reported there and in the log, and stop nothing.
     """
     if config.output_mode == "complete":
         raise ValueError("news on demand only adds rows; use output mode update or append")
@@ -66,11 +84,9 @@ def start_news_on_demand(
             with cached(copies.agg(F.count("*").alias("copies"))) as records:
                 table.replace(_ask(records, tracked, provider))
         answers = table.read()
-        served = replicate(answers.where(F.size("rows") > 0), "copies", RECORD)
-        mentions = F.inline(F.col("rows").cast(f"array<struct<{TEXT_SENTIMENT}>>"))
-        rows, output = served.select(*RECORD, "fetch_id", mentions), f"{config.output}/{name}"
-        write_batch_folder(rows, batch_id, output, config.format, config.format_options)
-        if problems := answers.where(F.col("problem").isNotNull()).count():
+        rows, output = _sentiment_rows(answers), f"{config.output}/{name}"
+        write_batch_folder(rows, batch_id, output, config.format, config.compressed_options)
+        if problems := answers.dropna(subset="problem").select(F.explode(BUNDLE)).count():
             log.warning("%d requests met a failed or malformed answer; see %s", problems, path)
 
     messages, checkpoint = config.messages(spark, name), config.checkpoint_of(name)

@@ -18,7 +18,7 @@ from stockflow.operators.latest import first_copies
 from stockflow.operators.median import calendar_medians
 from stockflow.operators.ordered import asof_join, with_block, with_max_before
 from stockflow.operators.similarity import correlated_pairs
-from stockflow.operators.skew import hot_keys, replicate, salted_join
+from stockflow.operators.skew import bundle, hot_keys, replicate, salted_join
 from stockflow.session import default_settings
 from stockflow.sinks.streams import write_stream
 from tests.tables import MONDAY, at, rows_of
@@ -29,6 +29,16 @@ def rng():
     return random.Random(3)
 
 
+def test_bundles_hold_every_row_and_split_hot_keys(spark):
+    counts = {"hot": 200, None: 200, "a": 9}
+    pairs = [(key, n % 90) for key, count in counts.items() for n in range(count)]
+    rows = spark.createDataFrame(pairs, "key string, n int")
+    bundles = bundle(rows, ["key"], "members", hot_keys(rows, ["key"], 20))
+    assert rows_of(bundles.select("key", F.inline("members"))) == Counter(pairs)
+    sizes = [(key, len(members)) for key, members in bundles.collect()]
+    assert ("a", 9) in sizes and max(size for _, size in sizes) < 60
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_the_plain_one(spark, rng, how):
     keys = rng.choices(["hot", "a", "b", None], weights=[20, 2, 2, 5], k=200)

@@ -1,14 +1,18 @@
 """The jobs that both request and write. Every provider here is made up; nothing is contacted."""
 
+from dataclasses import replace
 from functools import partial
+from pathlib import Path
 
 import pytest
 
 from stockflow.config import StreamConfig
 from stockflow.plans.ingest.daily_bars import read_daily_csv
 from stockflow.sinks.streams import run_streams
+from stockflow.sinks.table import VersionedTable
+from stockflow.sources import recorded
 from stockflow.sources.fetch import Provider
-from stockflow.sources.tables import table_path
+from stockflow.sources.tables import read_table, table_path
 from stockflow.streaming import on_demand, prices
 from stockflow.streaming.trading_day import trading_day_backfill
 from tests.tables import (
@@ -46,6 +50,44 @@ def test_each_tracked_message_gets_the_first_answer_from_its_time_on(spark, tmp_
     assert rows_of(rows, "msg_offset", "fetch_id", "ticker") == {(0, 1, "T1"): 1, (2, 4, "T4"): 2}
 
 
+@pytest.mark.parametrize("connections", [None, 2])
+def test_every_message_asks_but_a_shared_answer_is_kept_once(spark, tmp_path, connections):
+    messages = [message(n, "A", at(MONDAY, n)) for n in (*range(40), 3, 3, 5)]
+    response = (9, "A", at(MONDAY, 40), 200, news_payload(article("u", "X", "Y")))
+    tables = {"topic_messages": messages, "news_responses": [response]}
+    data_dir = land_all(tmp_path, watch_lists=[(1, MONDAY, "A")], **tables)
+    config = StreamConfig.replay(spark, data_dir, output=str(tmp_path / "output"))
+    responses = read_table(spark, data_dir, "news_responses")
+    provider = recorded.recorded_from(responses, ["ticker"], "msg_time")
+    calls, replay = spark.sparkContext.accumulator(0), provider.source
+
+    def source(request, attempt):
+        calls.add(1)
+        return replay(request, attempt)
+
+    counting = replace(provider, source=source, connections=connections)
+    run_streams(partial(on_demand.start_news_on_demand, spark, config, counting))
+    rows = rows_of(on_demand.read_requested_news(spark, config), "msg_offset", "fetch_id", "ticker")
+    assert rows == {(n, 9, ticker): {3: 3, 5: 2}.get(n, 1) for n in range(40) for ticker in "XY"}
+    assert calls.value == 40
+    answers = VersionedTable.open(spark, f"{config.output}/news_answers/batch_id=0").read()
+    assert answers.count() == 1 and len(answers.first().requests) == 40
+    assert list(Path(config.output).glob("requested_news/*/*.csv.gz"))
+
+
+def test_only_answers_with_the_same_number_and_body_are_shared(spark, tmp_path):
+    messages = [message(n, "A", at(MONDAY)) for n in range(5)]
+    tables = {"watch_lists": [(1, MONDAY, "A")], "topic_messages": messages}
+    config = StreamConfig.replay(spark, land_all(tmp_path, **tables))
+    x, y = (news_payload(article("u", ticker)) for ticker in "XY")
+    answers = [(200, x, 1), (200, y, 1), (200, x, 1), (200, x), (200, x)]
+    provider = Provider(lambda request, attempt: answers[request["msg_offset"]], connections=1)
+    run_streams(partial(on_demand.start_news_on_demand, spark, config, provider))
+    rows = on_demand.read_requested_news(spark, config)
+    assert rows_of(rows, "msg_offset", "ticker") == dict.fromkeys(enumerate("XYXXX"), 1)
+    assert sorted(rows_of(rows, "fetch_id").values()) == [1, 1, 3]
+
+
 def test_a_stop_between_request_and_write_keeps_the_first_answer(spark, tmp_path, monkeypatch):
     tables = {"watch_lists": [(1, MONDAY, "A")], "topic_messages": [message(0, "A", at(MONDAY))]}
     config = StreamConfig.replay(spark, land_all(tmp_path, **tables))
