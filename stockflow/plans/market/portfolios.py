@@ -17,6 +17,9 @@ from stockflow.workspace import materialize, materialize_all
 # A holding is joined with its ticker's whole history, so one task takes few of them.
 _HOLDINGS_PER_TASK = 2_000
 
+# A task adds up about this many returns at most, which also bounds the sums that it keeps.
+_RETURNS_PER_TASK = 2_000_000
+
 
 def _signals(store: DataFrame, days: int) -> DataFrame:
     """Per ticker and ``bar_date``: the scores of its last ``days`` of news, as known by 16:00."""
@@ -88,18 +91,27 @@ def watch_list_value_at_risk(
         history.daily_returns(spark, data_dir),
         list_entries(read_table(spark, data_dir, "watch_lists")).distinct(),
     )
+    dates = distinct_dates(returns, "bar_date")
     series = F.sort_array(F.collect_list(F.struct("bar_date", "daily_return"))).alias("series")
+    histories = returns.groupBy("ticker").agg(series)
+    histories = histories.select("ticker", "series.bar_date", "series.daily_return")
     hot = hot_keys(entries, ["ticker"], _HOLDINGS_PER_TASK)
+    tasks = entries.count() * len(dates) // _RETURNS_PER_TASK + 1
     lists = (
-        salted_join(entries, returns.groupBy("ticker").agg(series), ["ticker"], hot=hot)
-        .select(*RUN, F.posexplode("series").alias("number", "day"))
-        .where(F.col("day.bar_date") < F.col("run_date"))
-        .groupBy(*RUN, "day.bar_date")
-        .agg(F.sum("day.daily_return").alias("gain"), F.count_if(F.col("number") == 0).alias("new"))
+        salted_join(entries, histories, ["ticker"], hot=hot)
+        # Left where the join puts them, holdings give every task a sum for most lists and days.
+        .repartition(max(tasks, spark.sparkContext.defaultParallelism), *RUN)
+        .select(*RUN, "daily_return", F.posexplode("bar_date").alias("number", "day"))
+        .where(F.col("day") < F.col("run_date"))
+        .groupBy(*RUN, "day")
+        .agg(
+            F.sum(F.get("daily_return", "number")).alias("gain"),
+            F.count_if(F.col("number") == 0).alias("new"),
+        )
         .groupBy(*RUN)
         .agg(F.sum("new").alias("holdings"), F.collect_list("gain").alias("gains"))
     )
-    calendar = F.lit(distinct_dates(returns, "bar_date")).cast("array<date>")
+    calendar = F.lit(dates).cast("array<date>")
     days = F.size(F.filter(calendar, lambda day: day < F.col("run_date")))
     unchanged = F.array_repeat(F.lit(0.0), days - F.size("gains"))
     count = F.ceil((100 - F.col("confidence")) * F.col("days") / 100).cast("int")
