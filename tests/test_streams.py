@@ -1,5 +1,6 @@
 """Every stream gives the same result however its input is cut up, restarted or replayed."""
 
+import gzip
 import random
 from dataclasses import replace
 from functools import partial
@@ -101,6 +102,22 @@ def test_messages_get_the_latest_news_and_a_failed_response_is_reported(spark, c
     assert rows_of(problems, "batch_id", "ticker", "problem") == {(1, "A", "bad_status"): 1}
 
 
+@pytest.mark.parametrize(
+    ("dialect", "pattern", "unpack"),
+    [({}, "*.csv.gz", gzip.decompress), ({"compression": "none"}, "*.csv", bytes)],
+)
+def test_sentiment_csv_is_gzipped_unless_told_otherwise(spark, config, dialect, pattern, unpack):
+    config = replace(config, csv=dialect)
+    land(config.data_dir, "watch_lists", [(1, MONDAY, "A")])
+    land(config.data_dir, NEWS, [(1, "A", at(MONDAY), 200, news_payload(article("u", "B")))])
+    land(config.data_dir, MESSAGES, [message(n) for n in range(400)])
+    drain(spark, config, "news")
+    assert rows_of(news.read_sentiment(spark, config)) == {("B", "2024-03-04", "Bullish"): 400}
+    files = [file.read_bytes() for file in Path(config.output, "news").rglob(pattern)]
+    assert b"".join(map(unpack, files)).count(b"B,2024-03-04,Bullish\n") == 400
+    assert (sum(map(len, files)) < 800) == (not dialect)
+
+
 def test_messages_that_come_before_their_news_are_served_once_it_lands(spark, config):
     land(config.data_dir, "watch_lists", [(1, MONDAY, "A")])
     payload = news_payload(article("u", "B"))
