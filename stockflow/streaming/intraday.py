@@ -99,10 +99,15 @@ def accepted_bars(responses: DataFrame, requests: DataFrame, discarded: DataFram
     return lines.select("round_id", "run_date", "ticker", *text_cells())
 
 
-def start_intraday(spark: SparkSession, config: StreamConfig) -> StreamingQuery:
-    """Start appending bars to ``<output>/intraday/run_date=<date>``, once per refresh interval."""
+def start_intraday(
+    spark: SparkSession, config: StreamConfig, lists: DataFrame | None = None
+) -> StreamingQuery:
+    """Start appending bars to ``<output>/intraday/run_date=<date>``, once per refresh interval.
+
+    The ticker ``lists``, unless given, are loaded once, now.
+    """
     name = config.session_stream(spark, _NAME)
-    listings = materialize(count_listings(config.lists(spark)))
+    listings = materialize(count_listings(config.lists(spark) if lists is None else lists))
     ledger = poll_ledger(spark, config)
 
     def handle(responses: DataFrame, batch_id: int) -> None:

@@ -4,6 +4,9 @@ Landed responses are a second input of the same query. Each batch first folds th
 table of every ticker's latest news, so a payload is parsed once, however many messages use it,
 and no batch rereads the landing area. A message that comes before any response for its ticker
 waits, as a count that each batch's lookups hand on to the next.
+
+The query itself carries only the responses' keys and files. A payload is read when it turns out
+to be its ticker's latest, and not at all if the session of another date has parsed it already.
 """
 
 import logging
@@ -17,7 +20,7 @@ from stockflow.config import SESSION, StreamConfig
 from stockflow.feeds import news
 from stockflow.feeds.messages import decode_tickers
 from stockflow.feeds.responses import latest_responses
-from stockflow.operators.columns import with_computed
+from stockflow.operators.columns import union_all, with_computed
 from stockflow.operators.skew import replicate
 from stockflow.plans.ingest.collect import request_responses
 from stockflow.schemas import TEXT_SENTIMENT
@@ -26,7 +29,7 @@ from stockflow.sinks.streams import for_each_batch_of, run_streams, write_batch_
 from stockflow.sinks.table import VersionedTable, newer_wins
 from stockflow.sources.fetch import Provider
 from stockflow.sources.folders import read_dated, read_files
-from stockflow.sources.tables import RunDates, on_dates, stream_table, table_path
+from stockflow.sources.tables import RunDates, on_dates, read_table_files, stream_table, table_path
 from stockflow.sources.ticker_lists import tracked_tickers
 from stockflow.workspace import cached, materialize
 
@@ -34,6 +37,7 @@ log = logging.getLogger(__name__)
 
 _NAME = "news"
 _RESPONSES = "news_responses"
+_RESPONSE = ["ticker", "fetched_at", "fetch_id"]
 _LATEST_NEWS = (
     "ticker string, fetched_at timestamp_ntz, fetch_id bigint, problem string, "
     f"rows {news.SENTIMENT_ROWS}"
@@ -58,7 +62,31 @@ def read_answers(responses: DataFrame, *kept: str) -> DataFrame:
 
 def latest_news(responses: DataFrame) -> DataFrame:
     """Each ticker's latest response, as :func:`read_answers` gives it."""
-    return read_answers(latest_responses(responses, ["ticker"]), "ticker", "fetched_at", "fetch_id")
+    return read_answers(latest_responses(responses, ["ticker"]), *_RESPONSE)
+
+
+def _parsed_before(spark: SparkSession, config: StreamConfig) -> DataFrame | None:
+    """The latest news of the last session that has any, for a new session to start from."""
+    root = f"{config.output}/latest_news"
+    for day in reversed(filesystem.partition_values(spark, root, SESSION)):
+        table = VersionedTable(spark, f"{root}/{SESSION}={day}", _LATEST_NEWS, ["ticker"])
+        if table.exists():
+            # Sessions run side by side, and their broadcasts would pile up in memory.
+            return table.read().hint("merge")
+    return None
+
+
+def _match(rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join on the response that a row is about."""
+    response = F.struct(*_RESPONSE)
+    return rows.join(others.select(response.alias("other")), response == F.col("other"), how)
+
+
+def _with_payloads(landed: DataFrame, data_dir: str) -> DataFrame:
+    """The whole responses whose keys and ``file`` are given."""
+    files = [row.file for row in landed.select("file").distinct().collect()]
+    responses = read_table_files(landed.sparkSession, data_dir, _RESPONSES, files)
+    return _match(responses, landed, "left_semi")
 
 
 def count_demand(
@@ -108,13 +136,17 @@ def sentiment_for(lookups: DataFrame, latest: DataFrame) -> DataFrame:
 
 
 def start_news(
-    spark: SparkSession, config: StreamConfig, provider: Provider | None = None
+    spark: SparkSession,
+    config: StreamConfig,
+    provider: Provider | None = None,
+    lists: DataFrame | None = None,
 ) -> StreamingQuery:
     """Start appending sentiment rows to ``<output>/news``, and their lookups to ``news_lookups``.
 
-    The ticker lists are loaded once, now; a missing or unreadable list counts as empty. A failed
-    or malformed response is reported in the lookups and the log, and never stops the stream. With
-    a ``provider``, each batch first requests and lands the news that its messages call for.
+    The ticker ``lists``, unless given, are loaded once, now; a missing or unreadable list counts
+    as empty. A failed or malformed response is reported in the lookups and the log, and never
+    stops the stream. With a ``provider``, each batch first requests and lands the news that its
+    messages call for.
     """
     if config.output_mode == "complete":
         raise ValueError("the news stream only adds rows; use output mode update or append")
@@ -123,25 +155,31 @@ def start_news(
         f"{config.output}/{config.in_session(folder)}"
         for folder in (_NAME, "news_lookups", "latest_news")
     )
-    tracked = materialize(tracked_tickers(config.lists(spark)))
+    tracked = materialize(tracked_tickers(config.lists(spark) if lists is None else lists))
     table = VersionedTable(spark, latest_path, _LATEST_NEWS, ["ticker"])
     landing = table_path(config.data_dir, _RESPONSES)
     if provider:
         filesystem.ensure_folder(spark, landing)
 
-    def fold_in(responses: DataFrame) -> None:
-        table.merge(latest_news(responses), newer_wins("fetched_at", "fetch_id"))
+    def fold_in(landed: DataFrame, *fresh: DataFrame) -> None:
+        parsed = None if fresh or table.exists() else _parsed_before(spark, config)
+        with cached(latest_responses(landed, ["ticker"])) as newest:
+            unread = newest if parsed is None else _match(newest, parsed, "left_anti")
+            answers = latest_news(union_all([_with_payloads(unread, config.data_dir), *fresh]))
+            if parsed is not None:
+                answers = answers.unionByName(_match(parsed, newest, "left_semi"))
+            table.merge(answers, newer_wins("fetched_at", "fetch_id"))
 
-    def handle(messages: DataFrame, responses: DataFrame, batch_id: int) -> None:
+    def handle(messages: DataFrame, landed: DataFrame, batch_id: int) -> None:
         earlier = read_files(spark, f"{lookups_path}/batch_id={batch_id - 1}", "parquet", _LOOKUPS)
         with cached(count_demand(messages, tracked, earlier, config.run_dates)) as demand:
             wanted = demand.where("tracked").select("ticker")
             if provider:
                 with cached(request_responses(wanted, _RESPONSES, provider)) as fresh:
                     write_batch(fresh, landing, "parquet")
-                    fold_in(responses.unionByName(fresh))
+                    fold_in(landed, fresh)
             else:
-                fold_in(responses)
+                fold_in(landed)
             latest = table.look_up(wanted)
             folder = write_batch_folder(look_up(demand, latest), batch_id, lookups_path, "parquet")
             lookups = read_files(spark, folder, "parquet", _LOOKUPS)
@@ -150,7 +188,9 @@ def start_news(
         if problems := lookups.where(F.col("problem").isNotNull()).count():
             log.warning("%d lookups met a failed or malformed response; see %s", problems, folder)
 
-    inputs = [config.messages(spark, name), stream_table(spark, config.data_dir, _RESPONSES)]
+    responses = stream_table(spark, config.data_dir, _RESPONSES)
+    file = F.col("_metadata.file_path").alias("file")
+    inputs = [config.messages(spark, name), responses.select(*_RESPONSE, file)]
     checkpoint = config.checkpoint_of(name)
     return for_each_batch_of(inputs, handle, checkpoint, config.output_mode, config.trigger())
 

@@ -14,6 +14,7 @@ from stockflow.sources.fetch import Provider
 from stockflow.streaming.intraday import discarded_polls, read_polls, start_intraday
 from stockflow.streaming.news import read_lookups, start_news
 from stockflow.streaming.polling import start_intraday_requests
+from stockflow.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -45,8 +46,10 @@ def run_session(
         dated = sessions[first : first + at_once]
         polled = dated if bars else []
         polls = [partial(start_intraday_requests, spark, s, bars, *s.run_dates) for s in polled]
-        writers = [partial(start_news, spark, session, news) for session in dated]
-        writers += [partial(start_intraday, spark, session) for session in dated]
+        # A date has a file for every board, which is read once for both streams.
+        listed = [(session, materialize(session.lists(spark))) for session in dated]
+        writers = [partial(start_news, spark, session, news, lists) for session, lists in listed]
+        writers += [partial(start_intraday, spark, session, lists) for session, lists in listed]
         for starts in (polls, writers) if config.drain else (polls + writers,):
             run_streams(*starts, timeout=deadline - time.monotonic())
     return session_ledger(spark, config)

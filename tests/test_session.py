@@ -3,6 +3,7 @@
 import logging
 import time
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -171,6 +172,46 @@ def test_running_one_date_leaves_the_others_their_input(spark, params, first):
         run_session(spark, config)
 
 
+def test_dates_share_parsed_news_and_read_their_lists_once(spark, params, monkeypatch):
+    data_dir, parsed, loaded = params["data_dir"], [], []
+    read_answers, lists = news.read_answers, StreamConfig.lists
+
+    def noting(responses, *kept):
+        parsed.extend(row.fetch_id for row in responses.collect())
+        return read_answers(responses, *kept)
+
+    def land_news(fetch_id, ticker, mention):
+        payload = news_payload(article("u", mention))
+        land(data_dir, "news_responses", [(fetch_id, ticker, at(MONDAY), 200, payload)])
+
+    monkeypatch.setattr(news, "read_answers", noting)
+    monkeypatch.setattr(StreamConfig, "lists", lambda *args: loaded.append(1) or lists(*args))
+    land(data_dir, "watch_lists", [(1, TUESDAY, "A\nB")])
+    messages = [(n, "events", 0, None, name, at(TUESDAY), 0) for n, name in [(8, b"A"), (9, b"B")]]
+    land(data_dir, "topic_messages", messages)
+    land_news(2, "A", "OLD")
+    run_session(spark, {**params, "run_dates": [MONDAY]})
+    land_news(3, "A", "NEW")
+    run_session(spark, {**params, "run_dates": [TUESDAY]})
+
+    written = news.read_sentiment(spark, StreamConfig.from_params(params))
+    assert rows_of(written, "ticker") == {(ticker,): 1 for ticker in ["OLD", "NEW", *"VWXYZ"]}
+    assert sorted(parsed) == [1, 2, 3]
+    assert len(loaded) == 2
+
+
+def test_news_is_found_in_files_with_odd_names(spark, params):
+    folder = Path(table_path(params["data_dir"], "news_responses"))
+    known = set(folder.iterdir())
+    response = (2, "A", None, 200, news_payload(article("u", "X")))
+    land(params["data_dir"], "news_responses", [response])
+    (file,) = set(folder.iterdir()) - known
+    file.rename(folder / "late + 100%25 [1].parquet")
+    run_session(spark, params)
+    written = news.read_sentiment(spark, StreamConfig.from_params(params))
+    assert rows_of(written, "ticker") == {("X",): 1}
+
+
 def test_a_day_with_providers_requests_all_that_it_writes(spark, params, tmp_path):
     # Made up for the test: sources that answer within the process.
     bodies = {
